@@ -22,7 +22,7 @@ def build_segments(events: DataFrame, model: str, segments: int = 5) -> DataFram
     """
     users = materialize(lifetime_counts(events, *COUNTS[1:]))
     moments = users.select(
-        [F.array(F.avg(F.log1p(n)), F.stddev_pop(F.log1p(n))).alias(n) for n in COUNTS]
+        [F.array(F.avg(F.log1p(n)), F.round(F.stddev_pop(F.log1p(n)), 12)).alias(n) for n in COUNTS]
     ).first()
     scaling = {name: dict(zip(("mean", "deviation"), moments[name])) for name in COUNTS}
     fitted = {"scaling": scaling, "centres": _fit_centres(users, scaling, segments)}
@@ -44,14 +44,16 @@ def _coordinates(scaling: dict) -> list[Column]:
 
 
 def _fit_centres(users: DataFrame, scaling: dict, segments: int) -> list[list[float]]:
-    if users.isEmpty():
-        return [[0.0] * len(scaling)]
     # Most users share their counts with many others, so k-means runs on weighted points. Their
     # fixed order makes its seeded start the same in every run.
     point = array_to_vector(F.array(*_coordinates(scaling))).alias("features")
     points = users.groupBy(*COUNTS).count().sortWithinPartitions(*COUNTS).select(point, "count")
-    learner = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.002, seed=1)
-    return sorted((centre.tolist() for centre in learner.fit(points).clusterCenters()), key=sum)
+    # With no more points than segments, each point is a centre.
+    centres = [row.features.toArray() for row in points.take(segments + 1)]
+    if len(centres) > segments:
+        learner = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.002, seed=1)
+        centres = learner.fit(points).clusterCenters()
+    return sorted((centre.tolist() for centre in centres), key=sum) or [[0.0] * len(scaling)]
 
 
 def _with_segment(users: DataFrame, scaling: dict, centres: list[list[float]]) -> DataFrame:

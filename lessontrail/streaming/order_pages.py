@@ -1,5 +1,7 @@
 """Live detection of non-members who open the order page in bursts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,9 @@ from lessontrail.streaming.ledger import advance_ledger, read_from_ledger, tally
 from lessontrail.streaming.runner import commit_each_batch, read_topic
 from lessontrail.streaming.settings import StreamSettings
 
+# Called for every micro-batch, so that a user who has just joined is not flagged.
+MemberList = Callable[[], DataFrame]
+
 FLAGGING_CONSUMER = "abnormal_orders"
 
 BURSTS = Table(
@@ -33,7 +38,7 @@ def start_flagging_users(
     spark: SparkSession,
     settings: StreamSettings,
     store: ResultStore,
-    members: DataFrame,
+    members: MemberList,
     window_seconds: int = BURST_SECONDS,
     min_hits: int = BURST_HITS,
 ) -> StreamingQuery:
@@ -51,7 +56,7 @@ def start_flagging_users(
 
     def changes(tally: DataFrame, _: Batch) -> list[Change]:
         bursts = tally.where(present("uid") & (F.col("messages") >= min_hits))
-        flagged = without_members(bursts.select("uid").distinct(), members)
+        flagged = without_members(bursts.select("uid").distinct(), members())
         return [upsert(FLAGGED_USERS, flagged), advance_ledger(tally, FLAGGING_CONSUMER)]
 
     tally = tally_with_offsets(hits, "uid", "window_start")
@@ -62,7 +67,7 @@ def start_order_page_bursts(
     spark: SparkSession,
     settings: StreamSettings,
     store: ResultStore,
-    members: DataFrame,
+    members: MemberList,
     window_seconds: int = BURST_SECONDS,
     min_hits: int = BURST_HITS,
 ) -> StreamingQuery:
@@ -81,16 +86,18 @@ def start_order_page_bursts(
         .agg(F.bit_count(seconds_hit).cast("bigint").alias("hits"))
         .where(F.col("hits") >= min_hits)
     )
-    return commit_each_batch(
-        windows, settings, store, lambda rows, _: [upsert(BURSTS, without_members(rows, members))]
-    )
+
+    def changes(updated: DataFrame, _: Batch) -> list[Change]:
+        return [upsert(BURSTS, without_members(updated, members()))]
+
+    return commit_each_batch(windows, settings, store, changes)
 
 
 def start_order_hits_per_trigger(
     spark: SparkSession,
     settings: StreamSettings,
     store: ResultStore,
-    members: DataFrame,
+    members: MemberList,
     min_hits: int = BURST_HITS,
 ) -> StreamingQuery:
     """Record in ``TRIGGER_HITS`` the non-members with many hits in a single micro-batch.
@@ -101,7 +108,7 @@ def start_order_hits_per_trigger(
 
     def changes(hits: DataFrame, batch: Batch) -> list[Change]:
         eager = hits.groupBy("uid").agg(F.count("*").alias("hits")).where(F.col("hits") >= min_hits)
-        flagged = without_members(eager, members).withColumns(
+        flagged = without_members(eager, members()).withColumns(
             {"run_id": F.lit(batch.run_id), "batch_no": F.expr(f"{batch.number}L")}
         )
         return [upsert(TRIGGER_HITS, flagged)]

@@ -54,8 +54,8 @@ def stream_abnormal_order_users(
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store(FLAGGED_USERS, LEDGER)
     before = store.read(FLAGGED_USERS).withColumn("added", F.lit(False))
-    job = partial(order_pages.start_flagging_users, spark, store=store, members=snapshot.members)
-    replay_topic(snapshot, job, deliveries)
+    job = partial(order_pages.start_flagging_users, spark, store=store)
+    replay_topic(snapshot, partial(job, members=lambda: snapshot.members), deliveries)
     return store.read(FLAGGED_USERS).join(before, "uid", "left").fillna({"added": True})
 
 
@@ -65,8 +65,8 @@ def stream_order_page_bursts(
     """Non-members' order-page bursts by event time."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
-    job = partial(order_pages.start_order_page_bursts, spark, store=store, members=snapshot.members)
-    replay_topic(snapshot, job, deliveries)
+    job = partial(order_pages.start_order_page_bursts, spark, store=store)
+    replay_topic(snapshot, partial(job, members=lambda: snapshot.members), deliveries)
     return store.read(order_pages.BURSTS)
 
 
@@ -77,7 +77,7 @@ def stream_order_hits_per_trigger(
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
     job = partial(order_pages.start_order_hits_per_trigger, spark, store=store)
-    replay_topic(snapshot, partial(job, members=snapshot.members), deliveries)
+    replay_topic(snapshot, partial(job, members=lambda: snapshot.members), deliveries)
     return store.read(order_pages.TRIGGER_HITS).drop("run_id")
 
 
