@@ -16,12 +16,14 @@ def mask_phone(phone: Column) -> Column:
     return F.regexp_replace(phone, _PHONE, _MASKED_PHONE)
 
 
-def strict_integer(text: Column, kind: str) -> Column:
-    """Optionally signed digits as a number of the given type, and null for all else.
+def strict_integer(text: str, kind: str) -> Column:
+    """The SQL expression ``text`` as a number if it is optionally signed digits, else null.
 
-    A cast alone would also accept white space around the digits.
+    The cast refuses all else except white space around the digits, so checking both ends is
+    enough, and much cheaper than a pattern.
     """
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(kind))
+    bare = f"{text} >= '+' AND {text} < ':' AND right({text}, 1) BETWEEN '0' AND '9'"
+    return F.expr(f"CASE WHEN {bare} THEN try_cast({text} AS {kind}) END")
 
 
 def ipv4_number(ip: Column) -> Column:
@@ -35,5 +37,7 @@ def csv_field(text: Column) -> Column:
     """Text as an RFC 4180 field. Null becomes nothing, so empty text is quoted."""
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    needs_quotes = (text == "") | text.rlike(r'[,"\r\n]')
+    needs_quotes = text == ""
+    for special in ',"\r\n':
+        needs_quotes |= text.contains(special)
     return F.coalesce(F.when(needs_quotes, quoted).otherwise(text), F.lit(""))

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessontrail.functions.days import HOUR, floor_to
-from lessontrail.schema import EVENT_DETAILS, EVENT_IDENTITY
+from lessontrail.schema import EVENT_DETAILS
+
+# Choosing a whole record sorts by the key, and the time decides most comparisons by itself.
+TIME_FIRST_IDENTITY = ("event_time", "uid", "event_key")
 
 
 def one_per_event(
@@ -18,7 +21,7 @@ def one_per_event(
     in line order, so it does not depend on the order of the input. Copies collapse before the
     shuffle, however many there are.
     """
-    key = [*within, *EVENT_IDENTITY]
+    key = [*TIME_FIRST_IDENTITY, *within]
     smallest = F.min(F.struct(*prefer, *EVENT_DETAILS)).alias("kept")
     return events.groupBy(key).agg(smallest).select(*key, "kept.*")
 
@@ -32,8 +35,8 @@ def not_yet_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
     hour = floor_to(F.col("event_time"), HOUR)
     hours = events.select(hour.alias("hour")).distinct()
     known = (
-        stored.select(*EVENT_IDENTITY)
+        stored.select(*TIME_FIRST_IDENTITY)
         .join(F.broadcast(hours), hour == F.col("hour"), "left_semi")
         .distinct()
     )
-    return events.join(known, list(EVENT_IDENTITY), "left_anti").select(events.columns)
+    return events.join(known, list(TIME_FIRST_IDENTITY), "left_anti").select(events.columns)

@@ -1,9 +1,10 @@
 """Graph algorithms as joins and aggregations.
 
-Lineage is cut by writing to shared storage, so a lost executor costs one step at most.
+Lineage is cut by writing to shared storage, so a lost executor costs one step at most. Joining
+written tables also lets Spark broadcast a side that has become small, and split the share of a
+node with very many edges.
 """
 
-import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,23 +12,23 @@ from pyspark.sql import functions as F
 
 from lessontrail.sources.scratch import materialize
 
-# Steps that run as one query before their result is written.
-_HOPS_PER_QUERY = 5
-_ITERATIONS_PER_QUERY = 5
+_WALK_STEPS = 3
+_ITERATIONS_PER_WRITE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges (``src``, ``dst``) with its ``component``.
 
-    The label is some node of the component. This is randomised contraction (Bögeholz, Brand
-    and Todor, 2020): every node merges into the neighbour with the lowest hash, under a new
-    hash each time. The graph shrinks by a constant factor per step, so even a long chain
-    takes only logarithmically many steps, each cheaper than the one before.
+    The label is some node of the component. This is randomised contraction (after Bögeholz,
+    Brand and Todor, 2020): every node walks a few steps, each to the neighbour with the lowest
+    hash, and merges into the lowest node that it has met. With a new hash each time, the graph
+    shrinks by a constant factor per pass, so even a long chain takes logarithmically many
+    passes, and a star takes one.
     """
     merges = []
     edges = materialize(_simple_edges(edges))
     while not edges.isEmpty():
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(materialize(_lowest_on_walk(edges, seed=len(merges))))
         for end in ("src", "dst"):
             moved = merges[-1].withColumnRenamed("node", end)
             edges = edges.join(moved, end).withColumn(end, F.col("component")).select("src", "dst")
@@ -48,20 +49,21 @@ def nearest_sources(cliques: DataFrame, sources: DataFrame) -> DataFrame:
     The result has ``hops`` and the nearest ``source``, the smallest on a tie, for every
     reachable ``node``.
     """
-    links = materialize(cliques.select(F.explode("nodes").alias("linked"), "nodes"))
-    recent = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    settled = []
-    for depth in itertools.count(1):
-        recent = _hop(recent, links, depth)
-        if depth % _HOPS_PER_QUERY:
-            continue
-        recent = materialize(recent)
-        if recent.where(F.col("hops") == depth).isEmpty():
-            break
-        # Links run both ways, so a further hop can only lead back into the last two levels.
-        settled.append(recent.where(F.col("hops") < depth - 1))
-        recent = recent.where(F.col("hops") >= depth - 1)
-    return reduce(DataFrame.unionByName, settled, recent)
+    links = materialize(cliques.select(F.explode("nodes").alias("node"), "nodes"))
+    levels = [materialize(sources.selectExpr("node", "0 AS hops", "node AS source"))]
+    while not levels[-1].isEmpty():
+        onward = levels[-1].join(links, "node")
+        arrivals = onward.selectExpr("explode(nodes) AS node", "hops + 1 AS hops", "source")
+        # Links run both ways, so a hop can only lead back into the last two levels.
+        level = (
+            reduce(DataFrame.unionByName, levels[-2:], arrivals)
+            .groupBy("node")
+            .agg(F.min(F.struct("hops", "source")).alias("best"))
+            .select("node", "best.*")
+            .where(F.col("hops") == len(levels))
+        )
+        levels.append(materialize(level))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def propagate(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
@@ -81,7 +83,7 @@ def propagate(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
             .groupBy(F.col("dst").alias("node"))
             .agg(received)
         )
-        if done % _ITERATIONS_PER_QUERY == 0 and done < iterations:
+        if done % _ITERATIONS_PER_WRITE == 0 and done < iterations:
             values = materialize(values)
     return values
 
@@ -123,25 +125,20 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where("src != dst").selectExpr(*ends).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("component"))
-        for end in ("src", "dst")
-    ]
-    return (
-        edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("end"))
-        .groupBy("node")
-        .agg(F.min("end").component.alias("component"))
-    )
-
+def _lowest_on_walk(edges: DataFrame, seed: int) -> DataFrame:
+    def ranked(column: str) -> str:
+        return f"named_struct('hash', xxhash64({column}, {seed}), 'node', {column})"
 
-def _hop(reached: DataFrame, links: DataFrame, depth: int) -> DataFrame:
-    from_frontier = (F.col("node") == F.col("linked")) & (F.col("hops") == depth - 1)
-    hops = F.when(F.col("next") == F.col("node"), F.col("hops")).otherwise(depth)
-    return (
-        reached.join(links, from_frontier, "left")
-        .withColumn("next", F.explode(F.coalesce("nodes", F.array("node"))))
-        .groupBy(F.col("next"))
-        .agg(F.min(F.struct(hops.alias("hops"), "source")).alias("best"))
-        .select(F.col("next").alias("node"), "best.*")
+    steps = materialize(
+        edges.selectExpr("stack(2, src, dst, dst, src) AS (here, next)")
+        .groupBy("here")
+        .agg(F.expr(f"min({ranked('next')}).node AS next"))
     )
+    walks = steps.selectExpr(
+        "here AS node", "next AS here", f"least({ranked('here')}, {ranked('next')}) AS lowest"
+    )
+    for _ in range(_WALK_STEPS - 1):
+        walks = walks.join(steps, "here").selectExpr(
+            "node", "next AS here", f"least(lowest, {ranked('next')}) AS lowest"
+        )
+    return walks.selectExpr("node", "lowest.node AS component")

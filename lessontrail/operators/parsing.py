@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lessontrail.functions.days import SITE_ZONE, is_epoch_second, local_day
 from lessontrail.functions.text import mask_phone, strict_integer
+from lessontrail.operators.columns import computed_once
 from lessontrail.schema import EVENT_FIELDS, NUMERIC_FIELDS
 
 FIELD_COUNT = len(EVENT_FIELDS)
@@ -25,7 +26,9 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     ``field_count``, ``reason`` (null for a valid line) and ``bad_field``. A number that cannot
     be read becomes null; no line makes the job fail.
     """
-    pieces = F.split(F.rtrim("line", F.lit("\t")), "\t")
+    # Trimming costs as much as splitting, and few lines need it.
+    line = F.col("line")
+    pieces = F.split(F.when(line.endswith("\t"), F.rtrim(line, F.lit("\t"))).otherwise(line), "\t")
     places = {name: f"get(pieces, {place})" for place, name in enumerate(EVENT_FIELDS)}
     parsed = _typed(lines, pieces, places, F.col("field_count") == FIELD_COUNT)
     bad_time = F.col("reason").isNull() & ~is_epoch_second(F.col("event_time"))
@@ -101,15 +104,14 @@ def _may_have_event_key(*event_keys: str) -> Column:
 
 
 def _typed(lines: DataFrame, pieces: Column, places: Mapping[str, str], whole: Column) -> DataFrame:
-    split = _computed_once(lines, pieces.alias("pieces"))
+    split = computed_once(lines, pieces.alias("pieces"))
     numbers = [
-        strict_integer(F.expr(places[name]), EVENT_FIELDS[name]).alias(name)
-        for name in NUMERIC_FIELDS
+        strict_integer(places[name], EVENT_FIELDS[name]).alias(name) for name in NUMERIC_FIELDS
     ]
     fields = [
         name if name in NUMERIC_FIELDS else f"{places[name]} AS {name}" for name in EVENT_FIELDS
     ]
-    typed = _computed_once(split, *numbers).selectExpr(
+    typed = computed_once(split, *numbers).selectExpr(
         *lines.columns, *fields, "size(pieces) AS field_count"
     )
     cases = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in NUMERIC_FIELDS)
@@ -120,12 +122,3 @@ def _typed(lines: DataFrame, pieces: Column, places: Mapping[str, str], whole: C
         .when(unreadable.isNotNull(), BAD_NUMBER)
     )
     return typed.withColumns({"reason": reason, "bad_field": F.when(whole, unreadable)})
-
-
-def _computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator.
-
-    A filter that is pushed below a plain projection repeats the projection's expressions at
-    each mention, which would split a line a dozen times. It stops at a generator.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*columns))))

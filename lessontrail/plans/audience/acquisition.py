@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lessontrail.functions.days import DAY, day_text, parse_day, to_date
+from lessontrail.functions.days import DAY, day_text, to_date
 from lessontrail.functions.events import completes_order, present
 from lessontrail.operators.ranking import exact_percentiles
 from lessontrail.plans.audience.activity import user_dates
@@ -87,10 +87,7 @@ def channel_retention(events: DataFrame, last_day: str) -> DataFrame:
     """
     user = Window.partitionBy("uid")
     visits = (
-        events.where(F.col("dt") <= last_day)
-        .select("uid", "channel", parse_day(F.col("dt")).alias("date"))
-        .where(present("uid", "date"))
-        .distinct()
+        user_dates(events.where(F.col("dt") <= last_day), "channel")
         .withColumn("age", F.datediff("date", F.min("date").over(user)))
         .withColumns({f"back_{n}": F.max(F.col("age") == n).over(user) for n in _RETURN_DAYS})
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lessontrail.functions.days import day_text, parse_day
 from lessontrail.functions.events import completes_order, ever, present, starts_video
+from lessontrail.operators.columns import computed_once
 from lessontrail.operators.regions import with_province
 
 _WEEK_DAYS = 7
@@ -104,7 +105,8 @@ def resolve_addresses(events: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     )
 
 
-def user_dates(events: DataFrame) -> DataFrame:
-    """One row per ``uid`` and calendar ``date`` of activity, so the calendar bounds a user."""
-    dated = events.select("uid", parse_day(F.col("dt")).alias("date"))
-    return dated.where(present("uid", "date")).distinct()
+def user_dates(events: DataFrame, *columns: str) -> DataFrame:
+    """Distinct ``uid``, real ``date`` and further columns, so the calendar bounds a user's rows."""
+    days = events.where(present("uid")).select("uid", "dt", *columns).distinct()
+    dated = computed_once(days, parse_day(F.col("dt")).alias("date"))
+    return dated.where(present("date")).drop("dt")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessontrail.functions.events import present
-from lessontrail.sources.tables import read_days, replace_days
+from lessontrail.sources.tables import gather_days, read_days, replace_days
 
 _SKETCH_SCHEMA = "os string, users binary, dt string"
 
@@ -20,7 +20,8 @@ def store_user_sketches(events: DataFrame, sketches: str) -> None:
     """Store a HyperLogLog sketch of the users per day and system, replacing those days."""
     # The sketches skip empty text, so they are given the hash of the id.
     users = F.hll_sketch_agg(F.xxhash64("uid"), _SKETCH_BITS).alias("users")
-    replace_days(events.where(present("uid")).groupBy("dt", "os").agg(users), sketches)
+    daily = events.where(present("uid")).groupBy("dt", "os").agg(users)
+    replace_days(gather_days(daily), sketches)
 
 
 def estimate_active_users(spark: SparkSession, sketches: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lessontrail.functions.days import floor_to
 from lessontrail.functions.events import (
     completes_order,
     finishes_video,
@@ -82,7 +83,7 @@ def user_state_history(events: DataFrame) -> DataFrame:
     """
     states = (
         events.where(present("uid", "event_time", "level", "is_vip"))
-        .groupBy("uid", "event_time")
+        .groupBy("event_time", "uid")
         .agg(F.max(F.struct("level", "is_vip")).alias("state"))
     )
     changes = (
@@ -97,20 +98,22 @@ def user_state_history(events: DataFrame) -> DataFrame:
 
 def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Cut each user's distinct events into sessions wherever they pause longer than the gap."""
-    moments = (
+    # The events within one gap's length always share a session, so they are summed unsorted.
+    slots = (
         events.where(present(*EVENT_IDENTITY))
         .select(*EVENT_IDENTITY)
         .distinct()
-        .select(
-            "uid",
-            F.col("event_time").alias("first_time"),
-            F.col("event_time").alias("last_time"),
-            F.lit(1).alias("event_count"),
-            starts_video().cast("int").alias("video_starts"),
-            completes_order().cast("int").alias("orders"),
+        .groupBy("uid", floor_to(F.col("event_time"), gap_seconds + 1).alias("slot"))
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("event_count"),
+            F.count_if(starts_video()).alias("video_starts"),
+            F.count_if(completes_order()).alias("orders"),
         )
+        .drop("slot")
     )
-    return merge_spans(moments, "uid", gap_seconds).selectExpr(
+    return merge_spans(slots, "uid", gap_seconds, longest=gap_seconds).selectExpr(
         "uid",
         "first_time AS session_start",
         "last_time AS session_end",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lessontrail.functions.text import csv_field
 from lessontrail.operators.parsing import accepted, parse_day_file_lines, rejected
 from lessontrail.schema import EVENT_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, NUMERIC_FIELDS
-from lessontrail.sources.tables import overwrite_partitions, read_days, replace_days
+from lessontrail.sources.tables import read_days, replace_days
 from lessontrail.sources.text_files import read_named_lines, write_quarantine
 
 
@@ -35,7 +35,7 @@ def export_day_files(events: DataFrame, output: str, partitions: int = 7) -> Dat
     columns = ["dt", F.concat_ws(",", *fields).alias("line")]
     # The input partition comes last so that even copies of one row can be split.
     spread = events.repartitionByRange(partitions, "dt", "event_time", F.spark_partition_id())
-    overwrite_partitions(spread.select(columns), output, "dt", form="text")
+    replace_days(spread.select(columns), output, form="text")
     return events.select(columns)
 
 

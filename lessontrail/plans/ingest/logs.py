@@ -17,6 +17,7 @@ from lessontrail.sources.scratch import materialize
 from lessontrail.sources.store import ResultStore, Table, upsert
 from lessontrail.sources.tables import (
     append_days,
+    gather_days,
     overwrite_partitions,
     read_days_if_any,
     replace_days,
@@ -51,7 +52,7 @@ def clean_log(
     events = ready_to_store(one_per_event(accepted(parsed)), zone)
     line = F.concat_ws(",", *EVENT_FIELDS).alias("line")
     cleaned = materialize(events.select(*EVENT_IDENTITY, "dt", line))
-    replace_days(cleaned.select("line", "dt"), output, form="text")
+    replace_days(gather_days(cleaned.select("line", "dt")), output, form="text")
     return cleaned
 
 
@@ -116,5 +117,5 @@ def merge_log(
     uploaded = materialize(ready_to_store(one_per_event(accepted(parsed)), zone))
     new = not_yet_stored(uploaded, read_days_if_any(spark, table))
     added = materialize(new.select(*EVENT_COLUMNS))
-    append_days(added, table)
+    append_days(gather_days(added), table)
     return added

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lessontrail.functions.days import SITE_ZONE, parse_day, to_date
 from lessontrail.functions.events import ever, finishes_video, present, starts_video
 from lessontrail.plans.ingest.logs import merge_log
-from lessontrail.sources.tables import read_days, replace_days
+from lessontrail.sources.tables import gather_days, read_days, replace_days
 
 REPORT_SCHEMA = "report string, channel string, os string, version string, users bigint, dt string"
 
@@ -30,7 +30,7 @@ def run_nightly(
         raise ValueError(f"the range of days is reversed: {first_day} to {last_day}")
     merge_log(spark, log, table, quarantine, zone)
     figures = daily_reports(read_days(spark, table), first_day, last_day)
-    replace_days(figures, reports)
+    replace_days(gather_days(figures), reports)
     published = read_days(spark, reports, REPORT_SCHEMA)
     return published.where(F.col("dt").between(first_day, last_day)).select(figures.columns)
 

@@ -5,8 +5,8 @@ moment whose outcome is known at the cutoff, which is two weeks before it. No da
 cutoff is read.
 """
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,8 +61,9 @@ def _train(events: DataFrame, cutoff: str, model: str, outcome: Column) -> None:
         .union(prior)
         .toDF("features", "label", "weight")
     )
-    learner = LogisticRegression(
-        weightCol="weight", regParam=_PENALTY_USERS / examples.count(), tol=1e-4
+    # With so few features, Newton steps need a fifth of the passes that gradient steps do.
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=_PENALTY_USERS / examples.count(), tol=1e-3
     )
     learner.fit(examples.withColumn("features", array_to_vector("features"))).save(model)
 
@@ -70,8 +71,8 @@ def _train(events: DataFrame, cutoff: str, model: str, outcome: Column) -> None:
 def _predict(events: DataFrame, cutoff: str, model: str) -> DataFrame:
     users = _recent_users(events, as_of=cutoff, known_until=cutoff)
     described = users.withColumn("features", array_to_vector(F.array(*_features())))
-    scored = LogisticRegressionModel.load(model).transform(described)
-    return scored.withColumn("chance", F.round(vector_to_array("probability")[1], 6))
+    scored = GeneralizedLinearRegressionModel.load(model).transform(described)
+    return scored.withColumn("chance", F.round("prediction", 6))
 
 
 def _recent_users(events: DataFrame, as_of: str, known_until: str) -> DataFrame:

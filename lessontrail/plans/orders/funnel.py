@@ -1,6 +1,6 @@
 """The way from watching a video to paying."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessontrail.functions.days import DAY
@@ -12,14 +12,15 @@ from lessontrail.functions.events import (
     present,
     starts_video,
 )
-from lessontrail.operators.sequences import stretch_of, with_running_max
+from lessontrail.operators.sequences import HOUR_BITS, stretch_of, with_running_max
 
 
 def order_funnel(events: DataFrame) -> DataFrame:
     """Per day, the users who start a video, finish one, open the order page and pay, in order.
 
-    A stage is reached at its first event that is not earlier than the stage before. Events are
-    first reduced to one per stage and second, so the clock bounds even a shared account's day.
+    Going through a user's events, one of the next stage moves them on. What an hour of events
+    does to a user is therefore a tiny table from stages done before to stages done after. The
+    hours are worked out in parallel, and only their tables are chained per user and day.
     """
     stages = {
         "started": starts_video(),
@@ -27,22 +28,27 @@ def order_funnel(events: DataFrame) -> DataFrame:
         "saw_order_page": opens_order_page(),
         "paid": completes_order(),
     }
+    count = len(stages)
     stage = F.coalesce(*[F.when(test, number) for number, test in enumerate(stages.values())])
-    steps = (
-        events.where(present("uid", "event_time"))
-        .select("dt", "uid", "event_time", stage.alias("stage"))
-        .where(present("stage"))
-        .distinct()
-    )
-    time = not_before = F.col("event_time")
-    for number, name in enumerate(stages):
-        in_turn = F.when((F.col("stage") == number) & (time >= not_before), time)
-        steps = steps.withColumn(name, F.min(in_turn).over(Window.partitionBy("dt", "uid")))
-        not_before = F.col(name)
+    # One number per stage and second of the stretch, so equal times sort in stage order.
+    step = F.pmod("event_time", F.lit(1 << HOUR_BITS)) * count + stage
+
+    def after_stretch(before: Column) -> Column:
+        return F.aggregate("steps", before, lambda done, at: done + (at % count == done).cast("int"))
+
+    outcomes = F.transform(F.lit(list(range(count + 1))), after_stretch).alias("outcomes")
+    stretches = F.sort_array(F.collect_list(F.struct("stretch", "outcomes")))
+    after_day = F.aggregate(stretches, F.lit(0), lambda done, stretch: stretch.outcomes[done])
     return (
-        steps.where("stage = 0 AND event_time = started")
+        events.where(present("uid", "event_time") & stage.isNotNull())
+        .groupBy(stretch_of("event_time", HOUR_BITS).alias("stretch"), "uid", "dt")
+        .agg(F.sort_array(F.collect_set(step)).alias("steps"))
+        .select("uid", "dt", "stretch", outcomes)
+        .groupBy("uid", "dt")
+        .agg(after_day.alias("done"))
         .groupBy("dt")
-        .agg(*[F.count(name).alias(name) for name in stages])
+        .agg(*[F.count_if(F.col("done") > at).alias(name) for at, name in enumerate(stages)])
+        .where("started > 0")
     )
 
 
@@ -55,7 +61,7 @@ def attribute_orders_to_videos(events: DataFrame, lookback_seconds: int = 7 * DA
     finished = F.when(finishes_video(), F.col("video_id"))
     timeline = (
         events.where(present("uid", "event_time") & (completes_order() | finishes_video()))
-        .groupBy("uid", "event_time")
+        .groupBy("event_time", "uid")
         .agg(F.min(finished).alias("video_id"), ever(completes_order()).alias("ordered"))
     )
     viewing = F.when(present("video_id"), F.struct("event_time", "video_id"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lessontrail.functions.days import days_after_whole_months, parse_day, to_date
 from lessontrail.functions.events import completes_order, present
+from lessontrail.operators.columns import computed_once
 from lessontrail.operators.regions import with_province
 from lessontrail.sources.results import ORDER_COUNTS
 from lessontrail.sources.store import ResultStore, replace
@@ -64,14 +65,14 @@ def audit_recency_rule(events: DataFrame, today: str, recent_days: int = RECENT_
     goes by the days left over after whole months, as counts made under the old rule did, which
     wrongly lets in future days and parts of every earlier month.
     """
-    now, date = F.lit(to_date(today)), parse_day(F.col("dt"))
+    days = events.groupBy("dt").agg(F.count_if(completes_order()).alias("order_rows"))
+    now, date = F.lit(to_date(today)), F.col("date")
     period_days = days_after_whole_months(date, now)
     return (
-        events.groupBy("dt")
-        .agg(F.count_if(completes_order()).alias("order_rows"))
+        computed_once(days, parse_day(F.col("dt")).alias("date"))
         .where(date.isNotNull())
         .select(
-            "*",
+            *days.columns,
             F.datediff(now, date).alias("elapsed_days"),
             is_recent(date, now, recent_days).alias("recent"),
             period_days.alias("period_days"),

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lessontrail.functions.days import SITE_ZONE, is_epoch_second, local_day
 from lessontrail.functions.events import present
 from lessontrail.functions.text import mask_phone
+from lessontrail.operators.dedup import TIME_FIRST_IDENTITY
 from lessontrail.schema import EVENT_COLUMNS, EVENT_DETAILS, EVENT_IDENTITY, EVENT_SCHEMA
 from lessontrail.sources.scratch import materialize
-from lessontrail.sources.tables import create_days, days_of, read_days, replace_days
+from lessontrail.sources.tables import create_days, days_of, gather_days, read_days, replace_days
 
 
 def mask_stored_phones(spark: SparkSession, table: str) -> DataFrame:
@@ -35,7 +36,7 @@ def refile_event_days(events: DataFrame, output: str, zone: str = SITE_ZONE) ->
     """
     time = F.col("event_time")
     true_day = F.when(is_epoch_second(time), local_day(time, zone)).otherwise(F.col("dt"))
-    create_days(events.withColumn("dt", true_day), output)
+    create_days(gather_days(events.withColumn("dt", true_day)), output)
     return (
         events.groupBy(F.col("dt").alias("old_dt"), true_day.alias("new_dt"))
         .agg(F.count("*").alias("event_rows"))
@@ -50,12 +51,13 @@ def dedup_event_table(events: DataFrame, output: str) -> DataFrame:
     it, so it merges only with rows that are the same in every column.
     """
     details = F.struct(*EVENT_DETAILS, "dt")
+    unidentified = F.when(~present(*EVENT_IDENTITY), details).alias("unidentified")
     unique = (
-        events.groupBy(*EVENT_IDENTITY, F.when(~present(*EVENT_IDENTITY), details).alias("whole"))
+        events.groupBy(*TIME_FIRST_IDENTITY, unidentified)
         .agg(F.min(details).alias("kept"), F.count("*").alias("copies"))
         .select(*EVENT_IDENTITY, "kept.*", "copies")
         .select(*EVENT_COLUMNS, "copies")
     )
-    create_days(unique, output)
+    create_days(gather_days(unique), output)
     stored = read_days(events.sparkSession, output, f"{EVENT_SCHEMA}, copies bigint")
     return stored.select(unique.columns)

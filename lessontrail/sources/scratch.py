@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lessontrail.sources.files import OwnLocation
 
+_SHORT_LIVED: ContextVar[list[OwnLocation] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without."""
@@ -24,10 +29,26 @@ def new_workspace(spark: SparkSession) -> str:
     """A new, empty folder that lasts until the Spark application ends."""
     workspace = OwnLocation(spark, f"{shared_folder(spark)}/lessontrail-{uuid.uuid4().hex}")
     workspace.make_folder()
-    workspace.remove_at_exit()
+    if (short_lived := _SHORT_LIVED.get()) is None:
+        workspace.remove_at_exit()
+    else:
+        short_lived.append(workspace)
     return workspace.path
 
 
+@contextmanager
+def short_lived_workspaces() -> Iterator[None]:
+    """Remove the workspaces made in this block when it ends, as an endless stream must."""
+    made: list[OwnLocation] = []
+    token = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for workspace in made:
+            workspace.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage by writing them to shared storage.
 

@@ -118,7 +118,7 @@ class FolderStore:
             if replaces_all:
                 superseded, folders = superseded + folders, []
             folder = f"{table.name}/{uuid.uuid4().hex}"
-            rows.write.parquet(self._claim(folder).path)
+            rows.hint("rebalance").write.parquet(self._claim(folder).path)
             state["tables"][table.name] = [*folders, folder]
         if batch:
             state["batches"][batch.run_id] = batch.number

@@ -50,22 +50,27 @@ def overwrite_partitions(rows: DataFrame, folder: str, *by: str, form: str = "pa
     writer.partitionBy(*by).format(form).save(folder)
 
 
-def replace_days(rows: DataFrame, folder: str, form: str = "parquet") -> None:
-    """Replace the days that the rows fall on, and leave all other days alone.
+def gather_days(rows: DataFrame) -> DataFrame:
+    """Prepare rows of mixed days for writing: a quiet day in one task, a busy one in many.
 
-    Rebalancing gives a quiet day one file and cuts a busy day into as many tasks as it needs.
+    Rows that were read day by day are already like that, and can be written without a shuffle.
     """
-    overwrite_partitions(rows.hint("rebalance", "dt"), folder, "dt", form=form)
+    return rows.hint("rebalance", "dt")
+
+
+def replace_days(rows: DataFrame, folder: str, form: str = "parquet") -> None:
+    """Replace the days that the rows fall on, and leave all other days alone."""
+    overwrite_partitions(rows, folder, "dt", form=form)
 
 
 def create_days(rows: DataFrame, folder: str) -> None:
     """Write a new table; fail if the folder exists, where stale days could survive."""
-    rows.hint("rebalance", "dt").write.partitionBy("dt").parquet(folder)
+    rows.write.partitionBy("dt").parquet(folder)
 
 
 def append_days(rows: DataFrame, folder: str) -> None:
     """Add the rows to their days as new files, without touching a stored file."""
-    rows.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(folder)
+    rows.write.mode("append").partitionBy("dt").parquet(folder)
 
 
 def days_of(rows: DataFrame) -> list[str]:

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lessontrail.functions.events import present
 from lessontrail.sources.results import LEDGER
+from lessontrail.sources.scratch import materialize
 from lessontrail.sources.store import Batch, Change, ResultStore, Table, upsert
-from lessontrail.streaming.runner import for_each_batch, pinned, read_topic
+from lessontrail.streaming.runner import commit_each_batch, pinned, read_topic, with_batch
 from lessontrail.streaming.settings import StreamSettings
 
 # What every micro-batch took from every partition; until_offset is exclusive.
@@ -53,7 +54,7 @@ def tally_with_offsets(messages: DataFrame, *keys: str) -> DataFrame:
     """Count messages by the keys and find each partition's next offset, in one aggregation.
 
     Both then reach the sink in the same micro-batch and can be committed together. Messages
-    that must not be counted still advance the offsets; give them null keys.
+    that must not be counted still advance the offsets; give them a null key.
     """
     groupings = [list(keys), ["topic", "part_id"]]
     return messages.groupingSets(groupings, *keys, "topic", "part_id").agg(
@@ -71,29 +72,22 @@ def start_offset_ledger(
 ) -> StreamingQuery:
     """Consume the topic exactly once, recording each batch's ranges and advancing the ledger."""
 
-    def record(messages: DataFrame, batch: Batch) -> None:
-        if store.holds(batch):
-            return
-        ranges = (
-            messages.groupBy(F.lit(consumer).alias("consumer"), "topic", "part_id")
-            .agg(
+    def changes(messages: DataFrame, batch: Batch) -> list[Change]:
+        ranges = materialize(
+            messages.groupBy(F.lit(consumer).alias("consumer"), "topic", "part_id").agg(
                 F.min("msg_offset").alias("from_offset"),
                 (F.max("msg_offset") + 1).alias("until_offset"),
                 F.count("*").alias("messages"),
             )
-            .withColumns({"run_id": F.lit(batch.run_id), "batch_no": F.expr(f"{batch.number}L")})
-            .persist()
         )
         # Files can arrive out of order, and an offset must never go back.
         advanced = ranges.join(store.read(LEDGER), list(LEDGER.key), "left").withColumn(
             "next_offset", F.greatest("next_offset", "until_offset")
         )
-        try:
-            store.commit([upsert(BATCH_RANGES, ranges), upsert(LEDGER, advanced)], batch)
-        finally:
-            ranges.unpersist()
+        return [upsert(BATCH_RANGES, with_batch(ranges, batch)), upsert(LEDGER, advanced)]
 
-    return for_each_batch(read_from_ledger(spark, settings, store, consumer), settings, record)
+    positions = read_from_ledger(spark, settings, store, consumer).drop("append_time", "line")
+    return commit_each_batch(positions, settings, store, changes, output_mode="append")
 
 
 def read_consumption(store: ResultStore) -> DataFrame:

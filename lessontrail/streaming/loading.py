@@ -20,8 +20,9 @@ from lessontrail.operators.parsing import (
 )
 from lessontrail.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from lessontrail.sources.files import Location
+from lessontrail.sources.scratch import materialize
 from lessontrail.sources.store import Batch, Change, ResultStore, Table, upsert
-from lessontrail.sources.tables import append_days, days_of, read_days
+from lessontrail.sources.tables import append_days, days_of, gather_days, read_days
 from lessontrail.sources.text_files import write_quarantine
 from lessontrail.streaming.runner import commit_each_batch, for_each_batch, read_topic
 from lessontrail.streaming.settings import StreamSettings
@@ -67,10 +68,10 @@ def start_loading_log_files(
 
         # New events are counted in the table, which is right even after an interrupted append.
         key = list(UPLOADS.key)
-        arrived = with_event_day(events, settings.zone).groupBy(key).count()
+        arrived = materialize(with_event_day(events, settings.zone).groupBy(key).count())
         loaded = (
             read_days(spark, table, f"{EVENT_SCHEMA}, upload_dt string")
-            .join(arrived, key, "left_semi")
+            .where(F.col("dt").isin(days_of(arrived)))
             .groupBy(key)
             .agg(F.count("*").alias("loaded"))
         )
@@ -92,11 +93,11 @@ def start_loading_log_files(
 def _append_new(events: DataFrame, table: str) -> None:
     spark = events.sparkSession
     if not Location(spark, table).exists():
-        append_days(events, table)
+        append_days(gather_days(events), table)
         return
     events.persist()
     try:
         same_days = read_days(spark, table).where(F.col("dt").isin(days_of(events)))
-        append_days(not_yet_stored(events, same_days), table)
+        append_days(gather_days(not_yet_stored(events, same_days)), table)
     finally:
         events.unpersist()

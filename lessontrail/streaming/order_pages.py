@@ -14,7 +14,7 @@ from lessontrail.schema import ENTER_ORDER_PAGE
 from lessontrail.sources.results import FLAGGED_USERS
 from lessontrail.sources.store import Batch, Change, ResultStore, Table, upsert
 from lessontrail.streaming.ledger import advance_ledger, read_from_ledger, tally_with_offsets
-from lessontrail.streaming.runner import commit_each_batch, read_topic
+from lessontrail.streaming.runner import commit_each_batch, read_topic, with_batch
 from lessontrail.streaming.settings import StreamSettings
 
 # Called for every micro-batch, so that a user who has just joined is not flagged.
@@ -41,18 +41,22 @@ def start_flagging_users(
     members: MemberList,
     window_seconds: int = BURST_SECONDS,
     min_hits: int = BURST_HITS,
+    forget_after_seconds: int | None = None,
 ) -> StreamingQuery:
     """Flag non-members whose hits arrive in a burst, and commit them with the offsets.
 
     Hits are counted in fixed windows of the broker's time rather than per micro-batch, so the
-    outcome does not depend on when the job runs or how far it is behind.
+    outcome does not depend on when the job runs or how far it is behind. Every window is
+    remembered, unless ``forget_after_seconds`` says how late a message can be at most.
     """
     messages = read_from_ledger(spark, settings, store, FLAGGING_CONSUMER)
     is_hit = is_whole_line_of(ENTER_ORDER_PAGE)
-    window_start = floor_to(F.unix_seconds("append_time"), window_seconds)
+    window_start = F.timestamp_seconds(floor_to(F.unix_seconds("append_time"), window_seconds))
     hits = parse_lines_of(messages, ENTER_ORDER_PAGE).withColumns(
-        {"uid": F.when(is_hit, F.col("uid")), "window_start": F.when(is_hit, window_start)}
+        {"uid": F.when(is_hit, F.col("uid")), "window_start": window_start}
     )
+    if forget_after_seconds is not None:
+        hits = hits.withWatermark("window_start", f"{forget_after_seconds + window_seconds} seconds")
 
     def changes(tally: DataFrame, _: Batch) -> list[Change]:
         bursts = tally.where(present("uid") & (F.col("messages") >= min_hits))
@@ -108,10 +112,7 @@ def start_order_hits_per_trigger(
 
     def changes(hits: DataFrame, batch: Batch) -> list[Change]:
         eager = hits.groupBy("uid").agg(F.count("*").alias("hits")).where(F.col("hits") >= min_hits)
-        flagged = without_members(eager, members()).withColumns(
-            {"run_id": F.lit(batch.run_id), "batch_no": F.expr(f"{batch.number}L")}
-        )
-        return [upsert(TRIGGER_HITS, flagged)]
+        return [upsert(TRIGGER_HITS, with_batch(without_members(eager, members()), batch))]
 
     hits = _hits(spark, settings).select("uid")
     return commit_each_batch(hits, settings, store, changes, output_mode="append")

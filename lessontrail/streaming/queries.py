@@ -71,7 +71,7 @@ def stream_order_page_bursts(
 
 
 def stream_order_hits_per_trigger(
-    spark: SparkSession, folder: str, deliveries: int | None = None
+    spark: SparkSession, folder: str, deliveries: int | None = 3
 ) -> DataFrame:
     """The non-members with many order-page hits in each micro-batch."""
     snapshot = Snapshot(spark, folder)

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lessontrail.functions.days import HOUR, floor_to
 from lessontrail.functions.events import completes_order
 from lessontrail.operators.parsing import valid_events
+from lessontrail.operators.sequences import merge_spans
 from lessontrail.plans.audience.users import SESSION_GAP_SECONDS
-from lessontrail.schema import COMPLETE_ORDER, ENTER_ORDER_PAGE
+from lessontrail.schema import COMPLETE_ORDER, ENTER_ORDER_PAGE, MAX_EPOCH_SECOND
 from lessontrail.streaming.runner import read_topic, start_writing
 from lessontrail.streaming.settings import StreamSettings
 
@@ -34,14 +35,16 @@ def start_user_sessions(
 ) -> StreamingQuery:
     """Write each user session once no event can extend it any more.
 
-    Copies are dropped first, under a key that spreads a busy account over all tasks. What is
-    left of any account is a few events per second.
+    Copies are merged first, by an aggregation that combines them before the shuffle and whose
+    key spreads a busy account over all tasks. What is left of any account is a few events per
+    second.
     """
     sessions = (
         _timely_events(spark, settings)
-        .select("uid", "event_key", "event_time", F.timestamp_seconds("event_time").alias("time"))
+        .select("uid", "event_key", F.timestamp_seconds("event_time").alias("time"))
         .withWatermark("time", _watermark_delay(settings))
-        .dropDuplicates(["uid", "event_key", "time"])
+        .groupBy("uid", "event_key", "time")
+        .count()
         .groupBy("uid", F.session_window("time", f"{gap_seconds} seconds"))
         .count()
     )
@@ -52,8 +55,13 @@ def finish_user_sessions(
     spark: SparkSession, checkpoint: str, output: str, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Once the input has ended and the job has stopped, close its sessions and return all."""
-    state = spark.read.format("statestore").load(checkpoint).select("value.*")
-    return _write_open(_as_sessions(state, gap_seconds), output)
+    sessions = _as_sessions(_read_state(spark, checkpoint, 0).select("value.*"), gap_seconds)
+    waiting_events = _read_state(spark, checkpoint, 1).selectExpr(
+        "key.uid", "unix_seconds(key.time)", "unix_seconds(key.time)", "1L"
+    )
+    spans = sessions.union(waiting_events).toDF("uid", "first_time", "last_time", "event_count")
+    merged = merge_spans(spans, "uid", gap_seconds, longest=MAX_EPOCH_SECOND)
+    return _write_open(merged.toDF(*sessions.columns), output)
 
 
 def start_unpaid_order_pages(
@@ -95,7 +103,7 @@ def finish_unpaid_order_pages(
     spark: SparkSession, checkpoint: str, output: str, payment_seconds: int = PAYMENT_SECONDS
 ) -> DataFrame:
     """Once the input has ended and the job has stopped, give up on waiting visits; return all."""
-    state = spark.read.format("statestore").load(checkpoint)
+    state = _read_state(spark, checkpoint, 0)
     masks = F.col("value").cast("struct<visited bigint, settled bigint>").alias("masks")
     waiting = state.select("key.*", masks).select("uid", "minute_start", "masks.*")
     return _write_open(_as_unpaid_visits(waiting, payment_seconds), output)
@@ -112,6 +120,11 @@ def _watermark_delay(settings: StreamSettings, reach_back: int = 0) -> str:
     return f"{2 * CLOCK_TOLERANCE_SECONDS + settings.disorder_seconds + reach_back + 1} seconds"
 
 
+def _read_state(spark: SparkSession, checkpoint: str, operator: int) -> DataFrame:
+    """The state of one aggregation of a stopped job; they are numbered from the sink upwards."""
+    return spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+
+
 def _as_sessions(windows: DataFrame, gap_seconds: int) -> DataFrame:
     return windows.select(
         "uid",

@@ -34,7 +34,8 @@ def test_mask_phone(spark):
 def test_strict_integer(spark):
     cases = {"1": 1, "+1": 1, "007": 7, "-0": 0, "-2147483648": -(2**31), "0" * 30 + "5": 5}
     cases |= dict.fromkeys(["", "+", " 1", "1 ", "1\n", "1.0", "1e3", "１", "2147483648", None])
-    assert apply(spark, "string", lambda value: text.strict_integer(value, "int"), cases) == cases
+    cases |= dict.fromkeys(["1 2", ".5", "1.", "+-1", "0x1", "1_0", "\x7f1", "1\x7f", "1L", "1,0"])
+    assert apply(spark, "string", lambda _: text.strict_integer("value", "int"), cases) == cases
 
 
 def test_ipv4_number(spark):
