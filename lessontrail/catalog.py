@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from lessontrail.plans.accounts import anomalies, links
 from lessontrail.plans.accounts import queries as account_queries
-from lessontrail.plans.audience import acquisition, activity, sketches, users
+from lessontrail.plans.audience import acquisition, activity, provinces, sketches, users
 from lessontrail.plans.audience import queries as audience_queries
 from lessontrail.plans.broker import delivery, offsets
 from lessontrail.plans.broker import queries as broker_queries
-from lessontrail.plans.ingest import day_files, logs, nightly
+from lessontrail.plans.ingest import day_files, logs, nightly, recovery
 from lessontrail.plans.ingest import queries as ingest_queries
 from lessontrail.plans.learning import feedback, paths, viewings
 from lessontrail.plans.learning import queries as learning_queries
@@ -50,19 +50,24 @@ JOBS: tuple[Callable, ...] = (
     logs.quarantine_bad_lines,
     logs.load_files_strictly,
     logs.merge_log,
+    recovery.recover_damaged_lines,
     nightly.run_nightly,
     day_files.load_day_files,
     day_files.export_day_files,
     repairs.mask_stored_phones,
     repairs.refile_event_days,
     repairs.dedup_event_table,
+    repairs.compact_event_days,
     quality.profile_fields,
+    quality.repair_needs_by_day,
     activity.active_users_by_os_version,
     activity.active_users_cube,
     activity.rolling_active_users,
-    activity.region_daily_activity,
-    activity.resolve_addresses,
+    provinces.region_daily_activity,
+    provinces.resolve_addresses,
+    provinces.unresolved_networks,
     acquisition.new_users_by_channel,
+    acquisition.new_users_from_first_seen,
     acquisition.new_users_by_channel_daily,
     acquisition.merge_first_seen,
     acquisition.channel_retention,
@@ -104,6 +109,7 @@ JOBS: tuple[Callable, ...] = (
     offsets.plan_resumption,
     offsets.offset_gaps,
     delivery.arrival_delay_by_day,
+    delivery.find_wrong_clocks,
     delivery.reconcile_log_and_stream,
     outlook.train_order_model,
     outlook.train_churn_model,

@@ -63,7 +63,7 @@ def _add_commands(add: Callable[..., argparse.ArgumentParser], jobs: Iterable[Ca
         command.set_defaults(job=job)
         for parameter in signature.parameters.values():
             _add_option(command, parameter)
-        command.add_argument("--jdbc-properties", help="TOML file with the database's login")
+        command.add_argument("--jdbc-settings", help="TOML file with the database's login")
         if signature.return_annotation is DataFrame:
             command.add_argument("--save", help="write the result to this new Parquet folder")
             command.add_argument("--show", type=int, default=50, help="rows to print otherwise")
@@ -88,6 +88,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         details["help"] = "Parquet path or catalog table"
     elif parameter.name in _DAY_PARAMETERS:
         details.update(type=day, metavar="yyyyMMdd")
+    elif kind is bool:
+        details["action"] = argparse.BooleanOptionalAction
     elif kind in (int, int | None, float):
         details["type"] = float if kind is float else int
 
@@ -132,7 +134,7 @@ def _read_input(spark: SparkSession, name: str, options: argparse.Namespace) ->
 def _open_store(spark: SparkSession, location: str, options: argparse.Namespace) -> ResultStore:
     if not location.startswith("jdbc:"):
         return FolderStore(spark, location)
-    if not options.jdbc_properties:
+    if not options.jdbc_settings:
         return JdbcStore(spark, location)
-    with open(options.jdbc_properties, "rb") as file:
-        return JdbcStore(spark, location, tomllib.load(file))
+    with open(options.jdbc_settings, "rb") as file:
+        return JdbcStore(spark, location, **tomllib.load(file))

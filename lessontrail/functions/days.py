@@ -56,6 +56,12 @@ def local_day(seconds: Column, zone: str = SITE_ZONE) -> Column:
     return day_text(local_date(seconds, zone))
 
 
+def true_day(zone: str = SITE_ZONE) -> Column:
+    """The day that a stored row belongs under: that of its time, or without one its ``dt``."""
+    time = F.col("event_time")
+    return F.when(is_epoch_second(time), local_day(time, zone)).otherwise(F.col("dt"))
+
+
 def parse_day(text: Column) -> Column:
     """The date that a yyyyMMdd text names, or null if it names none."""
     dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))

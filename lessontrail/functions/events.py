@@ -49,8 +49,3 @@ def has_watched_time() -> Column:
     """The user left a video, and both of its times are set and in order."""
     start = F.col("start_video_time")
     return ends_video() & (start > 0) & (start <= F.col("end_video_time"))
-
-
-def ever(condition: Column) -> Column:
-    """Aggregate: whether the condition is true for some row of the group; never null."""
-    return F.coalesce(F.bool_or(condition), F.lit(False))

@@ -7,13 +7,14 @@ node with very many edges.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessontrail.sources.scratch import materialize
 
 _WALK_STEPS = 3
 _ITERATIONS_PER_WRITE = 4
+_POOL = ""
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -91,33 +92,38 @@ def propagate(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank, as ``node`` and ``value``, of nodes that are named by text.
 
-    A node without outgoing edges shares its score among all nodes. Instead of summing those
-    scores in a separate job each time, one extra node, the pool, receives whatever they
-    receive. It therefore always holds their sum, and hands it out along ordinary edges.
+    A dead end, a node without outgoing edges, shares its score among all nodes. Instead of summing
+    those scores in a separate job each time, one extra node, the pool, receives whatever the dead
+    ends receive. It therefore always holds their sum, and hands it out along ordinary edges.
     """
-    edges = materialize(edges)
+    edges = materialize(edges.select(_prefixed("src"), _prefixed("dst"), "weight"))
     outgoing = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outgoing"))
-    nodes = materialize(nodes.join(outgoing, "node", "left"))
-    count, dead_ends = nodes.selectExpr("count(*)", "count_if(outgoing IS NULL)").first()
-    even = 1 / max(count, 1)
+    nodes = materialize(nodes.select(_prefixed("node")).join(outgoing, "node", "left"))
+    is_dead_end = F.col("outgoing").isNull()
+    node_count, dead_end_count = nodes.select(F.count("*"), F.count_if(is_dead_end)).first()
+    even_share, pool = F.lit(1 / max(node_count, 1)), F.lit(_POOL)
 
-    # Every real name gets a prefix, which leaves the empty name free for the pool.
-    shares = edges.join(nodes, F.col("src") == F.col("node")).selectExpr(
-        "':' || src AS src", "':' || dst AS dst", "weight / outgoing AS weight"
+    along_edges = edges.join(nodes, F.col("src") == F.col("node")).selectExpr(
+        "src", "dst", "weight / outgoing AS weight"
     )
-    shares = shares.union(nodes.selectExpr("''", "':' || node").withColumn("weight", F.lit(even)))
-    pooled = shares.join(
-        nodes.where("outgoing IS NULL"), F.expr("dst = ':' || node"), "left_semi"
-    ).withColumn("dst", F.lit(""))
-    pool = nodes.sparkSession.range(1).select(F.lit(""), F.lit(dead_ends * even))
-    starts = (
-        nodes.select(F.expr("':' || node AS node"), F.lit(even).alias("value"))
-        .union(pool)
-        .withColumn("base", F.col("value") * (1 - damping))
+    from_pool = nodes.select(pool, "node", even_share).toDF("src", "dst", "weight")
+    shares = along_edges.unionByName(from_pool)
+    to_dead_ends = shares.join(nodes.where(is_dead_end), F.col("dst") == F.col("node"), "left_semi")
+    shares = shares.unionByName(to_dead_ends.withColumn("dst", pool))
+
+    pool_start = nodes.sparkSession.range(1).select(pool, even_share * dead_end_count)
+    starts = nodes.select("node", even_share).union(pool_start).toDF("node", "value")
+    scores = propagate(
+        starts.withColumn("base", F.col("value") * (1 - damping)),
+        shares.withColumn("weight", F.col("weight") * damping),
+        iterations,
     )
-    damped = shares.unionByName(pooled).withColumn("weight", F.col("weight") * damping)
-    scores = propagate(starts, damped, iterations)
-    return scores.where("node != ''").selectExpr("substring(node, 2) AS node", "value")
+    return scores.where(F.col("node") != pool).selectExpr("substring(node, 2) AS node", "value")
+
+
+def _prefixed(column: str) -> Column:
+    """A node's name with one character in front, so that none can be the pool's."""
+    return F.concat(F.lit(":"), column).alias(column)
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

@@ -23,26 +23,32 @@ def stretch_of(column: str, bits: int = DAY_BITS) -> Column:
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    stretch: Column,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add ``previous``: the key's preceding row as a struct, or null for its first row.
 
-    ``order`` must identify a row within its key.
+    ``order`` must identify a row within its key. ``keep`` filters the result by a row and its
+    ``previous``; given here, it drops most unwanted rows before they are shuffled again.
     """
+    keep = F.lit(True) if keep is None else keep
     row = F.struct(*[column for column in rows.columns if column not in keys])
-    inside = Window.partitionBy(*keys, "stretch").orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy(*order)
-    linked = rows.withColumn("stretch", stretch).withColumns(
-        {"previous": F.lag(row).over(inside), "closes": F.lead(F.lit(0)).over(inside).isNull()}
-    )
-    opens = F.col("previous").isNull()
-    stitched = (
-        linked.where(opens | F.col("closes"))
-        .withColumns({"opens": opens, "previous": F.lag(row).over(across)})
-        .where("opens")
+    window = Window.partitionBy(*keys, "stretch").orderBy(*order)
+    is_last = F.lead(F.lit(0)).over(window).isNull()
+    at_edge = F.col("previous").isNull() | F.col("is_last")
+    return (
+        rows.withColumn("stretch", stretch)
+        .withColumns({"previous": F.lag(row).over(window), "is_last": is_last})
+        .where(at_edge | keep)
+        # The first and last rows of a key's stretches now meet; all others stay apart.
+        .withColumn("stretch", F.when(~at_edge, F.col("stretch")))
+        .withColumn("previous", F.coalesce("previous", F.lag(row).over(window)))
+        .where(keep)
+        .select(*rows.columns, "previous")
     )
-    result = [*rows.columns, "previous"]
-    return linked.where(~opens).select(result).unionByName(stitched.select(result))
 
 
 def with_running_sum(
@@ -101,6 +107,32 @@ def merge_spans(spans: DataFrame, key: str, gap: int, longest: int = 0) -> DataF
     return _merge_neighbours(regrouped, key, gap).select(spans.columns)
 
 
+def stages_done(steps: DataFrame, keys: Sequence[str], stages: int) -> DataFrame:
+    """Count in ``done`` how many stages each key passes in order, starting with stage 0.
+
+    ``steps`` has an ``event_time`` and a ``stage``; equal times count as in order. What a stretch
+    does to a key is a tiny table from stages done before it to stages done after it. A stretch
+    gathers at most one number per stage and second, and a key only one table per hour.
+    """
+    # The numbers sort by second, and within a second by stage.
+    number = F.pmod("event_time", F.lit(1 << HOUR_BITS)) * stages + F.col("stage")
+
+    def advance(done: Column, step: Column) -> Column:
+        return F.when(step % stages == done, done + 1).otherwise(done)
+
+    possible_starts = F.lit(list(range(stages + 1)))
+    outcomes = F.transform(possible_starts, lambda done: F.aggregate("numbers", done, advance))
+    tables = F.sort_array(F.collect_list(F.struct("stretch", "outcomes")))
+    chained = F.aggregate(tables, F.lit(0), lambda done, table: table.outcomes[done])
+    return (
+        steps.groupBy(stretch_of("event_time", HOUR_BITS).alias("stretch"), *keys)
+        .agg(F.sort_array(F.collect_set(number)).alias("numbers"))
+        .withColumn("outcomes", outcomes)
+        .groupBy(*keys)
+        .agg(chained.alias("done"))
+    )
+
+
 def _merge_neighbours(spans: DataFrame, key: str, gap: int) -> DataFrame:
     fixed = (key, "stretch", "first_time", "last_time")
     sums = [F.sum(column).alias(column) for column in spans.columns if column not in fixed]

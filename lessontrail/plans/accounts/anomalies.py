@@ -36,13 +36,14 @@ def score_abnormal_users(events: DataFrame, members: DataFrame) -> DataFrame:
         applies = ~F.col("is_member") if name in _ORDER_SIGNALS else F.lit(True)
         excesses[name] = F.when(applies & (excess > 0), excess).otherwise(0.0)
     distance = F.sqrt(sum(excess**2 for excess in excesses.values()))
-    largest = F.greatest(
-        *[F.struct(size.alias("size"), F.lit(name).alias("label")) for name, size in excesses.items()]
-    )
+    labelled = [
+        F.struct(excess.alias("excess"), F.lit(name).alias("label"))
+        for name, excess in excesses.items()
+    ]
     return signals.select(
         "*",
         F.round(distance / (distance + 1), 6).alias("score"),
-        F.when(distance > 0, largest.label).alias("main_signal"),
+        F.when(distance > 0, F.greatest(*labelled).label).alias("main_signal"),
     )
 
 

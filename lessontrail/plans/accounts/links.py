@@ -20,7 +20,8 @@ def group_linked_accounts(
 ) -> DataFrame:
     """Put each account in a group with all that a chain of links connects it to.
 
-    A group is named after its smallest ``uid``; an account without links is a group of one.
+    Small groups are households, and large ones suggest an account farm. ``group_uid`` is the
+    group's smallest ``uid``; an account without links has a ``group_size`` of one.
     """
     contacts = materialize(_contacts(log_lines))
     # Tying each account to one member of its household connects them without forming pairs.
@@ -42,7 +43,11 @@ def group_linked_accounts(
 def hops_from_flagged_users(
     log_lines: DataFrame, flagged_users: DataFrame, max_sharing: int = MAX_SHARING_ACCOUNTS
 ) -> DataFrame:
-    """The accounts connected to a flagged one, with the fewest links and who is that near."""
+    """Find the accounts connected to a flagged one, as candidates for the same scrutiny.
+
+    ``hops`` is the fewest links to a flagged account, 0 for that account itself. ``nearest_uid`` is
+    the flagged account that is so near, the smallest if several are.
+    """
     contacts = materialize(_contacts(log_lines))
     flagged = contacts.select("uid").distinct().join(flagged_users, "uid", "left_semi")
     reached = nearest_sources(_households(contacts, max_sharing), flagged.toDF("node"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lessontrail.functions.aggregates import sum_if
 from lessontrail.functions.days import DAY, day_text, to_date
 from lessontrail.functions.events import completes_order, present
 from lessontrail.operators.ranking import exact_percentiles
@@ -22,19 +23,29 @@ _RETURN_DAYS = (1, 7, 30)
 def new_users_by_channel(events: DataFrame, day: str) -> DataFrame:
     """Count by download channel the users of one day who appear on no earlier day.
 
-    A channel that was seen only without a user id is listed with 0.
+    This shows which channels bring the day's growth. A new user seen under two channels counts in
+    both, and a channel that was seen only without a user id has 0 ``new_users``.
     """
-    arrivals = events.where(F.col("dt") == day).select("uid", "channel").distinct()
     known = events.where(F.col("dt") < day).select("uid").distinct()
-    return (
-        arrivals.join(known, "uid", "left_anti")
-        .groupBy("channel")
-        .agg(F.count("uid").alias("new_users"))
-    )
+    return _unknown_users_by_channel(events, day, known)
+
+
+def new_users_from_first_seen(events: DataFrame, store: ResultStore, day: str) -> DataFrame:
+    """Give the report of ``new_users_by_channel`` without reading the events of earlier days.
+
+    Who is known comes from the table that ``merge_first_seen`` keeps, into which all earlier days
+    must have been merged. The cost then grows with the users, not with the length of the history.
+    """
+    known = store.read(FIRST_SEEN).where(F.col("first_dt") < day)
+    return _unknown_users_by_channel(events, day, known)
 
 
 def new_users_by_channel_daily(events: DataFrame) -> DataFrame:
-    """The new-user report of all days in one pass, with a running total per channel."""
+    """Backfill the new-user report for all days in one pass over the events.
+
+    There is a row for each ``dt`` and ``channel`` with ``new_users``, and ``total_new_users`` is
+    the channel's running total. Loading later days changes no earlier row.
+    """
     # The rank filter also runs before the shuffle, where it drops all but a user's first day.
     day_rank = F.rank().over(Window.partitionBy("uid").orderBy("dt"))
     so_far = Window.partitionBy("channel").orderBy("dt")
@@ -53,8 +64,10 @@ def new_users_by_channel_daily(events: DataFrame) -> DataFrame:
 def merge_first_seen(events: DataFrame, store: ResultStore) -> DataFrame:
     """Fold some days' events into the stored first and last day of each user.
 
-    The stored row is a minimum and a maximum, so days may be merged in any order and any
-    number of times, and earlier events are never read again. Returns the updated table.
+    This compact table spares ``new_users_from_first_seen`` the history. Its rows are minima and
+    maxima, so days may be merged in any order and any number of times, and earlier events are never
+    read again. Returns the updated table; ``first_channel`` is that of the first day's earliest
+    event.
     """
     sightings = (
         events.where(present("uid"))
@@ -81,9 +94,11 @@ def merge_first_seen(events: DataFrame, store: ResultStore) -> DataFrame:
 
 
 def channel_retention(events: DataFrame, last_day: str) -> DataFrame:
-    """Of each day's new users per channel, how many are back exactly 1, 7 and 30 days later.
+    """Of each day's new users per channel, count those back exactly 1, 7 and 30 days later.
 
-    A figure is null while its day lies beyond ``last_day``, the last one loaded.
+    This tells the channels whose users stay from those that only bring installs. A user belongs to
+    every channel that they show on their first day, ``cohort_dt``, and may come back under any. A
+    ``back_day_*`` figure is null while its day lies beyond ``last_day``, the last one loaded.
     """
     user = Window.partitionBy("uid")
     visits = (
@@ -106,7 +121,12 @@ def channel_retention(events: DataFrame, last_day: str) -> DataFrame:
 
 
 def weekly_growth_accounting(events: DataFrame) -> DataFrame:
-    """Split each week's users into new, retained and returned, and count those it lost."""
+    """Explain the change in each week's audience by who came, stayed, returned and left.
+
+    Weeks start on Monday, ``week_dt``. Their ``active_users`` are ``new_users``, ``retained_users``
+    from the week before, or ``returned_users`` from an earlier one. ``lost_users`` were active the
+    week before but not in this one.
+    """
     monday = F.date_sub("date", F.weekday("date"))
     week_before = F.lag("week").over(Window.partitionBy("uid").orderBy("week"))
     weeks = (
@@ -118,7 +138,7 @@ def weekly_growth_accounting(events: DataFrame) -> DataFrame:
         .count()
     )
     # Each count serves its own week, and the next one as part of the base that it may lose.
-    own, users, days_away = F.col("weeks_on") == 0, F.col("count"), F.col("days_away")
+    own, days_away = F.col("weeks_on") == 0, F.col("days_away")
     kinds = {
         "active_users": own,
         "new_users": own & days_away.isNull(),
@@ -129,7 +149,7 @@ def weekly_growth_accounting(events: DataFrame) -> DataFrame:
     return (
         weeks.withColumn("weeks_on", F.explode(F.lit([0, 1])))
         .groupBy(day_text(F.date_add("week", F.col("weeks_on") * 7)).alias("week_dt"))
-        .agg(*[F.sum(F.when(kind, users).otherwise(0)).alias(name) for name, kind in kinds.items()])
+        .agg(*[sum_if(kind, "count").alias(name) for name, kind in kinds.items()])
         .where("active_users > 0")
         .withColumn("lost_users", F.col("base_users") - F.col("retained_users"))
         .drop("base_users")
@@ -137,7 +157,12 @@ def weekly_growth_accounting(events: DataFrame) -> DataFrame:
 
 
 def channel_conversion(events: DataFrame) -> DataFrame:
-    """Per channel that users first came through: how many of them paid, and how soon."""
+    """Compare the download channels by how many of the users they brought pay, and how soon.
+
+    A user belongs to the channel of their first event, and a buyer's wait runs from it to their
+    first order. ``week_buyers`` waited at most seven days. ``median_wait`` is exact, in seconds,
+    and null for a channel without ``buyers``.
+    """
     order_time = F.when(completes_order(), F.col("event_time"))
     waits = materialize(
         events.where(present("uid", "event_time"))
@@ -151,11 +176,11 @@ def channel_conversion(events: DataFrame) -> DataFrame:
         .groupBy("first.channel", F.try_subtract("paid", "first.seen").alias("wait"))
         .agg(F.count("*").alias("users"))
     )
-    wait, users = F.col("wait"), F.col("users")
+    wait = F.col("wait")
     totals = waits.groupBy("channel").agg(
-        F.sum(users).alias("users"),
-        F.sum(F.when(wait.isNotNull(), users).otherwise(0)).alias("buyers"),
-        F.sum(F.when(wait <= 7 * DAY, users).otherwise(0)).alias("week_buyers"),
+        F.sum("users").alias("users"),
+        sum_if(wait.isNotNull(), "users").alias("buyers"),
+        sum_if(wait <= 7 * DAY, "users").alias("week_buyers"),
     )
     medians = exact_percentiles(
         waits.where(wait.isNotNull()), "channel", "wait", "users", {"median_wait": 50}
@@ -163,3 +188,12 @@ def channel_conversion(events: DataFrame) -> DataFrame:
     return totals.join(medians, F.expr("channel <=> buyer_channel"), "left").selectExpr(
         "channel", "users", "buyers", "buyers / users AS buyer_rate", "week_buyers", "median_wait"
     )
+
+
+def _unknown_users_by_channel(events: DataFrame, day: str, known: DataFrame) -> DataFrame:
+    arrivals = events.where(F.col("dt") == day).select("uid", "channel").distinct()
+    return (
+        arrivals.join(known, "uid", "left_anti")
+        .groupBy("channel")
+        .agg(F.count("uid").alias("new_users"))
+    )

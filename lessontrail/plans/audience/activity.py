@@ -9,17 +9,21 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lessontrail.functions.aggregates import ever
 from lessontrail.functions.days import day_text, parse_day
-from lessontrail.functions.events import completes_order, ever, present, starts_video
+from lessontrail.functions.events import present
 from lessontrail.operators.columns import computed_once
-from lessontrail.operators.regions import with_province
 
 _WEEK_DAYS = 7
 _MONTH_DAYS = 30
 
 
 def active_users_by_os_version(events: DataFrame, day: str) -> DataFrame:
-    """Count one day's users by operating system and app version."""
+    """Count one day's users by operating system and app version.
+
+    This shows which releases are still in use. Any event makes a user active, and one with several
+    devices counts in the ``active_users`` of each.
+    """
     return (
         events.where(F.col("dt") == day)
         .groupBy("os", "version")
@@ -28,10 +32,11 @@ def active_users_by_os_version(events: DataFrame, day: str) -> DataFrame:
 
 
 def active_users_cube(events: DataFrame) -> DataFrame:
-    """Daily users and members for each combination of os, version and channel, with subtotals.
+    """Count daily users and members for each combination of os, version and channel.
 
-    ``rolled_up`` has one bit for each dimension that is summed over (os 4, version 2, channel
-    1), which tells a subtotal from a stored null.
+    Distinct counts do not add up, so a dashboard needs every subtotal worked out beforehand.
+    ``rolled_up`` has one bit for each dimension that is summed over (os 4, version 2, channel 1),
+    which tells a subtotal from a stored null.
     """
     dimensions = ("os", "version", "channel")
     groupings = [
@@ -52,10 +57,13 @@ def active_users_cube(events: DataFrame) -> DataFrame:
 
 
 def rolling_active_users(events: DataFrame) -> DataFrame:
-    """Users of each day, and of the 7 and 30 calendar days that end on it.
+    """Count the users of each day, and of the 7 and 30 calendar days that end on it.
 
-    A user's visit stands for them until their next one. Visits are counted by day and by how
-    long they stand, and only those counts, not the users, are spread over the following days.
+    ``stickiness`` is ``day_users`` over ``month_users``: how much of the audience comes on a given
+    day.
+
+    A user's visit stands for them until their next one. Visits are counted by day and by how long
+    they stand, and only those counts, not the users, are spread over the following days.
     """
     next_visit = F.lead("date").over(Window.partitionBy("uid").orderBy("date"))
     standing = F.least(F.datediff(next_visit, "date"), F.lit(_MONTH_DAYS))
@@ -77,34 +85,6 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def region_daily_activity(events: DataFrame, ip_ranges: DataFrame) -> DataFrame:
-    """Active, studying and paying users per day and province."""
-    by_address = (
-        events.where(present("uid"))
-        .groupBy("dt", "uid", "ip")
-        .agg(ever(starts_video()).alias("studied"), ever(completes_order()).alias("paid"))
-    )
-    return (
-        with_province(by_address, ip_ranges)
-        .groupBy("dt", "province", "uid")
-        .agg(F.max("studied").alias("studied"), F.max("paid").alias("paid"))
-        .groupBy("dt", "province")
-        .agg(
-            F.count("*").alias("active_users"),
-            F.count_if("studied").alias("video_users"),
-            F.count_if("paid").alias("buyers"),
-        )
-    )
-
-
-def resolve_addresses(events: DataFrame, ip_ranges: DataFrame) -> DataFrame:
-    """Every address in the events, with its number, range, region and count of rows."""
-    addresses = events.groupBy("ip").agg(F.count("*").alias("event_rows"))
-    return with_province(addresses, ip_ranges).selectExpr(
-        "ip", "ip_number", "range_lo", "province AS region", "event_rows"
-    )
-
-
 def user_dates(events: DataFrame, *columns: str) -> DataFrame:
     """Distinct ``uid``, real ``date`` and further columns, so the calendar bounds a user's rows."""
     days = events.where(present("uid")).select("uid", "dt", *columns).distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessontrail.plans.audience import acquisition, activity, sketches, users
+from lessontrail.plans.audience import acquisition, activity, provinces, sketches, users
 from lessontrail.plans.defaults import LAST_LOADED_DAY, REPORT_DAY
 from lessontrail.sources.snapshot import Snapshot
 from lessontrail.sources.tables import read_events
@@ -13,13 +13,13 @@ def active_users_by_os_version(
     spark: SparkSession, folder: str, day: str = REPORT_DAY
 ) -> DataFrame:
     """One day's users by system and version, read from a day-partitioned table."""
-    table = Snapshot(spark, folder).copy_event_table("uid", "os", "version")
+    table = Snapshot(spark, folder).events_by_day(F.col("dt") == day, "uid", "os", "version")
     return activity.active_users_by_os_version(read_events(spark, table), day)
 
 
 def new_users_by_channel(spark: SparkSession, folder: str, day: str = REPORT_DAY) -> DataFrame:
     """One day's first-time users by channel, read from a day-partitioned table."""
-    table = Snapshot(spark, folder).copy_event_table("uid", "channel")
+    table = Snapshot(spark, folder).events_by_day(F.col("dt") <= day, "uid", "channel")
     return acquisition.new_users_by_channel(read_events(spark, table), day)
 
 
@@ -36,13 +36,19 @@ def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
 def region_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Active, studying and paying users per day and province."""
     snapshot = Snapshot(spark, folder)
-    return activity.region_daily_activity(snapshot.events, snapshot.ip_ranges)
+    return provinces.region_daily_activity(snapshot.events, snapshot.ip_ranges)
 
 
 def ip_region_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The region of every address in the events."""
     snapshot = Snapshot(spark, folder)
-    return activity.resolve_addresses(snapshot.events, snapshot.ip_ranges)
+    return provinces.resolve_addresses(snapshot.events, snapshot.ip_ranges)
+
+
+def unresolved_networks(spark: SparkSession, folder: str) -> DataFrame:
+    """The networks with traffic that the address database cannot place."""
+    snapshot = Snapshot(spark, folder)
+    return provinces.unresolved_networks(snapshot.events, snapshot.ip_ranges)
 
 
 def new_users_by_channel_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +64,14 @@ def first_seen_users(spark: SparkSession, folder: str, day: str = REPORT_DAY) ->
     return acquisition.merge_first_seen(events.where(F.col("dt") >= day), store)
 
 
+def new_users_from_first_seen(spark: SparkSession, folder: str, day: str = REPORT_DAY) -> DataFrame:
+    """One day's first-time users by channel, told from the table of first days."""
+    snapshot = Snapshot(spark, folder)
+    events, store = snapshot.events, snapshot.copy_store()
+    acquisition.merge_first_seen(events.where(F.col("dt") < day), store)
+    return acquisition.new_users_from_first_seen(events, store, day)
+
+
 def channel_retention(
     spark: SparkSession, folder: str, last_day: str = LAST_LOADED_DAY
 ) -> DataFrame:

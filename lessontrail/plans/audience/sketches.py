@@ -17,7 +17,10 @@ _CHANNEL_TILES = 8
 
 
 def store_user_sketches(events: DataFrame, sketches: str) -> None:
-    """Store a HyperLogLog sketch of the users per day and system, replacing those days."""
+    """Store a HyperLogLog sketch of the users per day and system, replacing those days.
+
+    A sketch takes at most 16 KB, and those of different days merge without counting a user twice.
+    """
     # The sketches skip empty text, so they are given the hash of the id.
     users = F.hll_sketch_agg(F.xxhash64("uid"), _SKETCH_BITS).alias("users")
     daily = events.where(present("uid")).groupBy("dt", "os").agg(users)
@@ -25,7 +28,11 @@ def store_user_sketches(events: DataFrame, sketches: str) -> None:
 
 
 def estimate_active_users(spark: SparkSession, sketches: str) -> DataFrame:
-    """Users per system for every day, every month and all time, from stored sketches alone."""
+    """Estimate the users per system for every day, every month and all time.
+
+    Only the stored sketches are read, never the events. ``grain`` is ``day``, ``month`` or ``all``,
+    and ``period`` names the day or month. The standard error is under 1%.
+    """
     periods = "stack(3, 'day', dt, 'month', left(dt, 6), 'all', 'all') AS (grain, period)"
     return (
         read_days(spark, sketches, _SKETCH_SCHEMA)
@@ -36,9 +43,12 @@ def estimate_active_users(spark: SparkSession, sketches: str) -> DataFrame:
 
 
 def estimate_channel_overlap(events: DataFrame) -> DataFrame:
-    """For each two download channels, the users of either and of both, from theta sketches.
+    """Estimate for each two download channels the users of either and of both.
+
+    Many ``shared_users`` mean that the same people are paid for twice. Errors are about 1% of
+    ``either_users``.
 
-    The report has a row for every two channels, but only their sketches are paired, never
+    The report has a row for every two channels, but only their theta sketches are paired, never
     their users. The pairing is an equality join on tiles so that tasks share it.
     """
     channels = (

@@ -148,3 +148,13 @@ FROM (
     WHERE uid IS NOT NULL AND os IS NOT NULL AND event_time IS NOT NULL AND version IS NOT NULL)
 WHERE from_version != version GROUP BY ALL
 """
+
+NEW_USERS_FROM_FIRST_SEEN = NEW_USERS_BY_CHANNEL
+
+UNRESOLVED_NETWORKS = f"""
+SELECT concat_ws('.', ip_number // 16777216, ip_number // 65536 % 256, ip_number // 256 % 256,
+        '0/24') AS network,
+    count(DISTINCT ip_number) AS addresses, count(*) AS event_rows,
+    count(*) FILTER (event_key = 'completeOrder') AS order_rows
+FROM {located("user_behavior")} WHERE ip_number IS NOT NULL AND province = '未知' GROUP BY network
+"""

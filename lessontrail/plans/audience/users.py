@@ -77,27 +77,31 @@ def build_user_profiles(events: DataFrame, store: ResultStore) -> DataFrame:
 
 
 def user_state_history(events: DataFrame) -> DataFrame:
-    """Each user's school level and membership as consecutive periods; the last one is open.
+    """Derive each user's school level and membership as consecutive periods.
 
-    Events of one second that disagree are settled for the higher level, then for membership.
+    With these, a past event can be judged by who the user was at the time. A period lasts from
+    ``valid_from`` up to but not including ``valid_to``, which is null for the current one. Events
+    of one second that disagree are settled for the higher level, then for membership.
     """
     states = (
         events.where(present("uid", "event_time", "level", "is_vip"))
         .groupBy("event_time", "uid")
         .agg(F.max(F.struct("level", "is_vip")).alias("state"))
     )
-    changes = (
-        with_previous(states, ["uid"], ["event_time"], stretch_of("event_time"))
-        .where("previous IS NULL OR state != previous.state")
-        .drop("previous")
-    )
-    return number_periods(changes, "uid", "event_time").selectExpr(
+    changed = ~F.col("state").eqNullSafe(F.col("previous.state"))
+    changes = with_previous(states, ["uid"], ["event_time"], stretch_of("event_time"), changed)
+    return number_periods(changes.drop("previous"), "uid", "event_time").selectExpr(
         "uid", "period_no", "state.*", "event_time AS valid_from", "next_start AS valid_to"
     )
 
 
 def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Cut each user's distinct events into sessions wherever they pause longer than the gap."""
+    """Cut each user's distinct events into sessions wherever they pause longer than the gap.
+
+    A session is one sitting, and may cross midnight. It runs from ``session_start`` to
+    ``session_end``, with its ``event_count``, its ``video_starts`` and whether the user
+    ``ordered``.
+    """
     # The events within one gap's length always share a session, so they are summed unsorted.
     slots = (
         events.where(present(*EVENT_IDENTITY))
@@ -124,12 +128,16 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
 
 
 def version_changes(events: DataFrame) -> DataFrame:
-    """How often, and when, users went from one app version to another on each system."""
+    """Show how users move from one app version to another on each system.
+
+    Downgrades appear as well as upgrades, and hint at a bad release. Each path has its number of
+    ``changes`` and of ``users``, and the ``first_time`` and ``last_time`` that someone took it.
+    """
     columns = ("uid", "os", "event_time", "version")
     sightings = events.where(present(*columns)).select(*columns).distinct()
+    order, changed = ["event_time", "version"], F.col("version") != F.col("previous.version")
     return (
-        with_previous(sightings, ["uid", "os"], ["event_time", "version"], stretch_of("event_time"))
-        .where("version != previous.version")
+        with_previous(sightings, ["uid", "os"], order, stretch_of("event_time"), changed)
         .groupBy("os", F.expr("previous.version AS from_version"), F.expr("version AS to_version"))
         .agg(
             F.count("*").alias("changes"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lessontrail.functions.aggregates import sum_if
 from lessontrail.functions.days import HOUR, SITE_ZONE, day_text, local_date
 from lessontrail.functions.events import completes_order
 from lessontrail.operators.parsing import valid_events, with_event_day
@@ -14,9 +15,10 @@ from lessontrail.sources.scratch import materialize
 def arrival_delay_by_day(
     messages: DataFrame, topic: str = BEHAVIOR_TOPIC, zone: str = SITE_ZONE
 ) -> DataFrame:
-    """Per day of arrival, how long after their own time the valid events reached the topic.
+    """Measure per day of arrival how long after their own time valid events reached the topic.
 
-    Counts those that came ``early`` by their device's clock, ``over_hour`` late or from a
+    That tells how long a stream has to wait, and how many days a batch run has to redo. Counts the
+    ``messages`` that came ``early`` by their device's clock, ``over_hour`` late or from a
     ``past_day``, and gives exact percentiles of the delay in seconds.
     """
     arrival, happened = F.unix_seconds("append_time"), F.col("event_time")
@@ -29,11 +31,10 @@ def arrival_delay_by_day(
             F.count_if(local_date(happened, zone) < F.col("date")).alias("past_day"),
         )
     )
-    delay, count = F.col("delay"), F.col("messages")
     totals = delays.groupBy("date").agg(
-        F.sum(count).alias("messages"),
-        F.sum(F.when(delay < 0, count).otherwise(0)).alias("early"),
-        F.sum(F.when(delay > HOUR, count).otherwise(0)).alias("over_hour"),
+        F.sum("messages").alias("messages"),
+        sum_if(F.col("delay") < 0, "messages").alias("early"),
+        sum_if(F.col("delay") > HOUR, "messages").alias("over_hour"),
         F.sum("past_day").alias("past_day"),
     )
     percents = {f"p{percent}_delay": percent for percent in (50, 95, 99)}
@@ -44,6 +45,34 @@ def arrival_delay_by_day(
     )
 
 
+def find_wrong_clocks(
+    messages: DataFrame, topic: str = BEHAVIOR_TOPIC, tolerance_seconds: int = 120
+) -> DataFrame:
+    """Find the devices, by ``uid`` and ``os``, whose clock misdates their events.
+
+    Travel only ever delays a message, so a device's promptest one shows its ``clock_offset``: the
+    seconds by which its time is ahead of the broker's, or behind if negative. A late upload looks
+    like a slow clock, so one counts as slow only if the delay stays within the tolerance while
+    ``messages`` keep arriving for longer than that.
+    """
+    arrival = F.unix_seconds("append_time")
+    lead = F.col("event_time") - arrival
+    devices = (
+        valid_events(messages.where(F.col("topic") == topic))
+        .groupBy("uid", "os")
+        .agg(
+            F.count("*").alias("messages"),
+            F.max(lead).alias("clock_offset"),
+            (F.max(lead) - F.min(lead)).alias("jitter"),
+            (F.max(arrival) - F.min(arrival)).alias("observed"),
+        )
+    )
+    steady = (F.col("jitter") <= tolerance_seconds) & (F.col("observed") > tolerance_seconds)
+    fast = F.col("clock_offset") > tolerance_seconds
+    slow = steady & (F.col("clock_offset") < -tolerance_seconds)
+    return devices.where(fast | slow).select("uid", "os", "messages", "clock_offset")
+
+
 def reconcile_log_and_stream(
     log_lines: DataFrame, messages: DataFrame, topic: str = BEHAVIOR_TOPIC, zone: str = SITE_ZONE
 ) -> DataFrame:

@@ -60,20 +60,25 @@ def plan_resumption(
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets missing inside each partition, and the arrival times around them."""
+    """Find the ranges of offsets missing inside each partition, as evidence of lost messages.
+
+    A gap runs from ``first_missing`` to ``last_missing``, both included. ``before_time`` and
+    ``after_time`` are the arrival seconds of the messages around it, which tell when to look in
+    the broker's own logs. Offsets that have expired from the start of a partition are no gap.
+    """
     positions = messages.selectExpr(
         "topic", "part_id", "msg_offset", "unix_seconds(append_time) AS arrival"
     )
-    return (
-        with_previous(positions, ["topic", "part_id"], ["msg_offset"], stretch_of("msg_offset"))
-        .where("msg_offset - 1 > previous.msg_offset")
-        .selectExpr(
-            "topic",
-            "part_id",
-            "previous.msg_offset + 1 AS first_missing",
-            "msg_offset - 1 AS last_missing",
-            "msg_offset - 1 - previous.msg_offset AS missing_offsets",
-            "previous.arrival AS before_time",
-            "arrival AS after_time",
-        )
+    skips = F.col("msg_offset") - 1 > F.col("previous.msg_offset")
+    after_gaps = with_previous(
+        positions, ["topic", "part_id"], ["msg_offset"], stretch_of("msg_offset"), skips
+    )
+    return after_gaps.selectExpr(
+        "topic",
+        "part_id",
+        "previous.msg_offset + 1 AS first_missing",
+        "msg_offset - 1 AS last_missing",
+        "msg_offset - 1 - previous.msg_offset AS missing_offsets",
+        "previous.arrival AS before_time",
+        "arrival AS after_time",
     )

@@ -25,6 +25,11 @@ def arrival_delay_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.arrival_delay_by_day(Snapshot(spark, folder).messages)
 
 
+def wrong_device_clocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The devices whose clock runs minutes or more off the broker's."""
+    return delivery.find_wrong_clocks(Snapshot(spark, folder).messages)
+
+
 def reconcile_log_and_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the events that the log or the topic lost."""
     snapshot = Snapshot(spark, folder)

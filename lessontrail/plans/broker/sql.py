@@ -44,3 +44,10 @@ FULL JOIN (
 ) USING (uid, event_key, event_time, dt)
 GROUP BY dt
 """
+
+WRONG_DEVICE_CLOCKS = f"""
+SELECT uid, os, count(*) AS messages, max(event_time - arrival) AS clock_offset
+FROM {valid(TOPIC_MESSAGES)} GROUP BY uid, os
+HAVING clock_offset > 120 OR (clock_offset < -120
+    AND clock_offset - min(event_time - arrival) <= 120 AND max(arrival) - min(arrival) > 120)
+"""

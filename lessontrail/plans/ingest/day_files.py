@@ -9,6 +9,8 @@ from lessontrail.schema import EVENT_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, NUMERI
 from lessontrail.sources.tables import read_days, replace_days
 from lessontrail.sources.text_files import read_named_lines, write_quarantine
 
+EXPORT_WRITERS = 7
+
 
 def load_day_files(spark: SparkSession, files: str, table: str, quarantine: str) -> DataFrame:
     """Load unquoted day files into the event table at a path, and return what it then holds.
@@ -22,21 +24,20 @@ def load_day_files(spark: SparkSession, files: str, table: str, quarantine: str)
     return read_days(spark, table)
 
 
-def export_day_files(events: DataFrame, output: str, partitions: int = 7) -> DataFrame:
-    """Export events as quoted comma-separated text, one folder per day; return the lines.
+def export_day_files(events: DataFrame, output: str, partitions: int = EXPORT_WRITERS) -> DataFrame:
+    """Export events as comma-separated text that reads back unchanged; return ``dt`` and ``line``.
 
-    The days are dealt to ``partitions`` writers in ranges of equal size, so a busy day is
-    shared by several of them. Exporting a day again replaces only that day.
+    Fields are quoted where needed, and null and empty text stay apart. Each day goes to its own
+    folder, and exporting a day again replaces only that day. The input is dealt as it lies to at
+    most ``partitions`` writers, without a shuffle, so a busy day is shared by several of them.
     """
     fields = [
         F.expr(f"nvl(string({name}), '')") if name in NUMERIC_FIELDS else csv_field(F.col(name))
         for name in EVENT_FIELDS
     ]
-    columns = ["dt", F.concat_ws(",", *fields).alias("line")]
-    # The input partition comes last so that even copies of one row can be split.
-    spread = events.repartitionByRange(partitions, "dt", "event_time", F.spark_partition_id())
-    replace_days(spread.select(columns), output, form="text")
-    return events.select(columns)
+    lines = events.select("dt", F.concat_ws(",", *fields).alias("line"))
+    replace_days(lines.coalesce(partitions), output, form="text")
+    return lines
 
 
 def read_exported_day_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs on the raw tab-separated log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessontrail.functions.days import SITE_ZONE
@@ -22,7 +22,7 @@ from lessontrail.sources.tables import (
     read_days_if_any,
     replace_days,
 )
-from lessontrail.sources.text_files import read_lines, write_quarantine
+from lessontrail.sources.text_files import read_lines, read_quarantine, write_quarantine
 
 FILE_VERDICTS = Table(
     "log_file_verdicts",
@@ -38,17 +38,25 @@ def clean_log(
     output: str,
     quarantine: str | None = None,
     zone: str = SITE_ZONE,
+    strict: bool = False,
 ) -> DataFrame:
     """Turn raw log files into comma-separated day files of valid, unique, masked events.
 
-    Each day goes to a folder ``dt=<day>`` under ``output`` and replaces what was there. Invalid
-    lines go to ``quarantine``, by default ``_quarantine`` under ``output``. Returns the written
-    lines with the identity and day of their events.
+    Collectors damage and resend lines, and phone numbers must not leave the raw log in the clear.
+    Each event day goes to a folder ``dt=<day>`` under ``output`` and replaces what was there.
+    Returns the written ``line`` with the identity and day of its event.
+
+    Invalid lines go to ``quarantine``, by default ``_quarantine`` under ``output``. With
+    ``strict``, a line that has all fields but a bad number then stops the run, before any day is
+    replaced.
     """
     if not log or not output:
         raise ValueError("cleaning the log needs both an input and an output path")
+    quarantine = quarantine or f"{output}/_quarantine"
     parsed = parse_log_lines(read_lines(spark, log))
-    write_quarantine(rejected(parsed), quarantine or f"{output}/_quarantine", origin=log)
+    write_quarantine(rejected(parsed), quarantine, origin=log)
+    if strict and not rejected(parsed).where(_has_bad_value()).isEmpty():
+        raise ValueError(f"{log} has lines with bad numbers; they are in {quarantine}")
     events = ready_to_store(one_per_event(accepted(parsed)), zone)
     line = F.concat_ws(",", *EVENT_FIELDS).alias("line")
     cleaned = materialize(events.select(*EVENT_IDENTITY, "dt", line))
@@ -57,14 +65,16 @@ def clean_log(
 
 
 def quarantine_bad_lines(log_lines: DataFrame, quarantine: str, load_name: str) -> DataFrame:
-    """Set aside each line that cannot be typed, with the reason and the first bad field.
+    """Set aside and return each line that cannot be typed, so that its collector can be fixed.
 
-    Running again under the same ``load_name`` replaces the lines set aside before.
+    ``reason`` is ``field_count``, ``bad_number`` or ``bad_time``, and ``bad_field`` names the first
+    field at fault. Running again under the same ``load_name`` replaces the lines set aside before.
     """
     rejects = rejected(parse_log_lines(log_lines)).select(
         "log_file", "line", "reason", "field_count", "bad_field"
     )
-    return write_quarantine(rejects, quarantine, origin=load_name)
+    write_quarantine(rejects, quarantine, origin=load_name)
+    return read_quarantine(log_lines.sparkSession, quarantine, load_name, rejects.schema)
 
 
 def load_files_strictly(
@@ -82,7 +92,7 @@ def load_files_strictly(
         .agg(
             F.count("*").alias("total_lines"),
             F.count_if(F.col("reason") == WRONG_FIELD_COUNT).alias("misshapen_lines"),
-            F.count_if(F.col("reason") != WRONG_FIELD_COUNT).alias("bad_value_lines"),
+            F.count_if(_has_bad_value()).alias("bad_value_lines"),
         )
         .withColumn("accepted", F.col("bad_value_lines") == 0)
     )
@@ -112,10 +122,20 @@ def merge_log(
     late event goes to the day on which it happened. Only new files are written, and what is
     new is decided from the table itself, so a repeated or interrupted run adds nothing twice.
     """
-    parsed = parse_log_lines(read_lines(spark, log))
-    write_quarantine(rejected(parsed), quarantine, origin=log)
-    uploaded = materialize(ready_to_store(one_per_event(accepted(parsed)), zone))
-    new = not_yet_stored(uploaded, read_days_if_any(spark, table))
-    added = materialize(new.select(*EVENT_COLUMNS))
+    added = materialize(events_to_add(spark, log, table, quarantine, zone))
     append_days(gather_days(added), table)
     return added
+
+
+def events_to_add(
+    spark: SparkSession, log: str, table: str, quarantine: str, zone: str = SITE_ZONE
+) -> DataFrame:
+    """Quarantine a log's invalid lines, and give its events that the table lacks, masked."""
+    parsed = parse_log_lines(read_lines(spark, log))
+    write_quarantine(rejected(parsed), quarantine, origin=log)
+    new = not_yet_stored(one_per_event(accepted(parsed)), read_days_if_any(spark, table))
+    return ready_to_store(new, zone).select(*EVENT_COLUMNS)
+
+
+def _has_bad_value() -> Column:
+    return F.col("reason") != WRONG_FIELD_COUNT

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lessontrail.functions.aggregates import ever
 from lessontrail.functions.days import SITE_ZONE, parse_day, to_date
-from lessontrail.functions.events import ever, finishes_video, present, starts_video
-from lessontrail.plans.ingest.logs import merge_log
-from lessontrail.sources.tables import gather_days, read_days, replace_days
+from lessontrail.functions.events import finishes_video, present, starts_video
+from lessontrail.plans.ingest.logs import events_to_add
+from lessontrail.sources.tables import append_days, gather_days, read_days, replace_days
 
 REPORT_SCHEMA = "report string, channel string, os string, version string, users bigint, dt string"
 
@@ -28,7 +29,7 @@ def run_nightly(
     """
     if to_date(first_day) > to_date(last_day):
         raise ValueError(f"the range of days is reversed: {first_day} to {last_day}")
-    merge_log(spark, log, table, quarantine, zone)
+    append_days(gather_days(events_to_add(spark, log, table, quarantine, zone)), table)
     figures = daily_reports(read_days(spark, table), first_day, last_day)
     replace_days(gather_days(figures), reports)
     published = read_days(spark, reports, REPORT_SCHEMA)

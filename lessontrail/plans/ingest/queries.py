@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lessontrail.plans.defaults import LAST_UPLOAD_DAY, REPORT_DAY
-from lessontrail.plans.ingest import day_files, logs, nightly
+from lessontrail.plans.ingest import day_files, logs, nightly, recovery
 from lessontrail.sources.snapshot import Snapshot
 
+# A table that is too large for the usual number of export writers gets one per this many bytes.
+_BYTES_PER_WRITER = 128 << 20
+
 
 def clean_behavior_log(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the day files that cleaning the uploaded log produces."""
@@ -21,6 +24,12 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def recover_damaged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that can be won back from the uploaded log's invalid lines."""
+    snapshot = Snapshot(spark, folder)
+    return recovery.recover_damaged_lines(snapshot.log_lines, snapshot.scratch("recovered"))
+
+
 def strict_log_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on each uploaded file when one bad number refuses it whole."""
     snapshot = Snapshot(spark, folder)
@@ -63,4 +72,5 @@ def load_day_files(spark: SparkSession, folder: str) -> DataFrame:
 def export_day_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a lossless comma-separated export of the event table."""
     snapshot = Snapshot(spark, folder)
-    return day_files.export_day_files(snapshot.events, snapshot.scratch("export"))
+    writers = max(snapshot.size("user_behavior") // _BYTES_PER_WRITER, day_files.EXPORT_WRITERS)
+    return day_files.export_day_files(snapshot.events, snapshot.scratch("export"), writers)

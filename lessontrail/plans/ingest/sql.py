@@ -37,6 +37,31 @@ SELECT log_file, line,
 FROM bad
 """
 
+_RESHAPED_LINES = f"""(
+SELECT log_file, damage, unnest(CASE damage
+    WHEN 'joined_lines' THEN [p[:16] || [p[17][:10]], [p[17][11:]] || p[18:]]
+    WHEN 'trailing_tag' THEN [p[:17]] ELSE [p] END) AS pieces
+FROM (
+    SELECT log_file, string_split(rtrim(line, chr(9)), chr(9)) AS p, CASE
+        WHEN len(p) = 33 AND regexp_matches(p[17], '^[0-9]{{10}}') THEN 'joined_lines'
+        WHEN len(p) = 18 AND regexp_matches(p[18], '^[a-z_]+=') THEN 'trailing_tag'
+        ELSE 'number_format' END AS damage
+    FROM {parsed("behavior_log")} WHERE NOT valid))"""
+
+_MENDED_LINES = rf"""(
+SELECT log_file, damage, array_to_string(list_transform(
+    list_transform(pieces, lambda text, place: CASE
+        WHEN place IN (4, 5, 12, 13, 14, 17) AND regexp_full_match(text, ' *[+-]?\d+(\.\d+)? *')
+        THEN split_part(trim(text), '.', 1) ELSE text END),
+    lambda text, place: CASE
+        WHEN place IN (13, 14, 17) AND regexp_full_match(text, '\d{{13}}')
+        THEN text[:10] ELSE text END), chr(9)) AS line
+FROM {_RESHAPED_LINES})"""
+
+RECOVER_DAMAGED_LINES = f"""
+SELECT log_file, damage, uid, event_key, event_time FROM {valid(_MENDED_LINES)}
+"""
+
 STRICT_LOG_FILE_LOAD = f"""
 SELECT log_file, count(*) AS total_lines,
     count(*) FILTER (field_count != 17) AS misshapen_lines,

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lessontrail.functions.aggregates import ever
 from lessontrail.functions.days import day_text, to_date
-from lessontrail.functions.events import ends_video, ever, finishes_video, present, starts_video
+from lessontrail.functions.events import ends_video, finishes_video, present, starts_video
 from lessontrail.operators.ranking import top_per_group
 from lessontrail.plans.audience.activity import user_dates
 from lessontrail.sources.scratch import materialize
@@ -12,7 +13,11 @@ from lessontrail.sources.tables import read_events
 
 
 def study_feedback(events: DataFrame, day: str) -> DataFrame:
-    """Count one day's users who started a video, and those who watched one to its end."""
+    """Count one day's users who started a video, and those who watched one to its end.
+
+    The distance between the two tells how well the lessons hold attention. The counts are
+    independent: a video that was finished on the day may have been started the day before.
+    """
     return _progress(events.where(F.col("dt") == day), "uid").agg(
         F.count_if("started").alias("watch_video_count"),
         F.count_if("finished").alias("complete_video_count"),
@@ -27,7 +32,11 @@ def show_study_feedback(spark: SparkSession, table: str, day: str) -> DataFrame:
 
 
 def study_feedback_by_video(events: DataFrame) -> DataFrame:
-    """Per video: the users who started it, finished it and did both, and the finish rate."""
+    """Count per video the users who started it, who finished it, and who did both.
+
+    ``finish_rate`` is ``both_users`` over ``started_users``, and a low one marks a lesson that
+    loses its learners. It is null if nobody started the video.
+    """
     return (
         _progress(events, "video_id", "uid")
         .groupBy("video_id")
@@ -41,7 +50,10 @@ def study_feedback_by_video(events: DataFrame) -> DataFrame:
 
 
 def top_videos_by_level(events: DataFrame, places: int = 10) -> DataFrame:
-    """Each day's videos that the most learners of each school level started."""
+    """List each day's videos that the most learners of each school level started.
+
+    ``viewers`` counts users, so replays do not lift a video. Ties go to the smaller ``video_id``.
+    """
     viewers = (
         events.where(starts_video() & present("uid", "video_id", "level"))
         .groupBy("dt", "level", "video_id")
@@ -52,9 +64,10 @@ def top_videos_by_level(events: DataFrame, places: int = 10) -> DataFrame:
 
 
 def study_streaks(events: DataFrame, today: str) -> DataFrame:
-    """Each learner's longest and current run of consecutive days with a finished video.
+    """Find each learner's longest and current run of consecutive days with a finished video.
 
-    Of two equally long runs, the earlier is reported.
+    The longest run has ``longest_days`` and began on ``longest_from``; of two equally long runs it
+    is the earlier. ``current_days`` is 0 unless the learner has studied ``today``.
     """
     # The date minus its position among the user's days is the same throughout a run.
     position = F.row_number().over(Window.partitionBy("uid").orderBy("date"))

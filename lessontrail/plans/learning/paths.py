@@ -12,16 +12,21 @@ from lessontrail.sources.scratch import materialize
 
 def video_moves(events: DataFrame) -> DataFrame:
     """How many ``users`` went straight from one video (``src``) to another (``dst``) in a day."""
-    starts = _steps(events.where(starts_video()))
     return (
-        starts.where("video_id != previous.video_id")
-        .groupBy(F.expr("previous.video_id AS src"), F.expr("video_id AS dst"))
+        _steps(events.where(starts_video()))
+        .selectExpr("uid", "previous.video_id AS src", "video_id AS dst")
+        .where("src != dst")
+        .groupBy("src", "dst")
         .agg(F.count_distinct("uid").alias("users"))
     )
 
 
 def video_path_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank of the videos on the paths that learners take; the scores sum to 1."""
+    """Rank the videos by how central they are on the paths that learners take.
+
+    A high ``score`` marks a lesson that much of the catalog leads to. It is the PageRank over the
+    moves from one video to the next, weighted by their users; the scores sum to 1.
+    """
     started = events.where(starts_video() & present("uid", "event_time", "video_id"))
     videos = started.selectExpr("video_id AS node").distinct()
     moves = video_moves(events).withColumnRenamed("users", "weight")
@@ -29,9 +34,12 @@ def video_path_rank(events: DataFrame, iterations: int = 20, damping: float = 0.
 
 
 def video_order_reach(events: DataFrame, iterations: int = 20) -> DataFrame:
-    """The chance that a day's path from a video reaches an order within ``iterations`` steps.
+    """Estimate the chance that a day's path from each video leads to an order.
 
-    The paths are taken as a Markov chain in which an order and the end of the day absorb.
+    This credits a video for the orders that follow it only after further videos. The paths are
+    taken as a Markov chain in which an order and the end of the day absorb. ``order_chance`` is
+    that of an order within ``iterations`` steps, and ``start_count`` tells how many starts it rests
+    on.
     """
     # Counted by both ends, one table gives the moves and the number of starts of each video.
     moves = materialize(
@@ -59,7 +67,11 @@ def video_order_reach(events: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def related_videos(events: DataFrame, places: int = 5) -> DataFrame:
-    """For each video, those whose audience overlaps most with its own, by Jaccard similarity."""
+    """List for each video those whose audience overlaps most with its own, to show beside it.
+
+    ``similarity`` is the ``shared_users`` over the users who started either video. It is exact,
+    over all users, and a pair needs at least two in common.
+    """
     audiences = (
         events.where(starts_video() & present("uid", "video_id"))
         .select(F.col("video_id").alias("item"), F.col("uid").alias("user"))

@@ -1,6 +1,7 @@
 """The learning jobs, run on a snapshot folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lessontrail.plans.defaults import LAST_LOADED_DAY, REPORT_DAY
 from lessontrail.plans.learning import feedback, paths, viewings
@@ -9,8 +10,8 @@ from lessontrail.sources.snapshot import Snapshot
 
 def study_feedback(spark: SparkSession, folder: str, day: str = REPORT_DAY) -> DataFrame:
     """One day's users who started and who finished a video, read from a catalog table."""
-    table = Snapshot(spark, folder).register_event_table(
-        "uid", "event_key", "video_length", "start_video_time", "end_video_time"
+    table = Snapshot(spark, folder).register_events_by_day(
+        F.col("dt") == day, "uid", "event_key", "video_length", "start_video_time", "end_video_time"
     )
     return feedback.show_study_feedback(spark, table, day)
 

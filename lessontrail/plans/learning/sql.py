@@ -3,9 +3,12 @@
 from lessontrail.plans.sql_fragments import DATE, FINISHED, day_of
 
 STUDY_FEEDBACK = f"""
-SELECT count(DISTINCT uid) FILTER (event_key = 'startVideo') AS watch_video_count,
-    count(DISTINCT uid) FILTER ({FINISHED}) AS complete_video_count
-FROM user_behavior WHERE dt = '20190413'
+SELECT sum(watched)::BIGINT AS watch_video_count, sum(completed)::BIGINT AS complete_video_count
+FROM (
+    SELECT count(DISTINCT uid) AS watched, 0 AS completed
+    FROM user_behavior WHERE dt = '20190413' AND event_key = 'startVideo'
+    UNION ALL
+    SELECT 0, count(DISTINCT uid) FROM user_behavior WHERE dt = '20190413' AND {FINISHED})
 """
 
 STUDY_FEEDBACK_BY_VIDEO = f"""
@@ -131,7 +134,8 @@ _REACH_STEPS = ", ".join(
 
 VIDEO_ORDER_REACH = f"""
 WITH starts AS (
-    SELECT video_id, lead(video_id) OVER w AS then_video, lead(video_id IS NULL) OVER w AS then_order
+    SELECT video_id, lead(video_id) OVER w AS then_video,
+        lead(video_id IS NULL) OVER w AS then_order
     FROM (
         SELECT * FROM {_STARTS}
         UNION

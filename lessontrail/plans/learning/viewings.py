@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lessontrail.functions.aggregates import ever
 from lessontrail.functions.days import DAY, HOUR, SITE_ZONE, floor_to, local_day, wall_clock
 from lessontrail.functions.events import (
     ends_video,
-    ever,
     finishes_video,
     has_watched_time,
     present,
@@ -19,9 +19,11 @@ _TENTHS = range(1, 11)
 
 
 def video_viewings(events: DataFrame) -> DataFrame:
-    """One record per viewing, also where its start or its end event was lost.
+    """Pair start and end events into one record per viewing, also where one of them was lost.
 
     Both events carry the time at which the video started, so they pair up by grouping.
+    ``has_start`` and ``has_end`` tell which arrived. ``watched_seconds`` is null without an end,
+    and ``finished`` is true if it reaches the video's length.
     """
     key = ("uid", "video_id", "start_video_time")
     return (
@@ -38,7 +40,11 @@ def video_viewings(events: DataFrame) -> DataFrame:
 
 
 def video_drop_off_curve(events: DataFrame) -> DataFrame:
-    """For each video and each tenth of its length, the share of viewings that get that far."""
+    """Show where in each video its learners give up.
+
+    For each ``tenth`` of the length, ``reached`` counts the distinct ``viewings`` that got that
+    far, and ``reached_share`` is their share.
+    """
     length = F.col("video_length").cast("bigint")
     watched = F.least(watched_seconds(), length)
     reached = F.array(*[F.count_if(watched * 10 >= length * tenth) for tenth in _TENTHS])
@@ -105,10 +111,11 @@ def daily_study_time(events: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
 
 
 def peak_concurrent_viewings(events: DataFrame) -> DataFrame:
-    """Per hour: the most videos playing at once, when that first was, and the seconds played.
+    """Find the most videos playing at once in each hour, which the video servers must carry.
 
-    Viewings are cut at each full hour, so every hour starts from zero and is swept on its own,
-    over at most 3601 net changes.
+    ``peak_time`` is the first second with ``peak_viewings``, and ``played_seconds`` is the hour's
+    total. Viewings are cut at each full hour, so every hour starts from zero and is swept on its
+    own, over at most 3601 net changes.
     """
     played = (
         _plausible_viewings(events)

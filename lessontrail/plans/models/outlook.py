@@ -10,10 +10,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lessontrail.functions.aggregates import ever
 from lessontrail.functions.days import parse_day, shift_day, to_date
 from lessontrail.functions.events import (
     completes_order,
-    ever,
     finishes_video,
     opens_order_page,
     present,

@@ -17,11 +17,11 @@ _POPULARITY_WEIGHT = 0.3
 
 
 def recommend_videos(events: DataFrame, cutoff: str, places: int = 10) -> DataFrame:
-    """Rank unstarted videos for each learner, from the days up to the cutoff.
+    """Recommend to each learner videos that they have not started, best first by ``place``.
 
     Learners follow courses, so a video scores the chance that it is the next one after each
     video the learner has started, plus a little for its popularity. Popularity also fills the
-    list of a learner whose videos lead nowhere.
+    list of a learner whose videos lead nowhere. No day after the cutoff is read.
     """
     history = events.where(F.col("dt") <= cutoff)
     started = materialize(
@@ -30,35 +30,42 @@ def recommend_videos(events: DataFrame, cutoff: str, places: int = 10) -> DataFr
         .distinct()
     )
     videos = materialize(_by_popularity(started))
-    learners = started.groupBy("uid").count()
-    habits = materialize(
-        video_moves(history)
-        .join(videos, F.col("src") == F.col("video_id"))
-        .select("src", "dst", (F.col("users") / (F.col("viewers") + _EXTRA_VIEWERS)).alias("score"))
-        .where(F.col("score") >= _HABIT_SHARE)
-    )
-    following = started.join(habits, F.col("video_id") == F.col("src")).select("uid", "dst", "score")
-
-    # Whatever n videos a learner has started, the first n + places hold enough others.
-    popularity = F.col("viewers") * (_POPULARITY_WEIGHT / max(learners.count(), 1))
-    popular = (
-        learners.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("count") + places)))
-        .join(videos, "rank")
-        .select("uid", "video_id", popularity)
-    )
     # A started video joins in with a null score, which rules it out without another shuffle.
     scores = (
-        started.withColumn("score", F.lit(None).cast("double"))
-        .union(following)
-        .union(popular)
+        _scores_by_habit(started, video_moves(history), videos)
+        .unionByName(_scores_by_popularity(started, videos, places))
+        .unionByName(started, allowMissingColumns=True)
         .groupBy("uid", "video_id")
-        .agg(F.round(F.sum("score"), 9).alias("score"), F.every(present("score")).alias("unstarted"))
-        .where("unstarted")
+        .agg(F.round(F.sum("score"), 9).alias("score"), F.every(present("score")).alias("is_new"))
+        .where("is_new")
     )
     best = top_per_group(scores, ["uid"], [F.desc("score"), "video_id"], places)
     return best.select("uid", "place", "video_id")
 
 
+def _scores_by_habit(started: DataFrame, moves: DataFrame, videos: DataFrame) -> DataFrame:
+    share = F.col("users") / (F.col("viewers") + _EXTRA_VIEWERS)
+    habits = materialize(
+        moves.join(videos, F.col("src") == F.col("video_id"))
+        .where(share >= _HABIT_SHARE)
+        .select("src", "dst", share.alias("score"))
+    )
+    return started.join(habits, F.col("video_id") == F.col("src")).selectExpr(
+        "uid", "dst AS video_id", "score"
+    )
+
+
+def _scores_by_popularity(started: DataFrame, videos: DataFrame, places: int) -> DataFrame:
+    """Whatever n videos a learner has started, the n + places most popular hold enough others."""
+    learners = started.groupBy("uid").count()
+    score = F.col("viewers") * (_POPULARITY_WEIGHT / max(learners.count(), 1))
+    return (
+        learners.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("count") + places)))
+        .join(videos, "rank")
+        .select("uid", "video_id", score.alias("score"))
+    )
+
+
 def _by_popularity(started: DataFrame) -> DataFrame:
     """Each video's ``viewers`` and its ``rank`` by them, from 1."""
     videos = started.groupBy("video_id").agg(F.count("*").alias("viewers"))

@@ -1,26 +1,25 @@
 """The way from watching a video to paying."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lessontrail.functions.aggregates import ever
 from lessontrail.functions.days import DAY
 from lessontrail.functions.events import (
     completes_order,
-    ever,
     finishes_video,
     opens_order_page,
     present,
     starts_video,
 )
-from lessontrail.operators.sequences import HOUR_BITS, stretch_of, with_running_max
+from lessontrail.operators.sequences import stages_done, stretch_of, with_running_max
 
 
 def order_funnel(events: DataFrame) -> DataFrame:
-    """Per day, the users who start a video, finish one, open the order page and pay, in order.
+    """Count per day the users who start a video, finish one, open the order page and pay.
 
-    Going through a user's events, one of the next stage moves them on. What an hour of events
-    does to a user is therefore a tiny table from stages done before to stages done after. The
-    hours are worked out in parallel, and only their tables are chained per user and day.
+    This shows at which step buyers are lost. A user counts for a stage only if they passed the
+    earlier ones that day, in that order; events of the same second count as in order.
     """
     stages = {
         "started": starts_video(),
@@ -28,35 +27,23 @@ def order_funnel(events: DataFrame) -> DataFrame:
         "saw_order_page": opens_order_page(),
         "paid": completes_order(),
     }
-    count = len(stages)
     stage = F.coalesce(*[F.when(test, number) for number, test in enumerate(stages.values())])
-    # One number per stage and second of the stretch, so equal times sort in stage order.
-    step = F.pmod("event_time", F.lit(1 << HOUR_BITS)) * count + stage
-
-    def after_stretch(before: Column) -> Column:
-        return F.aggregate("steps", before, lambda done, at: done + (at % count == done).cast("int"))
-
-    outcomes = F.transform(F.lit(list(range(count + 1))), after_stretch).alias("outcomes")
-    stretches = F.sort_array(F.collect_list(F.struct("stretch", "outcomes")))
-    after_day = F.aggregate(stretches, F.lit(0), lambda done, stretch: stretch.outcomes[done])
+    steps = events.select("uid", "dt", "event_time", stage.alias("stage"))
+    reached = [F.count_if(F.col("done") > number).alias(name) for number, name in enumerate(stages)]
     return (
-        events.where(present("uid", "event_time") & stage.isNotNull())
-        .groupBy(stretch_of("event_time", HOUR_BITS).alias("stretch"), "uid", "dt")
-        .agg(F.sort_array(F.collect_set(step)).alias("steps"))
-        .select("uid", "dt", "stretch", outcomes)
-        .groupBy("uid", "dt")
-        .agg(after_day.alias("done"))
+        stages_done(steps.where(present("uid", "event_time", "stage")), ["uid", "dt"], len(stages))
         .groupBy("dt")
-        .agg(*[F.count_if(F.col("done") > at).alias(name) for at, name in enumerate(stages)])
+        .agg(*reached)
         .where("started > 0")
     )
 
 
 def attribute_orders_to_videos(events: DataFrame, lookback_seconds: int = 7 * DAY) -> DataFrame:
-    """Credit each order to the last video that its buyer finished within the lookback.
+    """Credit each order to the last video that its buyer finished, to see which lessons sell.
 
-    Orders and videos share one timeline per user, on which the latest video is carried
-    forward; an order is never paired with all the videos before it.
+    ``video_id`` and ``seconds_before`` are null if the buyer finished none within the lookback.
+    Orders and videos share one timeline per user, on which the latest video is carried forward; an
+    order is never paired with all the videos before it.
     """
     finished = F.when(finishes_video(), F.col("video_id"))
     timeline = (

@@ -45,7 +45,11 @@ def backfill_order_counts(events: DataFrame, ip_ranges: DataFrame, store: Result
 def region_order_spikes(
     events: DataFrame, ip_ranges: DataFrame, min_orders: int = 5, factor: int = 3
 ) -> DataFrame:
-    """Mark the days on which a province orders ``factor`` times its mean of the week before."""
+    """Compare each province's daily orders with its previous week, to spot campaigns and fraud.
+
+    ``prior_week`` sums ``cnt`` over the seven calendar days before. A day is a ``spike`` if it has
+    at least ``min_orders`` and at least ``factor`` times that week's daily mean.
+    """
     week_before = Window.partitionBy("province").orderBy("day_number").rangeBetween(-7, -1)
     orders, prior_week = F.col("cnt"), F.col("prior_week")
     return (

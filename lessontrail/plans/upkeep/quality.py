@@ -1,9 +1,13 @@
-"""A profile of the event table that shows a bad load before the reports do."""
+"""Checks of the event table that show a bad load before the reports do."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessontrail.schema import EVENT_FIELDS, NUMERIC_FIELDS
+from lessontrail.functions.aggregates import sum_if
+from lessontrail.functions.days import SITE_ZONE, true_day
+from lessontrail.functions.events import present
+from lessontrail.functions.text import mask_phone
+from lessontrail.schema import EVENT_FIELDS, EVENT_IDENTITY, NUMERIC_FIELDS
 
 
 def profile_fields(events: DataFrame) -> DataFrame:
@@ -18,12 +22,35 @@ def profile_fields(events: DataFrame) -> DataFrame:
         .groupBy("dt", "field_name", "value")
         .count()
     )
-    value, rows = F.col("value"), F.col("count")
+    value = F.col("value")
     is_text = ~F.col("field_name").isin(*NUMERIC_FIELDS)
     return frequencies.groupBy("dt", "field_name").agg(
-        F.sum(rows).alias("total_rows"),
-        F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_rows"),
+        F.sum("count").alias("total_rows"),
+        sum_if(value.isNull(), "count").alias("null_rows"),
         F.count(value).alias("distinct_values"),
-        F.sum(F.when(value == "", rows).otherwise(0)).alias("empty_rows"),
+        sum_if(value == "", "count").alias("empty_rows"),
         F.max(F.when(is_text, F.length(value))).alias("max_length"),
     )
+
+
+def repair_needs_by_day(events: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
+    """Count per day the rows that each repair would change, to tell which is worth its rewrite.
+
+    Beside ``total_rows``, ``repeated_rows`` are further copies of an event within the day,
+    ``misfiled_rows`` happened on another day, and ``unmasked_rows`` show a phone number.
+    ``unidentified_rows`` lack a user, an event key or a time, which no repair can supply.
+    """
+    exposed = mask_phone(F.col("phone")) != F.col("phone")
+    identified = present(*EVENT_IDENTITY)
+    return (
+        events.groupBy("dt", *EVENT_IDENTITY)
+        .agg(F.count("*").alias("copies"), F.count_if(exposed).alias("unmasked"))
+        .groupBy("dt")
+        .agg(
+            F.sum("copies").alias("total_rows"),
+            sum_if(identified, F.col("copies") - 1).alias("repeated_rows"),
+            sum_if(true_day(zone) != F.col("dt"), "copies").alias("misfiled_rows"),
+            F.sum("unmasked").alias("unmasked_rows"),
+            sum_if(~identified, "copies").alias("unidentified_rows"),
+        )
+    )

@@ -27,3 +27,8 @@ def dedup_behavior_table(spark: SparkSession, folder: str) -> DataFrame:
 def behavior_table_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The profile of every field on every day."""
     return quality.profile_fields(Snapshot(spark, folder).events)
+
+
+def repair_needs_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's repeated, misfiled, unmasked and unidentified rows."""
+    return quality.repair_needs_by_day(Snapshot(spark, folder).events)

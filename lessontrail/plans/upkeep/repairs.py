@@ -3,52 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessontrail.functions.days import SITE_ZONE, is_epoch_second, local_day
+from lessontrail.functions.days import SITE_ZONE, true_day
 from lessontrail.functions.events import present
 from lessontrail.functions.text import mask_phone
 from lessontrail.operators.dedup import TIME_FIRST_IDENTITY
 from lessontrail.schema import EVENT_COLUMNS, EVENT_DETAILS, EVENT_IDENTITY, EVENT_SCHEMA
 from lessontrail.sources.scratch import materialize
-from lessontrail.sources.tables import create_days, days_of, gather_days, read_days, replace_days
+from lessontrail.sources.tables import create_days, days_of, gather_days, read_days, rewrite_days
 
 
 def mask_stored_phones(spark: SparkSession, table: str) -> DataFrame:
     """Mask the phone numbers that reached the event table at a path in the clear.
 
-    Only the days that hold such a number are rewritten. Returns the rows that changed, with
-    the masked phone.
+    Only the days that hold such a number are rewritten, and nothing may load into them meanwhile.
+    Returns the day and identity of each row that changed, with the masked ``phone``.
     """
-    events = read_days(spark, table)
     masked = mask_phone(F.col("phone"))
-    changed = materialize(
-        events.where(masked != F.col("phone")).select("dt", *EVENT_IDENTITY, masked.alias("phone"))
-    )
-    affected = events.where(F.col("dt").isin(days_of(changed)))
-    replace_days(affected.withColumn("phone", masked), table)
+    exposed = read_days(spark, table).where(masked != F.col("phone"))
+    changed = materialize(exposed.select("dt", *EVENT_IDENTITY, masked.alias("phone")))
+    rewrite_days(spark, table, days_of(changed), lambda rows: rows.withColumn("phone", masked))
     return changed
 
 
 def refile_event_days(events: DataFrame, output: str, zone: str = SITE_ZONE) -> DataFrame:
     """Write a new table in which every row is filed under the day of its ``event_time``.
 
-    A row without a usable time keeps its day. Returns how many rows went from which day to
-    which.
+    This undoes a load that ran late or in the wrong time zone. A row without a usable time keeps
+    its day, and only the rows that move are shuffled. Returns the ``event_rows`` that went from
+    each ``old_dt`` to each ``new_dt``, and whether they ``moved``.
     """
-    time = F.col("event_time")
-    true_day = F.when(is_epoch_second(time), local_day(time, zone)).otherwise(F.col("dt"))
-    create_days(gather_days(events.withColumn("dt", true_day)), output)
+    day = true_day(zone)
+    stays = F.col("dt") == day
+    moving = gather_days(events.where(~stays).withColumn("dt", day))
+    create_days(events.where(stays).unionByName(moving), output)
     return (
-        events.groupBy(F.col("dt").alias("old_dt"), true_day.alias("new_dt"))
+        events.groupBy(F.col("dt").alias("old_dt"), day.alias("new_dt"))
         .agg(F.count("*").alias("event_rows"))
         .withColumn("moved", F.col("old_dt") != F.col("new_dt"))
     )
 
 
 def dedup_event_table(events: DataFrame, output: str) -> DataFrame:
-    """Write a new table with one row per event, and in ``copies`` how many rows it had.
+    """Write a new table with one row per event, undoing double loads and resends.
 
-    The smallest whole row survives. A row that lacks part of its identity cannot be matched by
-    it, so it merges only with rows that are the same in every column.
+    The smallest whole row survives, and ``copies`` tells how many there were. A row that lacks part
+    of its identity cannot be matched by it, so it merges only with rows that are the same in every
+    column. Returns the new table.
     """
     details = F.struct(*EVENT_DETAILS, "dt")
     unidentified = F.when(~present(*EVENT_IDENTITY), details).alias("unidentified")
@@ -61,3 +61,24 @@ def dedup_event_table(events: DataFrame, output: str) -> DataFrame:
     create_days(gather_days(unique), output)
     stored = read_days(events.sparkSession, output, f"{EVENT_SCHEMA}, copies bigint")
     return stored.select(unique.columns)
+
+
+def compact_event_days(
+    spark: SparkSession, table: str, min_files: int = 8, small_bytes: int = 4 << 20
+) -> DataFrame:
+    """Merge the many small files that streaming and late loads leave in the event table.
+
+    A day is rewritten if it has at least ``min_files`` files and their mean size is under
+    ``small_bytes``. Nothing may load into the table meanwhile. Returns those days, with the
+    ``files`` and ``bytes`` that they had.
+    """
+    fragmented = materialize(
+        read_days(spark, table)
+        .select("dt", "_metadata.file_name", "_metadata.file_size")
+        .distinct()
+        .groupBy("dt")
+        .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+        .where((F.col("files") >= min_files) & (F.col("bytes") < F.col("files") * small_bytes))
+    )
+    rewrite_days(spark, table, days_of(fragmented), gather_days)
+    return fragmented

@@ -36,3 +36,18 @@ BEHAVIOR_TABLE_QUALITY = " UNION ALL ".join(
     FROM user_behavior GROUP BY dt"""
     for name in map(str.strip, FIELDS.split(","))
 )
+
+REPAIR_NEEDS_BY_DAY = f"""
+SELECT dt, count(*) AS total_rows,
+    count(*) FILTER (identified) - count(DISTINCT (uid, event_key, event_time)) FILTER (identified)
+        AS repeated_rows,
+    count(*) FILTER (
+        dt != CASE WHEN event_time BETWEEN 0 AND 9999999999 THEN {day_of("event_time")} END)
+        AS misfiled_rows,
+    count(*) FILTER ({MASKED_PHONE} != phone) AS unmasked_rows,
+    count(*) FILTER (NOT identified) AS unidentified_rows
+FROM (
+    SELECT *, uid IS NOT NULL AND event_key IS NOT NULL AND event_time IS NOT NULL AS identified
+    FROM user_behavior)
+GROUP BY dt
+"""

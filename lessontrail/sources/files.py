@@ -32,6 +32,10 @@ class Location:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def is_partitioned_by(self, column: str) -> bool:
+        """Whether this is a folder with a subfolder per value of the column."""
+        return any(name.startswith(f"{column}=") for name in self.names())
+
     def make_folder(self) -> None:
         """Create the folder and its parents."""
         self._system.mkdirs(self._path)

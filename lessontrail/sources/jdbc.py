@@ -3,6 +3,8 @@
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import cached_property
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +18,31 @@ from lessontrail.sources.tables import empty_table
 _APPLIED_BATCHES = Table("applied_batches", "run_id string, batch_no bigint", ("run_id",))
 
 # The default type for text cannot be compared or indexed in most databases.
-_TEXT_TYPE = "VARCHAR(4000)"
+_KEY_TEXT_TYPE = "VARCHAR(4000)"
 
 
 class JdbcStore:
-    """A result store in a database with transactions, such as MySQL.
+    """A result store in a database with transactions, such as MySQL; jobs can share one.
 
     Executors write each change to a staging table in parallel. One transaction then moves all
     staged rows into their tables inside the database, so no row passes through this process.
-    Missing tables are created; text in key columns needs a binary collation.
+    Missing tables are created without an index; create large ones beforehand, with their key as
+    primary key. Text in key columns needs a binary collation.
+
+    Tables keyed by user are read in parallel, in ranges that are cut at the ``uid_splits``.
     """
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        uid_splits: Sequence[str] = tuple("123456789"),
+    ):
         self._spark = spark
         self._url = url
         self._properties = dict(properties or {})
+        self._uid_splits = uid_splits
         self._created: set[Table] = set()
 
     def read(self, table: Table) -> DataFrame:
@@ -50,33 +62,43 @@ class JdbcStore:
             )
             changes = [*changes, upsert(_APPLIED_BATCHES, marker)]
         with self._connection() as connection, ExitStack() as cleanup:
-            quote = connection.getMetaData().getIdentifierQuoteString()
             statements = []
             for change in changes:
-                self._create(change.table)
+                self._ensure_exists(change.table)
                 staging = f"staged_{uuid.uuid4().hex}"
-                self._write(empty_table(self._spark, change.table.schema), staging, "error")
+                self._create_if_missing(change.table, staging)
                 cleanup.callback(_transact, connection, [f"DROP TABLE {staging}"])
-                self._write(change.rows, staging, "append")
-                statements += _merge_statements(change, staging, quote)
+                change.rows.write.jdbc(self._url, staging, "append", self._properties)
+                statements += _merge_statements(change, staging, self._quote)
             _transact(connection, statements)
 
     def _scan(self, table: Table) -> DataFrame:
-        self._create(table)
-        stored = self._spark.read.jdbc(self._url, table.name, properties=self._properties)
+        self._ensure_exists(table)
+        ranges = None
+        if "uid" in table.key and self._uid_splits:
+            ranges = _range_conditions(f"{self._quote}uid{self._quote}", self._uid_splits)
+        stored = self._spark.read.jdbc(
+            self._url, table.name, predicates=ranges, properties=self._properties
+        )
         fields = StructType.fromDDL(table.schema)
         return stored.select([F.col(field.name).cast(field.dataType) for field in fields])
 
-    def _create(self, table: Table) -> None:
+    def _ensure_exists(self, table: Table) -> None:
         if table not in self._created:
-            self._write(empty_table(self._spark, table.schema), table.name, "ignore")
+            self._create_if_missing(table, table.name)
             self._created.add(table)
 
-    def _write(self, rows: DataFrame, name: str, mode: str) -> None:
-        writer = rows.write
-        if texts := [f"{column} {_TEXT_TYPE}" for column, kind in rows.dtypes if kind == "string"]:
-            writer = writer.option("createTableColumnTypes", ", ".join(texts))
-        writer.jdbc(self._url, name, mode, self._properties)
+    def _create_if_missing(self, table: Table, name: str) -> None:
+        no_rows = empty_table(self._spark, table.schema)
+        text_keys = [key for key, kind in no_rows.select(*table.key).dtypes if kind == "string"]
+        types = ", ".join(f"{key} {_KEY_TEXT_TYPE}" for key in text_keys)
+        options = {"createTableColumnTypes": types} if text_keys else {}
+        no_rows.write.options(**options).jdbc(self._url, name, "ignore", self._properties)
+
+    @cached_property
+    def _quote(self) -> str:
+        with self._connection() as connection:
+            return connection.getMetaData().getIdentifierQuoteString()
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
@@ -91,6 +113,16 @@ class JdbcStore:
             connection.close()
 
 
+def _range_conditions(column: str, splits: Sequence[str]) -> list[str]:
+    """SQL conditions of which every value of a text column meets exactly one."""
+    bounds = ["'" + split.replace("'", "''") + "'" for split in sorted(splits)]
+    return [
+        f"{column} IS NULL OR {column} < {bounds[0]}",
+        *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)),
+        f"{column} >= {bounds[-1]}",
+    ]
+
+
 def _merge_statements(change: Change, staging: str, quote: str) -> list[str]:
     """Delete and insert, the one form of upsert that all databases spell alike."""
     target = change.table.name

@@ -7,14 +7,14 @@ workspace, so every job can be tried on a snapshot without touching it.
 import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from lessontrail.schema import EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_SCHEMA
+from lessontrail.schema import EVENT_SCHEMA, MESSAGE_SCHEMA
+from lessontrail.sources.files import Location
 from lessontrail.sources.results import MEMBERS
 from lessontrail.sources.scratch import new_workspace
 from lessontrail.sources.store import FolderStore, Table, replace
 from lessontrail.sources.tables import create_days, read_days
-from lessontrail.sources.text_files import write_named_lines
 
 
 class Snapshot:
@@ -58,35 +58,53 @@ class Snapshot:
         """A result table as it stood when the snapshot was taken."""
         return self._read(table.name, table.schema)
 
+    def size(self, name: str) -> int:
+        """Bytes that one of the snapshot's tables takes on disk."""
+        return self._location(name).size()
+
     def scratch(self, name: str) -> str:
         """A path in this object's private workspace."""
         return f"{self._workspace}/{name}"
 
-    def copy_event_table(self, *columns: str) -> str:
-        """Path of a day-partitioned copy of the events, with all or just the named fields."""
-        folder = self.scratch("user_behavior")
-        create_days(self.events.select([*columns, "dt"] if columns else [*EVENT_COLUMNS]), folder)
+    def events_by_day(self, days: Column, *fields: str) -> str:
+        """Path of the events as a table partitioned by day, for a report that only reads it.
+
+        That is the snapshot's own table if it is partitioned. Otherwise it is a copy of the
+        ``days`` and ``fields`` that the report needs.
+        """
+        if self._location("user_behavior").is_partitioned_by("dt"):
+            return self._location("user_behavior").path
+        folder = self.scratch("events_by_day")
+        create_days(self.events.where(days).select(*fields, "dt"), folder)
         return folder
 
-    def register_event_table(self, *columns: str) -> str:
-        """Like ``copy_event_table``, but gives a database-qualified name instead of a path.
+    def register_events_by_day(self, days: Column, *fields: str) -> str:
+        """Like ``events_by_day``, but gives a database-qualified name instead of a path.
 
         The name is a global temporary view, so nothing is left in a shared metastore.
         """
         name = f"user_behavior_{uuid.uuid4().hex}"
-        read_days(self.spark, self.copy_event_table(*columns)).createGlobalTempView(name)
+        read_days(self.spark, self.events_by_day(days, *fields)).createGlobalTempView(name)
         return f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{name}"
 
+    def copy_event_table(self) -> str:
+        """Path of a whole copy of the events, partitioned by day, for a job that changes it."""
+        folder = self.scratch("user_behavior")
+        create_days(self.events, folder)
+        return folder
+
     def copy_log_files(self) -> str:
         """Path of the uploaded log as text files."""
-        write_named_lines(self.log_lines, self.scratch("log"), "log_file")
-        return self.scratch("log")
+        folder = self.scratch("log")
+        self.log_lines.select("line").write.text(folder)
+        return folder
 
     def copy_day_files(self) -> str:
         """Path of the archive as text files named by day."""
+        folder = self.scratch("archive")
         lines = self.day_file_lines.withColumnRenamed("file_name", "dt")
-        write_named_lines(lines, self.scratch("archive"), "dt")
-        return self.scratch("archive")
+        lines.write.partitionBy("dt").text(folder)
+        return folder
 
     def copy_store(self, *tables: Table) -> FolderStore:
         """A result store that starts out with copies of the given tables."""
@@ -99,5 +117,8 @@ class Snapshot:
     def _workspace(self) -> str:
         return new_workspace(self.spark)
 
+    def _location(self, name: str) -> Location:
+        return Location(self.spark, f"{self.folder}/{name}.parquet")
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

@@ -1,5 +1,7 @@
 """Tables that are kept in one folder per day."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -63,6 +65,20 @@ def replace_days(rows: DataFrame, folder: str, form: str = "parquet") -> None:
     overwrite_partitions(rows, folder, "dt", form=form)
 
 
+def rewrite_days(
+    spark: SparkSession, folder: str, days: list[str], change: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace some stored days with ``change`` of their rows, keeping every stored column.
+
+    Nothing else may write to these days meanwhile.
+    """
+    if not days:
+        return
+    stored = spark.read.parquet(folder, mergeSchema=True).drop("dt").schema
+    rows = read_days(spark, folder, f"{stored.toDDL()}, dt string")
+    replace_days(change(rows.where(F.col("dt").isin(days))), folder)
+
+
 def create_days(rows: DataFrame, folder: str) -> None:
     """Write a new table; fail if the folder exists, where stale days could survive."""
     rows.write.partitionBy("dt").parquet(folder)

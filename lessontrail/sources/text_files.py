@@ -4,6 +4,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lessontrail.sources.files import Location
 from lessontrail.sources.tables import overwrite_partitions
@@ -20,7 +21,7 @@ def read_named_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     A file too large for one writer may instead be a folder of parts, called
     ``<name>=<file name>``, which is how this library writes them.
     """
-    if any(entry.startswith(f"{name}=") for entry in Location(spark, path).names()):
+    if Location(spark, path).is_partitioned_by(name):
         parts = spark.read.schema(f"line string, {name} string").text(path)
         return parts.select(F.coalesce(name, F.lit("")).alias(name), "line")
     # The name arrives percent-encoded, but a plus sign in it stands for itself.
@@ -28,19 +29,22 @@ def read_named_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_lines(spark, path).select(F.url_decode(encoded).alias(name), "line")
 
 
-def write_named_lines(lines: DataFrame, folder: str, *names: str) -> None:
-    """Write ``line`` as text into a new folder, kept apart by the columns in ``names``."""
-    named = lines.select(*names, "line").hint("rebalance", *names)
-    named.write.partitionBy(*names).text(folder)
-
-
-def write_quarantine(rejects: DataFrame, folder: str, origin: str) -> DataFrame:
-    """Set rejected lines aside by ``reason``, and return them as stored.
+def write_quarantine(rejects: DataFrame, folder: str, origin: str) -> None:
+    """Set rejected lines aside, in one folder per ``reason``.
 
     ``origin`` says where they came from, such as an input path. Loading the same origin again
     replaces its rejects instead of repeating them, and those of other loads stay.
     """
-    load = hashlib.sha256(origin.encode()).hexdigest()[:16]
-    overwrite_partitions(rejects.withColumn("load", F.lit(load)), folder, "load", "reason")
-    stored = rejects.sparkSession.read.schema(f"{rejects.schema.toDDL()}, load string")
-    return stored.parquet(folder).where(F.col("load") == load).select(rejects.columns)
+    marked = rejects.withColumn("load", F.lit(_load_id(origin)))
+    overwrite_partitions(marked, folder, "load", "reason")
+
+
+def read_quarantine(spark: SparkSession, folder: str, origin: str, schema: StructType) -> DataFrame:
+    """The rejects that were set aside from one origin."""
+    stored = spark.read.schema(f"{schema.toDDL()}, load string").parquet(folder)
+    return stored.where(F.col("load") == _load_id(origin)).select(schema.names)
+
+
+def _load_id(origin: str) -> str:
+    """A folder name for an origin, which may be too long to be one itself."""
+    return hashlib.sha256(origin.encode()).hexdigest()[:16]

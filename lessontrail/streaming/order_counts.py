@@ -87,9 +87,10 @@ def start_expiring_order_counts(
             F.timestamp_seconds(F.unix_date(state_day).cast("bigint") * DAY).alias("state_day"),
         )
     )
+    open_seconds = (recent_days + 1) * DAY + settings.disorder_seconds
     counts = (
         with_province(orders, ip_ranges)
-        .withWatermark("state_day", f"{(recent_days + 1) * DAY + settings.disorder_seconds} seconds")
+        .withWatermark("state_day", f"{open_seconds} seconds")
         .groupBy("state_day", "province", "dt", "uncounted")
         .agg(F.count("*").alias("cnt"))
     )

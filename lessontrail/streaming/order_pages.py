@@ -56,7 +56,8 @@ def start_flagging_users(
         {"uid": F.when(is_hit, F.col("uid")), "window_start": window_start}
     )
     if forget_after_seconds is not None:
-        hits = hits.withWatermark("window_start", f"{forget_after_seconds + window_seconds} seconds")
+        open_seconds = forget_after_seconds + window_seconds
+        hits = hits.withWatermark("window_start", f"{open_seconds} seconds")
 
     def changes(tally: DataFrame, _: Batch) -> list[Change]:
         bursts = tally.where(present("uid") & (F.col("messages") >= min_hits))

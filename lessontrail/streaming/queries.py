@@ -4,8 +4,6 @@
 default that follows from its size.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +29,8 @@ def stream_vip_increment(
     """The stored order counts once the topic is consumed from the ledger's offsets."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store(ORDER_COUNTS, LEDGER)
-    job = partial(order_counts.start_order_counts, spark, store=store, today=today)
-    replay_topic(snapshot, partial(job, ip_ranges=snapshot.ip_ranges), deliveries)
+    job = order_counts.start_order_counts
+    replay_topic(snapshot, job, deliveries, store=store, today=today, ip_ranges=snapshot.ip_ranges)
     return store.read(ORDER_COUNTS)
 
 
@@ -42,8 +40,8 @@ def stream_vip_increment_expiring(
     """Orders per province and day, counted while today moves on and old days close."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
-    job = partial(order_counts.start_expiring_order_counts, spark, store=store)
-    replay_topic(snapshot, partial(job, ip_ranges=snapshot.ip_ranges), deliveries)
+    job = order_counts.start_expiring_order_counts
+    replay_topic(snapshot, job, deliveries, store=store, ip_ranges=snapshot.ip_ranges)
     return store.read(ORDER_COUNTS)
 
 
@@ -54,8 +52,8 @@ def stream_abnormal_order_users(
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store(FLAGGED_USERS, LEDGER)
     before = store.read(FLAGGED_USERS).withColumn("added", F.lit(False))
-    job = partial(order_pages.start_flagging_users, spark, store=store)
-    replay_topic(snapshot, partial(job, members=lambda: snapshot.members), deliveries)
+    job = order_pages.start_flagging_users
+    replay_topic(snapshot, job, deliveries, store=store, members=lambda: snapshot.members)
     return store.read(FLAGGED_USERS).join(before, "uid", "left").fillna({"added": True})
 
 
@@ -65,8 +63,8 @@ def stream_order_page_bursts(
     """Non-members' order-page bursts by event time."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
-    job = partial(order_pages.start_order_page_bursts, spark, store=store)
-    replay_topic(snapshot, partial(job, members=lambda: snapshot.members), deliveries)
+    job = order_pages.start_order_page_bursts
+    replay_topic(snapshot, job, deliveries, store=store, members=lambda: snapshot.members)
     return store.read(order_pages.BURSTS)
 
 
@@ -76,8 +74,8 @@ def stream_order_hits_per_trigger(
     """The non-members with many order-page hits in each micro-batch."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
-    job = partial(order_pages.start_order_hits_per_trigger, spark, store=store)
-    replay_topic(snapshot, partial(job, members=lambda: snapshot.members), deliveries)
+    job = order_pages.start_order_hits_per_trigger
+    replay_topic(snapshot, job, deliveries, store=store, members=lambda: snapshot.members)
     return store.read(order_pages.TRIGGER_HITS).drop("run_id")
 
 
@@ -90,8 +88,7 @@ def stream_offset_ledger(
     """The ledger once a consumer has caught up, with the messages that it took."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store(LEDGER)
-    job = partial(ledger.start_offset_ledger, spark, store=store, consumer=consumer)
-    replay_topic(snapshot, job, deliveries)
+    replay_topic(snapshot, ledger.start_offset_ledger, deliveries, store=store, consumer=consumer)
     return ledger.read_consumption(store)
 
 
@@ -101,7 +98,7 @@ def stream_feed_health(
     """Volume, offsets and bad messages of every partition and hour."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
-    replay_topic(snapshot, partial(health.start_feed_health, spark, store=store), deliveries)
+    replay_topic(snapshot, health.start_feed_health, deliveries, store=store)
     return store.read(health.FEED_HEALTH)
 
 
@@ -111,8 +108,7 @@ def stream_active_users_by_os_version(
     """Exact daily users per system and app version."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
-    job = partial(daily_reports.start_active_users, spark, store=store)
-    replay_topic(snapshot, job, deliveries)
+    replay_topic(snapshot, daily_reports.start_active_users, deliveries, store=store)
     return store.read(daily_reports.ACTIVE_USERS)
 
 
@@ -122,8 +118,7 @@ def stream_study_feedback(
     """Each day's users who started a video, finished one, and did both."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
-    job = partial(daily_reports.start_study_feedback, spark, store=store)
-    replay_topic(snapshot, job, deliveries)
+    replay_topic(snapshot, daily_reports.start_study_feedback, deliveries, store=store)
     return store.read(daily_reports.STUDY_FEEDBACK)
 
 
@@ -133,8 +128,8 @@ def stream_new_users_by_channel(
     """Per day and channel, the first-time users that the event table does not know."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
-    job = partial(daily_reports.start_new_users, spark, store=store, events=snapshot.events)
-    replay_topic(snapshot, job, deliveries)
+    job = daily_reports.start_new_users
+    replay_topic(snapshot, job, deliveries, store=store, events=snapshot.events)
     return store.read(daily_reports.NEW_USERS)
 
 
@@ -144,8 +139,8 @@ def stream_clean_events(
     """The event table that cleaning the topic's messages builds."""
     snapshot = Snapshot(spark, folder)
     table, quarantine = snapshot.scratch("events"), snapshot.scratch("quarantine")
-    job = partial(loading.start_cleaning_events, spark, table=table, quarantine=quarantine)
-    replay_topic(snapshot, job, deliveries)
+    job = loading.start_cleaning_events
+    replay_topic(snapshot, job, deliveries, table=table, quarantine=quarantine)
     return read_days_if_any(spark, table)
 
 
@@ -153,8 +148,7 @@ def stream_log_files(spark: SparkSession, folder: str, deliveries: int | None =
     """The days that each upload of log files touched, and the events that it added."""
     snapshot = Snapshot(spark, folder)
     store, table = snapshot.copy_store(), snapshot.scratch("events")
-    job = partial(loading.start_loading_log_files, spark, store=store, table=table)
-    replay_uploads(snapshot, lambda settings, landing: job(settings, landing=landing), deliveries)
+    replay_uploads(snapshot, loading.start_loading_log_files, deliveries, store=store, table=table)
     return store.read(loading.UPLOADS)
 
 
@@ -164,8 +158,7 @@ def stream_user_sessions(
     """All user sessions in the topic, including those open at its end."""
     snapshot = Snapshot(spark, folder)
     output = snapshot.scratch("sessions")
-    job = partial(timelines.start_user_sessions, spark, output=output)
-    settings = replay_topic(snapshot, job, deliveries)
+    settings = replay_topic(snapshot, timelines.start_user_sessions, deliveries, output=output)
     return timelines.finish_user_sessions(spark, settings.checkpoint, output)
 
 
@@ -175,6 +168,5 @@ def stream_unpaid_order_pages(
     """All order-page visits without a payment, including those still waiting at the end."""
     snapshot = Snapshot(spark, folder)
     output = snapshot.scratch("unpaid")
-    job = partial(timelines.start_unpaid_order_pages, spark, output=output)
-    settings = replay_topic(snapshot, job, deliveries)
+    settings = replay_topic(snapshot, timelines.start_unpaid_order_pages, deliveries, output=output)
     return timelines.finish_unpaid_order_pages(spark, settings.checkpoint, output)

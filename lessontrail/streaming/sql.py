@@ -23,7 +23,8 @@ def _unconsumed(consumer: str) -> str:
 
 
 def _whole_lines(messages: str, event_key: str) -> str:
-    return f"(SELECT * FROM {parsed(messages)} WHERE field_count = 17 AND event_key = '{event_key}')"
+    return f"""(
+    SELECT * FROM {parsed(messages)} WHERE field_count = 17 AND event_key = '{event_key}')"""
 
 
 _EVENTS = valid(TOPIC_MESSAGES)

@@ -38,7 +38,7 @@ _CHOICES = {
 }
 _PAUSES = [0, 0, 1, 1, 1, 2, 2, 3, 4, 5, 59, 1799, 1800, 1801]
 _ODD_DAYS = ["", "unknown", "20190230", "2019041", "2019032x", "a/b=c", "19700101", "20400101"]
-_ODD_NUMBERS = ["x", "", "1.5", " 1", "1 ", "+1", "007", "-0", "１", "2147483648", str(_LONG_MAX + 1)]
+_ODD_NUMBERS = ["x", "", "1.5", " 1", "1 ", "+1", "007", "-0", "１", str(2**31), str(2**63)]
 
 
 def write_awkward_snapshot(folder, seed):

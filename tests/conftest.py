@@ -1,6 +1,7 @@
 """Fixtures that all tests share."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -58,3 +59,10 @@ def empty(tmp_path_factory):
 @pytest.fixture
 def store(spark, tmp_path):
     return FolderStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """URL of a Derby database in the test's own memory, which opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

@@ -122,6 +122,11 @@ def rows_of(result, *columns):
     return in_order((result.select(*columns) if columns else result).collect())
 
 
+def plan_of(rows):
+    """The physical plan of a frame, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(folder, sql):
     """The column names and rows of a DuckDB query over a snapshot folder."""
     with duckdb.connect() as connection:

@@ -39,7 +39,14 @@ def test_incomplete_commands_are_refused(arguments, complaint, capsys):
 def test_a_batch_job(spark, tmp_path):
     log = write_lines(tmp_path / "a.log", [line(event_time=3600, phone="")])
     run("clean_log", log=log, output=tmp_path / "clean", zone="-02:00")
-    assert stored_lines(tmp_path / "clean" / "dt=19691231") == [line(",", event_time=3600, phone="")]
+    written = stored_lines(tmp_path / "clean" / "dt=19691231")
+    assert written == [line(",", event_time=3600, phone="")]
+
+
+def test_a_switch(spark, tmp_path):
+    log = write_lines(tmp_path / "a.log", [line(level="x")])
+    with pytest.raises(ValueError, match="bad numbers"):
+        run("clean_log", "--strict", log=log, output=tmp_path / "clean")
 
 
 def test_a_report_on_a_catalog_table_with_other_column_types(spark, tmp_path, capsys):

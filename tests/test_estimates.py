@@ -51,7 +51,9 @@ def test_channel_overlap(spark, folder):
 def test_channel_overlap_of_large_audiences(spark):
     spans = {"a": (0, 300_000), "b": (200_000, 400_000), "c": (390_000, 390_010)}
     channels = ", ".join(f"if(id >= {a} AND id < {z}, '{n}', NULL)" for n, (a, z) in spans.items())
-    events = spark.range(400_000).selectExpr("string(id) uid", f"explode(array({channels})) channel")
+    events = spark.range(400_000).selectExpr(
+        "string(id) uid", f"explode(array({channels})) channel"
+    )
     audiences = {name: set(range(*span)) for name, span in spans.items()}
     assert_overlaps(sketches.estimate_channel_overlap(events).collect(), audiences)
 
@@ -72,7 +74,9 @@ def test_heavy_addresses(spark, folder):
 
 
 def test_heavy_addresses_among_many_rare_ones(spark):
-    address = "CASE WHEN id % 500 = 0 THEN 'spread' WHEN id < 1100 THEN 'bunched' ELSE string(id) END"
+    address = (
+        "CASE WHEN id % 500 = 0 THEN 'spread' WHEN id < 1100 THEN 'bunched' ELSE string(id) END"
+    )
     events = spark.range(500_000, numPartitions=7).selectExpr(f"{address} AS ip")
     found = dict(sketches.find_heavy_addresses(events).collect())
     assert found == pytest.approx({"spread": 1000, "bunched": 1097}, abs=500)

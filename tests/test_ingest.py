@@ -5,8 +5,9 @@ The damaged lines are made up for the tests.
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from lessontrail.plans.ingest import day_files, logs, nightly
+from lessontrail.plans.ingest import day_files, logs, nightly, recovery
 from lessontrail.plans.upkeep import repairs
 from lessontrail.sources.snapshot import Snapshot
 from lessontrail.sources.tables import append_days, create_days, read_days
@@ -55,6 +56,17 @@ def test_cleaning_needs_both_paths(spark, log, output):
         logs.clean_log(spark, log, output)
 
 
+def test_strict_cleaning_stops_at_a_bad_number_but_not_at_a_cut_line(spark, tmp_path, quarantine):
+    output = tmp_path / "clean"
+    cut = write_lines(tmp_path / "1.log", [line(), "cut\tshort"])
+    logs.clean_log(spark, cut, str(output), quarantine, strict=True)
+    faulty = write_lines(tmp_path / "2.log", [line(uid="2"), line(level="x")])
+    with pytest.raises(ValueError, match="bad numbers"):
+        logs.clean_log(spark, faulty, str(output), quarantine, strict=True)
+    assert stored_lines(output) == [line(",", phone=MASKED)]
+    assert rows_of(spark.read.parquet(quarantine), "reason") == [("bad_number",), ("field_count",)]
+
+
 def test_cleaned_day_files_load_into_the_table(spark, tmp_path, table, quarantine):
     log = write_lines(tmp_path / "1.log", [line(username="a,b"), "junk"])
     logs.clean_log(spark, log, str(tmp_path / "clean"))
@@ -100,6 +112,27 @@ def test_quarantine_is_kept_apart_by_reason(spark, tmp_path, quarantine):
     assert folders == {"reason=field_count", "reason=bad_number", "reason=bad_time"}
 
 
+def test_recovered_lines_load_like_any_log(spark, tmp_path, table, quarantine):
+    mendable = [
+        line(uid="1") + line(uid="2", is_vip=" 0"),
+        line(uid="3") + "\tretry=1",
+        line(uid="4", video_length="0.5", event_time=NOON * 1000 + 417),
+    ]
+    beyond_repair = [line(level="n/a"), line(end_video_time=""), line(username="a\tb"), ""]
+    write_lines(tmp_path / "logs" / "a.log", [line(uid="valid"), *mendable, *beyond_repair])
+    lines = read_named_lines(spark, str(tmp_path / "logs"), "log_file")
+    recovered = recovery.recover_damaged_lines(lines, str(tmp_path / "recovered"))
+    assert rows_of(recovered, "uid", "damage") == [
+        ("1", "joined_lines"),
+        ("2", "joined_lines"),
+        ("3", "trailing_tag"),
+        ("4", "number_format"),
+    ]
+    added = logs.merge_log(spark, str(tmp_path / "recovered"), table, quarantine)
+    expected = [event(uid=uid, phone=MASKED) for uid in "1234"]
+    assert rows_of(added) == rows_of(events_frame(spark, expected))
+
+
 def test_strict_load_writes_nothing_of_a_refused_file(spark, tmp_path, table, store):
     write_lines(tmp_path / "logs" / "good.log", [line(), line(), "cut\tshort"])
     write_lines(tmp_path / "logs" / "bad.log", [line(uid="2"), line(level="1.5")])
@@ -128,7 +161,8 @@ def test_merge_completes_an_interrupted_run_and_then_adds_nothing(
 
 
 def test_a_second_nightly_run_publishes_the_same_reports(spark, tmp_path, table, quarantine):
-    log = write_lines(tmp_path / "1.log", [line(event_key="startVideo"), line(event_time=NEXT_NOON)])
+    lines = [line(event_key="startVideo"), line(event_time=NEXT_NOON)]
+    log = write_lines(tmp_path / "1.log", lines)
     arguments = (log, table, str(tmp_path / "reports"), quarantine, "20190413", "20190414")
     for _ in range(2):
         assert rows_of(nightly.run_nightly(spark, *arguments)) == [
@@ -154,6 +188,28 @@ def test_masking_rewrites_only_the_affected_days(spark, table):
     assert data_files(table) == all_files
 
 
+def test_masking_keeps_columns_that_other_jobs_added(spark, table):
+    repairs.dedup_event_table(events_frame(spark, [event()] * 3), table)
+    repairs.mask_stored_phones(spark, table)
+    assert rows_of(spark.read.parquet(table), "phone", "copies") == [(MASKED, 3)]
+
+
+def test_compaction_merges_only_fragmented_days_and_keeps_every_value(spark, table):
+    create_days(events_frame(spark, [event(), event(dt="20190414")]), table)
+    for upload in ("20190415", "20190416"):
+        late = events_frame(spark, [event(), event(uid=None)]).coalesce(1)
+        append_days(late.withColumn("upload_dt", F.lit(upload)), table)
+    before = rows_of(spark.read.parquet(table, mergeSchema=True))
+    tidy_day = data_files(f"{table}/dt=20190414")
+
+    assert repairs.compact_event_days(spark, table, min_files=3, small_bytes=10).isEmpty()
+    compacted = repairs.compact_event_days(spark, table, min_files=3)
+    assert rows_of(compacted, "dt", "files") == [("20190413", 3)]
+    assert len(data_files(f"{table}/dt=20190413")) == 1
+    assert data_files(f"{table}/dt=20190414") == tidy_day
+    assert rows_of(spark.read.parquet(table, mergeSchema=True)) == before
+
+
 def test_refiling_keeps_every_row_and_a_second_run_moves_none(spark, awkward, tmp_path, table):
     events = Snapshot(spark, awkward).events
     repairs.refile_event_days(events, table, zone="UTC")

@@ -2,11 +2,12 @@
 
 import importlib
 import inspect
+import re
 
 import pytest
 
 from lessontrail.catalog import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 # Estimates and models have tests of their own, against bounds or held-out days.
 WITHOUT_SQL = {
@@ -30,9 +31,30 @@ def sql_of(name):
     return getattr(importlib.import_module(f"{package}.sql"), name.upper())
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all frames that are written during the test."""
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def record(rows):
+        plans.append(plan_of(rows.select("*")))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(record))
+    return plans
+
+
+def assert_plans_scale(result, written_plans):
+    for plan in [*written_plans, plan_of(result)]:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan), plan
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_sample_snapshot(spark, sample, name):
-    assert_matches_sql(QUERIES[name](spark, sample), sample, sql_of(name))
+def test_sample_snapshot(spark, sample, written_plans, name):
+    result = QUERIES[name](spark, sample)
+    assert_plans_scale(result, written_plans)
+    assert_matches_sql(result, sample, sql_of(name))
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -43,8 +65,10 @@ def test_awkward_snapshot_with_streams_stopped_twice(spark, awkward, name):
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
-def test_estimates_and_models_cope_with_the_awkward_snapshot(spark, awkward, name):
-    assert QUERIES[name](spark, awkward).collect()
+def test_estimates_and_models_cope_with_the_awkward_snapshot(spark, awkward, written_plans, name):
+    result = QUERIES[name](spark, awkward)
+    assert_plans_scale(result, written_plans)
+    assert result.collect()
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -3,7 +3,7 @@
 import json
 
 from lessontrail.plans.audience import acquisition
-from lessontrail.plans.audience.sql import FIRST_SEEN_USERS
+from lessontrail.plans.audience.sql import FIRST_SEEN_USERS, NEW_USERS_BY_CHANNEL
 from lessontrail.plans.broker import offsets
 from lessontrail.plans.orders import abnormal, members, regional
 from lessontrail.plans.orders.sql import VIP_INCREMENT_BACKFILL
@@ -38,6 +38,14 @@ def test_first_seen_does_not_depend_on_how_days_are_merged(spark, awkward, store
     assert_matches_sql(table, awkward, FIRST_SEEN_USERS)
 
 
+def test_new_users_need_only_their_own_day_once_first_days_are_stored(spark, awkward, store):
+    events = Snapshot(spark, awkward).events
+    acquisition.merge_first_seen(events, store)
+    one_day = events.where("dt = '20190413'")
+    report = acquisition.new_users_from_first_seen(one_day, store, "20190413")
+    assert_matches_sql(report, awkward, NEW_USERS_BY_CHANNEL)
+
+
 def test_a_second_order_backfill_changes_nothing(spark, awkward):
     snapshot = Snapshot(spark, awkward)
     store = snapshot.copy_store(ORDER_COUNTS)

@@ -1,6 +1,5 @@
 """Result stores: upserts, atomic commits and housekeeping."""
 
-import uuid
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lessontrail.sources.files import Location, OwnLocation
 from lessontrail.sources.jdbc import JdbcStore
+from lessontrail.sources.results import MEMBERS
 from lessontrail.sources.scratch import shared_folder
 from lessontrail.sources.store import Batch, FolderStore, Table, replace, upsert
 from tests.support import frame, rows_of
@@ -20,13 +20,6 @@ def counts(spark, **totals):
     return frame(spark, COUNTS.schema, totals.items())
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    """URL of a Derby database in the test's own memory, which opens no port."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 @pytest.fixture(params=["folder", "database"])
 def any_store(request, spark, store):
     if request.param == "folder":
@@ -66,6 +59,14 @@ def test_the_database_takes_back_a_commit_that_fails_halfway(spark, database):
     assert rows_of(store.read(COUNTS)) == [("a", 1)]
 
 
+def test_the_database_is_read_in_ranges_that_hold_each_user_once(spark, database):
+    uids = [("",), ("1",), ("15",), ("2",), ("ext:7",), ("o'clock",), ("z",)]
+    store = JdbcStore(spark, database, uid_splits=["2", "o'clock", "1"])
+    store.commit([upsert(MEMBERS, frame(spark, MEMBERS.schema, uids))])
+    assert rows_of(store.read(MEMBERS)) == uids
+    assert len(store.read(MEMBERS).inputFiles()) == 4
+
+
 def test_folder_store_folds_upserts_and_removes_only_its_own_leftovers(spark, tmp_path):
     FolderStore(spark, str(tmp_path)).commit([upsert(COUNTS, counts(spark, first=0))])
     from_earlier_run = set(tmp_path.rglob("*"))
