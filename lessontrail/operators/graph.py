@@ -5,12 +5,15 @@ written tables also lets Spark broadcast a side that has become small, and split
 node with very many edges.
 """
 
+from collections import defaultdict
 from functools import reduce
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lessontrail.sources.scratch import materialize
+from lessontrail.sources.scratch import materialize, new_workspace
 
 _WALK_STEPS = 3
 _ITERATIONS_PER_WRITE = 4
@@ -43,28 +46,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def nearest_sources(cliques: DataFrame, sources: DataFrame) -> DataFrame:
+def clique_edges(cliques: DataFrame) -> DataFrame:
+    """Edges that connect each array of ``nodes`` without forming pairs: a star from its first."""
+    return cliques.selectExpr("nodes[0] AS src", "explode(nodes) AS dst")
+
+
+def nearest_sources(
+    cliques: DataFrame, sources: DataFrame, max_task_cliques: int = 500_000
+) -> DataFrame:
     """Breadth-first search from all ``node`` values of ``sources`` at once, to any depth.
 
     Each row of ``cliques`` holds a short array ``nodes`` that are all linked to each other.
     The result has ``hops`` and the nearest ``source``, the smallest on a tie, for every
     reachable ``node``.
+
+    A search by joins takes one job per hop, which a long chain makes slow. It is therefore used
+    only for components of more than ``max_task_cliques``; each other one is searched in a task.
     """
-    links = materialize(cliques.select(F.explode("nodes").alias("node"), "nodes"))
-    levels = [materialize(sources.selectExpr("node", "0 AS hops", "node AS source"))]
-    while not levels[-1].isEmpty():
-        onward = levels[-1].join(links, "node")
-        arrivals = onward.selectExpr("explode(nodes) AS node", "hops + 1 AS hops", "source")
-        # Links run both ways, so a hop can only lead back into the last two levels.
-        level = (
-            reduce(DataFrame.unionByName, levels[-2:], arrivals)
-            .groupBy("node")
-            .agg(F.min(F.struct("hops", "source")).alias("best"))
-            .select("node", "best.*")
-            .where(F.col("hops") == len(levels))
-        )
-        levels.append(materialize(level))
-    return reduce(DataFrame.unionByName, levels)
+    cliques = materialize(cliques)
+    # Sources travel with the cliques of their component, as rows without ``nodes``.
+    rows = materialize(
+        cliques.selectExpr("nodes[0] AS node", "nodes")
+        .unionByName(sources, allowMissingColumns=True)
+        .join(connected_components(clique_edges(cliques)), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    fits = F.count("nodes") <= max_task_cliques
+    reached = materialize(
+        rows.groupBy("component")
+        .agg(fits.alias("fits"), F.bool_or(F.col("nodes").isNull()).alias("has_source"))
+        .where("has_source")
+    )
+    found = _search_in_tasks(rows.join(reached.where("fits"), "component", "left_semi"))
+    if reached.where("NOT fits").isEmpty():
+        return found
+    large = rows.join(reached.where("NOT fits"), "component", "left_semi")
+    return found.unionByName(_search_by_joins(large))
 
 
 def propagate(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
@@ -148,3 +165,52 @@ def _lowest_on_walk(edges: DataFrame, seed: int) -> DataFrame:
             "node", "next AS here", f"least(lowest, {ranked('next')}) AS lowest"
         )
     return walks.selectExpr("node", "lowest.node AS component")
+
+
+def _search_in_tasks(rows: DataFrame) -> DataFrame:
+    def search(component: pa.Table) -> pa.Table:
+        cliques_of, level = defaultdict(list), {}
+        for node, nodes in zip(component["node"].to_pylist(), component["nodes"].to_pylist()):
+            if nodes is None:
+                level[node] = node
+            for member in nodes or ():
+                cliques_of[member].append(nodes)
+        found, hops = {}, 0
+        while level:
+            for node, source in level.items():
+                found[node] = {"node": node, "hops": hops, "source": source}
+            following = {}
+            for node, source in level.items():
+                for neighbour in chain.from_iterable(cliques_of[node]):
+                    if neighbour not in found:
+                        following[neighbour] = min(source, following.get(neighbour, source))
+            level, hops = following, hops + 1
+        schema = pa.schema({"node": pa.string(), "hops": pa.int32(), "source": pa.string()})
+        return pa.Table.from_pylist(list(found.values()), schema)
+
+    return rows.groupBy("component").applyInArrow(search, "node string, hops int, source string")
+
+
+def _search_by_joins(rows: DataFrame) -> DataFrame:
+    folder = new_workspace(rows.sparkSession)
+    reader = rows.sparkSession.read.schema("node string, hops int, source string")
+
+    def store(level: DataFrame, hops: int) -> DataFrame:
+        level.write.parquet(f"{folder}/{hops}")
+        return reader.parquet(f"{folder}/{hops}")
+
+    links = materialize(rows.select(F.explode("nodes").alias("node"), "nodes"))
+    sources = rows.where("nodes IS NULL").selectExpr("node", "0 AS hops", "node AS source")
+    levels = [store(sources, 0)]
+    while not levels[-1].isEmpty():
+        onward = levels[-1].join(links, "node")
+        arrivals = onward.selectExpr("explode(nodes) AS node", "hops + 1 AS hops", "source")
+        # Links run both ways, so a hop can only lead back into the last two levels.
+        nearest = (
+            reduce(DataFrame.unionByName, levels[-2:], arrivals)
+            .groupBy("node")
+            .agg(F.min(F.struct("hops", "source")).alias("best"))
+            .select("node", "best.*")
+        )
+        levels.append(store(nearest.where(F.col("hops") == len(levels)), len(levels)))
+    return reader.parquet(f"{folder}/*")

@@ -1,8 +1,16 @@
-"""Exact nearest neighbours of items by the overlap of their audiences."""
+"""Exact nearest neighbours of items by the overlap of their audiences.
 
-import itertools
+Counting overlaps user by user costs the square of a user's items: little for a learner, but
+ruinous for a shared account or a crawler. Such users, the hubs, are therefore never expanded into
+pairs. Each is one bit in a mask per item, and their part of an overlap is the number of bits that
+two masks share. Every user counts, and the result is the same however many are hubs.
+"""
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessontrail.operators.ranking import top_per_group
@@ -11,85 +19,117 @@ from lessontrail.sources.scratch import materialize
 # One user in common is chance; two make a pair worth ranking.
 MIN_SHARED_USERS = 2
 
+# A mask is an array of words, whose sign bit stays free.
+_WORD_BITS = 63
+
 
 def top_jaccard_partners(
-    audiences: DataFrame, places: int, hubs: int = 4, tile_items: int = 256
+    audiences: DataFrame,
+    places: int,
+    ordinary_items: int = 256,
+    max_hubs: int = 16 * _WORD_BITS,
+    tile_items: int = 1024,
 ) -> DataFrame:
     """Each item's best partners by Jaccard similarity, from distinct (``item``, ``user``) rows.
 
     Returns ``item``, ``place``, ``partner``, ``shared`` and ``similarity``; ties go to the
-    smaller partner. Every user counts and the result is exact, yet the users with the most
-    items, the ``hubs``, are never expanded into pairs. Each is one bit in a mask per item, and
-    their part of an overlap is the number of bits that two masks share. The item lists of the
-    other users are multiplied out in tiles of about ``tile_items`` and summed on the map side.
+    smaller partner. Users with more than ``ordinary_items`` are hubs. Should there be more than
+    ``max_hubs`` of them, the narrowest are counted like other users, in slices of that size.
     """
     audiences = materialize(audiences)
-    breadth = materialize(audiences.groupBy("user").agg(F.count("*").alias("items")))
-    broadest = breadth.orderBy(F.desc("items"), "user").limit(hubs).collect()
-    hub_bit = F.lit(0)
-    for bit, hub in enumerate(broadest):
-        hub_bit = F.when(F.col("user") == hub.user, 1 << bit).otherwise(hub_bit)
-    items = materialize(
-        audiences.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(hub_bit).alias("mask"))
-    )
+    users = materialize(audiences.groupBy("user").agg(F.count("*").alias("items")))
+    broadest_first = [F.desc("items"), "user"]
+    hubs = users.where(F.col("items") > ordinary_items).orderBy(broadest_first).limit(max_hubs)
+    hub_count = hubs.count()
+    hub_number = F.row_number().over(Window.orderBy(*broadest_first)) - 1
+    hubs = F.broadcast(hubs.select("user", hub_number.alias("hub")))
+    words = range(max(math.ceil(hub_count / _WORD_BITS), 1))
+    items = materialize(_sizes_and_masks(audiences.join(hubs, "user", "left"), words))
 
-    ordinary = breadth.where((hub_bit == 0) & (F.col("items") > 1))
-    overlaps = (
-        _overlaps(audiences.join(ordinary, "user"), tile_items)
-        .unionByName(_hub_candidates(items, hubs, places))
-        .groupBy("item", "partner")
-        .agg(F.sum("shared").alias("shared"))
-    )
-    by_hubs = F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
-    either = F.col("size") + F.col("partner_size") - F.col("shared")
+    others = users.where(F.col("items") > 1).join(hubs, "user", "left_anti")
+    meetings = _meetings(audiences.join(others, "user"), ordinary_items)
+    if hub_count >= MIN_SHARED_USERS:
+        meetings = meetings.unionByName(_best_through_hubs(items, places, tile_items))
+    by_hubs = sum(F.bit_count(F.expr(f"mask[{word}] & partner_mask[{word}]")) for word in words)
+    partners = items.selectExpr("item AS partner", "users AS partner_users", "mask AS partner_mask")
     scored = (
-        overlaps.join(items, "item")
-        .join(items.toDF("partner", "partner_size", "partner_mask"), "partner")
+        meetings.groupBy("item", "partner")
+        .agg(F.sum("shared").alias("shared"))
+        .join(items, "item")
+        .join(partners, "partner")
         .withColumn("shared", F.col("shared") + by_hubs)
         .where(F.col("shared") >= MIN_SHARED_USERS)
-        .select("item", "partner", "shared", (F.col("shared") / either).alias("similarity"))
+        .selectExpr(
+            "stack(2, item, partner, partner, item) AS (item, partner)",
+            "shared",
+            "shared / (users + partner_users - shared) AS similarity",
+        )
     )
     best = top_per_group(scored, ["item"], [F.desc("similarity"), "partner"], places)
     return best.select("item", "place", "partner", "shared", "similarity")
 
 
-def _overlaps(audiences: DataFrame, tile_items: int) -> DataFrame:
-    """Users in common of the items that have any, in both directions."""
-    tiles = F.ceil(F.col("items") / tile_items)
-    own_tile = audiences.select("user", F.pmod(F.xxhash64("item"), tiles).alias("tile"), "item")
-    every_tile = audiences.select(
-        "user",
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        F.col("item").alias("partner"),
+def _sizes_and_masks(audiences: DataFrame, words: range) -> DataFrame:
+    """Per item: its number of ``users``, how many are ``hubs``, and the ``mask`` of those."""
+    word_number = F.expr(f"hub DIV {_WORD_BITS}")
+    bit = F.expr(f"shiftleft(1L, hub % {_WORD_BITS})")
+    mask = F.array(*[F.bit_or(F.when(word_number == word, bit).otherwise(0)) for word in words])
+    return audiences.groupBy("item").agg(
+        F.count("*").alias("users"), F.count("hub").alias("hubs"), mask.alias("mask")
     )
+
+
+def _meetings(audiences: DataFrame, slice_items: int) -> DataFrame:
+    """One ``shared`` user for each two items of a user, to be summed before any shuffle."""
+    slices = F.ceil(F.col("items") / slice_items)
+    own = audiences.select("user", _one_of(slices).alias("slice"), "item")
+    every = audiences.select("user", _each_of(slices).alias("slice"), F.expr("item AS partner"))
     return (
-        own_tile.join(every_tile.hint("merge"), ["user", "tile"])
+        own.join(every.hint("merge"), ["user", "slice"])
         .where("item < partner")
-        .groupBy("item", "partner")
-        .agg(F.count("*").alias("shared"))
-        .selectExpr("stack(2, item, partner, partner, item) AS (item, partner)", "shared")
+        .selectExpr("item", "partner", "1 AS shared")
     )
 
 
-def _hub_candidates(items: DataFrame, hubs: int, places: int) -> DataFrame:
+def _best_through_hubs(items: DataFrame, places: int, tile_items: int) -> DataFrame:
     """The pairs that could take a place although only hubs connect them.
 
-    Among items with the same mask, a smaller audience means a higher similarity to any third
-    item. So only the first few of each mask can win through hubs alone; one more is taken
-    because an item is not its own partner.
+    Other users only ever raise a similarity, so such a partner is among the best by the hubs alone.
+    Of items with the same mask, only the leaders, those with the fewest users, can be. Masks are
+    compared with theirs in tiles, and only the best leave a tile. One more than ``places`` is kept
+    throughout, because an item is not its own partner.
     """
-    hub_sets = [
-        sum(1 << bit for bit in bits)
-        for bits in itertools.combinations(range(hubs), MIN_SHARED_USERS)
-    ]
-    contained = F.filter(
-        F.lit(hub_sets).cast("array<int>"), lambda bits: F.col("mask").bitwiseAND(bits) == bits
-    )
-    hub_set = F.explode(contained).alias("hub_set")
-    leaders = top_per_group(items, ["mask"], ["size", "item"], places + 1)
+    linked = items.where(F.col("hubs") >= MIN_SHARED_USERS)
+    leaders = materialize(top_per_group(linked, ["mask"], ["users", "item"], places + 1))
+    rows, columns = (F.lit(side.count() // tile_items + 1) for side in (linked, leaders))
+
+    def best_of_tile(own: pd.DataFrame, partners: pd.DataFrame) -> pd.DataFrame:
+        if own.empty or partners.empty:
+            return pd.DataFrame()
+        partners = partners.sort_values("item")
+        words = zip(np.stack(own["mask"], axis=1), np.stack(partners["mask"], axis=1))
+        shared = sum(np.bitwise_count(np.bitwise_and.outer(*pair)).astype(int) for pair in words)
+        either = np.add.outer(own["users"].to_numpy(), partners["users"].to_numpy()) - shared
+        similarity = np.where(shared >= MIN_SHARED_USERS, shared / either, 0)
+        best = np.argsort(-similarity, kind="stable")[:, : places + 1]
+        return own[["item"]].assign(partners=partners["item"].to_numpy()[best].tolist())
+
+    by_row = linked.withColumn("row", _one_of(rows)).withColumn("column", _each_of(columns))
+    by_column = leaders.withColumn("row", _each_of(rows)).withColumn("column", _one_of(columns))
     return (
-        items.select("item", hub_set)
-        .join(leaders.select(F.col("item").alias("partner"), hub_set), "hub_set")
+        by_row.groupBy("row", "column")
+        .cogroup(by_column.groupBy("row", "column"))
+        .applyInPandas(best_of_tile, "item string, partners array<string>")
+        .withColumn("partner", F.explode("partners"))
         .where("item != partner")
-        .selectExpr("item", "partner", "0L AS shared")
+        .select(F.least("item", "partner"), F.greatest("item", "partner"), F.lit(0))
+        .toDF("item", "partner", "shared")
     )
+
+
+def _one_of(parts: Column) -> Column:
+    return F.pmod(F.hash("item"), parts)
+
+
+def _each_of(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))

@@ -6,7 +6,7 @@ These jobs read the raw log, because the event table keeps phones only masked.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessontrail.operators.graph import connected_components, nearest_sources
+from lessontrail.operators.graph import clique_edges, connected_components, nearest_sources
 from lessontrail.operators.parsing import valid_events
 from lessontrail.operators.ranking import top_per_group
 from lessontrail.sources.scratch import materialize
@@ -24,8 +24,7 @@ def group_linked_accounts(
     group's smallest ``uid``; an account without links has a ``group_size`` of one.
     """
     contacts = materialize(_contacts(log_lines))
-    # Tying each account to one member of its household connects them without forming pairs.
-    edges = _households(contacts, max_sharing).selectExpr("nodes[0] src", "explode(nodes) dst")
+    edges = clique_edges(_households(contacts, max_sharing))
     labels = materialize(
         contacts.selectExpr("uid AS node")
         .distinct()

@@ -148,15 +148,23 @@ def test_connected_components_of_a_long_chain_a_star_and_pairs(spark):
     assert sorted(groups.values(), key=len) == expected
 
 
-def test_nearest_sources_goes_to_any_depth_and_breaks_ties(spark):
+@pytest.mark.parametrize("max_task_cliques", [29, 28])
+def test_nearest_sources_goes_to_any_depth_and_breaks_ties(spark, max_task_cliques):
     names = [f"{n:02d}" for n in range(30)]
     cliques = [(list(pair),) for pair in itertools.pairwise(names)] + [(["x", "y"],)]
     sources = frame(spark, "node string", [("00",), ("12",), ("alone",)])
-    found = graph.nearest_sources(frame(spark, "nodes array<string>", cliques), sources)
+    households = frame(spark, "nodes array<string>", cliques)
+    found = graph.nearest_sources(households, sources, max_task_cliques)
     expected = [(name, *min((n, "00"), (abs(n - 12), "12"))) for n, name in enumerate(names)]
     assert rows_of(found) == [*expected, ("alone", 0, "alone")]
 
 
+def test_nearest_sources_along_a_very_long_chain(spark):
+    cliques = spark.range(5000).selectExpr("array(string(id), string(id + 1)) AS nodes")
+    found = graph.nearest_sources(cliques, frame(spark, "node string", [("0",)]))
+    assert rows_of(found) == in_order((str(n), n, "0") for n in range(5001))
+
+
 def test_page_rank_with_dead_ends(spark):
     names = ["", ":", "a", "b", "dead end", "island"]
     edges = [("", "a", 1), ("", "dead end", 3), ("a", "b", 2), ("b", "", 1), ("b", ":", 1)]
@@ -179,11 +187,21 @@ def test_page_rank_with_dead_ends(spark):
     assert dict(found.collect()) == pytest.approx(scores, rel=1e-12)
 
 
-@pytest.mark.parametrize("hubs, tile_items", [(0, 5), (1, 256), (4, 7)])
-def test_top_jaccard_partners_is_exact_however_hubs_are_handled(spark, hubs, tile_items):
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {"ordinary_items": 5, "max_hubs": 0},
+        {"ordinary_items": 75},
+        {"ordinary_items": 7, "max_hubs": 4},
+        {"ordinary_items": 7, "tile_items": 3},
+        {"ordinary_items": 0, "tile_items": 30},
+    ],
+    ids=["no hub", "one hub", "too many hubs", "tiny tiles", "masks of two words"],
+)
+def test_top_jaccard_partners_is_exact_however_hubs_are_handled(spark, limits):
     chance = random.Random(3)
     audiences = defaultdict(set)
-    for user, breadth in enumerate([80, 70, 50, 40, 30] + [4] * 25 + [1] * 20):
+    for user, breadth in enumerate([80, 70, 50, 40, 30] + [4] * 25 + [2] * 45 + [1] * 20):
         for item in chance.sample(range(80), breadth):
             audiences[str(item)].add(str(user))
     expected = []
@@ -197,5 +215,5 @@ def test_top_jaccard_partners_is_exact_however_hubs_are_handled(spark, hubs, til
             expected.append((item, place, partner, shared, -negated))
     rows = [(item, user) for item, users in audiences.items() for user in users]
     memberships = frame(spark, "item string, user string", rows)
-    found = similarity.top_jaccard_partners(memberships, 3, hubs, tile_items)
+    found = similarity.top_jaccard_partners(memberships, 3, **limits)
     assert rows_of(found) == in_order(expected)
