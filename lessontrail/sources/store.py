@@ -10,7 +10,6 @@ import uuid
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +37,11 @@ class Table:
         """The columns outside the key."""
         return [column for column in self.columns if column not in self.key]
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of the rows, in its order and with its types."""
+        fields = (column.split() for column in self.schema.split(","))
+        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in fields])
+
 
 class Change(NamedTuple):
     """Rows for a table, at most one per key."""
@@ -49,12 +53,12 @@ class Change(NamedTuple):
 
 def upsert(table: Table, rows: DataFrame) -> Change:
     """Insert the rows, each in place of a stored row with the same key."""
-    return Change(table, rows.select(table.columns), replaces_all=False)
+    return Change(table, table.conform(rows), replaces_all=False)
 
 
 def replace(table: Table, rows: DataFrame) -> Change:
     """Make the rows the table's whole content."""
-    return Change(table, rows.select(table.columns), replaces_all=True)
+    return Change(table, table.conform(rows), replaces_all=True)
 
 
 class Batch(NamedTuple):
@@ -100,7 +104,10 @@ class FolderStore:
     def read(self, table: Table) -> DataFrame:
         """The table as last committed; later commits do not change the returned frame."""
         folders = self._latest()["tables"].get(table.name, [])
-        return self._newest_rows(table, self._read_folders(table, folders))
+        if not folders:
+            return empty_table(self._spark, table.schema)
+        stored = self._scan(table, folders)
+        return stored.select(table.columns) if len(folders) == 1 else _newest_rows(table, stored)
 
     def holds(self, batch: Batch) -> bool:
         """Whether the changes of this micro-batch are committed already."""
@@ -110,19 +117,22 @@ class FolderStore:
         """Write the changes, then make all of them visible by publishing one file."""
         state = self._latest()
         superseded = [self._commit_file(state["version"])]
+        state["version"] += 1
+        commit_no = F.lit(state["version"]).cast("bigint")
         for table, rows, replaces_all in changes:
             folders = state["tables"].get(table.name, [])
             if not replaces_all and len(folders) >= self._max_folders:
-                rows = self._newest_rows(table, [*self._read_folders(table, folders), rows])
+                stored = self._scan(table, folders)
+                rows = _newest_rows(table, stored.union(rows.withColumn("commit_no", commit_no)))
                 replaces_all = True
             if replaces_all:
                 superseded, folders = superseded + folders, []
             folder = f"{table.name}/{uuid.uuid4().hex}"
-            rows.hint("rebalance").write.parquet(self._claim(folder).path)
+            stamped = rows.withColumn("commit_no", commit_no)
+            stamped.hint("rebalance").write.parquet(self._claim(folder).path)
             state["tables"][table.name] = [*folders, folder]
         if batch:
             state["batches"][batch.run_id] = batch.number
-        state["version"] += 1
         self._claim(self._commit_file(state["version"])).publish_text(json.dumps(state))
         self._retire(superseded)
 
@@ -136,21 +146,9 @@ class FolderStore:
             return {"version": 0, "tables": {}, "batches": {}}
         return json.loads((self._commits / names[-1]).read_text())
 
-    def _read_folders(self, table: Table, folders: list[str]) -> list[DataFrame]:
-        reader = self._spark.read.schema(table.schema)
-        return [reader.parquet(f"{self._root}/{folder}") for folder in folders]
-
-    def _newest_rows(self, table: Table, oldest_first: list[DataFrame]) -> DataFrame:
-        if not oldest_first:
-            return empty_table(self._spark, table.schema)
-        if len(oldest_first) == 1:
-            return oldest_first[0]
-        layers = (rows.withColumn("layer", F.lit(at)) for at, rows in enumerate(oldest_first))
-        stacked = reduce(DataFrame.unionByName, layers)
-        if not table.values:
-            return stacked.select(table.columns).distinct()
-        newest = [F.max_by(column, "layer").alias(column) for column in table.values]
-        return stacked.groupBy(*table.key).agg(*newest).select(table.columns)
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(f"{table.schema}, commit_no bigint")
+        return reader.parquet(*[f"{self._root}/{folder}" for folder in folders])
 
     def _claim(self, name: str) -> OwnLocation:
         self._written[name] = OwnLocation(self._spark, f"{self._root}/{name}")
@@ -162,3 +160,11 @@ class FolderStore:
         if len(self._superseded) > self._keep_commits:
             for location in self._superseded.popleft():
                 location.remove()
+
+
+def _newest_rows(table: Table, rows: DataFrame) -> DataFrame:
+    """Of the rows with one key, the one with the greatest ``commit_no``."""
+    if not table.values:
+        return rows.select(table.columns).distinct()
+    newest = [F.max_by(column, "commit_no").alias(column) for column in table.values]
+    return rows.groupBy(*table.key).agg(*newest).select(table.columns)

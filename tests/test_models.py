@@ -9,12 +9,20 @@ from lessontrail.functions.days import shift_day
 from lessontrail.plans.accounts.anomalies import score_abnormal_users
 from lessontrail.plans.models import forecast, outlook, queries, recommendations, segments
 from lessontrail.sources.snapshot import Snapshot
-from tests.support import NOON, event, events_frame, frame, rows_of, sql_rows
+from tests.support import NOON, event, events_frame, frame, rows_of, sql_rows, write_snapshot
 
 CUTOFF = "20190331"
 HELD_OUT = "dt BETWEEN '20190401' AND '20190414'"
 RECENT = "FROM user_behavior WHERE uid IS NOT NULL AND dt BETWEEN '20190318' AND '20190331'"
 
+# Rows that no model may stumble over.
+ODD_ROWS = [
+    event(uid=None, dt="20190330"),
+    event(uid="", dt="unknown"),
+    event(uid="", dt="2019032x", event_key="startVideo", video_id=None),
+    *[{**dict.fromkeys(event()), "uid": "blank", "dt": "20190320"}] * 3,
+]
+
 
 def users_where(folder, condition):
     return {uid for uid, in sql_rows(folder, f"SELECT uid FROM user_behavior WHERE {condition}")}
@@ -66,6 +74,26 @@ def test_a_history_without_buyers_gives_low_scores(spark, tmp_path):
     assert len(scores) == 5 and all(0 <= score < 0.05 for score in scores)
 
 
+def test_planted_habits_are_learned(spark, tmp_path):
+    rows = list(ODD_ROWS)
+    for age in range(-14, 42):
+        day = shift_day(CUTOFF, -age)
+        rows += [event(uid=f"regular{n}", dt=day) for n in range(40) if (n + age) % 2]
+        rows += [event(uid=f"passer{age}-{n}", dt=day) for n in range(3)]
+        # A shopper looks at the order page, and orders two weeks later.
+        for uid in (f"shopper{age}-{n}" for n in range(3)):
+            rows.append(event(uid=uid, dt=day, event_key="enterOrderPage"))
+            rows.append(event(uid=uid, dt=shift_day(day, 14), event_key="completeOrder"))
+    folder = write_snapshot(tmp_path, user_behavior=rows)
+
+    scores = dict(rows_of(queries.predict_order(spark, folder), "uid", "score"))
+    buyers = users_where(folder, f"event_key = 'completeOrder' AND {HELD_OUT}")
+    assert chance_of_outscoring(scores, buyers) > 0.95
+    chances = dict(rows_of(queries.predict_churn(spark, folder), "uid", "churn_chance"))
+    assert chance_of_outscoring(chances, set(chances) - users_where(folder, HELD_OUT)) > 0.95
+    assert all(0 <= figures[uid] <= 1 for figures in (scores, chances) for uid in ("", "blank"))
+
+
 def test_segments_are_tight_and_a_saved_model_assigns_the_same(spark, sample, tmp_path):
     events, model = Snapshot(spark, sample).events, str(tmp_path / "segments.json")
     users = rows_of(segments.build_segments(events, model))
@@ -99,6 +127,22 @@ def test_users_who_are_all_alike_share_one_segment(spark, tmp_path):
     assert rows_of(users, "uid", "segment") == [("", 0), ("a", 0), ("b", 0)]
 
 
+def test_planted_kinds_of_users_get_a_segment_each(spark, tmp_path):
+    kinds = ("openApp", "startVideo", "endVideo", "enterOrderPage", "completeOrder")
+    rows = [
+        event(uid=f"{kind} {user}", event_key=kind, video_id=str(step), event_time=step)
+        for kind in kinds
+        for user in range(8)
+        for step in range(20 + user)
+    ]
+    events = events_frame(spark, [*rows, ODD_ROWS[0], ODD_ROWS[-1]])
+    members = defaultdict(set)
+    for user in segments.build_segments(events, str(tmp_path / "segments.json")).collect():
+        members[user.segment].add(user.uid.split()[0])
+    expected = [["blank", "openApp"], *([kind] for kind in kinds[1:])]
+    assert sorted(map(sorted, members.values())) == sorted(expected)
+
+
 def videos_started(folder, days):
     lists = sql_rows(
         folder,
@@ -123,6 +167,23 @@ def test_recommendation_lists_are_as_full_as_the_catalog_allows(spark, awkward):
     checked_recommendations(spark, awkward)
 
 
+def test_the_next_lesson_of_a_course_comes_before_a_popular_video(spark):
+    def starts(uid, videos):
+        return [
+            event(uid=uid, event_key="startVideo", video_id=video, event_time=NOON + step)
+            for step, video in enumerate(videos)
+        ]
+
+    rows = ODD_ROWS + starts("halfway", ["one", "two"]) * 2
+    rows += [row for n in range(10) for row in starts(f"graduate{n}", ["one", "two", "three"])]
+    rows += [row for n in range(30) for row in starts(f"visitor{n}", ["trailer"])]
+    lists = recommendations.recommend_videos(events_frame(spark, rows), "20190413")
+    assert rows_of(lists.where("uid = 'halfway'")) == [
+        ("halfway", 1, "three"),
+        ("halfway", 2, "trailer"),
+    ]
+
+
 def test_recommendations_beat_popularity(spark, sample):
     started, lists = checked_recommendations(spark, sample)
     later = videos_started(sample, HELD_OUT)

@@ -38,6 +38,11 @@ def test_upsert_and_replace(spark, any_store):
     assert rows_of(earlier) == [("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_rows_are_stored_with_the_types_of_their_table(spark, any_store):
+    any_store.commit([upsert(COUNTS, frame(spark, "total string, name int", [("5", 7)]))])
+    assert rows_of(any_store.read(COUNTS)) == [("7", 5)]
+
+
 def test_a_failed_commit_changes_nothing(spark, any_store):
     any_store.commit([upsert(COUNTS, counts(spark, a=1))], Batch("run", 0))
     failing = spark.range(1).select(F.raise_error("executor lost").cast("string").alias("name"))
