@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessontrail.functions.text import ipv4_number
+from lessontrail.sources.scratch import materialize
 
 # "Unknown", as the reports spell it.
 UNKNOWN_REGION = "未知"
@@ -25,6 +26,9 @@ def with_province(
     ranges are few enough, and otherwise joined with a salt that splits busy blocks.
     """
     blocks = _ranges_by_block(ip_ranges)
+    if rows.isStreaming:
+        # A stream would otherwise work them out again for every micro-batch.
+        blocks = materialize(blocks)
     numbered = rows.withColumn("ip_number", ipv4_number(F.col("ip"))).withColumn(
         "block", F.shiftright("ip_number", _BLOCK_BITS)
     )

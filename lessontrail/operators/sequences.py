@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 HOUR_BITS = 12
 DAY_BITS = 16
 
+_FROM_START = Window.unboundedPreceding
+
 
 def stretch_of(column: str, bits: int = DAY_BITS) -> Column:
     """Number of the stretch of ``2 ** bits`` consecutive integers that holds a value."""
@@ -55,9 +57,7 @@ def with_running_sum(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column, value: Column
 ) -> DataFrame:
     """Add ``running``: the sum of a non-null value over the key's rows up to this one."""
-    return _with_running(
-        rows, keys, order, stretch, value, F.sum, lambda own, past: own + F.nvl(past, F.lit(0))
-    )
+    return _with_running(rows, keys, order, stretch, value, F.sum)
 
 
 def with_running_max(
@@ -67,14 +67,14 @@ def with_running_max(
 
     With a struct that starts with the time, this is an as-of join.
     """
-    return _with_running(rows, keys, order, stretch, value, F.max, F.greatest)
+    return _with_running(rows, keys, order, stretch, value, F.max)
 
 
 def number_periods(starts: DataFrame, key: str, time: str) -> DataFrame:
     """Add ``period_no``, counted from 1, and ``next_start`` to a key's distinct start times."""
     cut = starts.withColumn("stretch", stretch_of(time))
     across = Window.partitionBy(key).orderBy("stretch")
-    neighbours = (
+    headers = (
         cut.groupBy(key, "stretch")
         .agg(F.count("*").alias("periods"), F.min(time).alias("first_start"))
         .select(
@@ -84,11 +84,15 @@ def number_periods(starts: DataFrame, key: str, time: str) -> DataFrame:
             F.lead("first_start").over(across).alias("later_start"),
         )
     )
+    # A header has no time, so it sorts before the rows of its stretch.
     inside = Window.partitionBy(key, "stretch").orderBy(time)
-    return cut.join(neighbours, [key, "stretch"]).select(
-        *starts.columns,
-        (F.col("earlier_periods") + F.row_number().over(inside)).cast("int").alias("period_no"),
-        F.coalesce(F.lead(time).over(inside), "later_start").alias("next_start"),
+    period_no = F.first("earlier_periods").over(inside) + F.count(time).over(inside)
+    next_start = F.coalesce(F.lead(time).over(inside), F.first("later_start").over(inside))
+    return (
+        cut.unionByName(headers, allowMissingColumns=True)
+        .withColumns({"period_no": period_no.cast("int"), "next_start": next_start})
+        .where(F.col(time).isNotNull())
+        .select(*starts.columns, "period_no", "next_start")
     )
 
 
@@ -137,7 +141,7 @@ def _merge_neighbours(spans: DataFrame, key: str, gap: int) -> DataFrame:
     fixed = (key, "stretch", "first_time", "last_time")
     sums = [F.sum(column).alias(column) for column in spans.columns if column not in fixed]
     ordered = Window.partitionBy(key, "stretch").orderBy("first_time")
-    reached = F.max("last_time").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max("last_time").over(ordered.rowsBetween(_FROM_START, -1))
     opens = F.when(F.try_subtract("first_time", reached) <= gap, 0).otherwise(1)
     return (
         spans.withColumn("opens", opens)
@@ -154,21 +158,20 @@ def _with_running(
     order: Sequence[str],
     stretch: Column,
     value: Column,
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
+    aggregate: Callable[[str], Column],
 ) -> DataFrame:
-    # As one struct, keys that hold a null still match in the join.
-    cut = rows.withColumn("place", F.struct(*keys, stretch.alias("stretch")))
-    earlier = (
-        Window.partitionBy(*[f"place.{key}" for key in keys])
-        .orderBy("place.stretch")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    """Each stretch gets a header row that sums up all earlier ones, and runs on from there."""
+    cut = rows.withColumns({"stretch": stretch, "running": value, "is_header": F.lit(False)})
+    earlier = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(_FROM_START, -1)
+    headers = (
+        cut.groupBy(*keys, "stretch")
+        .agg(aggregate("running").alias("running"))
+        .withColumns({"running": aggregate("running").over(earlier), "is_header": F.lit(True)})
     )
-    carried = (
-        cut.groupBy("place")
-        .agg(aggregate(value).alias("total"))
-        .select("place", aggregate("total").over(earlier).alias("carried"))
+    inside = Window.partitionBy(*keys, "stretch").orderBy(F.desc("is_header"), *order)
+    return (
+        cut.unionByName(headers, allowMissingColumns=True)
+        .withColumn("running", aggregate("running").over(inside.rowsBetween(_FROM_START, 0)))
+        .where("NOT is_header")
+        .select(*rows.columns, "running")
     )
-    inside = Window.partitionBy("place").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = combine(aggregate(value).over(inside), F.col("carried"))
-    return cut.join(carried, "place").select(*rows.columns, running.alias("running"))

@@ -1,11 +1,10 @@
 """A graded score for accounts that act more like scripts than like learners."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessontrail.functions.days import HOUR, floor_to
 from lessontrail.functions.events import completes_order, opens_order_page, present
-from lessontrail.schema import EVENT_IDENTITY
 from lessontrail.sources.scratch import materialize
 
 # Members have reasons of their own to open the order page, so these are not held against them.
@@ -49,26 +48,6 @@ def score_abnormal_users(events: DataFrame, members: DataFrame) -> DataFrame:
 
 def _signals(events: DataFrame, members: DataFrame) -> DataFrame:
     known = events.where(present("uid"))
-    minute = floor_to(F.col("event_time"), 60)
-    pace = (
-        known.select(*EVENT_IDENTITY)
-        .distinct()
-        .groupBy("uid", minute.alias("minute"))
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(opens_order_page()).alias("page_hits"),
-            F.count_if(completes_order()).alias("orders"),
-        )
-        .withColumn("hour", F.coalesce(floor_to(F.col("minute"), HOUR), F.lit(0)))
-        .groupBy("uid")
-        .agg(
-            F.sum("events").alias("events"),
-            F.max("events").alias("peak_minute_events"),
-            (F.sum("events") / F.count_distinct("hour")).alias("events_per_active_hour"),
-            F.max("page_hits").alias("peak_minute_page_hits"),
-            F.greatest(F.sum("page_hits") - F.sum("orders"), F.lit(0)).alias("unpaid_page_hits"),
-        )
-    )
     addresses = (
         known.groupBy("uid", "dt")
         .agg(F.count_distinct("ip").alias("addresses"))
@@ -76,7 +55,35 @@ def _signals(events: DataFrame, members: DataFrame) -> DataFrame:
         .agg(F.max("addresses").alias("peak_day_addresses"))
     )
     return (
-        pace.join(addresses, "uid")
+        _pace(known)
+        .join(addresses, "uid")
         .join(members.selectExpr("uid", "true AS is_member").distinct(), "uid", "left")
         .fillna({"is_member": False})
     )
+
+
+def _pace(events: DataFrame) -> DataFrame:
+    """How fast each account acts. Its events of one second count once, so resends add nothing."""
+    second = F.expr("shiftleft(1L, int(pmod(event_time, 60)))")
+
+    def seconds_with(condition: Column) -> Column:
+        return F.bit_count(F.bit_or(F.when(condition, second).otherwise(0))).cast("bigint")
+
+    active_hours = F.count_distinct(floor_to(F.col("minute"), HOUR))
+    return (
+        events.fillna({"event_time": 0})
+        .groupBy("uid", floor_to(F.col("event_time"), 60).alias("minute"))
+        .agg(
+            seconds_with(F.lit(True)).alias("events"),
+            seconds_with(opens_order_page()).alias("page_hits"),
+            seconds_with(completes_order()).alias("orders"),
+        )
+        .groupBy("uid")
+        .agg(
+            F.sum("events").alias("events"),
+            F.max("events").alias("peak_minute_events"),
+            (F.sum("events") / F.greatest(active_hours, F.lit(1))).alias("events_per_active_hour"),
+            F.max("page_hits").alias("peak_minute_page_hits"),
+            F.greatest(F.sum("page_hits") - F.sum("orders"), F.lit(0)).alias("unpaid_page_hits"),
+        )
+    )

@@ -46,13 +46,13 @@ def clean_log(
     Each event day goes to a folder ``dt=<day>`` under ``output`` and replaces what was there.
     Returns the written ``line`` with the identity and day of its event.
 
-    Invalid lines go to ``quarantine``, by default ``_quarantine`` under ``output``. With
-    ``strict``, a line that has all fields but a bad number then stops the run, before any day is
-    replaced.
+    Invalid lines go to ``quarantine``. They are not masked, so by default that is
+    ``<output>_quarantine``, outside the output. With ``strict``, a line that has all fields but a
+    bad number then stops the run, before any day is replaced.
     """
     if not log or not output:
         raise ValueError("cleaning the log needs both an input and an output path")
-    quarantine = quarantine or f"{output}/_quarantine"
+    quarantine = quarantine or f"{output.rstrip('/')}_quarantine"
     parsed = parse_log_lines(read_lines(spark, log))
     write_quarantine(rejected(parsed), quarantine, origin=log)
     if strict and not rejected(parsed).where(_has_bad_value()).isEmpty():

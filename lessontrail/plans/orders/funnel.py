@@ -13,6 +13,7 @@ from lessontrail.functions.events import (
     starts_video,
 )
 from lessontrail.operators.sequences import stages_done, stretch_of, with_running_max
+from lessontrail.sources.scratch import materialize
 
 
 def order_funnel(events: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def attribute_orders_to_videos(events: DataFrame, lookback_seconds: int = 7 * DA
     order is never paired with all the videos before it.
     """
     finished = F.when(finishes_video(), F.col("video_id"))
-    timeline = (
+    timeline = materialize(
         events.where(present("uid", "event_time") & (completes_order() | finishes_video()))
         .groupBy("event_time", "uid")
         .agg(F.min(finished).alias("video_id"), ever(completes_order()).alias("ordered"))

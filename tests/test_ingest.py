@@ -70,6 +70,8 @@ def test_strict_cleaning_stops_at_a_bad_number_but_not_at_a_cut_line(spark, tmp_
 def test_cleaned_day_files_load_into_the_table(spark, tmp_path, table, quarantine):
     log = write_lines(tmp_path / "1.log", [line(username="a,b"), "junk"])
     logs.clean_log(spark, log, str(tmp_path / "clean"))
+    assert stored_lines(tmp_path / "clean") == [line(",", username="a,b", phone=MASKED)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "clean_quarantine")), "line") == [("junk",)]
     loaded = day_files.load_day_files(spark, str(tmp_path / "clean"), table, quarantine)
     assert [row.asDict() for row in loaded.collect()] == [event(username="a,b", phone=MASKED)]
 

@@ -1,10 +1,12 @@
 """What the jobs ask Spark to read and to shuffle."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from lessontrail.operators import sequences
 from lessontrail.operators.ranking import top_per_group
 from lessontrail.operators.regions import with_province
 from lessontrail.plans.audience.acquisition import new_users_by_channel
@@ -51,3 +53,28 @@ def test_a_ranking_drops_its_losers_before_the_shuffle(spark):
     rows = frame(spark, "key string, score int", [("a", 1), ("a", 2)])
     _, before_shuffle = plan_of(top_per_group(rows, ["key"], ["score"], 1)).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
+
+
+@pytest.fixture
+def unmerged_partitions(spark):
+    """Keep small shuffle partitions apart, as large ones would be."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.mark.usefixtures("unmerged_partitions")
+def test_ordered_work_on_a_single_key_is_shared_among_tasks(spark):
+    rows = spark.range(0, 10**7, 100).selectExpr("'busy' AS key", "id AS first_time")
+    timeline = (["key"], ["first_time"], sequences.stretch_of("first_time"))
+    results = [
+        sequences.with_previous(rows, *timeline),
+        sequences.with_running_sum(rows, *timeline, F.lit(1)),
+        sequences.number_periods(rows, "key", "first_time"),
+        sequences.merge_spans(rows.withColumn("last_time", F.col("first_time")), "key", gap=1),
+    ]
+    for result in results:
+        tasks = Counter(row[-1] for row in result.select("*", F.spark_partition_id()).collect())
+        assert tasks.total() == 10**5
+        assert max(tasks.values()) < 0.4 * tasks.total()
