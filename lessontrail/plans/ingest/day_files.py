@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lessontrail.functions.text import csv_field
 from lessontrail.operators.parsing import accepted, parse_day_file_lines, rejected
 from lessontrail.schema import EVENT_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, NUMERIC_FIELDS
-from lessontrail.sources.tables import read_days, replace_days
+from lessontrail.sources.tables import from_folder_name, read_days, replace_days
 from lessontrail.sources.text_files import read_named_lines, write_quarantine
 
 EXPORT_WRITERS = 7
@@ -44,4 +44,4 @@ def read_exported_day_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export back into the rows that it was made from."""
     # Giving null a spelling that never occurs keeps the reader from taking "" for null.
     reader = spark.read.options(escape='"', multiLine=True, lineSep="\n", nullValue="\0null\0")
-    return reader.schema(EVENT_SCHEMA).csv(folder).withColumn("dt", F.expr("nvl(dt, '')"))
+    return reader.schema(EVENT_SCHEMA).csv(folder).withColumn("dt", from_folder_name("dt"))

@@ -17,6 +17,7 @@ from lessontrail.sources.scratch import materialize
 from lessontrail.sources.store import ResultStore, Table, upsert
 from lessontrail.sources.tables import (
     append_days,
+    from_folder_name,
     gather_days,
     overwrite_partitions,
     read_days_if_any,
@@ -104,7 +105,7 @@ def load_files_strictly(
     loaded = (
         log_lines.sparkSession.read.schema(events.schema)
         .parquet(output)
-        .groupBy(F.coalesce("log_file", F.lit("")).alias("log_file"))
+        .groupBy(from_folder_name("log_file"))
         .count()
     )
     loaded_events = F.coalesce(F.when(F.col("accepted"), F.col("count")), F.lit(0))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,10 +16,14 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(nothing).select("row.*").limit(0)
 
 
+def from_folder_name(column: str) -> Column:
+    """A partition column that is never null. Spark reads the folder of empty text back as null."""
+    return F.coalesce(column, F.lit("")).alias(column)
+
+
 def read_days(spark: SparkSession, folder: str, schema: str = EVENT_SCHEMA) -> DataFrame:
     """Read a Parquet table partitioned by ``dt``; a filter on ``dt`` skips whole folders."""
-    # Spark reads the folder of an empty value back as null, which a day never is.
-    return spark.read.schema(schema).parquet(folder).withColumn("dt", F.expr("nvl(dt, '')"))
+    return spark.read.schema(schema).parquet(folder).withColumn("dt", from_folder_name("dt"))
 
 
 def read_days_if_any(spark: SparkSession, folder: str, schema: str = EVENT_SCHEMA) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lessontrail.sources.files import Location
-from lessontrail.sources.tables import overwrite_partitions
+from lessontrail.sources.tables import from_folder_name, overwrite_partitions
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,7 +23,7 @@ def read_named_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     if Location(spark, path).is_partitioned_by(name):
         parts = spark.read.schema(f"line string, {name} string").text(path)
-        return parts.select(F.coalesce(name, F.lit("")).alias(name), "line")
+        return parts.select(from_folder_name(name), "line")
     # The name arrives percent-encoded, but a plus sign in it stands for itself.
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return read_lines(spark, path).select(F.url_decode(encoded).alias(name), "line")

@@ -22,7 +22,13 @@ from lessontrail.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from lessontrail.sources.files import Location
 from lessontrail.sources.scratch import materialize
 from lessontrail.sources.store import Batch, Change, ResultStore, Table, upsert
-from lessontrail.sources.tables import append_days, days_of, gather_days, read_days
+from lessontrail.sources.tables import (
+    append_days,
+    days_of,
+    from_folder_name,
+    gather_days,
+    read_days,
+)
 from lessontrail.sources.text_files import write_quarantine
 from lessontrail.streaming.runner import commit_each_batch, for_each_batch, read_topic
 from lessontrail.streaming.settings import StreamSettings
@@ -65,29 +71,29 @@ def start_loading_log_files(
         events = valid_events(lines)
         first = ready_to_store(one_per_event(events, prefer=["upload_dt"]), settings.zone)
         _append_new(first.select(*EVENT_COLUMNS, "upload_dt"), table)
-
-        # New events are counted in the table, which is right even after an interrupted append.
-        key = list(UPLOADS.key)
-        arrived = materialize(with_event_day(events, settings.zone).groupBy(key).count())
-        loaded = (
-            read_days(spark, table, f"{EVENT_SCHEMA}, upload_dt string")
-            .where(F.col("dt").isin(days_of(arrived)))
-            .groupBy(key)
-            .agg(F.count("*").alias("loaded"))
-        )
-        report = (
-            arrived.join(loaded, key, "left")
-            .join(store.read(UPLOADS), key, "left")
-            .selectExpr(
-                *key, "count + nvl(valid_lines, 0) AS valid_lines", "nvl(loaded, 0) AS new_events"
-            )
-        )
+        report = _upload_report(with_event_day(events, settings.zone), table, store.read(UPLOADS))
         return [upsert(UPLOADS, report)]
 
-    lines = spark.readStream.schema("line string, upload_dt string").text(landing)
-    return commit_each_batch(
-        lines.select("line", "upload_dt"), settings, store, changes, output_mode="append"
+    files = spark.readStream.schema("line string, upload_dt string").text(landing)
+    lines = files.select("line", from_folder_name("upload_dt"))
+    return commit_each_batch(lines, settings, store, changes, output_mode="append")
+
+
+def _upload_report(events: DataFrame, table: str, earlier: DataFrame) -> DataFrame:
+    """The rows of ``UPLOADS`` that a loaded batch changes.
+
+    New events are counted in the table, which is right even after an interrupted append.
+    """
+    key = list(UPLOADS.key)
+    arrived = materialize(events.groupBy(key).agg(F.count("*").alias("arrived")))
+    loaded = (
+        read_days(events.sparkSession, table, f"{EVENT_SCHEMA}, upload_dt string")
+        .where(F.col("dt").isin(days_of(arrived)))
+        .groupBy(from_folder_name("upload_dt"), "dt")
+        .agg(F.count("*").alias("loaded"))
     )
+    totals = ["arrived + nvl(valid_lines, 0) AS valid_lines", "nvl(loaded, 0) AS new_events"]
+    return arrived.join(loaded, key, "left").join(earlier, key, "left").selectExpr(*key, *totals)
 
 
 def _append_new(events: DataFrame, table: str) -> None:

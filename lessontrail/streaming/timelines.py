@@ -147,7 +147,7 @@ def _as_unpaid_visits(masks: DataFrame, payment_seconds: int) -> DataFrame:
 
 def _write_closed(rows: DataFrame, settings: StreamSettings, output: str) -> StreamingQuery:
     writer = rows.writeStream.format("parquet").option("path", f"{output}/closed")
-    return start_writing(writer, settings)
+    return start_writing(rows.sparkSession, writer, settings)
 
 
 def _write_open(rows: DataFrame, output: str) -> DataFrame:

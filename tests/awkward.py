@@ -56,7 +56,8 @@ def write_awkward_snapshot(folder, seed):
             (chance.choice(["a.log", "b c+%41.log"]), f"2019042{chance.randrange(4)}", text)
             for text in _lines(chance, chance.sample(uploaded, len(uploaded) - 50), "\t")
         ]
-        + [("links.log", "20190425", text) for text in _linked_lines()],
+        + [("links.log", "20190425", text) for text in _linked_lines()]
+        + [("", "", line(uid="from a nameless upload"))],
         behavior_messages=chance.sample(messages, len(messages)),
         day_files=[
             (chance.choice(["20190211", "20190212", "007", "odd name"]), text)
