@@ -1,4 +1,8 @@
-"""The command line: one command per job, with one option per parameter of its function."""
+"""The command line: one command per job, with one option per parameter of its function.
+
+To offer a new job, list its function in ``catalog.JOBS``. Its docstring becomes the help, and the
+annotation of each parameter decides how the option's text is turned into an argument.
+"""
 
 import argparse
 import inspect
@@ -59,7 +63,12 @@ def day(text: str) -> str:
 def _add_commands(add: Callable[..., argparse.ArgumentParser], jobs: Iterable[Callable]) -> None:
     for job in jobs:
         about, signature = inspect.getdoc(job), inspect.signature(job)
-        command = add(job.__name__, help=about.splitlines()[0], description=about)
+        command = add(
+            job.__name__,
+            help=about.splitlines()[0],
+            description=about.replace("``", ""),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         for parameter in signature.parameters.values():
             _add_option(command, parameter)

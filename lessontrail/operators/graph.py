@@ -149,6 +149,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_on_walk(edges: DataFrame, seed: int) -> DataFrame:
+    """Map each ``node`` to the ``component`` that it merges into in one pass."""
     def ranked(column: str) -> str:
         return f"named_struct('hash', xxhash64({column}, {seed}), 'node', {column})"
 
@@ -168,6 +169,8 @@ def _lowest_on_walk(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _search_in_tasks(rows: DataFrame) -> DataFrame:
+    """Search each component of bounded size in memory."""
+
     def search(component: pa.Table) -> pa.Table:
         cliques_of, level = defaultdict(list), {}
         for node, nodes in zip(component["node"].to_pylist(), component["nodes"].to_pylist()):
@@ -192,6 +195,7 @@ def _search_in_tasks(rows: DataFrame) -> DataFrame:
 
 
 def _search_by_joins(rows: DataFrame) -> DataFrame:
+    """Search components of any size, with one join and one written level per hop."""
     folder = new_workspace(rows.sparkSession)
     reader = rows.sparkSession.read.schema("node string, hops int, source string")
 

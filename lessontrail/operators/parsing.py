@@ -104,6 +104,11 @@ def _may_have_event_key(*event_keys: str) -> Column:
 
 
 def _typed(lines: DataFrame, pieces: Column, places: Mapping[str, str], whole: Column) -> DataFrame:
+    """Add the typed fields and the verdict.
+
+    ``pieces`` splits the line, ``places`` has the SQL that picks each field from them, and
+    ``whole`` tells whether their number is right.
+    """
     split = computed_once(lines, pieces.alias("pieces"))
     numbers = [
         strict_integer(places[name], EVENT_FIELDS[name]).alias(name) for name in NUMERIC_FIELDS

@@ -1,16 +1,21 @@
 """Next week's daily users of each download channel."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from statistics import fmean, linear_regression
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lessontrail.functions.aggregates import sum_if
 from lessontrail.functions.days import shift_day, to_date
 from lessontrail.functions.events import present
 from lessontrail.sources.scratch import materialize
 
 _WEEK = 7
+_WORKING_DAYS = range(5)
+_WEEKEND = range(5, 7)
+
 _HALF_LIFE_DAYS = 10
 _TREND_DAMPING = 0.7
 
@@ -19,57 +24,76 @@ _HALF_TRUST_USERS = 500
 
 
 def forecast_channel_users(events: DataFrame, first_day: str, cutoff: str) -> DataFrame:
-    """Forecast the seven days after the cutoff, beside each day's figure of the week before.
+    """Forecast each channel's users on the seven days after the cutoff, to plan its budget.
+
+    ``forecast_users`` stands beside ``week_before``, the figure of seven days earlier. Only the
+    days from ``first_day`` to the cutoff are read.
 
-    Most channels are too small to show a weekly pattern or growth of their own, so both are
-    learned from the sum of all channels. A channel contributes only its level: its recent
-    users, weighted by recency, relative to that common curve.
+    Most channels are too small to show a weekly pattern or growth of their own, so both are learned
+    from the sum of all channels. A channel contributes only its level: its recent users, weighted
+    by recency, relative to that common curve.
     """
     length = (to_date(cutoff) - to_date(first_day)).days + 1
     if length < _WEEK:
         raise ValueError("a forecast needs at least a week of history")
     days = [shift_day(first_day, offset) for offset in range(length + _WEEK)]
+    past, future = days[:length], days[length:]
     figures = materialize(
         events.where(present("uid", "channel") & F.col("dt").between(first_day, cutoff))
         .groupBy("channel", "dt")
         .agg(F.count_distinct("uid").alias("users"))
     )
-    daily_totals = dict(figures.groupBy("dt").sum("users").collect())
-    curve = _common_curve(days, [daily_totals.get(day, 0) for day in days[:length]])
+    totals = dict(figures.where(F.col("dt").isin(past)).groupBy("dt").sum("users").collect())
+    curve = dict(zip(days, _common_curve(days, [totals.get(day, 0) for day in past])))
 
-    weights = [0.5 ** (age / _HALF_LIFE_DAYS) for age in reversed(range(length))]
-    expected = sum(weight * height for weight, height in zip(weights, curve)) or 1.0
-    weight = F.map_from_arrays(F.lit(days[:length]), F.lit(weights))[F.col("dt")]
-    level = F.coalesce(F.sum(F.col("users") * weight), F.lit(0.0)) / expected
+    level = _level(past, curve)
     week = [
         F.struct(
-            F.lit(days[ahead]).alias("dt"),
-            F.sum(F.when(F.col("dt") == days[ahead - _WEEK], F.col("users")).otherwise(0)),
-            # The median of a Poisson count, which errs less than its mean in absolute terms.
-            F.floor(level * curve[ahead] + 1 / 3).cast("double"),
+            F.lit(day).alias("dt"),
+            sum_if(F.col("dt") == shift_day(day, -_WEEK), "users").alias("week_before"),
+            _poisson_median(level * curve[day]).alias("forecast_users"),
         )
-        for ahead in range(length, length + _WEEK)
+        for day in future
     ]
-    return (
-        figures.groupBy("channel")
-        .agg(F.array(*week).alias("week"))
-        .selectExpr("channel", "inline(week) AS (dt, week_before, forecast_users)")
-    )
+    by_channel = figures.groupBy("channel").agg(F.array(*week).alias("week"))
+    return by_channel.select("channel", F.inline("week"))
+
+
+def _level(past: list[str], curve: Mapping[str, float]) -> Column:
+    """Aggregate: a channel's users relative to the curve, with recent days counting most."""
+    weights = [0.5 ** (age / _HALF_LIFE_DAYS) for age in reversed(range(len(past)))]
+    weighted_curve = sum(weight * curve[day] for weight, day in zip(weights, past))
+    weight = F.map_from_arrays(F.lit(past), F.lit(weights))[F.col("dt")]
+    return sum_if(weight.isNotNull(), F.col("users") * weight) / (weighted_curve or 1.0)
+
+
+def _poisson_median(mean: Column) -> Column:
+    """About the median of a count with this mean; it has the smallest absolute error."""
+    return F.floor(mean + 1 / 3).cast("double")
 
 
 def _common_curve(days: Sequence[str], totals: Sequence[int]) -> list[float]:
     """Relative height of each day, past or future, given the totals of the past ones."""
     trust = fmean(totals) / (fmean(totals) + _HALF_TRUST_USERS)
-    weekly = [fmean(totals[start : start + _WEEK]) for start in range(len(totals) - _WEEK + 1)]
-    slope = linear_regression(range(len(weekly)), weekly).slope if len(weekly) > 1 else 0.0
-    growth = _TREND_DAMPING * trust * slope / (fmean(totals) or 1.0)
+    growth = _TREND_DAMPING * trust * _daily_growth(totals)
     trend = [max(1 + growth * (offset - len(totals) / 2), 0.1) for offset in range(len(days))]
 
     weekdays = [to_date(day).weekday() for day in days]
-    flat = [(weekday, total / rise) for weekday, total, rise in zip(weekdays, totals, trend)]
-    pattern = [
-        trust * fmean(users for other, users in flat if other == weekday)
-        + (1 - trust) * fmean(users for other, users in flat if (other > 4) == (weekday > 4))
-        for weekday in range(_WEEK)
-    ]
+    without_trend = defaultdict(list)
+    for weekday, total, rise in zip(weekdays, totals, trend):
+        without_trend[weekday].append(total / rise)
+    # With few users, a weekday is taken to be like the other working or weekend days.
+    pattern = {}
+    for alike in (_WORKING_DAYS, _WEEKEND):
+        usual = fmean(users for weekday in alike for users in without_trend[weekday])
+        for weekday in alike:
+            pattern[weekday] = trust * fmean(without_trend[weekday]) + (1 - trust) * usual
     return [pattern[weekday] * rise for weekday, rise in zip(weekdays, trend)]
+
+
+def _daily_growth(totals: Sequence[int]) -> float:
+    """Slope of the seven-day moving mean, as a share of the overall mean."""
+    weekly = [fmean(totals[start : start + _WEEK]) for start in range(len(totals) - _WEEK + 1)]
+    if len(weekly) < 2 or not any(totals):
+        return 0.0
+    return linear_regression(range(len(weekly)), weekly).slope / fmean(totals)

@@ -40,12 +40,20 @@ def train_churn_model(events: DataFrame, cutoff: str, model: str) -> None:
 
 
 def predict_orders(events: DataFrame, cutoff: str, model: str) -> DataFrame:
-    """Score the users of the two weeks up to the cutoff with a saved order model."""
+    """Score the users of the two weeks up to the cutoff with a saved order model.
+
+    ``score`` is the chance of an order in the next two weeks, and tells whom an offer is worth.
+    ``active_days`` counts the user's days in the last two.
+    """
     return _predict(events, cutoff, model).selectExpr("uid", "active_days", "chance AS score")
 
 
 def predict_churn(events: DataFrame, cutoff: str, model: str) -> DataFrame:
-    """Score the users of the two weeks up to the cutoff with a saved churn model."""
+    """Score the users of the two weeks up to the cutoff with a saved churn model.
+
+    ``churn_chance`` is the chance of no event in the next two weeks, and tells whom to remind.
+    ``last_dt`` is the user's last day.
+    """
     return _predict(events, cutoff, model).selectExpr("uid", "last_dt", "chance AS churn_chance")
 
 

@@ -21,7 +21,11 @@ FEED_HEALTH = Table(
 def start_feed_health(
     spark: SparkSession, settings: StreamSettings, store: ResultStore
 ) -> StreamingQuery:
-    """Keep ``FEED_HEALTH`` current: offsets, volume and bad messages per partition and hour."""
+    """Keep ``FEED_HEALTH`` current: offsets, volume and bad messages per partition and hour.
+
+    It covers every topic. A partition that falls silent, or whose ``invalid_share`` jumps, points
+    to a broken producer.
+    """
     hour_start = floor_to(F.unix_seconds("append_time"), HOUR).alias("hour_start")
     health = (
         parse_log_lines(read_topic(spark, settings, all_topics=True))

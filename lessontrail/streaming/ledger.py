@@ -70,7 +70,11 @@ def advance_ledger(tally: DataFrame, consumer: str) -> Change:
 def start_offset_ledger(
     spark: SparkSession, settings: StreamSettings, store: ResultStore, consumer: str
 ) -> StreamingQuery:
-    """Consume the topic exactly once, recording each batch's ranges and advancing the ledger."""
+    """Consume the topic exactly once, recording each batch's ranges and advancing the ledger.
+
+    ``BATCH_RANGES`` is the proof of what was consumed when. Every message counts, whatever its
+    line.
+    """
 
     def changes(messages: DataFrame, batch: Batch) -> list[Change]:
         ranges = materialize(

@@ -34,11 +34,12 @@ def start_order_counts(
     today: str | None = None,
     recent_days: int = RECENT_DAYS,
 ) -> StreamingQuery:
-    """Count orders from the ledger's offsets on, and upsert the recent days with the offsets.
+    """Keep the completed orders per day and province current, for a live view of sales.
 
-    The running counts live in the checkpoint and start at zero with a new one. All days are
-    counted, and each batch publishes those that are recent at that moment, by the clock or by
-    a fixed ``today``.
+    The job starts at the ledger's offsets, and each batch commits ``ORDER_COUNTS`` and the ledger
+    together. Every message counts, also a resent one. The running counts live in the checkpoint and
+    start at zero with a new one. All days are counted, and each batch publishes those that are
+    recent at that moment, by the clock or by a fixed ``today``.
     """
     messages = read_from_ledger(spark, settings, store, ORDER_COUNT_CONSUMER)
     date = local_date(F.col("event_time"), settings.zone)

@@ -57,7 +57,10 @@ def finish_user_sessions(
     """Once the input has ended and the job has stopped, close its sessions and return all."""
     sessions = _as_sessions(_read_state(spark, checkpoint, 0).select("value.*"), gap_seconds)
     waiting_events = _read_state(spark, checkpoint, 1).selectExpr(
-        "key.uid", "unix_seconds(key.time)", "unix_seconds(key.time)", "1L"
+        "key.uid",
+        "unix_seconds(key.time) AS session_start",
+        "unix_seconds(key.time) AS session_end",
+        "1L AS event_count",
     )
     spans = sessions.union(waiting_events).toDF("uid", "first_time", "last_time", "event_count")
     merged = merge_spans(spans, "uid", gap_seconds, longest=MAX_EPOCH_SECOND)
@@ -70,15 +73,18 @@ def start_unpaid_order_pages(
     output: str,
     payment_seconds: int = PAYMENT_SECONDS,
 ) -> StreamingQuery:
-    """Write each order-page visit that its user does not follow with an order in time.
+    """Write each order-page visit that no order follows in time, so that a reminder can be sent.
 
-    Joining visits to orders would pair all of a shared account's with each other. Instead the
-    state of a user's minute is two masks with a bit per second: a visit sets its own second in
-    one, and an order sets every second that it settles in the other.
+    A visit at ``page_time`` is settled by any order of its user up to the ``deadline``.
+
+    Joining visits to orders would pair all of a shared account's with each other. Instead the state
+    of a user's minute is two masks with a bit per second: a visit sets its own second in one, and
+    an order sets every second that it settles in the other.
     """
     time = F.col("event_time")
     since = F.when(completes_order(), time - payment_seconds).otherwise(time)
     minutes = F.sequence(floor_to(since, _MINUTE), time, F.lit(_MINUTE))
+    # The bits of the minute from ``since`` to the event's own second, both included.
     seconds = F.expr(
         f"shiftleft(2L, int(least(event_time - minute, {_MINUTE - 1})))"
         " - shiftleft(1L, int(greatest(since - minute, 0)))"

@@ -3,7 +3,8 @@
 import pyarrow.parquet as pq
 import pytest
 
-from lessontrail.cli import main
+from lessontrail.catalog import JOBS
+from lessontrail.cli import build_parser, main
 from lessontrail.schema import MESSAGE_SCHEMA
 from tests.support import (
     arrow_table,
@@ -36,6 +37,14 @@ def test_incomplete_commands_are_refused(arguments, complaint, capsys):
     assert complaint in capsys.readouterr().err.splitlines()[-1]
 
 
+def test_every_job_explains_itself(capsys):
+    parser = build_parser()
+    for command in [[], ["query"], *([job.__name__] for job in JOBS)]:
+        with pytest.raises(SystemExit, match="^0$"):
+            parser.parse_args([*command, "--help"])
+        assert "options:" in capsys.readouterr().out
+
+
 def test_a_batch_job(spark, tmp_path):
     log = write_lines(tmp_path / "a.log", [line(event_time=3600, phone="")])
     run("clean_log", log=log, output=tmp_path / "clean", zone="-02:00")
