@@ -41,13 +41,14 @@ def top_jaccard_partners(
     broadest_first = [F.desc("items"), "user"]
     hubs = users.where(F.col("items") > ordinary_items).orderBy(broadest_first).limit(max_hubs)
     hub_count = hubs.count()
+    # The limit bounds both the window and the broadcast.
     hub_number = F.row_number().over(Window.orderBy(*broadest_first)) - 1
     hubs = F.broadcast(hubs.select("user", hub_number.alias("hub")))
     words = range(max(math.ceil(hub_count / _WORD_BITS), 1))
     items = materialize(_sizes_and_masks(audiences.join(hubs, "user", "left"), words))
 
-    others = users.where(F.col("items") > 1).join(hubs, "user", "left_anti")
-    meetings = _meetings(audiences.join(others, "user"), ordinary_items)
+    others = audiences.join(hubs, "user", "left_anti").join(users.where("items > 1"), "user")
+    meetings = _meetings(others, ordinary_items)
     if hub_count >= MIN_SHARED_USERS:
         meetings = meetings.unionByName(_best_through_hubs(items, places, tile_items))
     by_hubs = sum(F.bit_count(F.expr(f"mask[{word}] & partner_mask[{word}]")) for word in words)

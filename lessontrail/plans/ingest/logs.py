@@ -44,8 +44,9 @@ def clean_log(
     """Turn raw log files into comma-separated day files of valid, unique, masked events.
 
     Collectors damage and resend lines, and phone numbers must not leave the raw log in the clear.
-    Each event day goes to a folder ``dt=<day>`` under ``output`` and replaces what was there.
-    Returns the written ``line`` with the identity and day of its event.
+    Each event day goes to a folder ``dt=<day>`` under ``output`` and replaces what was there, so
+    ``log`` has to hold all uploads with events of those days; ``merge_log`` is for one upload at a
+    time. Returns the written ``line`` with the identity and day of its event.
 
     Invalid lines go to ``quarantine``. They are not masked, so by default that is
     ``<output>_quarantine``, outside the output. With ``strict``, a line that has all fields but a

@@ -72,5 +72,6 @@ def load_day_files(spark: SparkSession, folder: str) -> DataFrame:
 def export_day_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a lossless comma-separated export of the event table."""
     snapshot = Snapshot(spark, folder)
-    writers = max(snapshot.size("user_behavior") // _BYTES_PER_WRITER, day_files.EXPORT_WRITERS)
+    by_size = snapshot.size("user_behavior") // _BYTES_PER_WRITER
+    writers = max(day_files.EXPORT_WRITERS, spark.sparkContext.defaultParallelism, by_size)
     return day_files.export_day_files(snapshot.events, snapshot.scratch("export"), writers)

@@ -69,5 +69,6 @@ def _scores_by_popularity(started: DataFrame, videos: DataFrame, places: int) ->
 def _by_popularity(started: DataFrame) -> DataFrame:
     """Each video's ``viewers`` and its ``rank`` by them, from 1."""
     videos = started.groupBy("video_id").agg(F.count("*").alias("viewers"))
+    # Videos with equally many viewers are a stretch, so only the distinct counts meet in one task.
     ranked = with_running_sum(videos, [], ["video_id"], -F.col("viewers"), F.lit(1))
     return ranked.withColumnRenamed("running", "rank")

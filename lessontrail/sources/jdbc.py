@@ -20,6 +20,10 @@ _APPLIED_BATCHES = Table("applied_batches", "run_id string, batch_no bigint", ("
 # The default type for text cannot be compared or indexed in most databases.
 _KEY_TEXT_TYPE = "VARCHAR(4000)"
 
+# A task whose executor is lost may stage its rows a second time. This number tells the copies
+# apart, which Spark's own random functions would not: they repeat themselves in a repeated task.
+_ROW_ID = "xxhash64(java_method('java.util.UUID', 'randomUUID'))"
+
 
 class JdbcStore:
     """A result store in a database with transactions, such as MySQL; jobs can share one.
@@ -66,9 +70,11 @@ class JdbcStore:
             for change in changes:
                 self._ensure_exists(change.table)
                 staging = f"staged_{uuid.uuid4().hex}"
-                self._create_if_missing(change.table, staging)
+                staged_schema = f"{change.table.schema}, row_id bigint"
+                self._create_if_missing(Table(staging, staged_schema, change.table.key))
                 cleanup.callback(_transact, connection, [f"DROP TABLE {staging}"])
-                change.rows.write.jdbc(self._url, staging, "append", self._properties)
+                staged = change.rows.withColumn("row_id", F.expr(_ROW_ID))
+                staged.write.jdbc(self._url, staging, "append", self._properties)
                 statements += _merge_statements(change, staging, self._quote)
             _transact(connection, statements)
 
@@ -85,15 +91,15 @@ class JdbcStore:
 
     def _ensure_exists(self, table: Table) -> None:
         if table not in self._created:
-            self._create_if_missing(table, table.name)
+            self._create_if_missing(table)
             self._created.add(table)
 
-    def _create_if_missing(self, table: Table, name: str) -> None:
+    def _create_if_missing(self, table: Table) -> None:
         no_rows = empty_table(self._spark, table.schema)
         text_keys = [key for key, kind in no_rows.select(*table.key).dtypes if kind == "string"]
         types = ", ".join(f"{key} {_KEY_TEXT_TYPE}" for key in text_keys)
         options = {"createTableColumnTypes": types} if text_keys else {}
-        no_rows.write.options(**options).jdbc(self._url, name, "ignore", self._properties)
+        no_rows.write.options(**options).jdbc(self._url, table.name, "ignore", self._properties)
 
     @cached_property
     def _quote(self) -> str:
@@ -125,16 +131,15 @@ def _range_conditions(column: str, splits: Sequence[str]) -> list[str]:
 
 def _merge_statements(change: Change, staging: str, quote: str) -> list[str]:
     """Delete and insert, the one form of upsert that all databases spell alike."""
-    target = change.table.name
+    target, row_id = change.table.name, f"{quote}row_id{quote}"
     columns = ", ".join(f"{quote}{column}{quote}" for column in change.table.columns)
-    same_key = " AND ".join(
-        f"{staging}.{quote}{column}{quote} = {target}.{quote}{column}{quote}"
-        for column in change.table.key
-    )
+    keys = [f"{quote}{column}{quote}" for column in change.table.key]
+    same_key = " AND ".join(f"{staging}.{key} = {target}.{key}" for key in keys)
     superseded = f" WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
+    one_per_key = f"{row_id} IN (SELECT MIN({row_id}) FROM {staging} GROUP BY {', '.join(keys)})"
     return [
         f"DELETE FROM {target}{'' if change.replaces_all else superseded}",
-        f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}",
+        f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} WHERE {one_per_key}",
     ]
 
 

@@ -64,6 +64,14 @@ def test_the_database_takes_back_a_commit_that_fails_halfway(spark, database):
     assert rows_of(store.read(COUNTS)) == [("a", 1)]
 
 
+def test_rows_that_a_repeated_task_stages_twice_are_stored_once(spark, database):
+    notes = Table("notes", "name string, note string", ("name",))
+    rows = frame(spark, notes.schema, [("a", "long " * 2000), ("b", None)])
+    store = JdbcStore(spark, database)
+    store.commit([upsert(notes, rows.union(rows))])
+    assert rows_of(store.read(notes)) == rows_of(rows)
+
+
 def test_the_database_is_read_in_ranges_that_hold_each_user_once(spark, database):
     uids = [("",), ("1",), ("15",), ("2",), ("ext:7",), ("o'clock",), ("z",)]
     store = JdbcStore(spark, database, uid_splits=["2", "o'clock", "1"])
