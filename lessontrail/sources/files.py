@@ -17,6 +17,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same place on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
@@ -49,11 +54,15 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        """Like ``publish``, for UTF-8 text."""
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all; fail if it exists."""
         draft = Location(self._spark, f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self)

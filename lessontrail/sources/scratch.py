@@ -8,8 +8,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lessontrail.session import session_settings
 from lessontrail.sources.files import OwnLocation
 
+# Once a step's result is written, its shuffle files only take up the executors' disks.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SHORT_LIVED: ContextVar[list[OwnLocation] | None] = ContextVar("short_lived", default=None)
 
 
@@ -49,7 +53,7 @@ def short_lived_workspaces() -> Iterator[None]:
             workspace.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute the rows once and cut their lineage by writing them to shared storage.
 
     Unlike a checkpoint, the written table has a measured size, so Spark broadcasts it in a
@@ -57,5 +61,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{new_workspace(spark)}/rows"
-    rows.write.parquet(folder)
+    with session_settings(spark, RELEASE_SHUFFLES):
+        rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
