@@ -178,7 +178,7 @@ def _tile_pairs(min_match: int, pairs: Iterator[tuple]) -> Iterator[tuple]:
         # Each gap in the excerpt gets a token that matches nothing.
         gaps = np.flatnonzero(np.diff(positions) > 1) + 1
         text, places = np.insert(tokens, gaps, 0), np.insert(positions, gaps, -1).tolist()
-        tiles = greedy_tiles(np.array(pattern), text, min_match)
+        tiles = greedy_tiles(pattern, text, min_match)
         lengths = [tile.length for tile in tiles]
         yield (
             identifier,

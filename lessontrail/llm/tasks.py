@@ -28,7 +28,7 @@ def map_rows(rows: DataFrame, function: RowsFunction, schema: str) -> DataFrame:
     """Stream each partition through a generator of tuples, in Arrow batches.
 
     Only a few megabytes of rows exist as Python objects at a time, on the way in and on the way
-    out, however long the texts are.
+    out, however long the texts are. Arrays of numbers without nulls arrive as NumPy arrays.
     """
     supply_library(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
@@ -64,7 +64,14 @@ def _to_tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         step = max(1, batch.num_rows * _BATCH_BYTES // max(batch.nbytes, 1))
         for start in range(0, batch.num_rows, step):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
+            yield from zip(*map(_to_values, batch.slice(start, step).columns))
+
+
+def _to_values(column: pa.Array) -> Iterable:
+    is_numeric = pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type)
+    if is_numeric and not column.values.null_count:
+        return column.to_numpy(zero_copy_only=False)
+    return column.to_pylist()
 
 
 def _to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
