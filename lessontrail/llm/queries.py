@@ -1,13 +1,21 @@
 """Each corpus operator applied to a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lessontrail.llm.archive_reader import locate_records, read_records, resolve_revisits
+from lessontrail.llm.archive_writer import write_archives
+from lessontrail.llm.bpe import encode_documents
 from lessontrail.llm.corpus import read_table
 from lessontrail.llm.decontamination import find_contamination
+from lessontrail.llm.license_scan import scan_licenses
 from lessontrail.llm.line_dedup import dedup_lines
 from lessontrail.llm.quality import assess_documents
+from lessontrail.llm.secret_scan import scan_secrets
+from lessontrail.llm.shards import read_index, read_sequences, write_training_shards
 from lessontrail.llm.simhash import near_duplicate_groups
+from lessontrail.llm.vocabulary import BYTE_VOCABULARY, WORD_VOCABULARY, tokenizer_file
+from lessontrail.sources.scratch import new_workspace
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +26,16 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("n_tiles", F.size("tiles")).drop("tiles")
 
 
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents as shards, and list every slot with a digest of what was read back."""
+    output = new_workspace(spark)
+    documents = read_table(spark, folder, "documents")
+    write_training_shards(documents, output, tokenizer_file(BYTE_VOCABULARY))
+    digest = F.sha2("tokens", 256).alias("tokens_sha256")
+    index = read_index(spark, output).withColumn("n_documents", F.size("doc_ids"))
+    return index.join(read_sequences(spark, output).select("slot", digest), "slot")
+
+
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hex, and its group of near copies."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
@@ -29,7 +47,69 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_lines(read_table(spark, folder, "documents"))
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's license labels, and where the plain names of licenses stand in it."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        listed(F.col("base.label")).alias("base_labels"),
+        listed(F.concat("base.label", "detections.label")).alias("labels"),
+        "score",
+        listed(F.col("detections.label")).alias("resolved_labels"),
+    )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of each document that hold secrets, with counts and a digest of the base spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    base_kinds = ("assign", "access", "hex")
+    return scan_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality signals, and the verdicts on it and on its host."""
     verdicts = assess_documents(read_table(spark, folder, "documents"))
-    return verdicts.withColumn("failed_rules", F.array_join("failed_rules", ","))
+    base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return verdicts.select(
+        "doc_id", *base, "kept", failed_rules, "host", "host_failure_rate", "host_blocked"
+    )
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages as packaged web archives, and describe each record that is read back."""
+    archives = write_archives(read_table(spark, folder, "pages"), new_workspace(spark))
+    records = resolve_revisits(read_records(locate_records(archives)).drop("payload"))
+    return records.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
+    documents = read_table(spark, folder, "documents")
+    return encode_documents(documents, tokenizer_file(WORD_VOCABULARY), round_trip=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
