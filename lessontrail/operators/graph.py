@@ -5,19 +5,15 @@ written tables also lets Spark broadcast a side that has become small, and split
 node with very many edges.
 """
 
-from collections import defaultdict
 from functools import reduce
-from itertools import chain
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessontrail.sources.scratch import materialize, new_workspace
 
 _WALK_STEPS = 3
-_ITERATIONS_PER_WRITE = 4
-_POOL = ""
+_STEPS_PER_WRITE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,96 +47,83 @@ def clique_edges(cliques: DataFrame) -> DataFrame:
     return cliques.selectExpr("nodes[0] AS src", "explode(nodes) AS dst")
 
 
-def nearest_sources(
-    cliques: DataFrame, sources: DataFrame, max_task_cliques: int = 500_000
-) -> DataFrame:
-    """Breadth-first search from all ``node`` values of ``sources`` at once, to any depth.
+def nearest_sources(cliques: DataFrame, sources: DataFrame) -> DataFrame:
+    """Shortest paths from all ``node`` values of ``sources`` at once, to any depth.
 
     Each row of ``cliques`` holds a short array ``nodes`` that are all linked to each other.
     The result has ``hops`` and the nearest ``source``, the smallest on a tie, for every
     reachable ``node``.
 
-    A search by joins takes one job per hop, which a long chain makes slow. It is therefore used
-    only for components of more than ``max_task_cliques``; each other one is searched in a task.
+    In each round, the nodes whose label has improved offer it along their links, which are stored
+    once. Chains are bridged beforehand, so the rounds grow only with the junctions on a path.
     """
-    cliques = materialize(cliques)
-    # Sources travel with the cliques of their component, as rows without ``nodes``.
-    rows = materialize(
-        cliques.selectExpr("nodes[0] AS node", "nodes")
-        .unionByName(sources, allowMissingColumns=True)
-        .join(connected_components(clique_edges(cliques)), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+    sources = materialize(sources.select("node").distinct())
+    links = _bridged_chains(
+        cliques.selectExpr("explode(nodes) AS node", "nodes")
+        .selectExpr("node", "explode(array_remove(nodes, node)) AS via")
+        .distinct(),
+        sources,
     )
-    fits = F.count("nodes") <= max_task_cliques
-    reached = materialize(
-        rows.groupBy("component")
-        .agg(fits.alias("fits"), F.bool_or(F.col("nodes").isNull()).alias("has_source"))
-        .where("has_source")
-    )
-    found = _search_in_tasks(rows.join(reached.where("fits"), "component", "left_semi"))
-    if reached.where("NOT fits").isEmpty():
-        return found
-    large = rows.join(reached.where("NOT fits"), "component", "left_semi")
-    return found.unionByName(_search_by_joins(large))
+    folder = new_workspace(cliques.sparkSession)
+    improved = sources.selectExpr("node", "named_struct('hops', 0, 'source', node) AS label")
+    reader, rounds = cliques.sparkSession.read.schema(improved.schema), 0
+    while True:
+        rounds += 1
+        improved.write.parquet(f"{folder}/{rounds}")
+        frontier, labels = reader.parquet(f"{folder}/{rounds}"), reader.parquet(f"{folder}/*")
+        if frontier.isEmpty():
+            return labels.groupBy("node").agg(F.min("label").alias("best")).select("node", "best.*")
+        onward = F.col("label").withField("hops", F.col("label.hops") + F.col("hops"))
+        offers = links.join(frontier.toDF("via", "label"), "via")
+        is_no_better = F.expr("node = known_node AND label >= known_label")
+        improved = (
+            offers.groupBy("node")
+            .agg(F.min(onward).alias("label"))
+            .join(labels.toDF("known_node", "known_label"), is_no_better, "left_anti")
+        )
 
 
-def propagate(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
-    """Repeat ``value = base + sum(weight * value of src)`` over each node's incoming edges.
+def walk(start: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
+    """Where a ``value`` per ``node`` stands after each ``step`` from 0 to ``steps``.
 
-    ``nodes`` has ``node``, its starting ``value`` and ``base``; ``edges`` has ``src``, ``dst``
-    and ``weight``. The result has ``node`` and its final ``value``.
+    In a step, a node receives the sum of ``weight`` times the value of ``src`` over the edges that
+    have it as ``dst``. A node that no edge reaches in a step has no row for it.
     """
-    values = nodes.select("node", "value")
-    # A loop that carries the base keeps every node in the result without an outer join.
-    loops = nodes.selectExpr("node AS src", "node AS dst", "0D AS weight", "base")
-    terms = materialize(edges.selectExpr("src", "dst", "weight", "0D AS base").union(loops))
-    received = F.sum(F.col("base") + F.col("weight") * F.col("value")).alias("value")
-    for done in range(1, iterations + 1):
+    edges, values = materialize(edges), start.select("node", "value")
+    written, pending = [values.withColumn("step", F.lit(0))], []
+    for step in range(1, steps + 1):
         values = (
-            terms.join(values.hint("shuffle_hash"), F.col("src") == F.col("node"))
+            edges.join(values, F.col("src") == F.col("node"))
             .groupBy(F.col("dst").alias("node"))
-            .agg(received)
+            .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
+            .where("node IS NOT NULL")
         )
-        if done % _ITERATIONS_PER_WRITE == 0 and done < iterations:
-            values = materialize(values)
-    return values
+        pending.append(values.withColumn("step", F.lit(step)))
+        if len(pending) == _STEPS_PER_WRITE or step == steps:
+            written.append(materialize(reduce(DataFrame.union, pending)))
+            values, pending = written[-1].where(F.col("step") == step).drop("step"), []
+    return reduce(DataFrame.union, written)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Weighted PageRank, as ``node`` and ``value``, of nodes that are named by text.
+    """Weighted PageRank, as ``node`` and ``value``, after exactly so many iterations.
 
-    A dead end, a node without outgoing edges, shares its score among all nodes. Instead of summing
-    those scores in a separate job each time, one extra node, the pool, receives whatever the dead
-    ends receive. It therefore always holds their sum, and hands it out along ordinary edges.
+    Whatever does not flow along an edge in an iteration, from damping or from a dead end, is shared
+    evenly. The result is thus a sum of walks that each begin with an even share. Those shares follow
+    from one total per step, so no key has to gather or hand out the score of all nodes.
     """
-    edges = materialize(edges.select(_prefixed("src"), _prefixed("dst"), "weight"))
-    outgoing = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outgoing"))
-    nodes = materialize(nodes.select(_prefixed("node")).join(outgoing, "node", "left"))
-    is_dead_end = F.col("outgoing").isNull()
-    node_count, dead_end_count = nodes.select(F.count("*"), F.count_if(is_dead_end)).first()
-    even_share, pool = F.lit(1 / max(node_count, 1)), F.lit(_POOL)
-
-    along_edges = edges.join(nodes, F.col("src") == F.col("node")).selectExpr(
-        "src", "dst", "weight / outgoing AS weight"
-    )
-    from_pool = nodes.select(pool, "node", even_share).toDF("src", "dst", "weight")
-    shares = along_edges.unionByName(from_pool)
-    to_dead_ends = shares.join(nodes.where(is_dead_end), F.col("dst") == F.col("node"), "left_semi")
-    shares = shares.unionByName(to_dead_ends.withColumn("dst", pool))
-
-    pool_start = nodes.sparkSession.range(1).select(pool, even_share * dead_end_count)
-    starts = nodes.select("node", even_share).union(pool_start).toDF("node", "value")
-    scores = propagate(
-        starts.withColumn("base", F.col("value") * (1 - damping)),
-        shares.withColumn("weight", F.col("weight") * damping),
-        iterations,
-    )
-    return scores.where(F.col("node") != pool).selectExpr("substring(node, 2) AS node", "value")
-
-
-def _prefixed(column: str) -> Column:
-    """A node's name with one character in front, so that none can be the pool's."""
-    return F.concat(F.lit(":"), column).alias(column)
+    edges, nodes = materialize(edges), materialize(nodes.selectExpr("node", "1D AS value"))
+    outgoing = materialize(edges.groupBy("src").agg(F.sum("weight").alias("outgoing")))
+    weight = (damping * F.col("weight") / F.col("outgoing")).alias("weight")
+    walked = walk(nodes, edges.join(outgoing, "src").select("src", "dst", weight), iterations)
+    totals = dict(walked.groupBy("step").sum("value").collect())
+    # Newest first, so that a share's place in the list is the number of steps it has walked.
+    shares = []
+    for _ in range(iterations + 1):
+        under_way = sum(share * totals.get(age, 0) for age, share in enumerate(shares, start=1))
+        shares.insert(0, (1 - under_way) / totals.get(0, 1))
+    score = F.sum(F.col("value") * F.lit(shares)[F.col("step")])
+    return walked.groupBy("node").agg(score.alias("value"))
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -168,53 +151,43 @@ def _lowest_on_walk(edges: DataFrame, seed: int) -> DataFrame:
     return walks.selectExpr("node", "lowest.node AS component")
 
 
-def _search_in_tasks(rows: DataFrame) -> DataFrame:
-    """Search each component of bounded size in memory."""
-
-    def search(component: pa.Table) -> pa.Table:
-        cliques_of, level = defaultdict(list), {}
-        for node, nodes in zip(component["node"].to_pylist(), component["nodes"].to_pylist()):
-            if nodes is None:
-                level[node] = node
-            for member in nodes or ():
-                cliques_of[member].append(nodes)
-        found, hops = {}, 0
-        while level:
-            for node, source in level.items():
-                found[node] = {"node": node, "hops": hops, "source": source}
-            following = {}
-            for node, source in level.items():
-                for neighbour in chain.from_iterable(cliques_of[node]):
-                    if neighbour not in found:
-                        following[neighbour] = min(source, following.get(neighbour, source))
-            level, hops = following, hops + 1
-        schema = pa.schema({"node": pa.string(), "hops": pa.int32(), "source": pa.string()})
-        return pa.Table.from_pylist(list(found.values()), schema)
-
-    return rows.groupBy("component").applyInArrow(search, "node string, hops int, source string")
-
-
-def _search_by_joins(rows: DataFrame) -> DataFrame:
-    """Search components of any size, with one join and one written level per hop."""
-    folder = new_workspace(rows.sparkSession)
-    reader = rows.sparkSession.read.schema("node string, hops int, source string")
-
-    def store(level: DataFrame, hops: int) -> DataFrame:
-        level.write.parquet(f"{folder}/{hops}")
-        return reader.parquet(f"{folder}/{hops}")
-
-    links = materialize(rows.select(F.explode("nodes").alias("node"), "nodes"))
-    sources = rows.where("nodes IS NULL").selectExpr("node", "0 AS hops", "node AS source")
-    levels = [store(sources, 0)]
-    while not levels[-1].isEmpty():
-        onward = levels[-1].join(links, "node")
-        arrivals = onward.selectExpr("explode(nodes) AS node", "hops + 1 AS hops", "source")
-        # Links run both ways, so a hop can only lead back into the last two levels.
-        nearest = (
-            reduce(DataFrame.unionByName, levels[-2:], arrivals)
-            .groupBy("node")
-            .agg(F.min(F.struct("hops", "source")).alias("best"))
-            .select("node", "best.*")
+def _bridged_chains(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """Extend each link from ``node`` through its neighbour ``via`` to the end of its chain.
+
+    A link is open while it ends at a node that is no source and has just one other neighbour,
+    ``ahead``. Each pass joins every open link to the one that continues it, doubling its ``hops``.
+    """
+    links = materialize(links)
+    passages = (
+        links.groupBy("via")
+        .agg(F.min("node").alias("one"), F.max("node").alias("other"), F.count("*").alias("degree"))
+        .where("degree = 2")
+        .join(sources.toDF("via"), "via", "left_anti")
+    )
+    links = materialize(
+        links.join(passages, "via", "left").selectExpr(
+            "node",
+            "via AS first",
+            "via",
+            "1 AS hops",
+            "if(node = one, other, one) AS ahead",
+            "via AS lowest",
+        )
+    )
+    while not (open_links := links.where("ahead IS NOT NULL")).isEmpty():
+        onward = links.select(F.struct(*links.columns).alias("rest"))
+        extended = (
+            open_links.join(onward, F.expr("via = rest.node AND ahead = rest.first"))
+            # Two halves with the same lowest node have gone round a ring, and lead nowhere.
+            .where("lowest != rest.lowest")
+            .selectExpr(
+                "node",
+                "first",
+                "rest.via",
+                "hops + rest.hops",
+                "rest.ahead",
+                "least(lowest, rest.lowest)",
+            )
         )
-        levels.append(store(nearest.where(F.col("hops") == len(levels)), len(levels)))
-    return reader.parquet(f"{folder}/*")
+        links = materialize(links.where("ahead IS NULL").union(extended))
+    return links.select("node", "via", "hops")

@@ -1,8 +1,8 @@
 """Exact nearest neighbours of items by the overlap of their audiences.
 
 Counting overlaps user by user costs the square of a user's items: little for a learner, but
-ruinous for a shared account or a crawler. Such users, the hubs, are therefore never expanded into
-pairs. Each is one bit in a mask per item, and their part of an overlap is the number of bits that
+ruinous for a shared account or a crawler. The broadest users, the hubs, are therefore never expanded
+into pairs. Each is one bit in a mask per item, and their part of an overlap is the number of bits that
 two masks share. Every user counts, and the result is the same however many are hubs.
 """
 
@@ -26,48 +26,52 @@ _WORD_BITS = 63
 def top_jaccard_partners(
     audiences: DataFrame,
     places: int,
-    ordinary_items: int = 256,
     max_hubs: int = 16 * _WORD_BITS,
+    slice_items: int = 256,
     tile_items: int = 1024,
 ) -> DataFrame:
     """Each item's best partners by Jaccard similarity, from distinct (``item``, ``user``) rows.
 
     Returns ``item``, ``place``, ``partner``, ``shared`` and ``similarity``; ties go to the
-    smaller partner. Users with more than ``ordinary_items`` are hubs. Should there be more than
-    ``max_hubs`` of them, the narrowest are counted like other users, in slices of that size.
+    smaller partner. The ``max_hubs`` broadest users are the hubs. The items of each other user
+    meet in slices of ``slice_items``, and are counted before any shuffle.
     """
     audiences = materialize(audiences)
     users = materialize(audiences.groupBy("user").agg(F.count("*").alias("items")))
     broadest_first = [F.desc("items"), "user"]
-    hubs = users.where(F.col("items") > ordinary_items).orderBy(broadest_first).limit(max_hubs)
-    hub_count = hubs.count()
     # The limit bounds both the window and the broadcast.
     hub_number = F.row_number().over(Window.orderBy(*broadest_first)) - 1
-    hubs = F.broadcast(hubs.select("user", hub_number.alias("hub")))
-    words = range(max(math.ceil(hub_count / _WORD_BITS), 1))
+    hubs = users.orderBy(broadest_first).limit(max_hubs).select("user", hub_number.alias("hub"))
+    hubs = F.broadcast(hubs)
+    words = range(max(math.ceil(max_hubs / _WORD_BITS), 1))
     items = materialize(_sizes_and_masks(audiences.join(hubs, "user", "left"), words))
-
-    others = audiences.join(hubs, "user", "left_anti").join(users.where("items > 1"), "user")
-    meetings = _meetings(others, ordinary_items)
-    if hub_count >= MIN_SHARED_USERS:
-        meetings = meetings.unionByName(_best_through_hubs(items, places, tile_items))
-    by_hubs = sum(F.bit_count(F.expr(f"mask[{word}] & partner_mask[{word}]")) for word in words)
     partners = items.selectExpr("item AS partner", "users AS partner_users", "mask AS partner_mask")
-    scored = (
-        meetings.groupBy("item", "partner")
-        .agg(F.sum("shared").alias("shared"))
-        .join(items, "item")
-        .join(partners, "partner")
-        .withColumn("shared", F.col("shared") + by_hubs)
-        .where(F.col("shared") >= MIN_SHARED_USERS)
-        .selectExpr(
-            "stack(2, item, partner, partner, item) AS (item, partner)",
-            "shared",
-            "shared / (users + partner_users - shared) AS similarity",
+    by_hubs = " + ".join(f"bit_count(mask[{word}] & partner_mask[{word}])" for word in words)
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(items, "item")
+            .join(partners, "partner")
+            .withColumn("shared", F.col("shared") + F.expr(by_hubs))
+            .where(F.col("shared") >= MIN_SHARED_USERS)
+            .withColumn("similarity", F.expr("shared / (users + partner_users - shared)"))
+            .select("item", "partner", "shared", "similarity")
         )
-    )
-    best = top_per_group(scored, ["item"], [F.desc("similarity"), "partner"], places)
-    return best.select("item", "place", "partner", "shared", "similarity")
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return top_per_group(pairs, ["item"], [F.desc("similarity"), "partner"], places)
+
+    others = audiences.join(hubs, "user", "left_anti").join(users.where("items > 1"), "user")
+    both_ways = "stack(2, item, partner, partner, item) AS (item, partner)"
+    met = scored(_meetings(others, slice_items)).selectExpr(both_ways, "shared", "similarity")
+    met = materialize(best(met))
+    bars = met.where(F.col("place") == places).selectExpr("item", "similarity AS bar")
+    barred = items.join(bars, "item", "left").fillna({"bar": 0.0})
+    candidates = met.drop("place").union(scored(_best_through_hubs(barred, places, tile_items)))
+    # A pair that is found both ways has its full count among those that met.
+    fullest = [F.max(name).alias(name) for name in ("shared", "similarity")]
+    ranked = best(candidates.groupBy("item", "partner").agg(*fullest))
+    return ranked.select("item", "place", "partner", "shared", "similarity")
 
 
 def _sizes_and_masks(audiences: DataFrame, words: range) -> DataFrame:
@@ -81,14 +85,15 @@ def _sizes_and_masks(audiences: DataFrame, words: range) -> DataFrame:
 
 
 def _meetings(audiences: DataFrame, slice_items: int) -> DataFrame:
-    """One ``shared`` user for each two items of a user, to be summed before any shuffle."""
+    """How many of these users each two items have ``shared``."""
     slices = F.ceil(F.col("items") / slice_items)
     own = audiences.select("user", _one_of(slices).alias("slice"), "item")
     every = audiences.select("user", _each_of(slices).alias("slice"), F.expr("item AS partner"))
     return (
         own.join(every.hint("merge"), ["user", "slice"])
         .where("item < partner")
-        .selectExpr("item", "partner", "1 AS shared")
+        .groupBy("item", "partner")
+        .agg(F.count("*").alias("shared"))
     )
 
 
@@ -99,10 +104,25 @@ def _best_through_hubs(items: DataFrame, places: int, tile_items: int) -> DataFr
     Of items with the same mask, only the leaders, those with the fewest users, can be. Masks are
     compared with theirs in tiles, and only the best leave a tile. One more than ``places`` is kept
     throughout, because an item is not its own partner.
+
+    A partner has to reach the item's ``bar``, the similarity of its last place so far. Similarity is
+    at most the smaller audience over the larger, and at most the item's hubs over either, so an item
+    meets only the tiles of a range of audience sizes, and one with a large audience none.
     """
     linked = items.where(F.col("hubs") >= MIN_SHARED_USERS)
-    leaders = materialize(top_per_group(linked, ["mask"], ["users", "item"], places + 1))
-    rows, columns = (F.lit(side.count() // tile_items + 1) for side in (linked, leaders))
+    leaders = top_per_group(linked, ["mask"], ["users", "item"], places + 1)
+    leaders = materialize(leaders.withColumn("size_class", _size_class(F.col("users"))))
+    class_counts = {-1: 0, **dict(leaders.groupBy("size_class").count().collect())}
+    # Rounding must not exclude a partner that just ties with the bar.
+    bar = F.col("bar") * (1 - 1e-9)
+    smallest = _size_class(F.greatest(F.col("users") * bar, F.lit(1)))
+    largest = F.coalesce(_size_class(F.try_divide("hubs", bar)), F.lit(max(class_counts)))
+    in_reach = F.filter(F.lit(list(class_counts)), lambda size: size.between(smallest, largest))
+    hopeful = materialize(linked.where(F.col("hubs") >= F.col("users") * bar))
+    seekers = hopeful.withColumn("size_class", F.explode(in_reach))
+    rows = F.lit(hopeful.count() // tile_items + 1)
+    widths = [count // tile_items + 1 for count in class_counts.values()]
+    columns = F.map_from_arrays(F.lit(list(class_counts)), F.lit(widths))[F.col("size_class")]
 
     def best_of_tile(own: pd.DataFrame, partners: pd.DataFrame) -> pd.DataFrame:
         if own.empty or partners.empty:
@@ -115,19 +135,22 @@ def _best_through_hubs(items: DataFrame, places: int, tile_items: int) -> DataFr
         best = np.argsort(-similarity, kind="stable")[:, : places + 1]
         return own[["item"]].assign(partners=partners["item"].to_numpy()[best].tolist())
 
-    by_row = linked.withColumn("row", _one_of(rows)).withColumn("column", _each_of(columns))
+    by_row = seekers.withColumn("row", _one_of(rows)).withColumn("column", _each_of(columns))
     by_column = leaders.withColumn("row", _each_of(rows)).withColumn("column", _one_of(columns))
     return (
-        by_row.groupBy("row", "column")
-        .cogroup(by_column.groupBy("row", "column"))
+        by_row.groupBy("size_class", "row", "column")
+        .cogroup(by_column.groupBy("size_class", "row", "column"))
         .applyInPandas(best_of_tile, "item string, partners array<string>")
         .withColumn("partner", F.explode("partners"))
         .where("item != partner")
-        .select(F.least("item", "partner"), F.greatest("item", "partner"), F.lit(0))
-        .toDF("item", "partner", "shared")
+        .selectExpr("item", "partner", "0L AS shared")
     )
 
 
+def _size_class(users: Column) -> Column:
+    return F.log2(users).cast("int")
+
+
 def _one_of(parts: Column) -> Column:
     return F.pmod(F.hash("item"), parts)
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lessontrail.functions.aggregates import sum_if
 from lessontrail.functions.events import completes_order, present, starts_video
-from lessontrail.operators.graph import page_rank, propagate
+from lessontrail.operators.graph import page_rank, walk
 from lessontrail.operators.sequences import HOUR_BITS, stretch_of, with_previous
 from lessontrail.operators.similarity import top_jaccard_partners
 from lessontrail.sources.scratch import materialize
@@ -60,8 +61,10 @@ def video_order_reach(events: DataFrame, iterations: int = 20) -> DataFrame:
         .join(videos, F.col("before") == F.col("node"))
         .selectExpr("after AS src", "before AS dst", "moves / start_count AS weight")
     )
-    nodes = videos.selectExpr("node", "0D AS value", "orders / start_count AS base")
-    return videos.join(propagate(nodes, edges, iterations), "node").selectExpr(
+    direct = videos.selectExpr("node", "orders / start_count AS value")
+    within_reach = walk(direct, edges, iterations - 1).groupBy("node")
+    chances = within_reach.agg(sum_if(F.col("step") < iterations, "value").alias("value"))
+    return videos.join(chances, "node").selectExpr(
         "node AS video_id", "start_count", "least(value, 1D) AS order_chance"
     )
 

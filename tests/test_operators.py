@@ -148,13 +148,12 @@ def test_connected_components_of_a_long_chain_a_star_and_pairs(spark):
     assert sorted(groups.values(), key=len) == expected
 
 
-@pytest.mark.parametrize("max_task_cliques", [29, 28])
-def test_nearest_sources_goes_to_any_depth_and_breaks_ties(spark, max_task_cliques):
+def test_nearest_sources_goes_to_any_depth_and_breaks_ties(spark):
     names = [f"{n:02d}" for n in range(30)]
     cliques = [(list(pair),) for pair in itertools.pairwise(names)] + [(["x", "y"],)]
     sources = frame(spark, "node string", [("00",), ("12",), ("alone",)])
     households = frame(spark, "nodes array<string>", cliques)
-    found = graph.nearest_sources(households, sources, max_task_cliques)
+    found = graph.nearest_sources(households, sources)
     expected = [(name, *min((n, "00"), (abs(n - 12), "12"))) for n, name in enumerate(names)]
     assert rows_of(found) == [*expected, ("alone", 0, "alone")]
 
@@ -165,6 +164,31 @@ def test_nearest_sources_along_a_very_long_chain(spark):
     assert rows_of(found) == in_order((str(n), n, "0") for n in range(5001))
 
 
+def test_nearest_sources_through_rings_loops_and_junctions(spark):
+    chance = random.Random(4)
+    cliques = [chance.sample(range(90), chance.choice([2, 2, 2, 3])) for _ in range(60)]
+    cliques += [[first + n, first + (n + 1) % 7] for first in (84, 100, 200) for n in range(7)]
+    best = {source: (0, f"{source:03d}") for source in (1, 2, 85, 100)}
+    for clique in cliques * 30:
+        for near, far in itertools.permutations(clique, 2):
+            if near in best:
+                offer = (best[near][0] + 1, best[near][1])
+                best[far] = min(best.get(far, offer), offer)
+    found = graph.nearest_sources(
+        frame(spark, "nodes array<string>", [([f"{n:03d}" for n in nodes],) for nodes in cliques]),
+        frame(spark, "node string", [(source,) for hops, source in best.values() if not hops]),
+    )
+    assert rows_of(found) == in_order((f"{node:03d}", *label) for node, label in best.items())
+
+
+def test_page_rank_gives_no_node_an_edge_to_all_others(spark, monkeypatch):
+    walked, walk = [], graph.walk
+    monkeypatch.setattr(graph, "walk", lambda *given: walked.append(given[1]) or walk(*given))
+    edges = frame(spark, "src bigint, dst bigint, weight bigint", [(0, 1, 1)])
+    scores = graph.page_rank(spark.range(50).toDF("node"), edges, iterations=2, damping=0.5)
+    assert rows_of(walked[0]) == [(0, 1, 0.5)] and scores.count() == 50
+
+
 def test_page_rank_with_dead_ends(spark):
     names = ["", ":", "a", "b", "dead end", "island"]
     edges = [("", "a", 1), ("", "dead end", 3), ("a", "b", 2), ("b", "", 1), ("b", ":", 1)]
@@ -190,11 +214,11 @@ def test_page_rank_with_dead_ends(spark):
 @pytest.mark.parametrize(
     "limits",
     [
-        {"ordinary_items": 5, "max_hubs": 0},
-        {"ordinary_items": 75},
-        {"ordinary_items": 7, "max_hubs": 4},
-        {"ordinary_items": 7, "tile_items": 3},
-        {"ordinary_items": 0, "tile_items": 30},
+        {"slice_items": 5, "max_hubs": 0},
+        {"max_hubs": 1},
+        {"slice_items": 7, "max_hubs": 4},
+        {"max_hubs": 5, "tile_items": 3},
+        {"max_hubs": 90, "tile_items": 30},
     ],
     ids=["no hub", "one hub", "too many hubs", "tiny tiles", "masks of two words"],
 )
