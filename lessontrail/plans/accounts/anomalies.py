@@ -1,16 +1,20 @@
 """A graded score for accounts that act more like scripts than like learners."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessontrail.functions.days import HOUR, floor_to
 from lessontrail.functions.events import completes_order, opens_order_page, present
+from lessontrail.schema import EVENT_FIELDS
 from lessontrail.sources.scratch import materialize
 
 # Members have reasons of their own to open the order page, so these are not held against them.
 _ORDER_SIGNALS = ("peak_minute_page_hits", "unpaid_page_hits")
 _SIGNALS = ("peak_minute_events", "events_per_active_hour", "peak_day_addresses", *_ORDER_SIGNALS)
 
+# What a resent line may state differently from the first.
+_UNSTABLE_FIELDS = ("net_config", "ip", "video_length")
+
 # On a logarithmic scale: half as much again as the median is never more than one unit.
 _MIN_SPREAD = 0.4
 
@@ -63,20 +67,18 @@ def _signals(events: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _pace(events: DataFrame) -> DataFrame:
-    """How fast each account acts. Its events of one second count once, so resends add nothing."""
-    second = F.expr("shiftleft(1L, int(pmod(event_time, 60)))")
-
-    def seconds_with(condition: Column) -> Column:
-        return F.bit_count(F.bit_or(F.when(condition, second).otherwise(0))).cast("bigint")
-
+    """How fast each account acts. Resent rows count once, and all others however close in time."""
+    details = F.xxhash64(*(name for name in EVENT_FIELDS if name not in _UNSTABLE_FIELDS))
     active_hours = F.count_distinct(floor_to(F.col("minute"), HOUR))
     return (
-        events.fillna({"event_time": 0})
+        events.select("uid", "event_key", "event_time", details.alias("details"))
+        .distinct()
+        .fillna({"event_time": 0})
         .groupBy("uid", floor_to(F.col("event_time"), 60).alias("minute"))
         .agg(
-            seconds_with(F.lit(True)).alias("events"),
-            seconds_with(opens_order_page()).alias("page_hits"),
-            seconds_with(completes_order()).alias("orders"),
+            F.count("*").alias("events"),
+            F.count_if(opens_order_page()).alias("page_hits"),
+            F.count_if(completes_order()).alias("orders"),
         )
         .groupBy("uid")
         .agg(

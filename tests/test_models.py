@@ -220,6 +220,15 @@ def test_a_steady_channel_stays_steady_and_a_dead_one_stays_empty(spark):
     ]
 
 
+def test_a_burst_within_seconds_counts_in_full_but_resends_do_not(spark):
+    rows = [event(uid=f"pupil{n}", event_time=NOON + s) for n in range(30) for s in range(4)]
+    rows += [event(uid="bot", event_time=NOON + n % 4, video_id=str(n)) for n in range(2000)]
+    rows += [event(uid="resent", net_config=str(n), video_length=n) for n in range(2000)]
+    scored = score_abnormal_users(events_frame(spark, rows), frame(spark, "uid string", []))
+    [(uid, events, score)] = rows_of(scored.where("score > 0"), "uid", "events", "score")
+    assert (uid, events) == ("bot", 2000) and score > 0.9
+
+
 def test_planted_bots_get_the_highest_scores(spark):
     rows = [
         event(uid=f"pupil{uid}", event_time=NOON + 300 * step)
