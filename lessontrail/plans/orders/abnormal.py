@@ -8,7 +8,7 @@ from lessontrail.functions.events import completes_order, opens_order_page, pres
 from lessontrail.operators.sequences import DAY_BITS, merge_spans, stretch_of
 from lessontrail.sources.results import FLAGGED_USERS
 from lessontrail.sources.scratch import materialize
-from lessontrail.sources.store import ResultStore, replace, upsert
+from lessontrail.sources.store import ResultStore, delete, upsert
 
 # This many hits on the order page within this many seconds are abnormal.
 BURST_HITS = 3
@@ -89,6 +89,7 @@ def release_flagged_users(events: DataFrame, members: DataFrame, store: ResultSt
     """Unflag the users who are members now or have paid since they last saw the order page.
 
     Returns everyone who was on the list, with the ``status`` ``member``, ``paid`` or ``kept``.
+    Users whom another job flags meanwhile stay flagged.
     """
     latest = (
         events.where(opens_order_page() | completes_order())
@@ -106,7 +107,7 @@ def release_flagged_users(events: DataFrame, members: DataFrame, store: ResultSt
         .join(members.selectExpr("uid", "true AS is_member").distinct(), "uid", "left")
         .select("uid", status.alias("status"), "last_page_time", "last_order_time")
     )
-    store.commit([replace(FLAGGED_USERS, verdicts.where("status = 'kept'"))])
+    store.commit([delete(FLAGGED_USERS, verdicts.where("status != 'kept'"))])
     return verdicts
 
 

@@ -8,14 +8,15 @@ from lessontrail.operators.parsing import valid_events
 from lessontrail.schema import COMPLETE_ORDER
 from lessontrail.sources.results import MEMBERS
 from lessontrail.sources.scratch import materialize
-from lessontrail.sources.store import ResultStore, replace
+from lessontrail.sources.store import ResultStore, replace, upsert
 
 
 def add_buyers_to_members(log_lines: DataFrame, store: ResultStore) -> DataFrame:
     """Make members of the logged-in users who completed an order in the uploaded log.
 
-    The stored list comes out without repeats or nulls. Returns all members, with whether this
-    run added them and what they ordered in the log.
+    Only the new members are written, unless the stored list has repeats or nulls; it is then
+    rewritten once without them. Returns all members, with whether this run added them and what they
+    ordered in the log.
     """
     buyers = (
         valid_events(log_lines, COMPLETE_ORDER)
@@ -26,14 +27,16 @@ def add_buyers_to_members(log_lines: DataFrame, store: ResultStore) -> DataFrame
             F.min("event_time").alias("first_order_time"),
         )
     )
+    stored = store.read(MEMBERS)
     merged = materialize(
-        _listed(store.read(MEMBERS))
+        _listed(stored)
         .join(buyers, "uid", "full")
         .selectExpr(
             "uid", "listed IS NULL AS added", "nvl(new_orders, 0) AS new_orders", "first_order_time"
         )
     )
-    store.commit([replace(MEMBERS, merged)])
+    is_tidy = stored.groupBy("uid").count().where("uid IS NULL OR count > 1").isEmpty()
+    store.commit([upsert(MEMBERS, merged.where("added")) if is_tidy else replace(MEMBERS, merged)])
     return merged
 
 

@@ -8,8 +8,8 @@ from lessontrail.functions.events import completes_order, present
 from lessontrail.operators.columns import computed_once
 from lessontrail.operators.regions import with_province
 from lessontrail.sources.results import ORDER_COUNTS
-from lessontrail.sources.store import ResultStore, replace
-from lessontrail.sources.tables import days_of
+from lessontrail.sources.scratch import materialize
+from lessontrail.sources.store import ResultStore, delete, upsert
 
 # A day's order count is kept up to date for this many days after it.
 RECENT_DAYS = 12
@@ -36,10 +36,12 @@ def backfill_order_counts(events: DataFrame, ip_ranges: DataFrame, store: Result
     A recounted day loses all of its old rows, also for provinces that now have no order.
     Returns the whole table, with ``recounted`` marking the new rows.
     """
-    recounted = F.col("dt").isin(days_of(events))
-    kept = store.read(ORDER_COUNTS).where(~recounted)
-    store.commit([replace(ORDER_COUNTS, kept.unionByName(orders_by_province(events, ip_ranges)))])
-    return store.read(ORDER_COUNTS).withColumn("recounted", recounted)
+    days = materialize(events.selectExpr("dt", "true AS recounted").distinct())
+    stale = store.read(ORDER_COUNTS).join(days, "dt", "left_semi")
+    recounted = orders_by_province(events, ip_ranges)
+    store.commit([delete(ORDER_COUNTS, stale), upsert(ORDER_COUNTS, recounted)])
+    marked = store.read(ORDER_COUNTS).join(days, "dt", "left").fillna({"recounted": False})
+    return marked.select(*ORDER_COUNTS.columns, "recounted")
 
 
 def region_order_spikes(

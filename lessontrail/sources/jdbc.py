@@ -48,6 +48,10 @@ class JdbcStore:
         self._properties = dict(properties or {})
         self._uid_splits = uid_splits
         self._created: set[Table] = set()
+        if driver := self._properties.get("driver"):
+            # Java alone does not see a class that was given to Spark with --jars.
+            jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(driver)
 
     def read(self, table: Table) -> DataFrame:
         """A copy of the table as it is now, which later commits do not change."""
@@ -137,10 +141,9 @@ def _merge_statements(change: Change, staging: str, quote: str) -> list[str]:
     same_key = " AND ".join(f"{staging}.{key} = {target}.{key}" for key in keys)
     superseded = f" WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
     one_per_key = f"{row_id} IN (SELECT MIN({row_id}) FROM {staging} GROUP BY {', '.join(keys)})"
-    return [
-        f"DELETE FROM {target}{'' if change.replaces_all else superseded}",
-        f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} WHERE {one_per_key}",
-    ]
+    removal = f"DELETE FROM {target}{'' if change.kind == 'replace' else superseded}"
+    insertion = f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}"
+    return [removal] if change.kind == "delete" else [removal, f"{insertion} WHERE {one_per_key}"]
 
 
 def _transact(connection: JavaObject, statements: Sequence[str]) -> None:

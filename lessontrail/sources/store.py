@@ -10,7 +10,7 @@ import uuid
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,17 +48,22 @@ class Change(NamedTuple):
 
     table: Table
     rows: DataFrame
-    replaces_all: bool
+    kind: Literal["upsert", "replace", "delete"]
 
 
 def upsert(table: Table, rows: DataFrame) -> Change:
     """Insert the rows, each in place of a stored row with the same key."""
-    return Change(table, table.conform(rows), replaces_all=False)
+    return Change(table, table.conform(rows), "upsert")
 
 
 def replace(table: Table, rows: DataFrame) -> Change:
     """Make the rows the table's whole content."""
-    return Change(table, table.conform(rows), replaces_all=True)
+    return Change(table, table.conform(rows), "replace")
+
+
+def delete(table: Table, rows: DataFrame) -> Change:
+    """Take out the stored rows that have the keys of these."""
+    return Change(table, table.conform(rows), "delete")
 
 
 class Batch(NamedTuple):
@@ -87,7 +92,7 @@ class FolderStore:
     An upsert writes only its own rows, and readers take each key from the newest folder that
     has it. A table is folded back into one folder when it reaches ``max_folders``. What this
     object has itself written and superseded is removed ``keep_commits`` commits later, which
-    leaves readers time to finish.
+    leaves readers time to finish. What earlier runs wrote is never removed; ``superseded`` lists it.
     """
 
     def __init__(
@@ -103,11 +108,17 @@ class FolderStore:
 
     def read(self, table: Table) -> DataFrame:
         """The table as last committed; later commits do not change the returned frame."""
-        folders = self._latest()["tables"].get(table.name, [])
-        if not folders:
-            return empty_table(self._spark, table.schema)
-        stored = self._scan(table, folders)
-        return stored.select(table.columns) if len(folders) == 1 else _newest_rows(table, stored)
+        return self._rows(table, self._latest()["tables"].get(table.name, []))
+
+    def superseded(self) -> list[str]:
+        """The folders that the last commit does not use, which may go while no job is running."""
+        tables = self._latest()["tables"]
+        return [
+            f"{self._root}/{name}/{folder}"
+            for name, current in tables.items()
+            for folder in Location(self._spark, f"{self._root}/{name}").names()
+            if f"{name}/{folder}" not in current
+        ]
 
     def holds(self, batch: Batch) -> bool:
         """Whether the changes of this micro-batch are committed already."""
@@ -119,13 +130,15 @@ class FolderStore:
         superseded = [self._commit_file(state["version"])]
         state["version"] += 1
         commit_no = F.lit(state["version"]).cast("bigint")
-        for table, rows, replaces_all in changes:
+        for table, rows, kind in changes:
             folders = state["tables"].get(table.name, [])
-            if not replaces_all and len(folders) >= self._max_folders:
+            if kind == "delete":
+                rows = self._rows(table, folders).join(rows, list(table.key), "left_anti")
+            elif kind == "upsert" and len(folders) >= self._max_folders:
                 stored = self._scan(table, folders)
                 rows = _newest_rows(table, stored.union(rows.withColumn("commit_no", commit_no)))
-                replaces_all = True
-            if replaces_all:
+                kind = "replace"
+            if kind != "upsert":
                 superseded, folders = superseded + folders, []
             folder = f"{table.name}/{uuid.uuid4().hex}"
             stamped = rows.withColumn("commit_no", commit_no)
@@ -146,6 +159,12 @@ class FolderStore:
             return {"version": 0, "tables": {}, "batches": {}}
         return json.loads((self._commits / names[-1]).read_text())
 
+    def _rows(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self._spark, table.schema)
+        stored = self._scan(table, folders)
+        return stored.select(table.columns) if len(folders) == 1 else _newest_rows(table, stored)
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{table.schema}, commit_no bigint")
         return reader.parquet(*[f"{self._root}/{folder}" for folder in folders])

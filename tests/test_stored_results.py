@@ -10,7 +10,7 @@ from lessontrail.plans.orders.sql import VIP_INCREMENT_BACKFILL
 from lessontrail.schema import MESSAGE_SCHEMA
 from lessontrail.sources.results import FLAGGED_USERS, LEDGER, MEMBERS, ORDER_COUNTS
 from lessontrail.sources.snapshot import Snapshot
-from lessontrail.sources.store import replace
+from lessontrail.sources.store import replace, upsert
 from tests.support import (
     assert_matches_sql,
     event,
@@ -87,6 +87,19 @@ def test_release_leaves_exactly_the_kept_users(spark, store):
         assert rows_of(store.read(FLAGGED_USERS)) == [("back again",), ("silent",)]
 
 
+def test_a_user_flagged_during_a_release_stays_flagged(spark, store, monkeypatch):
+    commit = store.commit
+    commit([replace(FLAGGED_USERS, users(spark, "member", "kept"))])
+
+    def flag_first(changes):
+        commit([upsert(FLAGGED_USERS, users(spark, "meanwhile"))])
+        commit(changes)
+
+    monkeypatch.setattr(store, "commit", flag_first)
+    abnormal.release_flagged_users(events_frame(spark, []), users(spark, "member"), store)
+    assert rows_of(store.read(FLAGGED_USERS)) == [("kept",), ("meanwhile",)]
+
+
 def test_buyers_join_a_tidied_member_list_once(spark, store):
     store.commit([replace(MEMBERS, users(spark, "old", "old", None))])
     lines = [(line(uid=uid, event_key="completeOrder"),) for uid in ("new", "")]

@@ -9,7 +9,7 @@ from lessontrail.sources.files import Location, OwnLocation
 from lessontrail.sources.jdbc import JdbcStore
 from lessontrail.sources.results import MEMBERS
 from lessontrail.sources.scratch import shared_folder
-from lessontrail.sources.store import Batch, FolderStore, Table, replace, upsert
+from lessontrail.sources.store import Batch, FolderStore, Table, delete, replace, upsert
 from tests.support import frame, rows_of
 
 COUNTS = Table("counts", "name string, total bigint", ("name",))
@@ -38,6 +38,25 @@ def test_upsert_and_replace(spark, any_store):
     assert rows_of(earlier) == [("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_a_deletion_takes_only_its_keys(spark, any_store):
+    any_store.commit([upsert(COUNTS, counts(spark, a=1, b=2))])
+    gone = counts(spark, a=0, absent=0)
+    any_store.commit([delete(COUNTS, gone), upsert(COUNTS, counts(spark, c=4))])
+    assert rows_of(any_store.read(COUNTS)) == [("b", 2), ("c", 4)]
+
+
+def test_the_configured_database_class_is_loaded(spark, database):
+    with pytest.raises(Exception, match="no.such.Class"):
+        JdbcStore(spark, database, {"driver": "no.such.Class"})
+
+
+def test_versions_of_earlier_runs_are_listed_for_removal(spark, tmp_path):
+    for run in range(3):
+        FolderStore(spark, str(tmp_path)).commit([replace(COUNTS, counts(spark, a=run))])
+    superseded = FolderStore(spark, str(tmp_path)).superseded()
+    assert rows_of(spark.read.parquet(*superseded), "total") == [(0,), (1,)]
+
+
 def test_rows_are_stored_with_the_types_of_their_table(spark, any_store):
     any_store.commit([upsert(COUNTS, frame(spark, "total string, name int", [("5", 7)]))])
     assert rows_of(any_store.read(COUNTS)) == [("7", 5)]
