@@ -3,26 +3,27 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lessontrail.plans.accounts import anomalies, links
 from lessontrail.plans.accounts import queries as account_queries
 from lessontrail.plans.audience import acquisition, activity, provinces, sketches, users
 from lessontrail.plans.audience import queries as audience_queries
-from lessontrail.plans.broker import delivery, offsets
+from lessontrail.plans.broker import backlog, delivery, offsets
 from lessontrail.plans.broker import queries as broker_queries
-from lessontrail.plans.ingest import day_files, logs, nightly, recovery
+from lessontrail.plans.ingest import day_files, history, logs, nightly, recovery
 from lessontrail.plans.ingest import queries as ingest_queries
-from lessontrail.plans.learning import feedback, paths, viewings
+from lessontrail.plans.learning import courses, feedback, paths, viewings
 from lessontrail.plans.learning import queries as learning_queries
 from lessontrail.plans.models import forecast, outlook, recommendations, segments
 from lessontrail.plans.models import queries as model_queries
 from lessontrail.plans.orders import abnormal, funnel, members, regional
 from lessontrail.plans.orders import queries as order_queries
-from lessontrail.plans.upkeep import quality, repairs
+from lessontrail.plans.upkeep import erasure, quality, repairs, retention
 from lessontrail.plans.upkeep import queries as upkeep_queries
 from lessontrail.sources import results
-from lessontrail.sources.store import ResultStore, Table, replace
+from lessontrail.sources.store import FolderStore, ResultStore, Table, replace
+from lessontrail.sources.tables import small_table
 from lessontrail.streaming import (
     daily_reports,
     health,
@@ -45,6 +46,11 @@ def import_result(rows: DataFrame, store: ResultStore, table: Table) -> None:
     store.commit([replace(table, rows)])
 
 
+def list_superseded(spark: SparkSession, folder: str) -> DataFrame:
+    """List the old versions that earlier runs left in a folder store, for an operator to remove."""
+    return small_table(spark, "folder string", zip(FolderStore(spark, folder).superseded()))
+
+
 JOBS: tuple[Callable, ...] = (
     logs.clean_log,
     logs.quarantine_bad_lines,
@@ -54,10 +60,13 @@ JOBS: tuple[Callable, ...] = (
     nightly.run_nightly,
     day_files.load_day_files,
     day_files.export_day_files,
+    history.consolidate_event_history,
     repairs.mask_stored_phones,
     repairs.refile_event_days,
     repairs.dedup_event_table,
     repairs.compact_event_days,
+    erasure.erase_users,
+    retention.roll_up_expired_days,
     quality.profile_fields,
     quality.repair_needs_by_day,
     activity.active_users_by_os_version,
@@ -93,6 +102,10 @@ JOBS: tuple[Callable, ...] = (
     paths.video_path_rank,
     paths.video_order_reach,
     paths.related_videos,
+    courses.quiz_completion_by_video,
+    courses.course_progress,
+    courses.course_survival,
+    courses.audit_video_lengths,
     regional.backfill_order_counts,
     regional.region_order_spikes,
     regional.audit_recency_rule,
@@ -108,6 +121,7 @@ JOBS: tuple[Callable, ...] = (
     anomalies.score_abnormal_users,
     offsets.plan_resumption,
     offsets.offset_gaps,
+    backlog.archive_topic_backlog,
     delivery.arrival_delay_by_day,
     delivery.find_wrong_clocks,
     delivery.reconcile_log_and_stream,
@@ -137,6 +151,7 @@ JOBS: tuple[Callable, ...] = (
     timelines.finish_unpaid_order_pages,
     read_result,
     import_result,
+    list_superseded,
 )
 
 QUERY_MODULES = (

@@ -20,12 +20,16 @@ from lessontrail.sources.results import FLAGGED_USERS, LEDGER, MEMBERS
 from lessontrail.sources.store import FolderStore, ResultStore, Table
 from lessontrail.sources.tables import read_events, read_table
 from lessontrail.sources.text_files import read_named_lines
+from lessontrail.sources.topic import MessageSource
 from lessontrail.streaming.order_pages import MemberList
 from lessontrail.streaming.runner import run_until_stopped
-from lessontrail.streaming.settings import StreamSettings
+from lessontrail.streaming.settings import StreamSettings, read_settings
 
 _DAY_PARAMETERS = ("day", "first_day", "last_day", "today", "cutoff")
 
+# Inputs that are text files, with the column that gets each file's name.
+_TEXT_INPUTS = {"log_lines": "log_file", "day_file_lines": "dt"}
+
 # Inputs that other jobs maintain, and that can therefore also be read from a result store.
 _STORED_INPUTS = {"members": MEMBERS, "flagged_users": FLAGGED_USERS, "ledger": LEDGER}
 
@@ -33,7 +37,8 @@ _STORED_INPUTS = {"members": MEMBERS, "flagged_users": FLAGGED_USERS, "ledger":
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save what it returns."""
     options = build_parser().parse_args(argv)
-    spark = build_session(f"lessontrail {options.job.__name__}")
+    catalog = {"spark.sql.catalogImplementation": options.catalog} if options.catalog else {}
+    spark = build_session(f"lessontrail {options.job.__name__}", catalog)
     parameters = inspect.signature(options.job).parameters.values()
     result = options.job(*[_argument(spark, parameter, options) for parameter in parameters])
     if isinstance(result, StreamingQuery):
@@ -73,6 +78,7 @@ def _add_commands(add: Callable[..., argparse.ArgumentParser], jobs: Iterable[Ca
         for parameter in signature.parameters.values():
             _add_option(command, parameter)
         command.add_argument("--jdbc-settings", help="TOML file with the database's login")
+        command.add_argument("--catalog", choices=["hive", "in-memory"], help="for table names")
         if signature.return_annotation is DataFrame:
             command.add_argument("--save", help="write the result to this new Parquet folder")
             command.add_argument("--show", type=int, default=50, help="rows to print otherwise")
@@ -85,11 +91,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is StreamSettings:
         command.add_argument("--checkpoint", required=True, help="folder for progress and state")
         details["help"] = "TOML file with the source and the batch interval"
+    elif kind is MessageSource:
+        details["help"] = "TOML file with the source"
     elif kind is ResultStore:
         details["help"] = "folder or JDBC URL of the result tables"
     elif kind is Table:
         details["choices"] = RESULT_TABLES
-    elif parameter.name == "log_lines":
+    elif parameter.name in _TEXT_INPUTS:
         details["help"] = "folder of text files"
     elif parameter.name in _STORED_INPUTS:
         details["help"] = "Parquet path, catalog table, or store:<folder or JDBC URL>"
@@ -117,6 +125,8 @@ def _argument(
         return spark
     if kind is StreamSettings:
         return StreamSettings.from_file(value, options.checkpoint)
+    if kind is MessageSource:
+        return read_settings(value)["source"]
     if kind is ResultStore:
         return _open_store(spark, value, options)
     if kind is Table:
@@ -132,8 +142,8 @@ def _read_input(spark: SparkSession, name: str, options: argparse.Namespace) ->
     location = getattr(options, name)
     if name == "events":
         return read_events(spark, location)
-    if name == "log_lines":
-        return read_named_lines(spark, location, "log_file")
+    if name in _TEXT_INPUTS:
+        return read_named_lines(spark, location, _TEXT_INPUTS[name])
     if name in _STORED_INPUTS and location.startswith("store:"):
         store = _open_store(spark, location.removeprefix("store:"), options)
         return store.read(_STORED_INPUTS[name])

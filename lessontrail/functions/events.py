@@ -21,12 +21,12 @@ def ends_video() -> Column:
     return F.col("event_key") == END_VIDEO
 
 
-def finishes_video() -> Column:
+def finishes_video(length: str = "video_length") -> Column:
     """The user left a video after at least its whole length; null if a time is missing."""
     # Times too far apart for 64 bits are compared as doubles instead of failing the job.
     return ends_video() & F.expr(
-        "coalesce(try_subtract(end_video_time, start_video_time) >= video_length,"
-        " double(end_video_time) - start_video_time >= video_length)"
+        f"coalesce(try_subtract(end_video_time, start_video_time) >= {length},"
+        f" double(end_video_time) - start_video_time >= {length})"
     )
 
 

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessontrail.functions.days import HOUR, floor_to
@@ -11,6 +12,8 @@ from lessontrail.schema import EVENT_DETAILS
 # Choosing a whole record sorts by the key, and the time decides most comparisons by itself.
 TIME_FIRST_IDENTITY = ("event_time", "uid", "event_key")
 
+_MOST_TIME_RANGES = 32
+
 
 def one_per_event(
     events: DataFrame, prefer: Sequence[str] = (), within: Sequence[str] = ()
@@ -26,17 +29,26 @@ def one_per_event(
     return events.groupBy(key).agg(smallest).select(*key, "kept.*")
 
 
-def not_yet_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The valid events whose identity no stored row has.
+def times_of(events: DataFrame) -> Column:
+    """A filter on ``event_time`` that all of these valid events pass, and that reaches a scan.
 
-    Only stored rows from the hours that the new events touch are shuffled. Valid event times
-    span fewer than three million hours, which bounds the broadcast.
+    It is a few ranges, parted at the widest gaps, because one broken clock would stretch a single
+    range over all history. Valid times span fewer than three million hours, which bounds what is
+    fetched to find them.
     """
-    hour = floor_to(F.col("event_time"), HOUR)
-    hours = events.select(hour.alias("hour")).distinct()
-    known = (
-        stored.select(*TIME_FIRST_IDENTITY)
-        .join(F.broadcast(hours), hour == F.col("hour"), "left_semi")
-        .distinct()
-    )
+    time = F.col("event_time")
+    hours = events.groupBy(floor_to(time, HOUR)).agg(F.min(time), F.max(time)).toArrow()
+    if not hours.num_rows:
+        return F.lit(False)
+    firsts, lasts = (np.sort(column.to_numpy()) for column in hours.columns[1:])
+    gaps = firsts[1:] - lasts[:-1]
+    widest = np.argsort(-gaps)[: _MOST_TIME_RANGES - 1]
+    cuts = np.sort(widest[gaps[widest] > HOUR])
+    ranges = zip(firsts[[0, *cuts + 1]], lasts[[*cuts, -1]])
+    return F.expr(" OR ".join(f"event_time >= {a}L AND event_time <= {b}L" for a, b in ranges))
+
+
+def not_yet_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The events whose identity no stored row has; narrow ``stored`` with ``times_of`` first."""
+    known = stored.select(*TIME_FIRST_IDENTITY).distinct()
     return events.join(known, list(TIME_FIRST_IDENTITY), "left_anti").select(events.columns)

@@ -66,6 +66,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").drop(*EVENT_FIELDS)
 
 
+def without_valid_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed rows at half their size: ``line`` is kept only where it was rejected."""
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
 def valid_events(lines: DataFrame, *event_keys: str) -> DataFrame:
     """The events of all valid log lines, or of those with one of the given event keys."""
     if not event_keys:

@@ -9,7 +9,7 @@ from lessontrail.functions.events import completes_order, present
 from lessontrail.operators.ranking import exact_percentiles
 from lessontrail.plans.audience.activity import user_dates
 from lessontrail.sources.scratch import materialize
-from lessontrail.sources.store import ResultStore, Table, upsert
+from lessontrail.sources.store import Change, ResultStore, Table, upsert
 
 FIRST_SEEN = Table(
     "first_seen_users",
@@ -69,28 +69,28 @@ def merge_first_seen(events: DataFrame, store: ResultStore) -> DataFrame:
     read again. Returns the updated table; ``first_channel`` is that of the first day's earliest
     event.
     """
+    store.commit([first_seen_change(events, store)])
+    return store.read(FIRST_SEEN).drop("first_time")
+
+
+def first_seen_change(events: DataFrame, store: ResultStore) -> Change:
+    """The new rows of ``FIRST_SEEN`` for just the users in the events."""
     sightings = (
         events.where(present("uid"))
         .groupBy("uid", F.col("dt").alias("first_dt"), F.col("channel").alias("first_channel"))
         .agg(F.min("event_time").alias("first_time"))
-        .withColumns({"last_dt": F.col("first_dt"), "touched": F.lit(True)})
+        .withColumn("last_dt", F.col("first_dt"))
     )
-    stored = store.read(FIRST_SEEN).withColumn("touched", F.lit(False))
+    stored = store.read(FIRST_SEEN).join(events.select("uid").distinct(), "uid", "left_semi")
     nulls_last = F.expr(
         "struct(first_dt, first_time IS NULL, first_time, first_channel IS NULL, first_channel)"
     )
     merged = (
         sightings.unionByName(stored)
         .groupBy("uid")
-        .agg(
-            F.min(nulls_last).alias("first"),
-            F.max("last_dt").alias("last_dt"),
-            F.max("touched").alias("touched"),
-        )
-        .where("touched")
+        .agg(F.min(nulls_last).alias("first"), F.max("last_dt").alias("last_dt"))
     )
-    store.commit([upsert(FIRST_SEEN, merged.select("uid", "first.*", "last_dt"))])
-    return store.read(FIRST_SEEN).drop("first_time")
+    return upsert(FIRST_SEEN, merged.select("uid", "first.*", "last_dt"))
 
 
 def channel_retention(events: DataFrame, last_day: str) -> DataFrame:

@@ -50,27 +50,35 @@ def find_wrong_clocks(
 ) -> DataFrame:
     """Find the devices, by ``uid`` and ``os``, whose clock misdates their events.
 
-    Travel only ever delays a message, so a device's promptest one shows its ``clock_offset``: the
-    seconds by which its time is ahead of the broker's, or behind if negative. A late upload looks
-    like a slow clock, so one counts as slow only if the delay stays within the tolerance while
-    ``messages`` keep arriving for longer than that.
+    ``clock_offset`` is the median of the seconds by which a device's time is ahead of the broker's,
+    or behind if negative, so a few late or misdated messages neither hide nor invent a fault. A
+    clock is wrong if that exceeds the tolerance and most ``messages`` are ``agreeing`` with it to
+    within the tolerance. One late upload looks like a slow clock, so for a slow one the agreeing
+    messages must also keep arriving for longer than that.
     """
     arrival = F.unix_seconds("append_time")
-    lead = F.col("event_time") - arrival
-    devices = (
+    delays = materialize(
         valid_events(messages.where(F.col("topic") == topic))
-        .groupBy("uid", "os")
+        .withColumns({"device": F.struct("uid", "os"), "delay": arrival - F.col("event_time")})
+        .groupBy("device", "delay")
+        .agg(F.count("*").alias("messages"), F.min(arrival), F.max(arrival))
+        .toDF("device", "delay", "messages", "first", "last")
+    )
+    usual = F.col("usual_delay")
+    medians = exact_percentiles(delays, "device", "delay", "messages", {"usual_delay": 50})
+    agrees = F.abs(F.col("delay") - usual) <= tolerance_seconds
+    observed = F.max(F.when(agrees, F.col("last"))) - F.min(F.when(agrees, F.col("first")))
+    return (
+        delays.join(medians.where(F.abs(usual) > tolerance_seconds), "device")
+        .groupBy("device", "usual_delay")
         .agg(
-            F.count("*").alias("messages"),
-            F.max(lead).alias("clock_offset"),
-            (F.max(lead) - F.min(lead)).alias("jitter"),
-            (F.max(arrival) - F.min(arrival)).alias("observed"),
+            F.sum("messages").alias("messages"),
+            sum_if(agrees, "messages").alias("agreeing"),
+            (observed > tolerance_seconds).alias("is_steady"),
         )
+        .where("2 * agreeing > messages AND (usual_delay < 0 OR is_steady)")
+        .select("device.*", "messages", "agreeing", (-usual).alias("clock_offset"))
     )
-    steady = (F.col("jitter") <= tolerance_seconds) & (F.col("observed") > tolerance_seconds)
-    fast = F.col("clock_offset") > tolerance_seconds
-    slow = steady & (F.col("clock_offset") < -tolerance_seconds)
-    return devices.where(fast | slow).select("uid", "os", "messages", "clock_offset")
 
 
 def reconcile_log_and_stream(

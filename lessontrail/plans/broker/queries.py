@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lessontrail.plans.broker import delivery, offsets
+from lessontrail.plans.broker import backlog, delivery, offsets
 from lessontrail.sources.results import LEDGER
 from lessontrail.sources.snapshot import Snapshot
+from lessontrail.sources.topic import FolderSource
 
 
 def resume_offsets_and_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +35,10 @@ def reconcile_log_and_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the events that the log or the topic lost."""
     snapshot = Snapshot(spark, folder)
     return delivery.reconcile_log_and_stream(snapshot.log_lines, snapshot.messages)
+
+
+def archive_topic_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive of the messages that some consumer has yet to take."""
+    snapshot = Snapshot(spark, folder)
+    source = FolderSource(f"{snapshot.folder}/behavior_messages.parquet")
+    return backlog.archive_topic_backlog(source, snapshot.result(LEDGER), snapshot.scratch("saved"))

@@ -46,8 +46,22 @@ GROUP BY dt
 """
 
 WRONG_DEVICE_CLOCKS = f"""
-SELECT uid, os, count(*) AS messages, max(event_time - arrival) AS clock_offset
-FROM {valid(TOPIC_MESSAGES)} GROUP BY uid, os
-HAVING clock_offset > 120 OR (clock_offset < -120
-    AND clock_offset - min(event_time - arrival) <= 120 AND max(arrival) - min(arrival) > 120)
+SELECT uid, os, count(*) AS messages, count(*) FILTER (agrees) AS agreeing, clock_offset
+FROM (
+    SELECT uid, os, arrival,
+        -quantile_disc(arrival - event_time, 0.5) OVER (PARTITION BY uid, os) AS clock_offset,
+        abs(event_time - arrival - clock_offset) <= 120 AS agrees
+    FROM {valid(TOPIC_MESSAGES)})
+WHERE abs(clock_offset) > 120 GROUP BY uid, os, clock_offset
+HAVING 2 * agreeing > messages
+    AND (clock_offset > 0 OR max(arrival) FILTER (agrees) - min(arrival) FILTER (agrees) > 120)
+"""
+
+ARCHIVE_TOPIC_BACKLOG = f"""
+WITH ledger AS (FROM topic_offsets WHERE topic = 'user_behavior')
+SELECT part_id, msg_offset, epoch_us(append_time) AS append_micros,
+    {day_of("arrival")} AS arrival_dt, line, count(*)::INT AS pending_consumers
+FROM {TOPIC_MESSAGES} CROSS JOIN (SELECT DISTINCT consumer FROM ledger)
+    LEFT JOIN ledger USING (consumer, part_id)
+WHERE next_offset IS NULL OR msg_offset >= next_offset GROUP BY ALL
 """

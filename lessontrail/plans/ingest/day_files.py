@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lessontrail.functions.text import csv_field
 from lessontrail.operators.parsing import accepted, parse_day_file_lines, rejected
 from lessontrail.schema import EVENT_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, NUMERIC_FIELDS
-from lessontrail.sources.tables import from_folder_name, read_days, replace_days
-from lessontrail.sources.text_files import read_named_lines, write_quarantine
+from lessontrail.sources.tables import from_folder_name, read_days, replace_days, replace_partitions
+from lessontrail.sources.text_files import file_names, read_named_lines, replace_rejects
 
 EXPORT_WRITERS = 7
 
@@ -15,12 +15,15 @@ EXPORT_WRITERS = 7
 def load_day_files(spark: SparkSession, files: str, table: str, quarantine: str) -> DataFrame:
     """Load unquoted day files into the event table at a path, and return what it then holds.
 
-    A file's name is the day that its rows are filed under, and replaces that day in the table.
-    Lines that cannot be typed go to the quarantine with their ``file_name``.
+    A file's name is the day that its rows are filed under, and it replaces that day in the table
+    even if none of its lines loads. Lines that cannot be typed go to the quarantine with their
+    ``file_name``, in place of that day's earlier ones.
     """
+    days = file_names(spark, files, "dt")
     parsed = parse_day_file_lines(read_named_lines(spark, files, "dt"))
-    write_quarantine(rejected(parsed).withColumnRenamed("dt", "file_name"), quarantine, files)
-    replace_days(accepted(parsed).select(*EVENT_COLUMNS), table)
+    rejects = rejected(parsed).withColumnRenamed("dt", "file_name")
+    replace_rejects(rejects, quarantine, F.col("file_name"), days)
+    replace_partitions(accepted(parsed).select(*EVENT_COLUMNS), table, ["dt"], days)
     return read_days(spark, table)
 
 
@@ -28,15 +31,15 @@ def export_day_files(events: DataFrame, output: str, partitions: int = EXPORT_WR
     """Export events as comma-separated text that reads back unchanged; return ``dt`` and ``line``.
 
     Fields are quoted where needed, and null and empty text stay apart. Each day goes to its own
-    folder, and exporting a day again replaces only that day. The input is dealt as it lies to at
-    most ``partitions`` writers, without a shuffle, so a busy day is shared by several of them.
+    folder, and exporting a day again replaces only that day. The lines are dealt in equal shares
+    to ``partitions`` writers, so a busy day is shared by several of them and a quiet one is not.
     """
     fields = [
         F.expr(f"nvl(string({name}), '')") if name in NUMERIC_FIELDS else csv_field(F.col(name))
         for name in EVENT_FIELDS
     ]
     lines = events.select("dt", F.concat_ws(",", *fields).alias("line"))
-    replace_days(lines.coalesce(partitions), output, form="text")
+    replace_days(lines.repartitionByRange(partitions, "dt", F.hash("line")), output, form="text")
     return lines
 
 

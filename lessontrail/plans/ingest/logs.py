@@ -4,26 +4,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessontrail.functions.days import SITE_ZONE
-from lessontrail.operators.dedup import not_yet_stored, one_per_event
+from lessontrail.operators.dedup import not_yet_stored, one_per_event, times_of
 from lessontrail.operators.parsing import (
     WRONG_FIELD_COUNT,
     accepted,
     parse_log_lines,
     ready_to_store,
     rejected,
+    without_valid_lines,
 )
 from lessontrail.schema import EVENT_COLUMNS, EVENT_FIELDS, EVENT_IDENTITY
-from lessontrail.sources.scratch import materialize
+from lessontrail.sources.scratch import cached, materialize
 from lessontrail.sources.store import ResultStore, Table, upsert
 from lessontrail.sources.tables import (
     append_days,
     from_folder_name,
     gather_days,
-    overwrite_partitions,
+    in_time_order,
     read_days_if_any,
     replace_days,
+    replace_partitions,
+)
+from lessontrail.sources.text_files import (
+    add_rejects,
+    read_lines,
+    read_quarantine,
+    read_uploaded_lines,
+    write_quarantine,
 )
-from lessontrail.sources.text_files import read_lines, read_quarantine, write_quarantine
 
 FILE_VERDICTS = Table(
     "log_file_verdicts",
@@ -55,13 +63,13 @@ def clean_log(
     if not log or not output:
         raise ValueError("cleaning the log needs both an input and an output path")
     quarantine = quarantine or f"{output.rstrip('/')}_quarantine"
-    parsed = parse_log_lines(read_lines(spark, log))
-    write_quarantine(rejected(parsed), quarantine, origin=log)
-    if strict and not rejected(parsed).where(_has_bad_value()).isEmpty():
-        raise ValueError(f"{log} has lines with bad numbers; they are in {quarantine}")
-    events = ready_to_store(one_per_event(accepted(parsed)), zone)
-    line = F.concat_ws(",", *EVENT_FIELDS).alias("line")
-    cleaned = materialize(events.select(*EVENT_IDENTITY, "dt", line))
+    with cached(without_valid_lines(parse_log_lines(read_lines(spark, log)))) as parsed:
+        write_quarantine(rejected(parsed), quarantine, origin=log)
+        if strict and not rejected(parsed).where(_has_bad_value()).isEmpty():
+            raise ValueError(f"{log} has lines with bad numbers; they are in {quarantine}")
+        events = ready_to_store(one_per_event(accepted(parsed)), zone)
+        line = F.concat_ws(",", *EVENT_FIELDS).alias("line")
+        cleaned = materialize(events.select(*EVENT_IDENTITY, "dt", line))
     replace_days(gather_days(cleaned.select("line", "dt")), output, form="text")
     return cleaned
 
@@ -86,7 +94,8 @@ def load_files_strictly(
 
     A line with the wrong number of fields is ordinary damage and is skipped. A line with all
     fields but a bad number points to a faulty collector, and refuses its file. The events of
-    accepted files go to one folder per file, and the verdicts follow once those are written.
+    accepted files go to one folder per file, and the verdicts follow once those are written. A
+    file that is loaded again replaces its events, with none if it is refused this time.
     """
     parsed = parse_log_lines(log_lines.select("log_file", "line"))
     checked = materialize(
@@ -101,7 +110,8 @@ def load_files_strictly(
     admitted = accepted(parsed).join(checked.where("accepted"), "log_file", "left_semi")
     events = ready_to_store(one_per_event(admitted, within=["log_file"]), zone)
     events = events.select(*EVENT_COLUMNS, "log_file").hint("rebalance", "log_file")
-    overwrite_partitions(events, output, "log_file")
+    files = {row.log_file for row in checked.select("log_file").collect()}
+    replace_partitions(events, output, ["log_file"], files)
 
     loaded = (
         log_lines.sparkSession.read.schema(events.schema)
@@ -122,22 +132,18 @@ def merge_log(
 
     An event is new if no stored row has its identity, whatever day that row is filed under. A
     late event goes to the day on which it happened. Only new files are written, and what is
-    new is decided from the table itself, so a repeated or interrupted run adds nothing twice.
+    new is decided from the table itself, so a repeated or interrupted run adds nothing twice. Of
+    the table, only the row groups that hold the upload's times are read. The quarantine keeps the
+    invalid lines of every upload, also if a later one comes under the same name.
     """
-    added = materialize(events_to_add(spark, log, table, quarantine, zone))
-    append_days(gather_days(added), table)
+    with cached(without_valid_lines(parse_log_lines(read_uploaded_lines(spark, log)))) as parsed:
+        add_rejects(rejected(parsed), quarantine)
+        stored = read_days_if_any(spark, table).where(times_of(accepted(parsed)))
+        new = not_yet_stored(one_per_event(accepted(parsed)), stored)
+        added = materialize(ready_to_store(new, zone).select(*EVENT_COLUMNS))
+    append_days(in_time_order(added), table)
     return added
 
 
-def events_to_add(
-    spark: SparkSession, log: str, table: str, quarantine: str, zone: str = SITE_ZONE
-) -> DataFrame:
-    """Quarantine a log's invalid lines, and give its events that the table lacks, masked."""
-    parsed = parse_log_lines(read_lines(spark, log))
-    write_quarantine(rejected(parsed), quarantine, origin=log)
-    new = not_yet_stored(one_per_event(accepted(parsed)), read_days_if_any(spark, table))
-    return ready_to_store(new, zone).select(*EVENT_COLUMNS)
-
-
 def _has_bad_value() -> Column:
     return F.col("reason") != WRONG_FIELD_COUNT

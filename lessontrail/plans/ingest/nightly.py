@@ -6,11 +6,23 @@ from pyspark.sql import functions as F
 from lessontrail.functions.aggregates import ever
 from lessontrail.functions.days import SITE_ZONE, parse_day, to_date
 from lessontrail.functions.events import finishes_video, present, starts_video
-from lessontrail.plans.ingest.logs import events_to_add
-from lessontrail.sources.tables import append_days, gather_days, read_days, replace_days
+from lessontrail.plans.audience.acquisition import FIRST_SEEN, first_seen_change
+from lessontrail.plans.ingest.logs import merge_log
+from lessontrail.sources.store import FolderStore, Table, replace
+from lessontrail.sources.tables import (
+    gather_days,
+    partition_folders,
+    read_days,
+    read_some_days,
+    replace_partitions,
+    small_table,
+)
 
 REPORT_SCHEMA = "report string, channel string, os string, version string, users bigint, dt string"
 
+# The size that each day of the event table had when its users were last merged.
+MERGED_DAYS = Table("merged_days", "dt string, bytes bigint", ("dt",))
+
 
 def run_nightly(
     spark: SparkSession,
@@ -21,34 +33,35 @@ def run_nightly(
     first_day: str,
     last_day: str,
     zone: str = SITE_ZONE,
+    first_seen: str | None = None,
 ) -> DataFrame:
     """Merge the log into the event table, and publish the reports of a range of days.
 
     The range should reach back as far as late events do. Its days replace those under
-    ``reports`` and are returned as published.
+    ``reports`` and are returned as published. Who is new is looked up in a table of first days, by
+    default in ``<reports>_first_seen``, so only the first run reads the whole history.
     """
     if to_date(first_day) > to_date(last_day):
         raise ValueError(f"the range of days is reversed: {first_day} to {last_day}")
-    append_days(gather_days(events_to_add(spark, log, table, quarantine, zone)), table)
-    figures = daily_reports(read_days(spark, table), first_day, last_day)
-    replace_days(gather_days(figures), reports)
+    merge_log(spark, log, table, quarantine, zone)
+    store = FolderStore(spark, first_seen or f"{reports.rstrip('/')}_first_seen")
+    first_days = _current_first_days(spark, table, store)
+    stored_days = [*partition_folders(spark, table), *partition_folders(spark, reports)]
+    days = {day for day in stored_days if first_day <= day <= last_day}
+    figures = daily_reports(read_some_days(spark, table, days), first_days)
+    replace_partitions(gather_days(figures), reports, ["dt"], days)
     published = read_days(spark, reports, REPORT_SCHEMA)
     return published.where(F.col("dt").between(first_day, last_day)).select(figures.columns)
 
 
-def daily_reports(events: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    """The version, channel and study reports of each day in a range, as one long table.
+def daily_reports(events: DataFrame, first_days: DataFrame) -> DataFrame:
+    """The version, channel and study reports of each day of the events, as one long table.
 
     ``report`` is ``active`` (by os and version), ``new`` (by channel), ``started`` or
-    ``finished``. All four come from one aggregation of the range; of the history before it
-    only ``uid`` is read.
+    ``finished``. All four come from one aggregation; ``first_days`` has each user's ``first_dt``.
     """
-    known = events.where(present("uid") & (F.col("dt") <= last_day))
-    first_days = (
-        known.select("uid", "dt").distinct().groupBy("uid").agg(F.min("dt").alias("first_dt"))
-    )
     activity = (
-        known.where((F.col("dt") >= first_day) & parse_day(F.col("dt")).isNotNull())
+        events.where(present("uid") & parse_day(F.col("dt")).isNotNull())
         .groupBy("dt", "uid", "channel", "os", "version")
         .agg(ever(starts_video()).alias("started"), ever(finishes_video()).alias("finished"))
     )
@@ -65,3 +78,14 @@ def daily_reports(events: DataFrame, first_day: str, last_day: str) -> DataFrame
         .groupBy("dt", "report", "channel", "os", "version")
         .agg(F.count_distinct("uid").alias("users"))
     )
+
+
+def _current_first_days(spark: SparkSession, table: str, store: FolderStore) -> DataFrame:
+    """Merge the days that any job has loaded into since the last run, and give all first days."""
+    sizes = {day: place.size() for day, place in partition_folders(spark, table).items()}
+    merged = dict(store.read(MERGED_DAYS).collect())
+    if changed := {day for day, size in sizes.items() if merged.get(day) != size}:
+        noted = small_table(spark, MERGED_DAYS.schema, sizes.items())
+        events = read_some_days(spark, table, changed)
+        store.commit([first_seen_change(events, store), replace(MERGED_DAYS, noted)])
+    return store.read(FIRST_SEEN).select("uid", "first_dt")

@@ -1,14 +1,13 @@
 """The ingest jobs, run on a snapshot folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lessontrail.plans.defaults import LAST_UPLOAD_DAY, REPORT_DAY
-from lessontrail.plans.ingest import day_files, logs, nightly, recovery
+from lessontrail.plans.ingest import day_files, history, logs, nightly, recovery
 from lessontrail.sources.snapshot import Snapshot
 
-# A table that is too large for the usual number of export writers gets one per this many bytes.
-_BYTES_PER_WRITER = 128 << 20
-
 
 def clean_behavior_log(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the day files that cleaning the uploaded log produces."""
@@ -69,9 +68,23 @@ def load_day_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def export_day_files(spark: SparkSession, folder: str) -> DataFrame:
+def export_day_files(
+    spark: SparkSession, folder: str, partitions: int = day_files.EXPORT_WRITERS
+) -> DataFrame:
     """The lines of a lossless comma-separated export of the event table."""
     snapshot = Snapshot(spark, folder)
-    by_size = snapshot.size("user_behavior") // _BYTES_PER_WRITER
-    writers = max(day_files.EXPORT_WRITERS, spark.sparkContext.defaultParallelism, by_size)
-    return day_files.export_day_files(snapshot.events, snapshot.scratch("export"), writers)
+    return day_files.export_day_files(snapshot.events, snapshot.scratch("export"), partitions)
+
+
+def consolidate_event_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One complete event table from all four sources, published in a database of this run."""
+    snapshot, database = Snapshot(spark, folder), f"history_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{place}}", place=snapshot.scratch("database"))
+    return history.consolidate_event_history(
+        snapshot.events,
+        snapshot.day_file_lines,
+        snapshot.log_lines,
+        snapshot.messages,
+        f"{database}.user_behavior",
+        snapshot.scratch("quarantine"),
+    )

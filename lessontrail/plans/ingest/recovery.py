@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lessontrail.operators.parsing import FIELD_COUNT, parse_log_lines, rejected
+from lessontrail.operators.parsing import FIELD_COUNT, parse_log_lines, rejected, valid_events
 from lessontrail.schema import EVENT_FIELDS, EVENT_IDENTITY, NUMERIC_FIELDS
 from lessontrail.sources.scratch import materialize
 
@@ -23,24 +23,21 @@ _TIME_PLACES = [place for place, name in enumerate(EVENT_FIELDS) if name.endswit
 def recover_damaged_lines(log_lines: DataFrame, output: str) -> DataFrame:
     """Mend the invalid log lines that can be mended, and write them to a new folder as a log.
 
-    Lines that ran together are parted after the first one's ten-digit time, a trailing tag is cut
-    off, numbers lose padding and fractions, and milliseconds become seconds. No missing value is
-    filled in. Loading ``output`` like any other log then adds the events that the table lacks.
+    Lines that ran together are parted after the first one's time, a trailing tag is cut off,
+    numbers lose padding and fractions, and milliseconds become seconds. No value is filled in or
+    guessed. Loading ``output`` like any other log then adds the events that the table lacks.
 
     Returns one row per recovered line: its ``log_file``, its event's identity, and the ``damage``,
     which is ``joined_lines``, ``trailing_tag`` or ``number_format``.
     """
     line = F.col("line")
-    damage = (
-        F.when(line.rlike(_JOINED_LINES), "joined_lines")
-        .when(line.rlike(_TAGGED_LINE), "trailing_tag")
-        .otherwise("number_format")
-    )
-    reshaped = F.regexp_replace(F.regexp_replace(line, _TAGGED_LINE, "$1"), _JOINED_LINES, "$1\n$2")
-    single_line = F.explode(F.split(reshaped, "\n"))
+    rejects = materialize(rejected(parse_log_lines(log_lines.select("log_file", "line"))))
+    damage = F.when(line.rlike(_TAGGED_LINE), "trailing_tag").otherwise("number_format")
+    untagged = F.regexp_replace(line, _TAGGED_LINE, "$1")
     mended = (
-        rejected(parse_log_lines(log_lines.select("log_file", "line")))
-        .select("log_file", damage.alias("damage"), single_line.alias("line"))
+        rejects.where(~line.rlike(_JOINED_LINES))
+        .select("log_file", damage.alias("damage"), untagged.alias("line"))
+        .unionByName(_parted(rejects.where(line.rlike(_JOINED_LINES)), valid_events(log_lines)))
         .withColumn("line", F.concat_ws("\t", F.transform(F.split(line, "\t"), _tidy_field)))
     )
     recovered = materialize(parse_log_lines(mended).where(F.col("reason").isNull()))
@@ -48,6 +45,27 @@ def recover_damaged_lines(log_lines: DataFrame, output: str) -> DataFrame:
     return recovered.select("log_file", "damage", *EVENT_IDENTITY)
 
 
+def _parted(joined: DataFrame, events: DataFrame) -> DataFrame:
+    """The two halves of joined lines.
+
+    Three digits after the first half's ten-digit time may be its milliseconds or the start of the
+    next ``uid``. The second half is then kept only if just one reading names a user of the events.
+    """
+    first, rest = (F.regexp_extract("line", _JOINED_LINES, group) for group in (1, 2))
+    readings = {"whole": rest, "shortened": F.substr(rest, F.lit(4))}
+    users = events.select("uid").distinct()
+    for name, reading in readings.items():
+        names_user = F.substring_index(reading, "\t", 1) == F.col(name)
+        joined = joined.join(users.toDF(name), names_user, "left")
+    whole_fits, shortened_fits = (F.col(name).isNotNull() for name in readings)
+    second = (
+        F.when(~rest.rlike(r"\A[0-9]{3}") | (whole_fits & ~shortened_fits), rest)
+        .when(shortened_fits & ~whole_fits, readings["shortened"])
+    )
+    halves = F.explode(F.array_compact(F.array(first, second)))
+    return joined.select("log_file", F.lit("joined_lines").alias("damage"), halves.alias("line"))
+
+
 def _tidy_field(text: Column, place: Column) -> Column:
     number = F.regexp_replace(text, _LOOSE_NUMBER, "$1")
     return (

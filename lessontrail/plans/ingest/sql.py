@@ -5,6 +5,8 @@ from lessontrail.plans.sql_fragments import (
     FIELDS,
     FINISHED,
     MASKED_PHONE,
+    TOPIC_MESSAGES,
+    day_of,
     parsed,
     typed_fields,
     valid,
@@ -38,15 +40,21 @@ FROM bad
 """
 
 _RESHAPED_LINES = f"""(
+WITH known AS (SELECT uid FROM {valid("behavior_log")})
 SELECT log_file, damage, unnest(CASE damage
-    WHEN 'joined_lines' THEN [p[:16] || [p[17][:10]], [p[17][11:]] || p[18:]]
+    WHEN 'joined_lines' THEN [p[:16] || [p[17][:10]]] || CASE
+        WHEN NOT regexp_matches(p[17], '^[0-9]{{13}}') OR fits_seconds > fits_milliseconds
+            THEN [[p[17][11:]] || p[18:]]
+        WHEN fits_milliseconds > fits_seconds THEN [[p[17][14:]] || p[18:]] ELSE [] END
     WHEN 'trailing_tag' THEN [p[:17]] ELSE [p] END) AS pieces
 FROM (
-    SELECT log_file, string_split(rtrim(line, chr(9)), chr(9)) AS p, CASE
+    SELECT *, p[17][11:] IN (FROM known) AS fits_seconds,
+        p[17][14:] IN (FROM known) AS fits_milliseconds, CASE
         WHEN len(p) = 33 AND regexp_matches(p[17], '^[0-9]{{10}}') THEN 'joined_lines'
         WHEN len(p) = 18 AND regexp_matches(p[18], '^[a-z_]+=') THEN 'trailing_tag'
         ELSE 'number_format' END AS damage
-    FROM {parsed("behavior_log")} WHERE NOT valid))"""
+    FROM (SELECT log_file, string_split(rtrim(line, chr(9)), chr(9)) AS p
+          FROM {parsed("behavior_log")} WHERE NOT valid)))"""
 
 _MENDED_LINES = rf"""(
 SELECT log_file, damage, array_to_string(list_transform(
@@ -109,3 +117,23 @@ _QUOTED_FIELDS = ", ".join(
 )
 
 EXPORT_DAY_FILES = f"SELECT dt, concat_ws(',', {_QUOTED_FIELDS}) AS line FROM user_behavior"
+
+_FIELDS_NULLS_FIRST = ", ".join(f"{name} NULLS FIRST" for name in FIELDS.split(","))
+
+CONSOLIDATE_EVENT_HISTORY = f"""
+WITH records AS (
+    SELECT {FIELDS}, 1 AS trust FROM user_behavior
+    UNION ALL SELECT {FIELDS}, 2 FROM ({LOAD_DAY_FILES})
+    UNION ALL SELECT {FIELDS}, 3 FROM {valid("behavior_log")}
+    UNION ALL SELECT {FIELDS}, 4 FROM {valid(TOPIC_MESSAGES)}),
+best AS (
+    SELECT *, count(DISTINCT trust) OVER (PARTITION BY uid, event_key, event_time) AS sources
+    FROM records
+    WHERE uid IS NOT NULL AND event_key IS NOT NULL AND event_time BETWEEN 0 AND 9999999999
+    QUALIFY row_number() OVER (
+        PARTITION BY uid, event_key, event_time ORDER BY trust, {_FIELDS_NULLS_FIRST}) = 1)
+SELECT * EXCLUDE (trust, sources) REPLACE ({MASKED_PHONE} AS phone), {day_of("event_time")} AS dt,
+    ['user_behavior', 'day_files', 'behavior_log', 'behavior_messages'][trust] AS source,
+    sources::INT AS source_count
+FROM best
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessontrail.plans.defaults import LAST_LOADED_DAY, REPORT_DAY
-from lessontrail.plans.learning import feedback, paths, viewings
+from lessontrail.plans.learning import courses, feedback, paths, viewings
 from lessontrail.sources.snapshot import Snapshot
 
 
@@ -69,3 +69,27 @@ def video_order_reach(spark: SparkSession, folder: str) -> DataFrame:
 def related_videos(spark: SparkSession, folder: str) -> DataFrame:
     """The five videos with the most similar audience to each video."""
     return paths.related_videos(Snapshot(spark, folder).events)
+
+
+def quiz_completion_by_video(spark: SparkSession, folder: str) -> DataFrame:
+    """Each lesson's viewers, quiz starters and quiz submitters."""
+    snapshot = Snapshot(spark, folder)
+    return courses.quiz_completion_by_video(snapshot.events, snapshot.videos)
+
+
+def course_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each learner has come in each course, and their next video."""
+    snapshot = Snapshot(spark, folder)
+    return courses.course_progress(snapshot.events, snapshot.videos)
+
+
+def course_survival(spark: SparkSession, folder: str, today: str = LAST_LOADED_DAY) -> DataFrame:
+    """The share of each course's learners that stays beyond each lesson."""
+    snapshot = Snapshot(spark, folder)
+    return courses.course_survival(snapshot.events, snapshot.videos, today)
+
+
+def video_length_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each video's reported lengths against the catalog's, and the finishes that they change."""
+    snapshot = Snapshot(spark, folder)
+    return courses.audit_video_lengths(snapshot.events, snapshot.videos)

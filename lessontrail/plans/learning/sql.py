@@ -3,12 +3,9 @@
 from lessontrail.plans.sql_fragments import DATE, FINISHED, day_of
 
 STUDY_FEEDBACK = f"""
-SELECT sum(watched)::BIGINT AS watch_video_count, sum(completed)::BIGINT AS complete_video_count
-FROM (
-    SELECT count(DISTINCT uid) AS watched, 0 AS completed
-    FROM user_behavior WHERE dt = '20190413' AND event_key = 'startVideo'
-    UNION ALL
-    SELECT 0, count(DISTINCT uid) FROM user_behavior WHERE dt = '20190413' AND {FINISHED})
+SELECT count(DISTINCT uid) FILTER (event_key = 'startVideo') AS watch_video_count,
+    count(DISTINCT uid) FILTER ({FINISHED}) AS complete_video_count
+FROM user_behavior WHERE dt = '20190413'
 """
 
 STUDY_FEEDBACK_BY_VIDEO = f"""
@@ -162,3 +159,81 @@ SELECT video_id,
     related_id, shared_users, similarity
 FROM pairs QUALIFY place <= 5
 """
+
+QUIZ_COMPLETION_BY_VIDEO = """
+WITH timed AS (
+    SELECT uid, event_key, video_id, event_time::HUGEINT AS second FROM user_behavior
+    WHERE uid IS NOT NULL AND event_time IS NOT NULL),
+viewed AS (FROM timed WHERE event_key IN ('startVideo', 'endVideo') AND video_id IS NOT NULL),
+begun AS (SELECT DISTINCT uid, second FROM timed WHERE event_key = 'startQuiz'),
+quizzes AS (
+    SELECT begun.*, video_id
+    FROM begun JOIN viewed
+        ON begun.uid = viewed.uid AND begun.second - viewed.second BETWEEN 0 AND 1800
+    QUALIFY row_number() OVER (PARTITION BY begun.uid, begun.second
+        ORDER BY viewed.second DESC, event_key != 'endVideo', video_id) = 1),
+submitted AS (
+    SELECT timed.uid, max(begun.second) AS second
+    FROM timed JOIN begun
+        ON timed.uid = begun.uid AND timed.second - begun.second BETWEEN 0 AND 1800
+    WHERE event_key = 'submitQuiz' GROUP BY timed.uid, timed.second)
+SELECT *, quiz_submitters / nullif(quiz_starters, 0) AS completion_rate
+FROM (
+    SELECT video_id, course_id, lesson_no,
+        (SELECT count(DISTINCT uid) FROM viewed WHERE video_id = listed.video_id) AS viewers,
+        (SELECT count(DISTINCT uid) FROM quizzes WHERE video_id = listed.video_id) AS quiz_starters,
+        (SELECT count(DISTINCT uid) FROM quizzes SEMI JOIN submitted USING (uid, second)
+         WHERE video_id = listed.video_id) AS quiz_submitters
+    FROM video_catalog AS listed)
+"""
+
+COURSE_PROGRESS = f"""
+WITH seen AS (
+    SELECT uid, video_id, bool_or({FINISHED}) AS finished, max(event_time) AS last_time
+    FROM user_behavior WHERE uid IS NOT NULL AND event_key IN ('startVideo', 'endVideo')
+    GROUP BY ALL)
+SELECT uid, course_id, count(*) AS course_videos, count(seen.video_id) AS seen_videos,
+    count(*) FILTER (finished) AS finished_videos, finished_videos / course_videos AS progress,
+    first(video_id ORDER BY lesson_no, video_id) FILTER (finished IS NOT TRUE) AS next_video_id,
+    max(last_time) AS last_time
+FROM (SELECT DISTINCT uid, course_id FROM seen JOIN video_catalog USING (video_id))
+    JOIN video_catalog USING (course_id) LEFT JOIN seen USING (uid, video_id)
+GROUP BY uid, course_id
+"""
+
+COURSE_SURVIVAL = f"""
+WITH placed AS (
+    SELECT *, min(lesson_no) OVER same AS first_no, max(lesson_no) OVER same AS last_no
+    FROM video_catalog WINDOW same AS (PARTITION BY course_id)),
+learners AS (
+    SELECT course_id, max(lesson_no) AS furthest,
+        furthest < last_no AND max(dt) < '20190401' AS is_gone
+    FROM user_behavior JOIN placed USING (video_id)
+    WHERE event_key = 'startVideo' AND uid IS NOT NULL AND {DATE} <= DATE '2019-04-14'
+    GROUP BY uid, course_id, first_no, last_no HAVING min(lesson_no) = first_no)
+SELECT *, product(if(reached = 0, 1, 1 - dropped / reached))
+    OVER (PARTITION BY course_id ORDER BY lesson_no) AS survival
+FROM (
+    SELECT course_id, lesson_no, count(*) FILTER (furthest >= lesson_no) AS reached,
+        count(*) FILTER (furthest = lesson_no AND is_gone) AS dropped
+    FROM (SELECT DISTINCT course_id, lesson_no FROM placed) LEFT JOIN learners USING (course_id)
+    GROUP BY ALL)
+"""
+
+VIDEO_LENGTH_AUDIT = """
+WITH ends AS (
+    SELECT video_id, video_length, end_video_time::HUGEINT - start_video_time AS watched,
+        count(video_length) OVER (PARTITION BY video_id, video_length) AS votes
+    FROM user_behavior WHERE event_key = 'endVideo' AND video_id IS NOT NULL),
+judged AS (
+    SELECT *, (watched >= video_length) IS TRUE AS by_app,
+        (watched >= true_length) IS TRUE AS truly
+    FROM ends FULL JOIN video_catalog USING (video_id))
+SELECT video_id, course_id IS NOT NULL AS listed, true_length, count(votes) AS end_rows,
+    first(video_length ORDER BY votes DESC, video_length) AS usual_length,
+    if(true_length IS NULL, NULL, count(votes) FILTER (video_length IS DISTINCT FROM true_length))
+        AS wrong_length_rows,
+    if(true_length IS NULL, NULL, count(*) FILTER (by_app AND NOT truly)) AS false_finishes,
+    if(true_length IS NULL, NULL, count(*) FILTER (truly AND NOT by_app)) AS missed_finishes
+FROM judged GROUP BY video_id, course_id, true_length
+"""

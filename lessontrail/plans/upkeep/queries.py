@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lessontrail.functions.days import SITE_ZONE
-from lessontrail.plans.upkeep import quality, repairs
+from lessontrail.plans.defaults import LAST_LOADED_DAY
+from lessontrail.plans.upkeep import erasure, quality, repairs, retention
+from lessontrail.schema import EVENT_COLUMNS
+from lessontrail.sources.results import FLAGGED_USERS, MEMBERS
 from lessontrail.sources.snapshot import Snapshot
+from lessontrail.sources.tables import create_days, read_days
 
 
 def mask_stored_phones(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,3 +36,39 @@ def behavior_table_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repair_needs_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's repeated, misfiled, unmasked and unidentified rows."""
     return quality.repair_needs_by_day(Snapshot(spark, folder).events)
+
+
+def compact_event_days(
+    spark: SparkSession, folder: str, file_rows: int = repairs.FILE_ROWS
+) -> DataFrame:
+    """The loaded events once their small files are merged, with each day's numbers of files."""
+    table = Snapshot(spark, folder).copy_loaded_table()
+    report = repairs.compact_event_days(spark, table, file_rows)
+    return read_days(spark, table).join(report, "dt").select(*EVENT_COLUMNS, *report.columns[1:])
+
+
+def erase_users(spark: SparkSession, folder: str) -> DataFrame:
+    """What carrying out the erasure requests takes from each table and day."""
+    snapshot = Snapshot(spark, folder)
+    loaded_table = snapshot.scratch("event_files")
+    create_days(snapshot.loaded_events, loaded_table)
+    return erasure.erase_users(
+        snapshot.erasure_requests,
+        snapshot.copy_event_table(),
+        loaded_table,
+        snapshot.copy_log_by_day(),
+        snapshot.copy_day_files(),
+        snapshot.copy_store(MEMBERS, FLAGGED_USERS, keep_commits=0),
+    )
+
+
+def roll_up_expired_days(
+    spark: SparkSession,
+    folder: str,
+    today: str = LAST_LOADED_DAY,
+    keep_days: int = retention.KEEP_DAYS,
+) -> DataFrame:
+    """The summary that takes the place of the event table's expired days."""
+    snapshot = Snapshot(spark, folder)
+    table, summary = snapshot.copy_event_table(), snapshot.scratch("summary")
+    return retention.roll_up_expired_days(spark, table, summary, today, keep_days)

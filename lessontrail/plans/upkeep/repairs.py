@@ -8,8 +8,11 @@ from lessontrail.functions.events import present
 from lessontrail.functions.text import mask_phone
 from lessontrail.operators.dedup import TIME_FIRST_IDENTITY
 from lessontrail.schema import EVENT_COLUMNS, EVENT_DETAILS, EVENT_IDENTITY, EVENT_SCHEMA
+from lessontrail.sources.rewriting import DayTable
 from lessontrail.sources.scratch import materialize
-from lessontrail.sources.tables import create_days, days_of, gather_days, read_days, rewrite_days
+from lessontrail.sources.tables import create_days, days_of, gather_days, read_days
+
+FILE_ROWS = 50_000
 
 
 def mask_stored_phones(spark: SparkSession, table: str) -> DataFrame:
@@ -18,10 +21,11 @@ def mask_stored_phones(spark: SparkSession, table: str) -> DataFrame:
     Only the days that hold such a number are rewritten, and nothing may load into them meanwhile.
     Returns the day and identity of each row that changed, with the masked ``phone``.
     """
-    masked = mask_phone(F.col("phone"))
+    stored, masked = DayTable(spark, table), mask_phone(F.col("phone"))
+    stored.recover()
     exposed = read_days(spark, table).where(masked != F.col("phone"))
     changed = materialize(exposed.select("dt", *EVENT_IDENTITY, masked.alias("phone")))
-    rewrite_days(spark, table, days_of(changed), lambda rows: rows.withColumn("phone", masked))
+    stored.rewrite(stored.row_counts(days_of(changed)), lambda rows: rows.withColumn("phone", masked))
     return changed
 
 
@@ -63,22 +67,30 @@ def dedup_event_table(events: DataFrame, output: str) -> DataFrame:
     return stored.select(unique.columns)
 
 
-def compact_event_days(
-    spark: SparkSession, table: str, min_files: int = 8, small_bytes: int = 4 << 20
-) -> DataFrame:
+def compact_event_days(spark: SparkSession, table: str, file_rows: int = FILE_ROWS) -> DataFrame:
     """Merge the many small files that streaming and late loads leave in the event table.
 
-    A day is rewritten if it has at least ``min_files`` files and their mean size is under
-    ``small_bytes``. Nothing may load into the table meanwhile. Returns those days, with the
-    ``files`` and ``bytes`` that they had.
+    A day may have one file per ``file_rows`` rows, rounded up, and is rewritten if it has more.
+    No row changes, and nothing may load into the table meanwhile. Returns each day's
+    ``files_before``, whether it was ``compacted``, and its ``files_after``.
     """
-    fragmented = materialize(
-        read_days(spark, table)
-        .select("dt", "_metadata.file_name", "_metadata.file_size")
-        .distinct()
-        .groupBy("dt")
-        .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
-        .where((F.col("files") >= min_files) & (F.col("bytes") < F.col("files") * small_bytes))
+
+    def layout() -> DataFrame:
+        by_file = read_days(spark, table).groupBy("dt", "_metadata.file_name").count()
+        return by_file.groupBy("dt").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+
+    stored = DayTable(spark, table)
+    stored.recover()
+    before = materialize(layout().withColumn("allowed", F.ceil(F.col("rows") / file_rows)))
+    fragmented = before.where("files > allowed").collect()
+
+    def deal(rows: DataFrame) -> DataFrame:
+        days, _, _, allowed = map(list, zip(*fragmented))
+        files = F.map_from_arrays(F.lit(days), F.lit(allowed))[F.col("dt")]
+        dealt = rows.repartition("dt", F.pmod(F.xxhash64(*EVENT_IDENTITY), files))
+        return dealt.sortWithinPartitions("dt", "event_time")
+
+    stored.rewrite({day.dt: day.rows for day in fragmented}, arrange=deal)
+    return before.selectExpr("dt", "files AS files_before", "files > allowed AS compacted").join(
+        materialize(layout().selectExpr("dt", "files AS files_after")), "dt"
     )
-    rewrite_days(spark, table, days_of(fragmented), gather_days)
-    return fragmented

@@ -1,6 +1,6 @@
 """What the upkeep queries return, in DuckDB SQL over the snapshot's tables."""
 
-from lessontrail.plans.sql_fragments import FIELDS, MASKED_PHONE, day_of
+from lessontrail.plans.sql_fragments import DATE, FIELDS, FINISHED, MASKED_PHONE, day_of
 
 MASK_STORED_PHONES = f"""
 SELECT dt, uid, event_key, event_time, {MASKED_PHONE} AS phone
@@ -51,3 +51,23 @@ FROM (
     FROM user_behavior)
 GROUP BY dt
 """
+
+ERASE_USERS = """
+SELECT store, dt, count(erased) AS erased_rows, count(DISTINCT erased) AS erased_users,
+    count(*) - erased_rows AS kept_rows, erased_rows > 0 AS rewritten
+FROM (
+    SELECT 'user_behavior' AS store, dt, uid FROM user_behavior
+    UNION ALL SELECT 'event_files', dt, uid FROM event_files
+    UNION ALL SELECT 'behavior_log', upload_dt, split_part(line, chr(9), 1) FROM behavior_log
+    UNION ALL SELECT 'day_files', file_name, split_part(line, ',', 1) FROM day_files
+    UNION ALL SELECT 'vip_users', 'all', uid FROM vip_users
+    UNION ALL SELECT 'unpayment_record', 'all', uid FROM unpayment_record)
+LEFT JOIN (SELECT DISTINCT uid AS erased FROM erasure_requests WHERE uid != '') ON uid = erased
+GROUP BY store, dt
+"""
+
+ROLL_UP_EXPIRED_DAYS = f"""
+SELECT dt, uid, channel, os, version, count(*) AS event_rows,
+    bool_or(event_key = 'startVideo') IS TRUE AS started, bool_or({FINISHED}) IS TRUE AS finished
+FROM user_behavior WHERE {DATE} < DATE '2019-03-15' GROUP BY ALL
+"""

@@ -35,10 +35,14 @@ MESSAGE_SCHEMA = (
 )
 BEHAVIOR_TOPIC = "user_behavior"
 
+VIDEO_SCHEMA = "video_id string, course_id bigint, lesson_no int, true_length int"
+
 # Values of event_key.
 SIGN_UP = "signUp"
 START_VIDEO = "startVideo"
 END_VIDEO = "endVideo"
+START_QUIZ = "startQuiz"
+SUBMIT_QUIZ = "submitQuiz"
 ENTER_ORDER_PAGE = "enterOrderPage"
 COMPLETE_ORDER = "completeOrder"
 

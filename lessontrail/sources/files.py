@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = (".", "_")
+
 
 class Location:
     """A file or folder, addressed by a path or URI."""
@@ -35,7 +37,19 @@ class Location:
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def file_names(self) -> list[str]:
+        """Names of the visible files at or anywhere below this path, which may be a glob."""
+        names, waiting = [], list(self._system.globStatus(self._path) or [])
+        while waiting:
+            entry = waiting.pop()
+            if entry.isFile():
+                names.append(entry.getPath().getName())
+                continue
+            inside = self._system.listStatus(entry.getPath())
+            waiting += [one for one in inside if not one.getPath().getName().startswith(_HIDDEN)]
+        return names
 
     def is_partitioned_by(self, column: str) -> bool:
         """Whether this is a folder with a subfolder per value of the column."""
@@ -81,6 +95,16 @@ class OwnLocation(Location):
         if self.exists():
             raise FileExistsError(path)
 
+    def holds(self, place: Location) -> bool:
+        """Whether another place lies inside this one, and so was made by this run too."""
+        return place.uri.startswith(f"{self.uri}/")
+
+    def remove_part(self, place: Location) -> None:
+        """Remove a file or folder that this run has put inside here."""
+        if not self.holds(place):
+            raise PermissionError(f"{place.path} was not made by this run")
+        self._system.delete(place._path, True)
+
     def remove(self) -> None:
         """Remove what this run has put here."""
         self._system.delete(self._path, True)

@@ -9,12 +9,13 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from lessontrail.session import session_settings
-from lessontrail.sources.files import OwnLocation
+from lessontrail.sources.files import Location, OwnLocation
 
 # Once a step's result is written, its shuffle files only take up the executors' disks.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _SHORT_LIVED: ContextVar[list[OwnLocation] | None] = ContextVar("short_lived", default=None)
+_LASTING: list[OwnLocation] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,11 +36,21 @@ def new_workspace(spark: SparkSession) -> str:
     workspace.make_folder()
     if (short_lived := _SHORT_LIVED.get()) is None:
         workspace.remove_at_exit()
+        _LASTING.append(workspace)
     else:
         short_lived.append(workspace)
     return workspace.path
 
 
+def remove_if_own(place: Location) -> bool:
+    """Remove a folder only if it lies in a workspace of this run, and tell whether it did."""
+    for workspace in _LASTING:
+        if place.path.startswith(f"{workspace.path}/"):
+            workspace.remove_part(place)
+            return True
+    return False
+
+
 @contextmanager
 def short_lived_workspaces() -> Iterator[None]:
     """Remove the workspaces made in this block when it ends, as an endless stream must."""
@@ -53,6 +64,15 @@ def short_lived_workspaces() -> Iterator[None]:
             workspace.remove()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows with the executors while a block uses them; what is lost is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute the rows once and cut their lineage by writing them to shared storage.
 

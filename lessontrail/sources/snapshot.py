@@ -7,9 +7,10 @@ workspace, so every job can be tried on a snapshot without touching it.
 import uuid
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from lessontrail.schema import EVENT_SCHEMA, MESSAGE_SCHEMA
+from lessontrail.schema import EVENT_SCHEMA, MESSAGE_SCHEMA, VIDEO_SCHEMA
 from lessontrail.sources.files import Location
 from lessontrail.sources.results import MEMBERS
 from lessontrail.sources.scratch import new_workspace
@@ -49,6 +50,21 @@ class Snapshot:
         """The address database."""
         return self._read("ip_ranges", "ip_lo bigint, ip_hi bigint, region string")
 
+    @property
+    def videos(self) -> DataFrame:
+        """The video catalog."""
+        return self._read("video_catalog", VIDEO_SCHEMA)
+
+    @property
+    def loaded_events(self) -> DataFrame:
+        """A second event table, with the ``file_id`` that a streaming loader put each row in."""
+        return self._read("event_files", f"file_id bigint, {EVENT_SCHEMA}")
+
+    @property
+    def erasure_requests(self) -> DataFrame:
+        """The users who have asked to be forgotten."""
+        return self._read("erasure_requests", "uid string")
+
     @property
     def members(self) -> DataFrame:
         """The member list."""
@@ -58,10 +74,6 @@ class Snapshot:
         """A result table as it stood when the snapshot was taken."""
         return self._read(table.name, table.schema)
 
-    def size(self, name: str) -> int:
-        """Bytes that one of the snapshot's tables takes on disk."""
-        return self._location(name).size()
-
     def scratch(self, name: str) -> str:
         """A path in this object's private workspace."""
         return f"{self._workspace}/{name}"
@@ -93,6 +105,22 @@ class Snapshot:
         create_days(self.events, folder)
         return folder
 
+    def copy_loaded_table(self) -> str:
+        """Path of a copy of the loaded events, with a data file for each day and ``file_id``."""
+        folder, file = self.scratch("event_files"), ["dt", "file_id"]
+        number = F.row_number().over(Window.partitionBy("dt").orderBy("file_id"))
+        files = self.loaded_events.select(file).distinct().withColumn("number", number)
+        writers = files.select(F.max("number")).first()[0] or 1
+        dealt = self.loaded_events.join(files, file).repartitionById(writers, "number")
+        create_days(dealt.drop("file_id", "number"), folder)
+        return folder
+
+    def copy_log_by_day(self) -> str:
+        """Path of the uploaded log as text files in a folder per ``upload_dt``."""
+        folder = self.scratch("log_by_day")
+        self.log_lines.select("line", "upload_dt").write.partitionBy("upload_dt").text(folder)
+        return folder
+
     def copy_log_files(self) -> str:
         """Path of the uploaded log as text files."""
         folder = self.scratch("log")
@@ -106,9 +134,9 @@ class Snapshot:
         lines.write.partitionBy("dt").text(folder)
         return folder
 
-    def copy_store(self, *tables: Table) -> FolderStore:
+    def copy_store(self, *tables: Table, **options: int) -> FolderStore:
         """A result store that starts out with copies of the given tables."""
-        store = FolderStore(self.spark, self.scratch("store"))
+        store = FolderStore(self.spark, self.scratch("store"), **options)
         if tables:
             store.commit([replace(table, self.result(table)) for table in tables])
         return store

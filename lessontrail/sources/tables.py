@@ -1,14 +1,20 @@
 """Tables that are kept in one folder per day."""
 
-from collections.abc import Callable
+from collections.abc import Collection, Iterable, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lessontrail.schema import EVENT_SCHEMA
 from lessontrail.sources.files import Location
 
+# How Spark names the partition folder of empty text.
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
@@ -16,6 +22,13 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(nothing).select("row.*").limit(0)
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows of this process, such as one per day, in a form that needs no Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
 def from_folder_name(column: str) -> Column:
     """A partition column that is never null. Spark reads the folder of empty text back as null."""
     return F.coalesce(column, F.lit("")).alias(column)
@@ -33,6 +46,24 @@ def read_days_if_any(spark: SparkSession, folder: str, schema: str = EVENT_SCHEM
     return empty_table(spark, schema)
 
 
+def partition_folders(spark: SparkSession, folder: str, column: str = "dt") -> dict[str, Location]:
+    """The folder of each stored value of a table's first partition column."""
+    table, prefix = Location(spark, folder), f"{column}="
+    names = (name for name in table.names() if name.startswith(prefix))
+    return {unquote(name[len(prefix) :]).replace(_UNNAMED, ""): table / name for name in names}
+
+
+def read_some_days(
+    spark: SparkSession, folder: str, days: Collection[str], schema: str = EVENT_SCHEMA
+) -> DataFrame:
+    """Those of the days that are stored, without even listing the files of the others."""
+    paths = [place.path for day, place in partition_folders(spark, folder).items() if day in days]
+    if not paths:
+        return empty_table(spark, schema)
+    stored = spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+    return stored.withColumn("dt", from_folder_name("dt"))
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """Read a Parquet path, told by its slash, or else a catalog table."""
     return spark.read.parquet(table) if "/" in table else spark.table(table)
@@ -56,6 +87,25 @@ def overwrite_partitions(rows: DataFrame, folder: str, *by: str, form: str = "pa
     writer.partitionBy(*by).format(form).save(folder)
 
 
+def replace_partitions(
+    rows: DataFrame, folder: str, by: Sequence[str], values: Collection[str], form: str = "parquet"
+) -> None:
+    """Make the rows the whole content of the given ``values`` of the first partition column.
+
+    Unlike ``overwrite_partitions``, this also writes the stored partitions whose new content is
+    no row at all, so that nothing stale survives a second load.
+    """
+    stored = partition_folders(rows.sparkSession, folder, by[0])
+    places = [place for value, place in stored.items() if value in values]
+    for _ in by[1:]:
+        places = [place / name for place in places for name in place.names()]
+    files_before = [place.names() for place in places]
+    overwrite_partitions(rows, folder, *by, form=form)
+    for place, files in zip(places, files_before):
+        if place.names() == files:
+            rows.drop(*by).limit(0).write.save(place.path, form, "overwrite")
+
+
 def gather_days(rows: DataFrame) -> DataFrame:
     """Prepare rows of mixed days for writing: a quiet day in one task, a busy one in many.
 
@@ -69,20 +119,6 @@ def replace_days(rows: DataFrame, folder: str, form: str = "parquet") -> None:
     overwrite_partitions(rows, folder, "dt", form=form)
 
 
-def rewrite_days(
-    spark: SparkSession, folder: str, days: list[str], change: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Replace some stored days with ``change`` of their rows, keeping every stored column.
-
-    Nothing else may write to these days meanwhile.
-    """
-    if not days:
-        return
-    stored = spark.read.parquet(folder, mergeSchema=True).drop("dt").schema
-    rows = read_days(spark, folder, f"{stored.toDDL()}, dt string")
-    replace_days(change(rows.where(F.col("dt").isin(days))), folder)
-
-
 def create_days(rows: DataFrame, folder: str) -> None:
     """Write a new table; fail if the folder exists, where stale days could survive."""
     rows.write.partitionBy("dt").parquet(folder)
@@ -93,6 +129,11 @@ def append_days(rows: DataFrame, folder: str) -> None:
     rows.write.mode("append").partitionBy("dt").parquet(folder)
 
 
+def in_time_order(events: DataFrame) -> DataFrame:
+    """Like ``gather_days``, and sorted, so that a later search by time can skip row groups."""
+    return gather_days(events).sortWithinPartitions("dt", "event_time")
+
+
 def days_of(rows: DataFrame) -> list[str]:
-    """The days that the rows fall on: one short value per partition folder."""
+    """The days of rows that are read from or bound for a day table: one value per folder."""
     return [row.dt for row in rows.select("dt").distinct().collect()]

@@ -1,13 +1,22 @@
 """Raw logs, day files, and the quarantine for lines that cannot be loaded."""
 
 import hashlib
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lessontrail.sources.files import Location
-from lessontrail.sources.tables import from_folder_name, overwrite_partitions
+from lessontrail.sources.tables import (
+    from_folder_name,
+    overwrite_partitions,
+    partition_folders,
+    replace_partitions,
+)
+
+_QUARANTINE_FOLDERS = ("load", "reason")
+_LOAD_ID_DIGITS = 16
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,14 +38,39 @@ def read_named_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_lines(spark, path).select(F.url_decode(encoded).alias(name), "line")
 
 
+def file_names(spark: SparkSession, path: str, name: str) -> set[str]:
+    """The names of the files that ``read_named_lines`` reads, also of those without a line."""
+    return set(partition_folders(spark, path, name) or Location(spark, path).file_names())
+
+
+def read_uploaded_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, with an ``upload`` that differs for each file and each version of it."""
+    changed = F.unix_micros("_metadata.file_modification_time")
+    upload = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed)
+    return read_lines(spark, path).withColumn("upload", upload)
+
+
 def write_quarantine(rejects: DataFrame, folder: str, origin: str) -> None:
     """Set rejected lines aside, in one folder per ``reason``.
 
     ``origin`` says where they came from, such as an input path. Loading the same origin again
-    replaces its rejects instead of repeating them, and those of other loads stay.
+    replaces all its rejects, whatever their reason, and those of other loads stay.
     """
-    marked = rejects.withColumn("load", F.lit(_load_id(origin)))
-    overwrite_partitions(marked, folder, "load", "reason")
+    replace_rejects(rejects, folder, F.lit(origin), [origin])
+
+
+def replace_rejects(
+    rejects: DataFrame, folder: str, origin: Column, origins: Collection[str]
+) -> None:
+    """Like ``write_quarantine``, for a load that replaces several ``origins`` at once."""
+    marked = rejects.withColumn("load", _load_column(origin))
+    replace_partitions(marked, folder, _QUARANTINE_FOLDERS, set(map(_load_id, origins)))
+
+
+def add_rejects(rejects: DataFrame, folder: str) -> None:
+    """Set aside the rejects of each ``upload`` once, however often it is loaded."""
+    marked = rejects.withColumn("load", _load_column(F.col("upload")))
+    overwrite_partitions(marked, folder, *_QUARANTINE_FOLDERS)
 
 
 def read_quarantine(spark: SparkSession, folder: str, origin: str, schema: StructType) -> DataFrame:
@@ -47,4 +81,8 @@ def read_quarantine(spark: SparkSession, folder: str, origin: str, schema: Struc
 
 def _load_id(origin: str) -> str:
     """A folder name for an origin, which may be too long to be one itself."""
-    return hashlib.sha256(origin.encode()).hexdigest()[:16]
+    return hashlib.sha256(origin.encode()).hexdigest()[:_LOAD_ID_DIGITS]
+
+
+def _load_column(origin: Column) -> Column:
+    return F.sha2(origin, 256).substr(1, _LOAD_ID_DIGITS)

@@ -2,14 +2,15 @@
 
 A copy of an event may come weeks after it, and remembering every event in streaming state
 would duplicate the table. So the table is the memory: a batch is compared with the stored keys
-of just the days that it touches. That also makes a replayed batch add nothing.
+of just the days that it touches, and in their files, which are sorted by time, of just the row
+groups that hold its times. That also makes a replayed batch add nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lessontrail.operators.dedup import not_yet_stored, one_per_event
+from lessontrail.operators.dedup import not_yet_stored, one_per_event, times_of
 from lessontrail.operators.parsing import (
     accepted,
     parse_log_lines,
@@ -17,17 +18,17 @@ from lessontrail.operators.parsing import (
     rejected,
     valid_events,
     with_event_day,
+    without_valid_lines,
 )
 from lessontrail.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from lessontrail.sources.files import Location
-from lessontrail.sources.scratch import materialize
+from lessontrail.sources.scratch import cached, materialize
 from lessontrail.sources.store import Batch, Change, ResultStore, Table, upsert
 from lessontrail.sources.tables import (
     append_days,
     days_of,
     from_folder_name,
-    gather_days,
-    read_days,
+    in_time_order,
+    read_some_days,
 )
 from lessontrail.sources.text_files import write_quarantine
 from lessontrail.streaming.runner import commit_each_batch, for_each_batch, read_topic
@@ -50,10 +51,12 @@ def start_cleaning_events(
     """
 
     def load(messages: DataFrame, batch: Batch) -> None:
-        parsed = parse_log_lines(messages)
-        write_quarantine(rejected(parsed), quarantine, origin=f"{batch.run_id}/{batch.number}")
-        first = one_per_event(accepted(parsed), prefer=["append_time", "part_id", "msg_offset"])
-        _append_new(ready_to_store(first, settings.zone).select(*EVENT_COLUMNS), table)
+        with cached(without_valid_lines(parse_log_lines(messages))) as parsed:
+            write_quarantine(rejected(parsed), quarantine, origin=f"{batch.run_id}/{batch.number}")
+            first = one_per_event(accepted(parsed), prefer=["append_time", "part_id", "msg_offset"])
+            new = not_yet_stored(first, _stored_near(accepted(parsed), table, settings.zone))
+            events = ready_to_store(new, settings.zone).select(*EVENT_COLUMNS)
+            append_days(in_time_order(events), table)
 
     return for_each_batch(read_topic(spark, settings), settings, load)
 
@@ -68,10 +71,13 @@ def start_loading_log_files(
     """
 
     def changes(lines: DataFrame, _: Batch) -> list[Change]:
-        events = valid_events(lines)
-        first = ready_to_store(one_per_event(events, prefer=["upload_dt"]), settings.zone)
-        _append_new(first.select(*EVENT_COLUMNS, "upload_dt"), table)
-        report = _upload_report(with_event_day(events, settings.zone), table, store.read(UPLOADS))
+        with cached(valid_events(lines)) as valid:
+            first = one_per_event(valid, prefer=["upload_dt"])
+            new = not_yet_stored(first, _stored_near(valid, table, settings.zone))
+            events = ready_to_store(new, settings.zone).select(*EVENT_COLUMNS, "upload_dt")
+            append_days(in_time_order(events), table)
+            arrived = with_event_day(valid, settings.zone)
+            report = _upload_report(arrived, table, store.read(UPLOADS))
         return [upsert(UPLOADS, report)]
 
     files = spark.readStream.schema("line string, upload_dt string").text(landing)
@@ -86,9 +92,11 @@ def _upload_report(events: DataFrame, table: str, earlier: DataFrame) -> DataFra
     """
     key = list(UPLOADS.key)
     arrived = materialize(events.groupBy(key).agg(F.count("*").alias("arrived")))
+    uploads = [row.upload_dt for row in arrived.select("upload_dt").distinct().collect()]
+    schema = f"{EVENT_SCHEMA}, upload_dt string"
     loaded = (
-        read_days(events.sparkSession, table, f"{EVENT_SCHEMA}, upload_dt string")
-        .where(F.col("dt").isin(days_of(arrived)))
+        read_some_days(events.sparkSession, table, days_of(arrived), schema)
+        .where(F.col("upload_dt").isin(uploads))
         .groupBy(from_folder_name("upload_dt"), "dt")
         .agg(F.count("*").alias("loaded"))
     )
@@ -96,14 +104,7 @@ def _upload_report(events: DataFrame, table: str, earlier: DataFrame) -> DataFra
     return arrived.join(loaded, key, "left").join(earlier, key, "left").selectExpr(*key, *totals)
 
 
-def _append_new(events: DataFrame, table: str) -> None:
-    spark = events.sparkSession
-    if not Location(spark, table).exists():
-        append_days(gather_days(events), table)
-        return
-    events.persist()
-    try:
-        same_days = read_days(spark, table).where(F.col("dt").isin(days_of(events)))
-        append_days(gather_days(not_yet_stored(events, same_days)), table)
-    finally:
-        events.unpersist()
+def _stored_near(events: DataFrame, table: str, zone: str) -> DataFrame:
+    """The stored rows among which a copy of one of the events could be."""
+    days = days_of(with_event_day(events, zone))
+    return read_some_days(events.sparkSession, table, days).where(times_of(events))

@@ -27,8 +27,9 @@ BURSTS = Table(
 )
 TRIGGER_HITS = Table(
     "order_hits_per_trigger",
-    "run_id string, batch_no bigint, uid string, hits bigint",
-    ("run_id", "batch_no", "uid"),
+    "run_id string, batch_no bigint, trigger_start bigint, trigger_end bigint, uid string,"
+    " hits bigint",
+    ("run_id", "batch_no", "trigger_start", "uid"),
 )
 
 _MASK_BITS = 64
@@ -105,17 +106,24 @@ def start_order_hits_per_trigger(
     members: MemberList,
     min_hits: int = BURST_HITS,
 ) -> StreamingQuery:
-    """Record in ``TRIGGER_HITS`` the non-members with many hits in a single micro-batch.
+    """Record in ``TRIGGER_HITS`` the non-members with many hits in what one trigger picks up.
 
-    This needs no state, but it means a burst only while the job keeps up: a batch that catches
-    up on hours of messages also flags users who were merely persistent.
+    This needs no state. Live triggers fire at multiples of the batch interval, and one that has to
+    catch up is cut into the spans of arrival that they would have seen, so a backlog flags nobody
+    for merely being persistent. ``trigger_start`` and ``trigger_end`` give that span.
     """
 
     def changes(hits: DataFrame, batch: Batch) -> list[Change]:
-        eager = hits.groupBy("uid").agg(F.count("*").alias("hits")).where(F.col("hits") >= min_hits)
+        eager = (
+            hits.groupBy("trigger_start", "uid")
+            .agg(F.count("*").alias("hits"))
+            .where(F.col("hits") >= min_hits)
+            .withColumn("trigger_end", F.col("trigger_start") + settings.batch_seconds)
+        )
         return [upsert(TRIGGER_HITS, with_batch(without_members(eager, members()), batch))]
 
-    hits = _hits(spark, settings).select("uid")
+    trigger_start = floor_to(F.unix_seconds("append_time"), settings.batch_seconds)
+    hits = _hits(spark, settings).select(trigger_start.alias("trigger_start"), "uid")
     return commit_each_batch(hits, settings, store, changes, output_mode="append")
 
 

@@ -1,7 +1,6 @@
 """The streaming jobs, run to the end of a snapshot folder's stored traffic.
 
-``deliveries`` sets in how many steps, with a stop after each, the traffic is fed to the job. By
-default that follows from its size.
+``batch_messages`` sets about how many messages or lines the job is fed between two stops.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,153 +19,153 @@ from lessontrail.streaming import (
     order_pages,
     timelines,
 )
-from lessontrail.streaming.replay import replay_topic, replay_uploads
+from lessontrail.streaming.replay import BATCH_MESSAGES, replay_topic, replay_uploads
 
 
 def stream_vip_increment(
-    spark: SparkSession, folder: str, deliveries: int | None = None, today: str = LAST_UPLOAD_DAY
+    spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES, today: str = LAST_UPLOAD_DAY
 ) -> DataFrame:
     """The stored order counts once the topic is consumed from the ledger's offsets."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store(ORDER_COUNTS, LEDGER)
     job = order_counts.start_order_counts
-    replay_topic(snapshot, job, deliveries, store=store, today=today, ip_ranges=snapshot.ip_ranges)
+    replay_topic(snapshot, job, batch_messages, store=store, today=today, ip_ranges=snapshot.ip_ranges)
     return store.read(ORDER_COUNTS)
 
 
 def stream_vip_increment_expiring(
-    spark: SparkSession, folder: str, deliveries: int | None = None
+    spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES
 ) -> DataFrame:
     """Orders per province and day, counted while today moves on and old days close."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
     job = order_counts.start_expiring_order_counts
-    replay_topic(snapshot, job, deliveries, store=store, ip_ranges=snapshot.ip_ranges)
+    replay_topic(snapshot, job, batch_messages, store=store, ip_ranges=snapshot.ip_ranges)
     return store.read(ORDER_COUNTS)
 
 
 def stream_abnormal_order_users(
-    spark: SparkSession, folder: str, deliveries: int | None = None
+    spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES
 ) -> DataFrame:
     """The flagged users once the topic is consumed, and which of them the run added."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store(FLAGGED_USERS, LEDGER)
     before = store.read(FLAGGED_USERS).withColumn("added", F.lit(False))
     job = order_pages.start_flagging_users
-    replay_topic(snapshot, job, deliveries, store=store, members=lambda: snapshot.members)
+    replay_topic(snapshot, job, batch_messages, store=store, members=lambda: snapshot.members)
     return store.read(FLAGGED_USERS).join(before, "uid", "left").fillna({"added": True})
 
 
 def stream_order_page_bursts(
-    spark: SparkSession, folder: str, deliveries: int | None = None
+    spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES
 ) -> DataFrame:
     """Non-members' order-page bursts by event time."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
     job = order_pages.start_order_page_bursts
-    replay_topic(snapshot, job, deliveries, store=store, members=lambda: snapshot.members)
+    replay_topic(snapshot, job, batch_messages, store=store, members=lambda: snapshot.members)
     return store.read(order_pages.BURSTS)
 
 
 def stream_order_hits_per_trigger(
-    spark: SparkSession, folder: str, deliveries: int | None = 3
+    spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES
 ) -> DataFrame:
     """The non-members with many order-page hits in each micro-batch."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
     job = order_pages.start_order_hits_per_trigger
-    replay_topic(snapshot, job, deliveries, store=store, members=lambda: snapshot.members)
+    replay_topic(snapshot, job, batch_messages, store=store, members=lambda: snapshot.members)
     return store.read(order_pages.TRIGGER_HITS).drop("run_id")
 
 
 def stream_offset_ledger(
     spark: SparkSession,
     folder: str,
-    deliveries: int | None = None,
+    batch_messages: int = BATCH_MESSAGES,
     consumer: str = order_pages.FLAGGING_CONSUMER,
 ) -> DataFrame:
     """The ledger once a consumer has caught up, with the messages that it took."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store(LEDGER)
-    replay_topic(snapshot, ledger.start_offset_ledger, deliveries, store=store, consumer=consumer)
+    replay_topic(snapshot, ledger.start_offset_ledger, batch_messages, store=store, consumer=consumer)
     return ledger.read_consumption(store)
 
 
 def stream_feed_health(
-    spark: SparkSession, folder: str, deliveries: int | None = None
+    spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES
 ) -> DataFrame:
     """Volume, offsets and bad messages of every partition and hour."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
-    replay_topic(snapshot, health.start_feed_health, deliveries, store=store)
+    replay_topic(snapshot, health.start_feed_health, batch_messages, store=store)
     return store.read(health.FEED_HEALTH)
 
 
 def stream_active_users_by_os_version(
-    spark: SparkSession, folder: str, deliveries: int | None = None
+    spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES
 ) -> DataFrame:
     """Exact daily users per system and app version."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
-    replay_topic(snapshot, daily_reports.start_active_users, deliveries, store=store)
+    replay_topic(snapshot, daily_reports.start_active_users, batch_messages, store=store)
     return store.read(daily_reports.ACTIVE_USERS)
 
 
 def stream_study_feedback(
-    spark: SparkSession, folder: str, deliveries: int | None = None
+    spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES
 ) -> DataFrame:
     """Each day's users who started a video, finished one, and did both."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
-    replay_topic(snapshot, daily_reports.start_study_feedback, deliveries, store=store)
+    replay_topic(snapshot, daily_reports.start_study_feedback, batch_messages, store=store)
     return store.read(daily_reports.STUDY_FEEDBACK)
 
 
 def stream_new_users_by_channel(
-    spark: SparkSession, folder: str, deliveries: int | None = None
+    spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES
 ) -> DataFrame:
     """Per day and channel, the first-time users that the event table does not know."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store()
     job = daily_reports.start_new_users
-    replay_topic(snapshot, job, deliveries, store=store, events=snapshot.events)
+    replay_topic(snapshot, job, batch_messages, store=store, events=snapshot.events)
     return store.read(daily_reports.NEW_USERS)
 
 
 def stream_clean_events(
-    spark: SparkSession, folder: str, deliveries: int | None = None
+    spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES
 ) -> DataFrame:
     """The event table that cleaning the topic's messages builds."""
     snapshot = Snapshot(spark, folder)
     table, quarantine = snapshot.scratch("events"), snapshot.scratch("quarantine")
     job = loading.start_cleaning_events
-    replay_topic(snapshot, job, deliveries, table=table, quarantine=quarantine)
+    replay_topic(snapshot, job, batch_messages, table=table, quarantine=quarantine)
     return read_days_if_any(spark, table)
 
 
-def stream_log_files(spark: SparkSession, folder: str, deliveries: int | None = None) -> DataFrame:
+def stream_log_files(spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES) -> DataFrame:
     """The days that each upload of log files touched, and the events that it added."""
     snapshot = Snapshot(spark, folder)
     store, table = snapshot.copy_store(), snapshot.scratch("events")
-    replay_uploads(snapshot, loading.start_loading_log_files, deliveries, store=store, table=table)
+    replay_uploads(snapshot, loading.start_loading_log_files, batch_messages, store=store, table=table)
     return store.read(loading.UPLOADS)
 
 
 def stream_user_sessions(
-    spark: SparkSession, folder: str, deliveries: int | None = None
+    spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES
 ) -> DataFrame:
     """All user sessions in the topic, including those open at its end."""
     snapshot = Snapshot(spark, folder)
     output = snapshot.scratch("sessions")
-    settings = replay_topic(snapshot, timelines.start_user_sessions, deliveries, output=output)
+    settings = replay_topic(snapshot, timelines.start_user_sessions, batch_messages, output=output)
     return timelines.finish_user_sessions(spark, settings.checkpoint, output)
 
 
 def stream_unpaid_order_pages(
-    spark: SparkSession, folder: str, deliveries: int | None = None
+    spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES
 ) -> DataFrame:
     """All order-page visits without a payment, including those still waiting at the end."""
     snapshot = Snapshot(spark, folder)
     output = snapshot.scratch("unpaid")
-    settings = replay_topic(snapshot, timelines.start_unpaid_order_pages, deliveries, output=output)
+    settings = replay_topic(snapshot, timelines.start_unpaid_order_pages, batch_messages, output=output)
     return timelines.finish_unpaid_order_pages(spark, settings.checkpoint, output)

@@ -5,7 +5,7 @@ of order events can be, so a watermark can close results for good and drop their
 
 Closed results are written once to ``<output>/closed``. What is still open when the input has
 ended is read from the checkpoint by the ``finish_*`` functions and written to
-``<output>/open_at_end``.
+``<output>/open_at_end``; they may be called again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from lessontrail.operators.parsing import valid_events
 from lessontrail.operators.sequences import merge_spans
 from lessontrail.plans.audience.users import SESSION_GAP_SECONDS
 from lessontrail.schema import COMPLETE_ORDER, ENTER_ORDER_PAGE, MAX_EPOCH_SECOND
+from lessontrail.session import session_settings
 from lessontrail.streaming.runner import read_topic, start_writing
 from lessontrail.streaming.settings import StreamSettings
 
@@ -25,6 +26,7 @@ CLOCK_TOLERANCE_SECONDS = HOUR
 PAYMENT_SECONDS = 1800
 
 _MINUTE = 60
+_MERGE_IN_TASKS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def start_user_sessions(
@@ -36,8 +38,8 @@ def start_user_sessions(
     """Write each user session once no event can extend it any more.
 
     Copies are merged first, by an aggregation that combines them before the shuffle and whose
-    key spreads a busy account over all tasks. What is left of any account is a few events per
-    second.
+    key spreads a busy account over all tasks. Each task then joins its events into sessions, so
+    only those meet in the account's own task.
     """
     sessions = (
         _timely_events(spark, settings)
@@ -48,7 +50,8 @@ def start_user_sessions(
         .groupBy("uid", F.session_window("time", f"{gap_seconds} seconds"))
         .count()
     )
-    return _write_closed(_as_sessions(sessions, gap_seconds), settings, output)
+    with session_settings(spark, _MERGE_IN_TASKS):
+        return _write_closed(_as_sessions(sessions, gap_seconds), settings, output)
 
 
 def finish_user_sessions(
@@ -157,6 +160,6 @@ def _write_closed(rows: DataFrame, settings: StreamSettings, output: str) -> Str
 
 
 def _write_open(rows: DataFrame, output: str) -> DataFrame:
-    rows.write.parquet(f"{output}/open_at_end")
+    rows.write.parquet(f"{output}/open_at_end", mode="overwrite")
     reader = rows.sparkSession.read.schema(rows.schema)
     return reader.parquet(f"{output}/closed").union(reader.parquet(f"{output}/open_at_end"))

@@ -63,6 +63,15 @@ def write_awkward_snapshot(folder, seed):
             (chance.choice(["20190211", "20190212", "007", "odd name"]), text)
             for text in _lines(chance, history[:300], ",")
         ],
+        event_files=[
+            {**row, "file_id": chance.randrange(3)} for row in _stored_rows(chance, uploaded[:300])
+        ],
+        erasure_requests=[(uid,) for uid in ("7", "7", "m1", "x", "", None, "nobody")],
+        video_catalog=[
+            *((str(n), n % 3, n // 5, chance.choice([60, 60, 100, None])) for n in range(9, 19)),
+            ("", 0, 9, 0),
+            ("unwatched", 5, 2, 30),
+        ],
         ip_ranges=[
             (start, start + 3 * 65536, "wide"),
             (start + 9, start + 265, "nested"),

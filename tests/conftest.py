@@ -9,7 +9,7 @@ import pytest
 from lessontrail.session import build_session
 from lessontrail.sources.store import FolderStore
 from tests.awkward import write_awkward_snapshot
-from tests.support import write_snapshot
+from tests.support import plan_of, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample snapshots."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -66,3 +68,17 @@ def database(spark, tmp_path):
     """URL of a Derby database in the test's own memory, which opens no port."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all frames that are written during the test."""
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def record(rows):
+        plans.append(plan_of(rows.select("*")))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(record))
+    return plans

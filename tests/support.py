@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lessontrail.schema import EVENT_FIELDS, EVENT_SCHEMA, MESSAGE_SCHEMA
+from lessontrail.schema import EVENT_FIELDS, EVENT_SCHEMA, MESSAGE_SCHEMA, VIDEO_SCHEMA
 from lessontrail.sources.results import FLAGGED_USERS, LEDGER, MEMBERS, ORDER_COUNTS
 
 # The start of 20190413 at UTC+8.
@@ -42,6 +42,9 @@ SNAPSHOT_TABLES = {
     "behavior_log": "log_file string, upload_dt string, line string",
     "behavior_messages": MESSAGE_SCHEMA,
     "day_files": "file_name string, line string",
+    "event_files": f"file_id bigint, {EVENT_SCHEMA}",
+    "erasure_requests": "uid string",
+    "video_catalog": VIDEO_SCHEMA,
     "ip_ranges": "ip_lo bigint, ip_hi bigint, region string",
     **{table.name: table.schema for table in (MEMBERS, FLAGGED_USERS, LEDGER, ORDER_COUNTS)},
 }

@@ -38,6 +38,8 @@ def test_a_late_upload_is_not_taken_for_a_slow_clock(spark):
         "right": [(0, 1), (600, 5000)],
         "fast": [(300, 0), (900, 700)],
         "slow": [(0, 300), (3600, 3902)],
+        "slow and once late": [*((at, at + 220) for at in range(0, 5000, 500)), (6000, 90_000)],
+        "right but for a glitch": [*((at, at + 1) for at in range(0, 5000, 500)), (10**8, 9)],
         "one upload": [(0, 9000), (30, 9001)],
         "two uploads": [(0, 9000), (20_000, 50_000)],
     }
@@ -47,4 +49,5 @@ def test_a_late_upload_is_not_taken_for_a_slow_clock(spark):
         for offset, (own, arrival) in enumerate(pairs)
     ]
     found = find_wrong_clocks(frame(spark, MESSAGE_SCHEMA, messages))
-    assert rows_of(found, "uid", "clock_offset") == [("fast", 300), ("slow", -300)]
+    expected = [("fast", 300), ("slow", -300), ("slow and once late", -220)]
+    assert rows_of(found, "uid", "clock_offset") == expected

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from lessontrail import cli
 from lessontrail.catalog import JOBS
 from lessontrail.cli import build_parser, main
 from lessontrail.schema import MESSAGE_SCHEMA
@@ -45,6 +46,13 @@ def test_every_job_explains_itself(capsys):
         assert "options:" in capsys.readouterr().out
 
 
+def test_the_catalog_can_be_chosen(spark, tmp_path, monkeypatch):
+    chosen = {}
+    monkeypatch.setattr(cli, "build_session", lambda _, settings: chosen.update(settings) or spark)
+    run("list_superseded", folder=tmp_path, catalog="hive")
+    assert chosen == {"spark.sql.catalogImplementation": "hive"}
+
+
 def test_a_batch_job(spark, tmp_path):
     log = write_lines(tmp_path / "a.log", [line(event_time=3600, phone="")])
     run("clean_log", log=log, output=tmp_path / "clean", zone="-02:00")

@@ -7,16 +7,18 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from lessontrail.plans.ingest import day_files, logs, nightly, recovery
+from lessontrail.plans.ingest import day_files, history, logs, nightly, recovery
 from lessontrail.plans.upkeep import repairs
+from lessontrail.schema import MESSAGE_SCHEMA
 from lessontrail.sources.snapshot import Snapshot
-from lessontrail.sources.tables import append_days, create_days, read_days
+from lessontrail.sources.tables import append_days, create_days, read_days, read_some_days
 from lessontrail.sources.text_files import read_named_lines
 from tests.support import (
     NOON,
     data_files,
     event,
     events_frame,
+    frame,
     line,
     rows_of,
     stored_lines,
@@ -25,6 +27,7 @@ from tests.support import (
 
 NEXT_NOON = NOON + 86400
 MASKED = "555****5678"
+NAMED_LINES = "log_file string, line string"
 
 
 @pytest.fixture
@@ -105,6 +108,92 @@ def test_an_export_splits_a_busy_day_and_replaces_only_its_days(spark, tmp_path)
     assert stored_lines(tmp_path / "dt=20190414") == [line(",", uid="2")]
 
 
+def test_one_input_file_is_exported_by_seven_tasks(spark, tmp_path):
+    events = events_frame(spark, [event(event_time=second) for second in range(300)])
+    day_files.export_day_files(events.coalesce(1), str(tmp_path))
+    assert len(data_files(tmp_path)) == 7
+
+
+def test_a_day_file_that_loads_nothing_still_replaces_its_day(spark, tmp_path, table, quarantine):
+    for day in ("20190211", "20190212", "20190213"):
+        write_lines(tmp_path / "week" / day, [line(","), f"junk of {day}"])
+    write_lines(tmp_path / "again" / "20190211", [line(",", level="x")])
+    write_lines(tmp_path / "again" / "20190212", [])
+    for files in ("week", "again"):
+        loaded = day_files.load_day_files(spark, str(tmp_path / files), table, quarantine)
+    assert rows_of(loaded, "dt") == [("20190213",)]
+    rejects = rows_of(spark.read.parquet(quarantine), "file_name", "reason")
+    assert rejects == [("20190211", "bad_number"), ("20190213", "field_count")]
+
+
+def test_a_fixed_line_leaves_the_quarantine(spark, quarantine):
+    for level, reasons in (("x", [("bad_number",), ("field_count",)]), (1, [("field_count",)])):
+        lines = frame(spark, NAMED_LINES, [("a.log", line(level=level)), ("a.log", "junk")])
+        assert rows_of(logs.quarantine_bad_lines(lines, quarantine, "tonight"), "reason") == reasons
+
+
+def test_a_file_that_is_accepted_and_then_refused_keeps_no_event(spark, table, store):
+    first = frame(spark, NAMED_LINES, [("a/b.log", line()), ("other.log", line())])
+    logs.load_files_strictly(first, table, store)
+    logs.load_files_strictly(frame(spark, NAMED_LINES, [("a/b.log", line(level="x"))]), table, store)
+    assert rows_of(spark.read.parquet(table), "log_file") == [("other.log",)]
+
+
+def test_two_uploads_through_one_folder_both_keep_their_rejects(spark, tmp_path, table, quarantine):
+    for junk in ("monday", "tuesday"):
+        write_lines(tmp_path / "landing" / "a.log", [line(), junk])
+        logs.merge_log(spark, str(tmp_path / "landing"), table, quarantine)
+    assert rows_of(spark.read.parquet(quarantine), "line") == [("monday",), ("tuesday",)]
+
+
+def test_a_merge_parses_once_and_pushes_its_times_into_the_scan(
+    spark, tmp_path, table, quarantine, written_plans
+):
+    create_days(events_frame(spark, [event()]), table)
+    log = write_lines(tmp_path / "1.log", [line(event_time=7), line()])
+    logs.merge_log(spark, log, table, quarantine)
+    plans = [plan for plan in written_plans if "FileScan text" in plan]
+    assert plans and all("InMemoryRelation" in plan for plan in plans)
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(event_time,7)" in plans[-1]
+
+
+def test_a_later_nightly_run_reads_first_days_instead_of_the_history(
+    spark, tmp_path, table, quarantine, monkeypatch
+):
+    create_days(events_frame(spark, [event(uid="old", dt="20190101", event_time=1)]), table)
+    log = write_lines(tmp_path / "1.log", [line(uid=uid) for uid in ("old", "found later", "new")])
+    arguments = (log, table, str(tmp_path / "reports"), quarantine, "20190413", "20190413")
+    nightly.run_nightly(spark, *arguments)
+    append_days(events_frame(spark, [event(uid="found later", dt="20190102", event_time=2)]), table)
+    days_read = set()
+
+    def record(session, folder, days):
+        days_read.update(days)
+        return read_some_days(session, folder, days)
+
+    monkeypatch.setattr(nightly, "read_some_days", record)
+    assert rows_of(nightly.run_nightly(spark, *arguments).where("report = 'new'"), "users") == [(1,)]
+    assert days_read == {"20190102", "20190413"}
+
+
+def test_milliseconds_before_a_joined_line_invent_no_account(spark, tmp_path):
+    first = line(event_time=NOON * 1000 + 789)
+    texts = [line(uid="222"), first + line(uid="222", event_time=5), first + line(uid="333")]
+    lines = frame(spark, NAMED_LINES, [("a.log", text) for text in texts])
+    recovered = recovery.recover_damaged_lines(lines, str(tmp_path / "recovered"))
+    assert rows_of(recovered, "uid", "event_time") == [("1", NOON), ("1", NOON), ("222", 5)]
+
+
+def test_a_second_consolidation_leaves_no_stale_day_or_reject(spark, quarantine):
+    no_lines, no_messages = frame(spark, "line string", []), frame(spark, MESSAGE_SCHEMA, [])
+    for rows in ([event(event_time=NEXT_NOON), event(uid=None)], [event(os="stored", dt="wrong")]):
+        sources = (events_frame(spark, rows), no_lines, frame(spark, "line string", [(line(),)]))
+        whole = history.consolidate_event_history(*sources, no_messages, "default.whole", quarantine)
+    assert rows_of(whole, "os", "source", "source_count") == [("stored", "user_behavior", 2)]
+    assert rows_of(spark.sql("SHOW PARTITIONS default.whole")) == [("dt=20190413",)]
+    assert spark.read.parquet(quarantine).isEmpty()
+
+
 def test_quarantine_is_kept_apart_by_reason(spark, tmp_path, quarantine):
     write_lines(tmp_path / "logs" / "a b+%.log", [line(), "", line(level="x"), line(event_time=-1)])
     lines = read_named_lines(spark, str(tmp_path / "logs"), "log_file")
@@ -204,9 +293,10 @@ def test_compaction_merges_only_fragmented_days_and_keeps_every_value(spark, tab
     before = rows_of(spark.read.parquet(table, mergeSchema=True))
     tidy_day = data_files(f"{table}/dt=20190414")
 
-    assert repairs.compact_event_days(spark, table, min_files=3, small_bytes=10).isEmpty()
-    compacted = repairs.compact_event_days(spark, table, min_files=3)
-    assert rows_of(compacted, "dt", "files") == [("20190413", 3)]
+    assert repairs.compact_event_days(spark, table, file_rows=2).where("compacted").isEmpty()
+    report = repairs.compact_event_days(spark, table)
+    assert rows_of(report) == [("20190413", 3, True, 1), ("20190414", 1, False, 1)]
+    assert repairs.compact_event_days(spark, table).where("compacted").isEmpty()
     assert len(data_files(f"{table}/dt=20190413")) == 1
     assert data_files(f"{table}/dt=20190414") == tidy_day
     assert rows_of(spark.read.parquet(table, mergeSchema=True)) == before

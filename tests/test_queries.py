@@ -7,14 +7,15 @@ import re
 import pytest
 
 from lessontrail.catalog import QUERIES
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, sql_rows
 
-# Estimates and models have tests of their own, against bounds or held-out days.
+# These have tests of their own, against bounds or held-out days.
 WITHOUT_SQL = {
     "approx_active_users",
     "approx_channel_overlap",
     "approx_heavy_addresses",
     "approx_watch_time_quantiles",
+    "compact_event_days",
     "forecast_channel_users",
     "learner_segments",
     "predict_churn",
@@ -31,20 +32,6 @@ def sql_of(name):
     return getattr(importlib.import_module(f"{package}.sql"), name.upper())
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The plans of all frames that are written during the test."""
-    plans, frame_type = [], type(spark.range(0))
-    writer_of = frame_type.write.fget
-
-    def record(rows):
-        plans.append(plan_of(rows.select("*")))
-        return writer_of(rows)
-
-    monkeypatch.setattr(frame_type, "write", property(record))
-    return plans
-
-
 def assert_plans_scale(result, written_plans):
     for plan in [*written_plans, plan_of(result)]:
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan), plan
@@ -59,7 +46,8 @@ def test_sample_snapshot(spark, sample, written_plans, name):
 
 @pytest.mark.parametrize("name", EXACT)
 def test_awkward_snapshot_with_streams_stopped_twice(spark, awkward, name):
-    options = {"deliveries": 3} if name.startswith("stream_") else {}
+    [(messages,)] = sql_rows(awkward, "SELECT count(*) FROM behavior_messages")
+    options = {"batch_messages": messages * 2 // 5} if name.startswith("stream_") else {}
     result = QUERIES[name](spark, awkward, **options)
     assert_matches_sql(result, awkward, sql_of(name))
 
