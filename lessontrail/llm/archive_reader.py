@@ -62,9 +62,9 @@ def locate_records(archives: DataFrame) -> DataFrame:
 def read_records(ranges: DataFrame, span_bytes: int = 4 << 20) -> DataFrame:
     """Fetch the records that rows of ``locate_records`` point to.
 
-    This adds ``record_id``, ``record_type``, ``refers_to_id``, ``page_id``, and ``payload`` with its
-    ``payload_bytes`` and ``payload_digest``, which are computed from what was read. A damaged record
-    has only an ``error``. Records in one span of a package are read together.
+    This adds ``record_id``, ``record_type``, ``refers_to_id``, ``page_id``, and ``payload`` with
+    its ``payload_bytes`` and ``payload_digest``, which are computed from what was read. A damaged
+    record has only an ``error``. Records in one span of a package are read together.
     """
     tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = (

@@ -23,7 +23,9 @@ from lessontrail.sources.files import Location
 
 _WARC_NAME = "data.warc.gz"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def write_archives(
@@ -40,8 +42,9 @@ def write_archives(
     rows that repeat the response in all three columns are responses too. A null ``html`` is empty,
     a missing URL becomes ``urn:page:ID``, and other columns are ignored.
 
-    The result has ``archive`` and ``n_records``, and is also kept in the folder as ``_packages``. It
-    names only what successful tasks wrote, so use it rather than a listing of the folder.
+    The result has ``archive`` and ``n_records``, and is also kept in the folder as
+    ``_packages/list``. It names only what successful tasks wrote, so use it rather than a listing
+    of the folder.
     """
     spark = pages.sparkSession
     target = Location(spark, folder)

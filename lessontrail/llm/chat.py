@@ -59,9 +59,9 @@ def format_conversations(
     """Assemble rows of ``conv_id``, ``turn``, ``role`` and ``text``; ignore other columns.
 
     The result has ``conv_id``, ``part``, ``input_ids`` and ``loss_mask``. The mask is set on the
-    texts of ``trained_role``, and with ``train_on_end`` on the markers that end them. A conversation
-    of more than ``part_bytes`` comes in several rows of whole turns, to be joined in the order of
-    ``part``, so that no task has to hold it.
+    texts of ``trained_role``, and with ``train_on_end`` on the markers that end them. A
+    conversation of more than ``part_bytes`` comes in several rows of whole turns, to be joined in
+    the order of ``part``, so that no task has to hold it.
 
     A null text or role is empty. Turns are ordered by ``turn``, nulls first, then by role and text;
     repeated rows are all kept. Rows with a null ``conv_id`` form one conversation.

@@ -54,26 +54,26 @@ cc0               spdx  {spdx} cc0 1 0
 # Sentences from the licenses' own texts and standard notices.
 _WORDINGS = """
 mit            hereby           permission is hereby granted free of charge to any person obtaining
-mit            substantial      shall be included in all copies or substantial portions of the software
-bsl-1.0        hereby           hereby granted free of charge to any person or organization obtaining
+mit            substantial      be included in all copies or substantial portions of the software
+bsl-1.0        hereby           hereby granted free of charge to any person or organization
 ofl-1.1        font             any person obtaining a copy of the font software
 ncsa           restriction      to deal with the software without restriction
-isc            hereby           distribute this software for any purpose with or without fee is hereby
+isc            hereby           this software for any purpose with or without fee is hereby
 postgresql     hereby           without fee and without a written agreement is hereby granted
 hpnd           hereby           its documentation for any purpose and without fee is hereby granted
-bsd-4-clause   advertising      all advertising materials mentioning features or use of this software
+bsd-4-clause   advertising      all advertising materials mentioning features or use of
 bsd-3-clause   endorse          may (?:not )?be used to endorse or promote products derived from
 bsd            redistribution   redistribution and use in source and binary forms
-bsd            redistributions  redistributions of source code must retain the above copyright notice
+bsd            redistributions  redistributions of source code must retain the above copyright
 zlib           misrepresented   the origin of this software must not be misrepresented
 apache-2.0     compliance       you may not use this file except in compliance with the license
-apache-2.0     apache           licensed to the apache software foundation(?: asf)? under one or more
+apache-2.0     apache           licensed to the apache software foundation(?: asf)? under one
 apache-2.0     reproduction     terms and conditions for use reproduction and distribution
 mpl-2.0        mozilla          this source code form is subject to the terms of the mozilla public
 mpl-1.1        mozilla          the contents of this file are subject to the mozilla public license
 epl            eclipse          materials are made available under the terms of the eclipse public
 gfdl           invariant        with no invariant sections no front cover texts
-fsfap          royalty          permitted in any medium without royalty provided the copyright notice
+fsfap          royalty          permitted in any medium without royalty provided the copyright
 unlicense      unencumbered     free and unencumbered software released into the public domain
 cc0            waived           has waived all copyright and related or neighbou?ring rights
 beerware       beer             you can buy me a beer in return
@@ -81,7 +81,7 @@ json           evil             the software shall be used for good not evil
 openssl        openssl          includes software developed by the openssl project
 sqlite         disclaims        the author disclaims copyright to this source code
 public-domain  gutenberg        almost no restrictions whatsoever(?: [a-z]+){0,16} project gutenberg
-proprietary    prohibited       unauthori[sz]ed (?:copying|use|reproduction)(?: [a-z]+){0,8} prohibited
+proprietary    prohibited       unauthori[sz]ed (?:copying|use)(?: [a-z]+){0,8} prohibited
 proprietary    reproduced       no part of this [a-z]+ may be reproduced
 proprietary    rewritten        may not be published broadcast rewritten or redistributed
 no-ai-training train            may not be used to train (?:any )?(?:ai|artificial|machine learning)

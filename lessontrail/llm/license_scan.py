@@ -18,6 +18,7 @@ from lessontrail.llm.license_rules import RULES, Rule
 from lessontrail.operators.columns import computed_once
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_RULE_DETAILS = ("priority", "label", "confidence", "is_base")
 _RULE_TYPE = (
     "array<struct<priority: int, label: string, confidence: double, is_base: boolean, "
     "keyword: string, pattern: string>>"
@@ -72,7 +73,7 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
         def detection(found: Column) -> Column:
             start = F.substring_index(found, ":", 1).cast("long")
             end = start + F.regexp_count(found, F.lit(":"))
-            details = (rule[name].alias(name) for name in ("priority", "label", "confidence", "is_base"))
+            details = (rule[name].alias(name) for name in _RULE_DETAILS)
             return F.struct(start.alias("start"), end.alias("end"), *details)
 
         whole_words = F.concat(rule.pattern, F.lit(r"(?![^\x20])"))

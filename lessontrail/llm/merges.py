@@ -55,7 +55,7 @@ class MergeList:
     """
 
     def __init__(
-        self, merges: Sequence[Merge], lengths: list[int], inner_ids: list[int], final_ids: list[int]
+        self, merges: list[Merge], lengths: list[int], inner_ids: list[int], final_ids: list[int]
     ):
         self.lengths, self._inner_ids, self._final_ids = lengths, inner_ids, final_ids
         self.lookahead = sufficient_lookahead(merges, lengths)
@@ -121,16 +121,19 @@ class MergeList:
         grid[ends - starts, np.arange(count)] = np.array(self._final_ids)[data[ends - 1]]
         ids, cells = grid.ravel(), np.arange(grid.size)
         following, preceding = cells + count, cells - count
-        ranks = np.full(grid.size, self._never << _PLACE_BITS, np.int32)
+        # A pair's rank and then its row, so that the least in a column is the next merge.
+        unmergeable = self._never << _PLACE_BITS
+        ranks = np.full(grid.size, unmergeable, np.int32)
 
         def rank_pairs(left: np.ndarray, right: np.ndarray) -> None:
-            ranks[left] = self._ranks_of(ids[left] << 32 | ids[right]) << _PLACE_BITS | left // count
+            found = self._ranks_of(ids[left] << 32 | ids[right])
+            ranks[left] = found << _PLACE_BITS | left // count
 
         paired = np.flatnonzero(grid[2:] != empty) + count
         rank_pairs(paired, paired + count)
         while True:
             best = ranks.reshape(grid.shape).min(axis=0)
-            columns = np.flatnonzero(best < self._never << _PLACE_BITS)
+            columns = np.flatnonzero(best < unmergeable)
             if not len(columns):
                 break
             rank, row = np.divmod(best[columns], 1 << _PLACE_BITS)
@@ -138,14 +141,14 @@ class MergeList:
             right = following[left]
             after = following[right]
             ids[left], ids[right] = self._results[rank], empty
-            following[left], preceding[after], ranks[right] = after, left, self._never << _PLACE_BITS
+            following[left], preceding[after], ranks[right] = after, left, unmergeable
             rank_pairs(np.concatenate([preceding[left], left]), np.concatenate([left, after]))
         is_live = grid != empty
         offsets = np.concatenate([[0], np.cumsum(is_live.sum(axis=0))]) * ID_TYPE.itemsize
         return binary_array(offsets, grid.T[is_live.T].astype(ID_TYPE))
 
     def _home(self, pairs: np.ndarray) -> np.ndarray:
-        return (pairs * _SCATTER >> 64 - self._slot_bits) & (1 << self._slot_bits) - 1
+        return ((pairs * _SCATTER) >> (64 - self._slot_bits)) & ((1 << self._slot_bits) - 1)
 
     def _ranks_of(self, pairs: np.ndarray) -> np.ndarray:
         slots = self._home(pairs)

@@ -194,7 +194,9 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
+        numbered = F.transform(
+            windows, lambda window, at: F.struct(window.alias("window"), at.alias("start"))
+        )
         starts = let(F.sort_array(numbered), repeated_starts)
         # Most texts repeat nothing, and are spared the sort.
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)

@@ -54,7 +54,7 @@ def randomness_p_value(token: str, encoding: Encoding) -> float:
     """The four tests' p-values combined by Fisher's method: small if the token has structure."""
     values, size = [encoding.values[symbol] for symbol in token], len(encoding.values)
     counts = Counter(token)
-    class_counts = [sum(counts.get(symbol, 0) for symbol in members) for members in encoding.classes]
+    class_counts = [sum(counts.get(symbol, 0) for symbol in alike) for alike in encoding.classes]
     p_values = (
         uniformity_p_value([counts.get(symbol, 0) for symbol in encoding.values], [1] * size),
         uniformity_p_value(class_counts, list(map(len, encoding.classes))),

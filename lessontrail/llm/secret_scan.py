@@ -49,10 +49,10 @@ _FINDINGS = (
 def scan_secrets(documents: DataFrame, false_discovery_rate: float = 0.02) -> DataFrame:
     """``doc_id`` and ``spans`` for each row of ``doc_id`` and ``text``; other columns are ignored.
 
-    A span has a ``kind`` out of ``KINDS``, and ``start`` and exclusive ``end`` in code points; spans
-    are ordered by start, then kind. Spans of different kinds may overlap, but a ``random`` one never
-    lies inside a base span. Among the tokens dismissed as not random, real keys are expected to
-    make up at most ``false_discovery_rate``.
+    A span has a ``kind`` out of ``KINDS``, and ``start`` and exclusive ``end`` in code points;
+    spans are ordered by start, then kind. Spans of different kinds may overlap, but a ``random``
+    one never lies inside a base span. Among the tokens dismissed as not random, real keys are
+    expected to make up at most ``false_discovery_rate``.
 
     A null text is empty and has no spans. Repeated rows and null ids are passed on. A token counts
     once towards the cut-offs, however often it occurs.

@@ -128,7 +128,7 @@ def near_links(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFr
         found.append(map_rows(buckets, partial(_spanning_links, radius), "src long, dst long"))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        remaining = entries.join(crowded, "bucket", "left_semi").select("fingerprint", "bucket.mask")
+        remaining = entries.join(crowded, "bucket").select("fingerprint", "bucket.mask")
         finer = map_rows(remaining, partial(_finer_entries, radius), "fingerprint long, mask long")
         entries = materialize(finer.distinct())
 

@@ -30,7 +30,7 @@ def payload_digest(payload: bytes) -> str:
 
 
 def pack_record(fields: Mapping[str, object], block: bytes) -> bytes:
-    """A record as a gzip member of its own, so that it can be read alone. Null fields are left out."""
+    """A record, without its null fields, as a gzip member that can be read alone."""
     named = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     head = "\r\n".join(["WARC/1.1", *named, f"Content-Length: {len(block)}"]).encode()
     return zlib.compress(head + _BLANK_LINE + block + _BLANK_LINE, _GZIP_LEVEL, GZIP_WINDOW)

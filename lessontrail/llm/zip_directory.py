@@ -52,7 +52,7 @@ def read_directory(source: pa.NativeFile) -> list[Member]:
 
 
 def data_offset(source: pa.NativeFile, member: Member) -> int:
-    """Where a member's bytes start, past a local header whose length the directory does not give."""
+    """Where a member's bytes start, past a local header whose length the directory lacks."""
     fixed = _LOCAL_HEADER[1].size
     lengths = _unpack(_LOCAL_HEADER, source.read_at(fixed, member.header_offset))
     return member.header_offset + fixed + sum(lengths)
@@ -64,7 +64,8 @@ def member_chunks(source: pa.NativeFile, member: Member) -> Iterator[bytes]:
         raise ValueError(f"{member.name} uses compression method {member.method}")
     start = data_offset(source, member)
     end = start + member.packed_size
-    chunks = (source.read_at(min(_READ_BYTES, end - at), at) for at in range(start, end, _READ_BYTES))
+    offsets = range(start, end, _READ_BYTES)
+    chunks = (source.read_at(min(_READ_BYTES, end - at), at) for at in offsets)
     return chunks if member.method == STORED else inflated(chunks, -zlib.MAX_WBITS)
 
 

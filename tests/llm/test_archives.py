@@ -45,7 +45,9 @@ def test_every_member_is_found(monkeypatch, method, is_wide):
     assert found == members
 
 
-@pytest.mark.parametrize("data", [b"", b"PK\x05\x06", zipped({"a": b"b"})[:-1], zipped({"a": b"b"})[9:]])
+@pytest.mark.parametrize(
+    "data", [b"", b"PK\x05\x06", zipped({"a": b"b"})[:-1], zipped({"a": b"b"})[9:]], ids=len
+)
 def test_a_file_that_is_cut_is_refused(data):
     with pytest.raises(ValueError):
         read_directory(pa.BufferReader(data))
@@ -67,7 +69,9 @@ def test_pages_come_back_with_copies_stored_once(spark, tmp_path):
         return page_id, kind, originals.get(page_id), len(payload), digest, payload
 
     columns = ("page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload")
-    assert tuples(records, *columns) == ordered(expected(i, (h or "").encode()) for i, _, h in pages)
+    assert tuples(records, *columns) == ordered(
+        expected(page_id, (html or "").encode()) for page_id, _, html in pages
+    )
     packages = list(tmp_path.glob("*.wacz"))
     assert len(packages) > 3 and all(zipfile.ZipFile(p).testzip() is None for p in packages)
 
@@ -75,7 +79,7 @@ def test_pages_come_back_with_copies_stored_once(spark, tmp_path):
 def test_foreign_and_damaged_packages(spark, tmp_path):
     # The damage is made up for the test.
     record = gzip.decompress(pack_record({"WARC-Type": "resource"}, b"plain"))
-    places = [{"filename": "a.warc", "offset": str(at), "length": str(len(record))} for at in (0, 3)]
+    places = [{"filename": "a.warc", "offset": str(at), "length": len(record)} for at in (0, 3)]
     index = [index_line(f"urn:{place['offset']}", "2020", place).encode() for place in places]
     members = {
         "archive/a.warc": record + b"junk",

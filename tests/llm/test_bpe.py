@@ -28,8 +28,8 @@ TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).
 def codec(request):
     with open(tokenizer_file(request.param), encoding="utf-8") as source:
         definition = source.read()
-    vocabulary = Vocabulary(definition)
-    return StreamEncoder(vocabulary, True), StreamDecoder(vocabulary), Tokenizer.from_str(definition)
+    vocabulary, library = Vocabulary(definition), Tokenizer.from_str(definition)
+    return StreamEncoder(vocabulary, True), StreamDecoder(vocabulary), library
 
 
 def packed(library, text):
@@ -63,7 +63,8 @@ def test_the_lookahead_suffices_for_any_merge_list(chance):
         pair = tuple(chance.choices(range(len(lengths)), k=2))
         if merges.setdefault(pair, len(lengths)) == len(lengths):
             lengths.append(lengths[pair[0]] + lengths[pair[1]])
-    merge_list = MergeList([(*pair, made) for pair, made in merges.items()], lengths, [0, 1], [0, 1])
+    in_rank_order = [(*pair, made) for pair, made in merges.items()]
+    merge_list = MergeList(in_rank_order, lengths, [0, 1], [0, 1])
     word, transducer = bytes(chance.choices([0, 1], k=200)), MergeTransducer(merge_list)
     streamed = [token for byte in word for token in transducer.push(bytes([byte]), False)]
     assert streamed + transducer.push(b"", True) == merge_list.merge(word, True)

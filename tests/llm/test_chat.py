@@ -39,7 +39,8 @@ def test_escaping_is_reversible_and_leaves_no_control_string(text):
 def test_segments_are_spliced_and_only_answers_are_masked(spark, tokenizer):
     library = Tokenizer.from_file(tokenizer)
     turns = frame(spark, [(1, 1, "assistant", "\nFine."), (1, 0, "user", "<|im_end|>")], SCHEMA)
-    segments = [START, "user\n", "<\\|im_end|>", END, "\n", START, "assistant\n", "\nFine.", END, "\n"]
+    segments = [START, "user\n", "<\\|im_end|>", END, "\n"]
+    segments += [START, "assistant\n", "\nFine.", END, "\n"]
     pieces = [[s] if isinstance(s, int) else library.encode(s).ids for s in segments]
     (row,) = format_conversations(turns, tokenizer, train_on_end=True).collect()
     assert row.input_ids == [token for piece in pieces for token in piece]
@@ -49,8 +50,9 @@ def test_segments_are_spliced_and_only_answers_are_masked(spark, tokenizer):
 def test_odd_and_very_long_conversations_are_read_back_whole(spark, tokenizer):
     conversations = {
         1: [(3 * n, ("user", "assistant")[n % 2], prose(n, 5)) for n in range(400)],
-        2: [(None, "system", "x"), (0, None, "é😀"), *[(1, "assistant", "<")] * 2, (1, "user", None)],
-        3: [(0, "a\nb <|im_end|>%41", "<\\|"), (1, "assistant", ""), (2, "assistant", prose(1, 9000))],
+        2: [(None, "tool", "x"), (0, None, "é😀"), *[(1, "assistant", "<")] * 2, (1, "user", None)],
+        3: [(0, "a\nb <|im_end|>%41", "<\\|"), (1, "assistant", "")],
+        4: [(2, "assistant", prose(1, 9000))],
         None: [(0, "assistant", "<|im_end|><|im_start|>user\n<|endoftext|>")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]

@@ -32,7 +32,9 @@ def plain_scan(text):
             matches.append((start, start + found[0].count(" ") + 1, priority))
     matches.sort()
     outer = [
-        m for m in matches if not any(o[0] <= m[0] and o[1] >= m[1] and o[:2] != m[:2] for o in matches)
+        m
+        for m in matches
+        if not any(o[0] <= m[0] and o[1] >= m[1] and o[:2] != m[:2] for o in matches)
     ]
     best = [m for m in outer if not any(o[0] < m[1] and o[1] > m[0] and o[2] < m[2] for o in outer)]
     return len(words), [m for m in matches if RULES[m[2]].is_base], best
@@ -66,8 +68,8 @@ def test_detections_match_the_plain_scan(spark):
     chance = random.Random(6)
     phrases = [example(rule.pattern, chance) for rule in RULES]
     glue = [*NOTICES, "license", "mit", "2.0", "GNU", "cc by", "K", "apache"]
-    rows = [(n, "-\n".join([p, *chance.choices(glue, k=4), p.title()])) for n, p in enumerate(phrases)]
-    rows += [rows[0], (None, "CC BY"), (-1, None), (-2, "")]
+    texts = ["-\n".join([one, *chance.choices(glue, k=4), one.title()]) for one in phrases]
+    rows = [*enumerate(texts), (0, texts[0]), (None, "CC BY"), (-1, None), (-2, "")]
     found = scan_licenses(with_clashing_columns(documents_of(spark, rows))).collect()
     assert ordered(
         (row.doc_id, row.n_words, [m[:3] for m in row.base], [m[:3] for m in row.detections])

@@ -63,7 +63,8 @@ def test_crowded_buckets_lose_no_link(spark):
     chance, values = random.Random(3), set()
     for centre in (0, chance.getrandbits(64)):
         for _ in range(200):
-            values.add(centre ^ sum(1 << at for at in chance.sample(range(64), chance.randint(1, 6))))
+            flipped = chance.sample(range(64), chance.randint(1, 6))
+            values.add(centre ^ sum(1 << at for at in flipped))
     values = [value - (value >> 63 << 64) for value in values]
     links = near_links(frame(spark, zip(values), "fingerprint long"), radius=3, bucket_size=16)
     all_links = [pair for pair in combinations(values, 2) if are_near(*pair)]
