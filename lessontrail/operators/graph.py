@@ -109,8 +109,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """Weighted PageRank, as ``node`` and ``value``, after exactly so many iterations.
 
     Whatever does not flow along an edge in an iteration, from damping or from a dead end, is shared
-    evenly. The result is thus a sum of walks that each begin with an even share. Those shares follow
-    from one total per step, so no key has to gather or hand out the score of all nodes.
+    evenly. The result is thus a sum of walks that each begin with an even share. Those shares
+    follow from one total per step, so no key has to gather or hand out the score of all nodes.
     """
     edges, nodes = materialize(edges), materialize(nodes.selectExpr("node", "1D AS value"))
     outgoing = materialize(edges.groupBy("src").agg(F.sum("weight").alias("outgoing")))

@@ -1,8 +1,8 @@
 """Exact nearest neighbours of items by the overlap of their audiences.
 
-Counting overlaps user by user costs the square of a user's items: little for a learner, but
-ruinous for a shared account or a crawler. The broadest users, the hubs, are therefore never expanded
-into pairs. Each is one bit in a mask per item, and their part of an overlap is the number of bits that
+Counting overlaps user by user costs the square of a user's items: little for a learner, but ruinous
+for a shared account or a crawler. The broadest users, the hubs, are therefore never expanded into
+pairs. Each is one bit in a mask per item, and their part of an overlap is the number of bits that
 two masks share. Every user counts, and the result is the same however many are hubs.
 """
 
@@ -105,9 +105,9 @@ def _best_through_hubs(items: DataFrame, places: int, tile_items: int) -> DataFr
     compared with theirs in tiles, and only the best leave a tile. One more than ``places`` is kept
     throughout, because an item is not its own partner.
 
-    A partner has to reach the item's ``bar``, the similarity of its last place so far. Similarity is
-    at most the smaller audience over the larger, and at most the item's hubs over either, so an item
-    meets only the tiles of a range of audience sizes, and one with a large audience none.
+    A partner has to reach the item's ``bar``, the similarity of its last place so far. Similarity
+    is at most the smaller audience over the larger, and at most the item's hubs over either, so an
+    item meets only the tiles of a range of audience sizes, and one with a large audience none.
     """
     linked = items.where(F.col("hubs") >= MIN_SHARED_USERS)
     leaders = top_per_group(linked, ["mask"], ["users", "item"], places + 1)

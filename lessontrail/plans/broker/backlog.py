@@ -27,9 +27,10 @@ def archive_topic_backlog(
 ) -> DataFrame:
     """Add the messages that some consumer has yet to take to an archive, and return all of it.
 
-    A job that is down for longer than the broker's retention can then still catch up. Each partition
-    is read from the lowest offset that a consumer needs, and no message is archived twice. Stored
-    offsets below a partition's oldest message are logged, because what they want may be lost.
+    A job that is down for longer than the broker's retention can then still catch up. Each
+    partition is read from the lowest offset that a consumer needs, and no message is archived
+    twice. Stored offsets below a partition's oldest message are logged, because what they want may
+    be lost.
     """
     spark = ledger.sparkSession
     ledger = ledger.where(F.col("topic") == topic)

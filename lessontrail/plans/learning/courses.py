@@ -142,7 +142,7 @@ def audit_video_lengths(events: DataFrame, videos: DataFrame) -> DataFrame:
     ends = events.where(ends_video() & present("video_id"))
     lengths = videos.select("video_id", "true_length")
     by_app, truly = (
-        F.coalesce(finishes_video(length), F.lit(False)) for length in ("video_length", "true_length")
+        F.coalesce(finishes_video(by), F.lit(False)) for by in ("video_length", "true_length")
     )
     faults = {
         "wrong_length_rows": ~F.col("video_length").eqNullSafe(F.col("true_length")),
@@ -175,4 +175,5 @@ def _with_latest_video(seconds: DataFrame, counts: Column, within_seconds: int)
     latest = F.when(counts, F.struct("event_time", "video_id"))
     ordered = with_running_max(seconds, ["uid"], ["event_time"], stretch_of("event_time"), latest)
     in_reach = F.try_subtract("event_time", "running.event_time") <= within_seconds
-    return ordered.withColumn("video_id", F.when(in_reach, F.col("running.video_id"))).drop("running")
+    video_id = F.when(in_reach, F.col("running.video_id"))
+    return ordered.withColumn("video_id", video_id).drop("running")

@@ -25,7 +25,8 @@ def mask_stored_phones(spark: SparkSession, table: str) -> DataFrame:
     stored.recover()
     exposed = read_days(spark, table).where(masked != F.col("phone"))
     changed = materialize(exposed.select("dt", *EVENT_IDENTITY, masked.alias("phone")))
-    stored.rewrite(stored.row_counts(days_of(changed)), lambda rows: rows.withColumn("phone", masked))
+    row_counts = stored.row_counts(days_of(changed))
+    stored.rewrite(row_counts, lambda rows: rows.withColumn("phone", masked))
     return changed
 
 

@@ -57,8 +57,8 @@ class DayTable:
     ) -> None:
         """Replace some days with ``change`` of their rows, in the files that ``arrange`` deals.
 
-        No old file goes unless each day comes out with its ``expected_rows``. Nothing else may write
-        to these days meanwhile.
+        No old file goes unless each day comes out with its ``expected_rows``. Nothing else may
+        write to these days meanwhile.
         """
         days = list(expected_rows)
         if not days:

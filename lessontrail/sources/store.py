@@ -89,10 +89,10 @@ class ResultStore(Protocol):
 class FolderStore:
     """A result store of Parquet folders, for one writing job at a time.
 
-    An upsert writes only its own rows, and readers take each key from the newest folder that
-    has it. A table is folded back into one folder when it reaches ``max_folders``. What this
-    object has itself written and superseded is removed ``keep_commits`` commits later, which
-    leaves readers time to finish. What earlier runs wrote is never removed; ``superseded`` lists it.
+    An upsert writes only its own rows, and readers take each key from the newest folder that has
+    it. A table is folded back into one folder when it reaches ``max_folders``. What this object has
+    itself written and superseded is removed ``keep_commits`` commits later, which leaves readers
+    time to finish. What earlier runs wrote is never removed; ``superseded`` lists it.
     """
 
     def __init__(

@@ -23,13 +23,16 @@ from lessontrail.streaming.replay import BATCH_MESSAGES, replay_topic, replay_up
 
 
 def stream_vip_increment(
-    spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES, today: str = LAST_UPLOAD_DAY
+    spark: SparkSession,
+    folder: str,
+    batch_messages: int = BATCH_MESSAGES,
+    today: str = LAST_UPLOAD_DAY,
 ) -> DataFrame:
     """The stored order counts once the topic is consumed from the ledger's offsets."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store(ORDER_COUNTS, LEDGER)
-    job = order_counts.start_order_counts
-    replay_topic(snapshot, job, batch_messages, store=store, today=today, ip_ranges=snapshot.ip_ranges)
+    job, ip_ranges = order_counts.start_order_counts, snapshot.ip_ranges
+    replay_topic(snapshot, job, batch_messages, store=store, today=today, ip_ranges=ip_ranges)
     return store.read(ORDER_COUNTS)
 
 
@@ -87,7 +90,8 @@ def stream_offset_ledger(
     """The ledger once a consumer has caught up, with the messages that it took."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.copy_store(LEDGER)
-    replay_topic(snapshot, ledger.start_offset_ledger, batch_messages, store=store, consumer=consumer)
+    job = ledger.start_offset_ledger
+    replay_topic(snapshot, job, batch_messages, store=store, consumer=consumer)
     return ledger.read_consumption(store)
 
 
@@ -143,11 +147,14 @@ def stream_clean_events(
     return read_days_if_any(spark, table)
 
 
-def stream_log_files(spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES) -> DataFrame:
+def stream_log_files(
+    spark: SparkSession, folder: str, batch_messages: int = BATCH_MESSAGES
+) -> DataFrame:
     """The days that each upload of log files touched, and the events that it added."""
     snapshot = Snapshot(spark, folder)
     store, table = snapshot.copy_store(), snapshot.scratch("events")
-    replay_uploads(snapshot, loading.start_loading_log_files, batch_messages, store=store, table=table)
+    job = loading.start_loading_log_files
+    replay_uploads(snapshot, job, batch_messages, store=store, table=table)
     return store.read(loading.UPLOADS)
 
 
@@ -167,5 +174,6 @@ def stream_unpaid_order_pages(
     """All order-page visits without a payment, including those still waiting at the end."""
     snapshot = Snapshot(spark, folder)
     output = snapshot.scratch("unpaid")
-    settings = replay_topic(snapshot, timelines.start_unpaid_order_pages, batch_messages, output=output)
+    job = timelines.start_unpaid_order_pages
+    settings = replay_topic(snapshot, job, batch_messages, output=output)
     return timelines.finish_unpaid_order_pages(spark, settings.checkpoint, output)

@@ -135,7 +135,8 @@ def test_a_fixed_line_leaves_the_quarantine(spark, quarantine):
 def test_a_file_that_is_accepted_and_then_refused_keeps_no_event(spark, table, store):
     first = frame(spark, NAMED_LINES, [("a/b.log", line()), ("other.log", line())])
     logs.load_files_strictly(first, table, store)
-    logs.load_files_strictly(frame(spark, NAMED_LINES, [("a/b.log", line(level="x"))]), table, store)
+    second = frame(spark, NAMED_LINES, [("a/b.log", line(level="x"))])
+    logs.load_files_strictly(second, table, store)
     assert rows_of(spark.read.parquet(table), "log_file") == [("other.log",)]
 
 
@@ -172,7 +173,8 @@ def test_a_later_nightly_run_reads_first_days_instead_of_the_history(
         return read_some_days(session, folder, days)
 
     monkeypatch.setattr(nightly, "read_some_days", record)
-    assert rows_of(nightly.run_nightly(spark, *arguments).where("report = 'new'"), "users") == [(1,)]
+    reports = nightly.run_nightly(spark, *arguments)
+    assert rows_of(reports.where("report = 'new'"), "users") == [(1,)]
     assert days_read == {"20190102", "20190413"}
 
 
@@ -188,7 +190,9 @@ def test_a_second_consolidation_leaves_no_stale_day_or_reject(spark, quarantine)
     no_lines, no_messages = frame(spark, "line string", []), frame(spark, MESSAGE_SCHEMA, [])
     for rows in ([event(event_time=NEXT_NOON), event(uid=None)], [event(os="stored", dt="wrong")]):
         sources = (events_frame(spark, rows), no_lines, frame(spark, "line string", [(line(),)]))
-        whole = history.consolidate_event_history(*sources, no_messages, "default.whole", quarantine)
+        whole = history.consolidate_event_history(
+            *sources, no_messages, "default.whole", quarantine
+        )
     assert rows_of(whole, "os", "source", "source_count") == [("stored", "user_behavior", 2)]
     assert rows_of(spark.sql("SHOW PARTITIONS default.whole")) == [("dt=20190413",)]
     assert spark.read.parquet(quarantine).isEmpty()

@@ -103,7 +103,10 @@ def test_a_video_inherits_the_order_chance_of_the_next(run):
 
 def test_a_quiz_belongs_to_the_latest_video_and_a_submission_to_the_latest_quiz(run):
     def quiz(uid, **moments):
-        return [event(uid=uid, event_key=f"{k}Quiz", event_time=NOON + s) for k, s in moments.items()]
+        return [
+            event(uid=uid, event_key=f"{deed}Quiz", event_time=NOON + later)
+            for deed, later in moments.items()
+        ]
 
     rows = [start("a"), finish("b"), *quiz("1", start=1800, submit=3600)]
     rows += [start("b", uid="2"), *quiz("2", start=10), *quiz("2", start=1801, submit=1802)]
