@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessontrail.llm.joins import salted_join
-from lessontrail.llm.tasks import file_system, map_rows
+from lessontrail.llm.tasks import file_system, map_rows, never_broadcast
 from lessontrail.llm.warc import GZIP_WINDOW, parse_index_line, parse_record, payload_digest
 from lessontrail.llm.zip_directory import (
     STORED,
@@ -56,7 +56,7 @@ def locate_records(archives: DataFrame) -> DataFrame:
     """
     addresses = archives.select("archive").dropna().distinct()
     tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return map_rows(addresses.repartition(tasks), _locate, _RANGE_SCHEMA)
+    return never_broadcast(map_rows(addresses.repartition(tasks), _locate, _RANGE_SCHEMA))
 
 
 def read_records(ranges: DataFrame, span_bytes: int = 4 << 20) -> DataFrame:
@@ -72,7 +72,7 @@ def read_records(ranges: DataFrame, span_bytes: int = 4 << 20) -> DataFrame:
         .repartition(tasks, "archive", F.floor(F.col("offset") / span_bytes))
         .sortWithinPartitions("archive", "offset")
     )
-    return map_rows(dealt, _fetch, ", ".join([_RANGE_SCHEMA, *_RECORD_FIELDS]))
+    return never_broadcast(map_rows(dealt, _fetch, ", ".join([_RANGE_SCHEMA, *_RECORD_FIELDS])))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Running this package's Python code inside Spark tasks."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -39,6 +40,11 @@ def map_rows(rows: DataFrame, function: RowsFunction, schema: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark rows that tasks read from files, which Spark would size like the list of those files."""
+    return rows.hint("merge")
+
+
 def supply_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, so that it need not be installed there."""
     package = Path(lessontrail.__file__).parent
@@ -49,7 +55,7 @@ def supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    target = Location(spark, new_workspace(spark)) / "lessontrail-source.zip"
+    target = Location(spark, new_workspace(spark)) / f"lessontrail-{uuid.uuid4().hex}.zip"
     target.publish(content.getvalue())
     spark.sparkContext.addPyFile(target.uri)
     _SUPPLIED.add(spark.sparkContext)
