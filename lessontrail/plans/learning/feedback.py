@@ -8,8 +8,7 @@ from lessontrail.functions.days import day_text, to_date
 from lessontrail.functions.events import ends_video, finishes_video, present, starts_video
 from lessontrail.operators.ranking import top_per_group
 from lessontrail.plans.audience.activity import user_dates
-from lessontrail.sources.scratch import materialize
-from lessontrail.sources.tables import read_events
+from lessontrail.sources.tables import read_events, small_table
 
 
 def study_feedback(events: DataFrame, day: str) -> DataFrame:
@@ -26,7 +25,8 @@ def study_feedback(events: DataFrame, day: str) -> DataFrame:
 
 def show_study_feedback(spark: SparkSession, table: str, day: str) -> DataFrame:
     """Print and return the study feedback of a table such as ``dwd.user_behavior``."""
-    report = materialize(study_feedback(read_events(spark, table), day))
+    counts = study_feedback(read_events(spark, table), day)
+    report = small_table(spark, counts.schema.toDDL(), [counts.first()])
     report.show()
     return report
 

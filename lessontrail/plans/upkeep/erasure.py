@@ -32,8 +32,8 @@ def erase_users(
     day_tables = {
         "user_behavior": (DayTable(spark, table), uid),
         "event_files": (DayTable(spark, loaded_table), uid),
-        "behavior_log": (DayTable(spark, log, "upload_dt", "text"), in_log),
-        "day_files": (DayTable(spark, archive, form="text"), in_archive),
+        "behavior_log": (DayTable.of_lines(spark, log, "upload_dt"), in_log),
+        "day_files": (DayTable.of_lines(spark, archive), in_archive),
     }
     report = [
         (name, *figures)

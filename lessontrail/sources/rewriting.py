@@ -1,11 +1,10 @@
 """Changing stored days in place, so that a crash at any moment loses no row."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lessontrail.schema import EVENT_SCHEMA
 from lessontrail.sources.files import Location, OwnLocation
@@ -32,22 +31,23 @@ class DayTable:
     folder: str
     column: str = "dt"
     form: str = "parquet"
+    schema: str = EVENT_SCHEMA
 
-    def read(self) -> DataFrame:
-        """All rows, with every column that any file has."""
-        schema = f"line string, {self.column} string" if self.form == "text" else EVENT_SCHEMA
-        if not partition_folders(self.spark, self.folder, self.column):
-            return empty_table(self.spark, schema)
-        if self.form == "parquet":
-            stored = self.spark.read.parquet(self.folder, mergeSchema=True).drop(self.column)
-            schema = f"{stored.schema.toDDL()}, {self.column} string"
-        rows = self.spark.read.load(self.folder, self.form, schema)
+    @classmethod
+    def of_lines(cls, spark: SparkSession, folder: str, column: str = "dt") -> "DayTable":
+        """A table of text files."""
+        return cls(spark, folder, column, "text", f"line string, {column} string")
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The rows of some days, or of all."""
+        if not (paths := self._paths(days)):
+            return empty_table(self.spark, self.schema)
+        rows = self.spark.read.load(paths, self.form, self.schema, basePath=self.folder)
         return rows.withColumn(self.column, from_folder_name(self.column))
 
-    def row_counts(self, days: list[str]) -> dict[str, int]:
+    def row_counts(self, days: Collection[str]) -> dict[str, int]:
         """How many rows each of the days holds."""
-        counted = self.read().where(F.col(self.column).isin(days)).groupBy(self.column).count()
-        return dict.fromkeys(days, 0) | dict(counted.collect())
+        return dict.fromkeys(days, 0) | dict(self.read(days).groupBy(self.column).count().collect())
 
     def rewrite(
         self,
@@ -57,20 +57,20 @@ class DayTable:
     ) -> None:
         """Replace some days with ``change`` of their rows, in the files that ``arrange`` deals.
 
-        No old file goes unless each day comes out with its ``expected_rows``. Nothing else may
-        write to these days meanwhile.
+        Every stored column is kept, and no old file goes unless each day comes out with its
+        ``expected_rows``. Nothing else may write to these days meanwhile.
         """
         days = list(expected_rows)
         if not days:
             return
         place = OwnLocation(self.spark, f"{self.folder}/{_DRAFTS}/{uuid.uuid4().hex}")
-        changed = change(self.read().where(F.col(self.column).isin(days)))
-        changed.write.save(place.path, self.form, partitionBy=self.column)
-        draft = replace(self, folder=place.path)
+        whole = self._with_stored_columns(days)
+        change(whole.read(days)).write.save(place.path, self.form, partitionBy=self.column)
+        draft = replace(whole, folder=place.path)
         if draft.row_counts(days) != expected_rows:
             place.remove()
             raise RuntimeError(f"the days of {self.folder} would not keep their rows")
-        (place / _CHECKED).publish_text("")
+        (place / _CHECKED).publish_text(whole.schema)
         replace_partitions(arrange(draft.read()), self.folder, [self.column], days, self.form)
         place.remove()
 
@@ -79,8 +79,18 @@ class DayTable:
         drafts = Location(self.spark, f"{self.folder}/{_DRAFTS}")
         for place in (drafts / name for name in drafts.names()):
             if (place / _CHECKED).exists() and not (place / _SETTLED).exists():
-                present = list(partition_folders(self.spark, self.folder, self.column))
-                rows = replace(self, folder=place.path).read()
-                missing = rows.where(~F.col(self.column).isin(present))
+                draft = replace(self, folder=place.path, schema=(place / _CHECKED).read_text())
+                missing = draft.read(draft._folders().keys() - self._folders().keys())
                 overwrite_partitions(missing, self.folder, self.column, form=self.form)
                 (place / _SETTLED).publish_text("")
+
+    def _folders(self) -> dict[str, Location]:
+        return partition_folders(self.spark, self.folder, self.column)
+
+    def _paths(self, days: Collection[str] | None) -> list[str]:
+        return [place.path for day, place in self._folders().items() if days is None or day in days]
+
+    def _with_stored_columns(self, days: Collection[str]) -> "DayTable":
+        """This table with the columns that other jobs have added to any file of the days."""
+        stored = self.spark.read.load(self._paths(days), self.form, mergeSchema=True)
+        return replace(self, schema=f"{stored.schema.toDDL()}, {self.column} string")

@@ -26,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lessontrail-"))
+    own = OwnLocation(spark, f"{tempfile.gettempdir()}/lessontrail-{uuid.uuid4().hex}")
+    context.setCheckpointDir(own.path)
+    own.remove_at_exit()
     return context.getCheckpointDir()
 
 
