@@ -64,7 +64,7 @@ class DayTable:
         if not days:
             return
         place = OwnLocation(self.spark, f"{self.folder}/{_DRAFTS}/{uuid.uuid4().hex}")
-        whole = self._with_stored_columns(days)
+        whole = self._with_stored_columns(days) if self.form == "parquet" else self
         change(whole.read(days)).write.save(place.path, self.form, partitionBy=self.column)
         draft = replace(whole, folder=place.path)
         if draft.row_counts(days) != expected_rows:
@@ -92,5 +92,5 @@ class DayTable:
 
     def _with_stored_columns(self, days: Collection[str]) -> "DayTable":
         """This table with the columns that other jobs have added to any file of the days."""
-        stored = self.spark.read.load(self._paths(days), self.form, mergeSchema=True)
+        stored = self.spark.read.parquet(*self._paths(days), mergeSchema=True)
         return replace(self, schema=f"{stored.schema.toDDL()}, {self.column} string")
