@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessontrail.llm.joins import salted_join
-from lessontrail.llm.tasks import file_system, map_rows, never_broadcast
+from lessontrail.llm.tasks import file_system, map_rows, never_broadcast, shuffle_tasks
 from lessontrail.llm.warc import GZIP_WINDOW, parse_index_line, parse_record, payload_digest
 from lessontrail.llm.zip_directory import (
     STORED,
@@ -54,9 +54,8 @@ def locate_records(archives: DataFrame) -> DataFrame:
     A package that is damaged, has no index or compresses its WARC files ends with a row that has
     only an ``error``. Null and repeated addresses are dropped, and other columns ignored.
     """
-    addresses = archives.select("archive").dropna().distinct()
-    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return never_broadcast(map_rows(addresses.repartition(tasks), _locate, _RANGE_SCHEMA))
+    addresses = archives.select("archive").dropna().distinct().repartition(shuffle_tasks(archives))
+    return never_broadcast(map_rows(addresses, _locate, _RANGE_SCHEMA))
 
 
 def read_records(ranges: DataFrame, span_bytes: int = 4 << 20) -> DataFrame:
@@ -66,10 +65,9 @@ def read_records(ranges: DataFrame, span_bytes: int = 4 << 20) -> DataFrame:
     its ``payload_bytes`` and ``payload_digest``, which are computed from what was read. A damaged
     record has only an ``error``. Records in one span of a package are read together.
     """
-    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = (
         ranges.select("archive", "offset", "length", "url", "error")
-        .repartition(tasks, "archive", F.floor(F.col("offset") / span_bytes))
+        .repartition(shuffle_tasks(ranges), "archive", F.floor(F.col("offset") / span_bytes))
         .sortWithinPartitions("archive", "offset")
     )
     return never_broadcast(map_rows(dealt, _fetch, ", ".join([_RANGE_SCHEMA, *_RECORD_FIELDS])))
