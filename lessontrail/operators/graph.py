@@ -54,8 +54,8 @@ def nearest_sources(cliques: DataFrame, sources: DataFrame) -> DataFrame:
     The result has ``hops`` and the nearest ``source``, the smallest on a tie, for every
     reachable ``node``.
 
-    In each round, the nodes whose label has improved offer it along their links, which are stored
-    once. Chains are bridged beforehand, so the rounds grow only with the junctions on a path.
+    In each pass, the nodes whose label has improved offer it along their links, which are stored
+    once. Chains are bridged beforehand, so the passes grow only with the junctions on a path.
     """
     sources = materialize(sources.select("node").distinct())
     links = _bridged_chains(
@@ -66,11 +66,11 @@ def nearest_sources(cliques: DataFrame, sources: DataFrame) -> DataFrame:
     )
     folder = new_workspace(cliques.sparkSession)
     improved = sources.selectExpr("node", "named_struct('hops', 0, 'source', node) AS label")
-    reader, rounds = cliques.sparkSession.read.schema(improved.schema), 0
+    reader, passes = cliques.sparkSession.read.schema(improved.schema), 0
     while True:
-        rounds += 1
-        improved.write.parquet(f"{folder}/{rounds}")
-        frontier, labels = reader.parquet(f"{folder}/{rounds}"), reader.parquet(f"{folder}/*")
+        passes += 1
+        improved.write.parquet(f"{folder}/{passes}")
+        frontier, labels = reader.parquet(f"{folder}/{passes}"), reader.parquet(f"{folder}/*")
         if frontier.isEmpty():
             return labels.groupBy("node").agg(F.min("label").alias("best")).select("node", "best.*")
         onward = F.col("label").withField("hops", F.col("label.hops") + F.col("hops"))
