@@ -3,7 +3,7 @@
 import pytest
 
 from lessontrail.catalog import QUERIES
-from tests.support import MIDNIGHT, NOON, event, rows_of, write_snapshot
+from tests.support import MIDNIGHT, NOON, event, line, message, rows_of, write_snapshot
 
 WEEK = 604_800
 VIDEOS = [("a", 1, 1, 60), ("b", 1, 2, 60), ("c", 1, 2, None), ("d", 1, 4, 60)]
@@ -11,7 +11,7 @@ VIDEOS = [("a", 1, 1, 60), ("b", 1, 2, 60), ("c", 1, 2, None), ("d", 1, 4, 60)]
 
 @pytest.fixture
 def run(spark, tmp_path):
-    def run_query(name, events, **tables):
+    def run_query(name, events=(), **tables):
         folder = write_snapshot(tmp_path, user_behavior=events, video_catalog=VIDEOS, **tables)
         return rows_of(QUERIES[name](spark, folder))
 
@@ -38,6 +38,10 @@ def visits(uid, *days, **fields):
     return [event(uid=uid, dt=f"2019{day}", **fields) for day in days]
 
 
+def log(*lines):
+    return [("a.log", "20190414", text) for text in lines]
+
+
 def test_equal_times_pass_the_funnel_but_a_step_back_does_not(run):
     rows = []
     for uid, page_time in (("at once", NOON), ("page first", NOON - 1)):
@@ -141,3 +145,145 @@ def test_wrong_lengths_invent_and_hide_finishes(run):
         ("d", True, 60, 0, None, 0, 0, 0),
         ("x", False, None, 1, 0, None, None, None),
     ]
+
+
+def test_a_stored_null_stays_apart_from_a_subtotal(run):
+    cube = run("active_users_cube", [event(os=None, is_vip=1), event(), event(uid="2")])
+    assert [row[1:] for row in cube if row[1] in (3, 7)] == [
+        (3, None, None, None, 1, 1),
+        (3, "android", None, None, 2, 0),
+        (7, None, None, None, 2, 1),
+    ]
+
+
+def test_a_user_is_new_in_every_channel_of_their_first_day_only(run):
+    rows = visits("a", "0401", "0403") + visits("a", "0401", channel=None) + visits("b", "0403")
+    assert run("new_users_by_channel_daily", rows) == [
+        ("20190401", None, 1, 1),
+        ("20190401", "direct", 1, 1),
+        ("20190403", "direct", 1, 2),
+    ]
+
+
+def test_buyers_count_for_the_channel_of_their_first_event(run):
+    rows = [event(uid=uid) for uid in "abcd"]
+    rows += [order(uid=uid, channel="x", event_time=NOON + WEEK + n) for n, uid in enumerate("ab")]
+    assert run("channel_conversion", rows) == [("direct", 4, 2, 0.5, 1, WEEK)]
+
+
+def test_a_traveller_is_active_in_both_provinces(run):
+    rows = [start(ip="0.0.0.9"), order(ip="0.0.0.10")]
+    assert run("region_daily_activity", rows, ip_ranges=[(0, 9, "north")]) == [
+        ("20190413", "north", 1, 1, 0),
+        ("20190413", "未知", 1, 0, 1),
+    ]
+
+
+def test_switching_back_and_forth_counts_every_version_change(run):
+    rows = [event(version=version, event_time=n) for n, version in enumerate(["1.1", "1.10"] * 2)]
+    assert run("version_changes", rows) == [
+        ("android", "1.1", "1.10", 2, 1, 1, 3),
+        ("android", "1.10", "1.1", 1, 1, 2, 2),
+    ]
+
+
+def test_each_profile_field_takes_its_own_latest_value(run):
+    rows = [order(level=3, event_time=1), finish(level=None, os="ios"), event(event_time=None)]
+    assert run("user_profiles", rows) == [("1", "pupil", "F", 3, 0, "ios", "1.0", 1, 1, 1)]
+
+
+def test_a_state_that_comes_back_starts_a_new_period(run):
+    rows = [event(event_time=at, is_vip=flag) for at, flag in ((1, 0), (5, 0), (5, 1), (9, 0))]
+    assert run("user_state_history", rows) == [
+        ("1", 1, 1, 0, 1, 5),
+        ("1", 2, 1, 1, 5, 9),
+        ("1", 3, 1, 0, 9, None),
+    ]
+
+
+def test_a_pause_of_exactly_half_an_hour_continues_a_session(run):
+    rows = [start(event_time=0), order(event_time=1800), event(event_time=3601)]
+    sessions = run("user_sessions", rows)
+    assert sessions == [("1", 0, 1800, 2, 1, True), ("1", 3601, 3601, 1, 0, False)]
+
+
+def test_the_field_profile_tells_null_from_empty_and_counts_code_points(run):
+    profile = run("behavior_table_quality", [event(username=name) for name in (None, "", "😀😀")])
+    assert ("20190413", "username", 3, 1, 2, 1, 2) in profile and len(profile) == 17
+    assert ("20190413", "level", 3, 0, 1, 0, None) in profile
+
+
+def test_events_lost_by_either_route(run):
+    logged = log(line(), line(), line(event_key="completeOrder"))
+    sent = [message(0, line()), message(1, line(uid="2")), message(2, line(uid="3"), topic="x")]
+    found = run("reconcile_log_and_stream", behavior_log=logged, behavior_messages=sent)
+    assert found == [("20190413", 1, 1, 1, 1)]
+
+
+def test_the_latest_membership_flag_is_held_against_the_list(run):
+    rows = [event(is_vip=1), event(), event(uid="2", is_vip=1, event_time=0), event(uid="2")]
+    assert run("vip_flag_mismatches", rows, vip_users=[("2",), ("3",), (None,)]) == [
+        ("1", "not_listed", NOON),
+        ("2", "flag_off", NOON),
+        ("3", "never_seen", None),
+    ]
+
+
+def test_gaps_lie_only_between_offsets_of_one_partition(run):
+    sent = [message(n, None, NOON + n + 0.9) for n in (5, 6, 9)] + [message(20, None, part_id=1)]
+    found = run("offset_gaps", behavior_messages=sent)
+    assert found == [("user_behavior", 0, 7, 8, 2, NOON + 6, NOON + 9)]
+
+
+def test_delays_of_exactly_an_hour_are_not_over_it(run):
+    delays = (-1, 3600, 3601, 43_201)
+    sent = [message(n, line(event_time=NOON - delay)) for n, delay in enumerate(delays)]
+    found = run("arrival_delay_by_day", behavior_messages=sent)
+    assert found == [("20190413", 4, 1, 2, 1, 3600, 43_201, 43_201)]
+
+
+def test_feed_health_turns_with_the_hour(run):
+    sent = [message(3, line()), message(7, None, NOON + 3599.9), message(8, "junk", NOON + 3600)]
+    assert run("stream_feed_health", behavior_messages=sent) == [
+        ("user_behavior", 0, NOON, 3, 8, 2, 1, 0.5),
+        ("user_behavior", 0, NOON + 3600, 8, 9, 1, 1, 1.0),
+    ]
+
+
+def test_a_finish_without_a_start_does_not_raise_the_finish_rate(run):
+    rows = [start(), finish(), start(uid="2"), finish(uid="2", video_length=1), finish(uid="3")]
+    assert run("study_feedback_by_video", rows) == [("a", 2, 2, 1, 0.5)]
+
+
+def test_viewings_keep_their_unmatched_halves(run):
+    rows = [start(start_video_time=10), viewing(10, 5), viewing(10, 70), start(start_video_time=20)]
+    assert [row[2:] for row in run("video_viewings", [*rows, viewing(30, 29)])] == [
+        (10, "20190413", True, True, 60, True),
+        (20, "20190413", True, False, None, False),
+        (30, "20190413", False, True, -1, False),
+    ]
+
+
+def test_a_viewing_reaches_the_tenth_on_which_it_ends(run):
+    rows = [viewing(1, 1 + watched, video_length=100) for watched in (29, 30, 30)]
+    assert [row[3] for row in run("video_drop_off_curve", rows)] == [2, 2, 1, *[0] * 7]
+
+
+def test_tied_videos_rank_by_their_id_as_text(run):
+    rows = [*(start(str(number)) for number in range(1, 13)), start("9", uid="2")]
+    ranked = [row[3] for row in run("top_videos_by_level", rows)]
+    assert ranked == ["9", "1", "10", "11", "12", "2", "3", "4", "5", "6"]
+
+
+def test_a_spike_is_measured_against_the_seven_days_before(run):
+    orders = {"20190401": 12, "20190408": 5, "20190409": 5}
+    rows = [order(dt=day, event_time=n) for day, count in orders.items() for n in range(count)]
+    found = [row[2:] for row in run("region_order_spikes", rows)]
+    assert found == [(12, 0, True), (5, 12, False), (5, 5, True)]
+
+
+def test_phones_and_home_addresses_chain_accounts(run):
+    seen = [("a", "1", "4G"), ("b", "1", "WIFI"), ("c", "2", "WIFI"), ("d", "3", "4G")]
+    lines = log(*(line(uid=uid, phone=phone, net_config=net) for uid, phone, net in seen))
+    found = run("linked_accounts", behavior_log=lines)
+    assert found == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)]
