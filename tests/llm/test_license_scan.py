@@ -3,6 +3,7 @@
 import random
 import re
 
+from lessontrail.llm import queries
 from lessontrail.llm.license_rules import RULES
 from lessontrail.llm.license_scan import scan_licenses
 from tests.llm.support import documents_of, ordered, prose, tuples, with_clashing_columns
@@ -81,3 +82,12 @@ def test_a_very_long_text_with_very_many_notices(spark):
     found = scan_licenses(documents_of(spark, [(1, prose(1, 100_000) + " CC BY-SA" * 20_000)]))
     counts = found.selectExpr("n_words", "size(base)", "size(detections)", "array_max(base.start)")
     assert tuples(counts) == [(160_000, 20_000, 20_000, 159_997)]
+
+
+def test_the_report_keeps_base_labels_that_a_longer_match_suppresses(spark, tmp_path):
+    rows = [(1, "é CC_BY-NC, and the MIT\nlicense"), (2, None)]
+    documents_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(queries.license_scan(spark, tmp_path)) == [
+        (1, 8, 2, 1, 6, "cc-by,mit", "cc-by,cc-by-nc,mit", 0.9, "cc-by-nc,mit"),
+        (2, 0, 0, None, None, "", "", 0.0, ""),
+    ]

@@ -3,6 +3,7 @@
 All credentials here are made up for the tests.
 """
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -10,6 +11,7 @@ from string import ascii_letters, ascii_uppercase, digits
 
 import pytest
 
+from lessontrail.llm import queries
 from lessontrail.llm.randomness import (
     chi_squared_tail,
     infer_encoding,
@@ -17,7 +19,7 @@ from lessontrail.llm.randomness import (
     serial_correlation_p_value,
 )
 from lessontrail.llm.secret_scan import dismissal_levels, scan_secrets
-from tests.llm.support import documents_of, frame, ordered, prose, with_clashing_columns
+from tests.llm.support import documents_of, frame, ordered, prose, tuples, with_clashing_columns
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
@@ -46,6 +48,15 @@ def test_base_spans_match_plain_patterns(spark):
     ) == ordered((identifier, base_spans(text)) for identifier, text in rows)
 
 
+def test_the_report_lists_all_spans_and_digests_the_base_ones(spark, tmp_path):
+    text = f"😀 q7Zp0XvR3kLm9TbW2yHs8NcD token={'a1' * 12}"
+    documents_of(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    base = "assign:27:57,hex:33:57"
+    assert tuples(queries.secret_scan(spark, tmp_path)) == [
+        (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"random:2:26,{base}")
+    ]
+
+
 def test_keys_are_told_from_other_long_tokens(spark):
     chance = random.Random(8)
     both = ascii_letters + digits
