@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lessontrail.llm.corpus import doc_id, text_or_empty
 from lessontrail.llm.feistel import FeistelPermutation
 from lessontrail.llm.merges import ID_TYPE
-from lessontrail.llm.tasks import file_system, map_rows
+from lessontrail.llm.tasks import file_system, map_rows, never_broadcast, shuffle_tasks
 from lessontrail.llm.transducers import StreamEncoder
 from lessontrail.llm.vocabulary import load_vocabulary, share_definition
 from lessontrail.session import session_settings
@@ -125,7 +125,7 @@ def read_sequences(spark: SparkSession, folder: str, first_slot: int = 0) -> Dat
     first_shard = min(first_slot // layout.shard_sequences, layout.shards)
     shards = spark.range(first_shard, layout.shards, 1, max(layout.shards - first_shard, 1))
     reader = partial(_read_shards, uri, layout, first_slot)
-    return map_rows(shards, reader, "slot long, tokens binary")
+    return never_broadcast(map_rows(shards, reader, "slot long, tokens binary"))
 
 
 def iterate_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
@@ -146,11 +146,12 @@ def read_layout(folder: str) -> ShardLayout:
 def _packed(
     documents: DataFrame, definition: Broadcast, layout: ShardLayout, packs: int
 ) -> DataFrame:
+    tasks = min(shuffle_tasks(documents), packs)
     dealt = (
         documents.select(doc_id(), text_or_empty())
         .withColumn("draw", F.xxhash64("doc_id", "text"))
         .withColumn("pack", F.pmod("draw", F.lit(packs)))
-        .repartition("pack")
+        .repartitionById(tasks, F.col("pack").cast("int"))
         .sortWithinPartitions("pack", "draw", "doc_id")
     )
     return map_rows(
