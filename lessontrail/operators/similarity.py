@@ -13,7 +13,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lessontrail.operators.columns import computed_once
 from lessontrail.operators.ranking import top_per_group
+from lessontrail.session import shuffle_tasks
 from lessontrail.sources.scratch import materialize
 
 # One user in common is chance; two make a pair worth ranking.
@@ -28,7 +30,7 @@ def top_jaccard_partners(
     places: int,
     max_hubs: int = 16 * _WORD_BITS,
     slice_items: int = 256,
-    tile_items: int = 1024,
+    tile_items: int = 512,
 ) -> DataFrame:
     """Each item's best partners by Jaccard similarity, from distinct (``item``, ``user``) rows.
 
@@ -49,10 +51,9 @@ def top_jaccard_partners(
     by_hubs = " + ".join(f"bit_count(mask[{word}] & partner_mask[{word}])" for word in words)
 
     def scored(pairs: DataFrame) -> DataFrame:
+        both = pairs.toDF("item", "partner", "met").join(items, "item").join(partners, "partner")
         return (
-            pairs.join(items, "item")
-            .join(partners, "partner")
-            .withColumn("shared", F.col("shared") + F.expr(by_hubs))
+            computed_once(both, F.expr(f"met + {by_hubs}").alias("shared"))
             .where(F.col("shared") >= MIN_SHARED_USERS)
             .withColumn("similarity", F.expr("shared / (users + partner_users - shared)"))
             .select("item", "partner", "shared", "similarity")
@@ -90,7 +91,8 @@ def _meetings(audiences: DataFrame, slice_items: int) -> DataFrame:
     own = audiences.select("user", _one_of(slices).alias("slice"), "item")
     every = audiences.select("user", _each_of(slices).alias("slice"), F.expr("item AS partner"))
     return (
-        own.join(every.hint("merge"), ["user", "slice"])
+        _spread(own, "user", "slice")
+        .join(every.hint("merge"), ["user", "slice"])
         .where("item < partner")
         .groupBy("item", "partner")
         .agg(F.count("*").alias("shared"))
@@ -129,7 +131,9 @@ def _best_through_hubs(items: DataFrame, places: int, tile_items: int) -> DataFr
             return pd.DataFrame()
         partners = partners.sort_values("item")
         words = zip(np.stack(own["mask"], axis=1), np.stack(partners["mask"], axis=1))
-        shared = sum(np.bitwise_count(np.bitwise_and.outer(*pair)).astype(int) for pair in words)
+        shared = np.zeros((len(own), len(partners)), np.int32)
+        for own_word, partner_word in words:
+            shared += np.bitwise_count(np.bitwise_and.outer(own_word, partner_word))
         either = np.add.outer(own["users"].to_numpy(), partners["users"].to_numpy()) - shared
         similarity = np.where(shared >= MIN_SHARED_USERS, shared / either, 0)
         best = np.argsort(-similarity, kind="stable")[:, : places + 1]
@@ -137,9 +141,11 @@ def _best_through_hubs(items: DataFrame, places: int, tile_items: int) -> DataFr
 
     by_row = seekers.withColumn("row", _one_of(rows)).withColumn("column", _each_of(columns))
     by_column = leaders.withColumn("row", _each_of(rows)).withColumn("column", _one_of(columns))
+    tile = ("size_class", "row", "column")
     return (
-        by_row.groupBy("size_class", "row", "column")
-        .cogroup(by_column.groupBy("size_class", "row", "column"))
+        _spread(by_row, *tile)
+        .groupBy(*tile)
+        .cogroup(_spread(by_column, *tile).groupBy(*tile))
         .applyInPandas(best_of_tile, "item string, partners array<string>")
         .withColumn("partner", F.explode("partners"))
         .where("item != partner")
@@ -147,6 +153,11 @@ def _best_through_hubs(items: DataFrame, places: int, tile_items: int) -> DataFr
     )
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are small in bytes but cause much work, which Spark cannot foresee."""
+    return rows.repartition(shuffle_tasks(rows), *keys)
+
+
 def _size_class(users: Column) -> Column:
     return F.log2(users).cast("int")
 
