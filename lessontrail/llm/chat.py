@@ -8,7 +8,8 @@ as well, so that the rendered string is just as unambiguous.
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, tee
 from operator import itemgetter
@@ -16,7 +17,7 @@ from urllib.parse import quote, unquote
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessontrail.llm.corpus import text_or_empty
@@ -24,7 +25,6 @@ from lessontrail.llm.merges import ID_TYPE
 from lessontrail.llm.tasks import map_rows
 from lessontrail.llm.transducers import StreamDecoder, StreamEncoder
 from lessontrail.llm.vocabulary import Vocabulary, load_vocabulary, share_definition
-from lessontrail.operators.sequences import stretch_of, with_running_sum
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -33,6 +33,12 @@ _FRAME_BYTES = len(TURN_START) + len(TURN_END) + 2
 _OPENER = re.compile(r"<(?=\\*\|)")
 _ESCAPED_OPENER = re.compile(r"<\\(?=\\*\|)")
 
+_PLACE = "conv_id long, part struct<stretch: long, number: long>, is_whole boolean"
+_CONTENT = "roles array<string>, texts array<string>, trained_text string, rendered string"
+_DIGEST = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
+
 
 def escape(text: str) -> str:
     """Put one more backslash between every ``<`` and ``|``, so that no control string is left."""
@@ -58,10 +64,11 @@ def format_conversations(
 ) -> DataFrame:
     """Assemble rows of ``conv_id``, ``turn``, ``role`` and ``text``; ignore other columns.
 
-    The result has ``conv_id``, ``part``, ``input_ids`` and ``loss_mask``. The mask is set on the
-    texts of ``trained_role``, and with ``train_on_end`` on the markers that end them. A
-    conversation of more than ``part_bytes`` comes in several rows of whole turns, to be joined in
-    the order of ``part``, so that no task has to hold it.
+    The result has ``conv_id``, ``part``, ``is_whole``, ``input_ids`` and ``loss_mask``. The mask is
+    set on the texts of ``trained_role``, and with ``train_on_end`` on the markers that end them. So
+    that no task has to hold a very long conversation, it is cut after every 256 turn numbers and
+    after ``part_bytes``. Its rows are then not whole, and are to be joined in the order of
+    ``part``.
 
     A null text or role is empty. Turns are ordered by ``turn``, nulls first, then by role and text;
     repeated rows are all kept. Rows with a null ``conv_id`` form one conversation.
@@ -69,19 +76,29 @@ def format_conversations(
     definition = share_definition(turns.sparkSession, tokenizer)
     if not load_vocabulary(definition.value).is_lossless:
         raise ValueError("chat formatting needs a vocabulary that keeps case and white space")
-    numbers = (F.col(name).cast("long") for name in ("conv_id", "turn"))
-    rows = turns.select(*numbers, text_or_empty("role"), text_or_empty())
+    conv_id, turn = (F.col(name).cast("long").alias(name) for name in ("conv_id", "turn"))
+    section = F.struct(conv_id, F.shiftright(turn, _STRETCH_BITS).alias("stretch"))
+    rows = turns.select(section.alias("section"), turn, text_or_empty("role"), text_or_empty())
+    is_alone = F.count("*").over(Window.partitionBy("section.conv_id")) == 1
+    sections = rows.select("section").distinct().withColumn("is_alone", is_alone)
+
+    # The join, the windows and the grouping all share one shuffle of the texts.
+    inside = Window.partitionBy("section")
+    so_far = inside.orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     size = F.octet_length("role") + F.octet_length("text") + _FRAME_BYTES
-    order = ["turn", "role", "text"]
     parts = (
-        with_running_sum(rows, ["conv_id"], order, stretch_of("turn", _STRETCH_BITS), size)
-        .groupBy("conv_id", F.floor((F.col("running") - size) / part_bytes).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("running", "role", "text"))).alias("turns"))
+        rows.join(sections, "section")
+        .withColumn("offset", F.sum(size).over(so_far) - size)
+        .withColumn("number", F.floor(F.col("offset") / part_bytes))
+        .withColumn("is_whole", F.col("is_alone") & (F.max("number").over(inside) == 0))
+        .groupBy("section", "number", "is_whole")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "role", "text"))).alias("turns"))
+        .withColumn("part", F.struct("section.stretch", "number"))
     )
     return map_rows(
-        parts.select("conv_id", "part", "turns.role", "turns.text"),
+        parts.select("section.conv_id", "part", "is_whole", "turns.role", "turns.text"),
         partial(_assemble, definition, trained_role, train_on_end),
-        "conv_id long, part long, input_ids array<int>, loss_mask array<boolean>",
+        f"{_PLACE}, input_ids array<int>, loss_mask array<boolean>",
     )
 
 
@@ -92,25 +109,22 @@ def parse_formatted(formatted: DataFrame, tokenizer: str) -> DataFrame:
     mask, all unescaped, and the ``rendered`` string.
     """
     return map_rows(
-        formatted.select("conv_id", "part", "input_ids", "loss_mask"),
+        formatted.select("conv_id", "part", "is_whole", "input_ids", "loss_mask"),
         partial(_parse, share_definition(formatted.sparkSession, tokenizer)),
-        "conv_id long, part long, roles array<string>, texts array<string>, "
-        "trained_text string, rendered string",
+        f"{_PLACE}, {_CONTENT}",
     )
 
 
 def digest_conversations(parsed: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests per conversation of ``parse_formatted``, to audit a data set.
 
-    A digest has to see a conversation's parts in order, so they stream through one task.
+    A whole conversation is digested where it lies. The parts of another stream through one task,
+    since a digest has to see them in order.
     """
-    parts = parsed.withColumn("rendered", F.length("rendered")).repartition("conv_id")
-    return map_rows(
-        parts.sortWithinPartitions("conv_id", "part"),
-        _digest,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long",
-    )
+    rows = map_rows(parsed, _digest_whole, f"{_PLACE}, digest struct<{_DIGEST}>, {_CONTENT}")
+    in_order = rows.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    digested = map_rows(in_order, _digest_parted, f"conv_id long, digest struct<{_DIGEST}>")
+    return digested.select("conv_id", "digest.*")
 
 
 def _assemble(
@@ -123,11 +137,11 @@ def _assemble(
     parts, ahead = tee(parts)
     encoded = encoder.encode_texts(
         segment
-        for _, _, roles, texts in ahead
+        for *_, roles, texts in ahead
         for role, text in zip(roles, texts)
         for segment in (quote(role) + "\n", escape(text))
     )
-    for conv_id, part, roles, _ in parts:
+    for *place, roles, _ in parts:
         turns = [(start, next(encoded), next(encoded), end, line_break) for _ in roles]
         segments = [segment for turn in turns for segment in turn]
         ids = np.frombuffer(b"".join(segments), ID_TYPE).astype(np.int32)
@@ -137,13 +151,13 @@ def _assemble(
         edges = np.zeros(len(ids), np.int8)
         edges[header_end] += 1
         edges[marker_end if train_on_end else text_end] -= 1
-        yield conv_id, part, ids, np.cumsum(edges) > 0
+        yield *place, ids, np.cumsum(edges) > 0
 
 
 def _parse(definition: Broadcast, parts: Iterator[tuple]) -> Iterator[tuple]:
     vocabulary = load_vocabulary(definition.value)
     decode, (start, end) = StreamDecoder(vocabulary).decode, marker_ids(vocabulary)
-    for conv_id, part, ids, mask in parts:
+    for *place, ids, mask in parts:
         roles, texts, trained, rendered = [], [], [], []
         starts = np.flatnonzero(ids == start)
         for first, last, stop in zip(starts, np.flatnonzero(ids == end), [*starts[1:], len(ids)]):
@@ -153,18 +167,27 @@ def _parse(definition: Broadcast, parts: Iterator[tuple]) -> Iterator[tuple]:
             texts.append(unescape(text))
             trained.append(unescape(decode(ids[first:stop][mask[first:stop]])))
             rendered += [TURN_START, body, TURN_END, decode(ids[last + 1 : stop])]
-        yield conv_id, part, roles, texts, "".join(trained), "".join(rendered)
-
-
-def _digest(parts: Iterator[tuple]) -> Iterator[tuple]:
-    for conv_id, own_parts in groupby(parts, key=itemgetter(0)):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for _, _, roles, texts, trained_text, rendered_chars in own_parts:
-            for role, text in zip(roles, texts):
-                turns.update(f"{role}\n{text}\n".encode())
-            loss.update(trained_text.encode())
-            n_turns += len(roles)
-            loss_chars += len(trained_text)
-            formatted_chars += rendered_chars
-        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+        yield *place, roles, texts, "".join(trained), "".join(rendered)
+
+
+def _digest_whole(parts: Iterator[tuple]) -> Iterator[tuple]:
+    for conv_id, part, is_whole, *content in parts:
+        rest = (_digest([content]), *[None] * len(content)) if is_whole else (None, *content)
+        yield conv_id, part, is_whole, *rest
+
+
+def _digest_parted(rows: Iterator[tuple]) -> Iterator[tuple]:
+    parts = ((conv_id, digest, content) for conv_id, _, _, digest, *content in rows)
+    for (conv_id, digest), own in groupby(parts, key=itemgetter(0, 1)):
+        yield conv_id, digest or _digest(content for *_, content in own)
+
+
+def _digest(contents: Iterable[list]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    counts = Counter()
+    for roles, texts, trained, rendered in contents:
+        for role, text in zip(roles, texts):
+            turns.update(f"{role}\n{text}\n".encode())
+        loss.update(trained.encode())
+        counts.update(n_turns=len(roles), loss_chars=len(trained), formatted_chars=len(rendered))
+    return {**counts, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
