@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from lessontrail.llm.corpus import doc_id, document_key, text_or_empty, whole_row
 from lessontrail.llm.joins import salted_join
-from lessontrail.llm.tasks import map_rows
+from lessontrail.llm.tasks import map_rows, shuffle_tasks
 from lessontrail.operators.graph import connected_components
 from lessontrail.sources.scratch import materialize
 
@@ -110,7 +110,8 @@ def near_links(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFr
     if bucket_size < 2 << radius:
         raise ValueError("bucket_size must be at least 2 ** (radius + 1)")
     found = []
-    entries = fingerprints.select(
+    # The table is narrow and about to grow manyfold, so its files are too coarse a split.
+    entries = fingerprints.repartition(shuffle_tasks(fingerprints), "fingerprint").select(
         "fingerprint", F.explode(F.lit(list(covering_masks(_ALL_BITS, radius)))).alias("mask")
     )
     while True:
