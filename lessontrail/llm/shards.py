@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from lessontrail.llm.corpus import doc_id, text_or_empty
 from lessontrail.llm.feistel import FeistelPermutation
 from lessontrail.llm.merges import ID_TYPE
-from lessontrail.llm.tasks import file_system, map_rows, never_broadcast, shuffle_tasks
+from lessontrail.llm.tasks import file_system, map_rows, never_broadcast
 from lessontrail.llm.transducers import StreamEncoder
 from lessontrail.llm.vocabulary import load_vocabulary, share_definition
-from lessontrail.session import session_settings
+from lessontrail.session import session_settings, shuffle_tasks
 from lessontrail.sources.files import Location
 from lessontrail.sources.scratch import RELEASE_SHUFFLES, materialize
 

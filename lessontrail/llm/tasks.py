@@ -40,11 +40,6 @@ def map_rows(rows: DataFrame, function: RowsFunction, schema: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions; stated outright, Spark does not merge them."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark rows that tasks read from files, which Spark would size like the list of those files."""
     return rows.hint("merge")
