@@ -8,8 +8,6 @@ two masks share. Every user counts, and the result is the same however many are
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ MIN_SHARED_USERS = 2
 
 # A mask is an array of words, whose sign bit stays free.
 _WORD_BITS = 63
+_AS_PARTNER = ("item AS partner", "users AS partner_users", "mask AS partner_mask")
 
 
 def top_jaccard_partners(
@@ -47,31 +46,31 @@ def top_jaccard_partners(
     hubs = F.broadcast(hubs)
     words = range(max(math.ceil(max_hubs / _WORD_BITS), 1))
     items = materialize(_sizes_and_masks(audiences.join(hubs, "user", "left"), words))
-    partners = items.selectExpr("item AS partner", "users AS partner_users", "mask AS partner_mask")
     by_hubs = " + ".join(f"bit_count(mask[{word}] & partner_mask[{word}])" for word in words)
 
     def scored(pairs: DataFrame) -> DataFrame:
-        both = pairs.toDF("item", "partner", "met").join(items, "item").join(partners, "partner")
         return (
-            computed_once(both, F.expr(f"met + {by_hubs}").alias("shared"))
+            computed_once(pairs, F.expr(f"met + {by_hubs}").alias("shared"))
             .where(F.col("shared") >= MIN_SHARED_USERS)
             .withColumn("similarity", F.expr("shared / (users + partner_users - shared)"))
-            .select("item", "partner", "shared", "similarity")
         )
 
     def best(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select("item", "partner", "shared", "similarity")
         return top_per_group(pairs, ["item"], [F.desc("similarity"), "partner"], places)
 
     others = audiences.join(hubs, "user", "left_anti").join(users.where("items > 1"), "user")
+    meetings = _meetings(others, slice_items).join(items, "item")
+    met = scored(meetings.join(items.selectExpr(*_AS_PARTNER), "partner"))
     both_ways = "stack(2, item, partner, partner, item) AS (item, partner)"
-    met = scored(_meetings(others, slice_items)).selectExpr(both_ways, "shared", "similarity")
-    met = materialize(best(met))
+    met = materialize(best(met.selectExpr(both_ways, "shared", "similarity")))
+
     bars = met.where(F.col("place") == places).selectExpr("item", "similarity AS bar")
     barred = items.join(bars, "item", "left").fillna({"bar": 0.0})
-    candidates = met.drop("place").union(scored(_best_through_hubs(barred, places, tile_items)))
+    unmet = best(scored(_pairs_through_hubs(barred, places, tile_items)).where("similarity >= bar"))
     # A pair that is found both ways has its full count among those that met.
     fullest = [F.max(name).alias(name) for name in ("shared", "similarity")]
-    ranked = best(candidates.groupBy("item", "partner").agg(*fullest))
+    ranked = best(met.union(unmet).repartition("item").groupBy("item", "partner").agg(*fullest))
     return ranked.select("item", "place", "partner", "shared", "similarity")
 
 
@@ -86,7 +85,7 @@ def _sizes_and_masks(audiences: DataFrame, words: range) -> DataFrame:
 
 
 def _meetings(audiences: DataFrame, slice_items: int) -> DataFrame:
-    """How many of these users each two items have ``shared``."""
+    """In how many of these users each ``item`` has ``met`` each greater ``partner``."""
     slices = F.ceil(F.col("items") / slice_items)
     own = audiences.select("user", _one_of(slices).alias("slice"), "item")
     every = audiences.select("user", _each_of(slices).alias("slice"), F.expr("item AS partner"))
@@ -95,17 +94,17 @@ def _meetings(audiences: DataFrame, slice_items: int) -> DataFrame:
         .join(every.hint("merge"), ["user", "slice"])
         .where("item < partner")
         .groupBy("item", "partner")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.count("*").alias("met"))
     )
 
 
-def _best_through_hubs(items: DataFrame, places: int, tile_items: int) -> DataFrame:
+def _pairs_through_hubs(items: DataFrame, places: int, tile_items: int) -> DataFrame:
     """The pairs that could take a place although only hubs connect them.
 
     Other users only ever raise a similarity, so such a partner is among the best by the hubs alone.
-    Of items with the same mask, only the leaders, those with the fewest users, can be. Masks are
-    compared with theirs in tiles, and only the best leave a tile. One more than ``places`` is kept
-    throughout, because an item is not its own partner.
+    Of items with the same mask, only the leaders, those with the fewest users, can be: one more
+    than ``places``, because an item is not its own partner. A task holds one tile of leaders at a
+    time, and the items stream past it.
 
     A partner has to reach the item's ``bar``, the similarity of its last place so far. Similarity
     is at most the smaller audience over the larger, and at most the item's hubs over either, so an
@@ -120,36 +119,20 @@ def _best_through_hubs(items: DataFrame, places: int, tile_items: int) -> DataFr
     smallest = _size_class(F.greatest(F.col("users") * bar, F.lit(1)))
     largest = F.coalesce(_size_class(F.try_divide("hubs", bar)), F.lit(max(class_counts)))
     in_reach = F.filter(F.lit(list(class_counts)), lambda size: size.between(smallest, largest))
-    hopeful = materialize(linked.where(F.col("hubs") >= F.col("users") * bar))
-    seekers = hopeful.withColumn("size_class", F.explode(in_reach))
-    rows = F.lit(hopeful.count() // tile_items + 1)
-    widths = [count // tile_items + 1 for count in class_counts.values()]
-    columns = F.map_from_arrays(F.lit(list(class_counts)), F.lit(widths))[F.col("size_class")]
-
-    def best_of_tile(own: pd.DataFrame, partners: pd.DataFrame) -> pd.DataFrame:
-        if own.empty or partners.empty:
-            return pd.DataFrame()
-        partners = partners.sort_values("item")
-        words = zip(np.stack(own["mask"], axis=1), np.stack(partners["mask"], axis=1))
-        shared = np.zeros((len(own), len(partners)), np.int32)
-        for own_word, partner_word in words:
-            shared += np.bitwise_count(np.bitwise_and.outer(own_word, partner_word))
-        either = np.add.outer(own["users"].to_numpy(), partners["users"].to_numpy()) - shared
-        similarity = np.where(shared >= MIN_SHARED_USERS, shared / either, 0)
-        best = np.argsort(-similarity, kind="stable")[:, : places + 1]
-        return own[["item"]].assign(partners=partners["item"].to_numpy()[best].tolist())
-
-    by_row = seekers.withColumn("row", _one_of(rows)).withColumn("column", _each_of(columns))
-    by_column = leaders.withColumn("row", _each_of(rows)).withColumn("column", _one_of(columns))
-    tile = ("size_class", "row", "column")
+    tile_counts = [count // tile_items + 1 for count in class_counts.values()]
+    tiles = F.map_from_arrays(F.lit(list(class_counts)), F.lit(tile_counts))[F.col("size_class")]
+    seekers = (
+        linked.where(F.col("hubs") >= F.col("users") * bar)
+        .withColumn("size_class", F.explode(in_reach))
+        .withColumn("tile", _each_of(tiles))
+    )
+    cell = ["size_class", "tile"]
+    offers = leaders.withColumn("tile", _one_of(tiles)).selectExpr(*cell, *_AS_PARTNER)
     return (
-        _spread(by_row, *tile)
-        .groupBy(*tile)
-        .cogroup(_spread(by_column, *tile).groupBy(*tile))
-        .applyInPandas(best_of_tile, "item string, partners array<string>")
-        .withColumn("partner", F.explode("partners"))
+        _spread(seekers, *cell)
+        .join(offers.hint("merge"), cell)
         .where("item != partner")
-        .selectExpr("item", "partner", "0L AS shared")
+        .withColumn("met", F.lit(0).cast("long"))
     )
 
 
