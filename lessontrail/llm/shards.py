@@ -35,6 +35,8 @@ from lessontrail.sources.scratch import RELEASE_SHUFFLES, materialize
 
 # Beyond this many packs they grow instead, so the table of their sizes never exceeds 2 MiB.
 _MOST_PACKS = 1 << 18
+# A very large corpus has millions of shards, far too many for a task each.
+_MOST_TASKS = 1 << 16
 _INDEX_SCHEMA = "slot long, shard long, byte_offset long, n_tokens long, doc_ids array<long>"
 
 
@@ -70,13 +72,15 @@ def write_training_shards(
     separator: str = "<|endoftext|>",
     pack_documents: int = 1024,
     waves: int = 4,
+    max_tasks: int = _MOST_TASKS,
 ) -> ShardLayout:
     """Write all rows of ``doc_id`` and ``text`` to a new folder, in the order that ``key`` fixes.
 
     Documents are dealt by hash into packs of about ``pack_documents``. Those of a pack follow each
     other, each ended by ``separator``, and only the pack's last sequence is padded, with the same
     token. The files depend on the rows and the arguments alone, not on the partitioning. They are
-    written in ``waves`` of slots, so that the shuffle holds only that fraction of the tokens.
+    written in ``waves`` of slots, so that the shuffle holds only that fraction of the tokens. A
+    wave is cut into at most ``max_tasks`` ranges of whole shards.
 
     A null or empty text gives just the separator, and the separator's string inside a text is
     ordinary text. Repeated rows are all written, null ids are passed on, other columns ignored.
@@ -99,11 +103,13 @@ def write_training_shards(
     placed = sequences.select(_slot(pack_starts, key), "n_tokens", "doc_ids", "tokens")
 
     wave_shards = max(ceil(layout.shards / waves), 1)
+    task_shards = ceil(wave_shards / max_tasks)
     for first_shard in range(0, max(layout.shards, 1), wave_shards):
         shard_in_wave = (F.expr(f"slot DIV {shard_sequences}") - first_shard).cast("int")
+        task = (shard_in_wave / task_shards).cast("int")
         wave = (
             placed.where(shard_in_wave.between(0, wave_shards - 1))
-            .repartitionById(wave_shards, shard_in_wave)
+            .repartitionById(ceil(wave_shards / task_shards), task)
             .sortWithinPartitions("slot")
         )
         index = map_rows(wave, partial(_write_shards, target.uri, layout), _INDEX_SCHEMA)
@@ -123,7 +129,8 @@ def read_sequences(spark: SparkSession, folder: str, first_slot: int = 0) -> Dat
     uri = Location(spark, folder).uri
     layout = read_layout(uri)
     first_shard = min(first_slot // layout.shard_sequences, layout.shards)
-    shards = spark.range(first_shard, layout.shards, 1, max(layout.shards - first_shard, 1))
+    tasks = min(max(layout.shards - first_shard, 1), _MOST_TASKS)
+    shards = spark.range(first_shard, layout.shards, 1, tasks)
     reader = partial(_read_shards, uri, layout, first_slot)
     return never_broadcast(map_rows(shards, reader, "slot long, tokens binary"))
 

@@ -64,8 +64,9 @@ def test_reading_resumes_at_any_slot(spark, written):
     assert tuples(read_sequences(spark, str(folder), 95)) == ordered([*enumerate(sequences)][95:])
 
 
-def test_the_files_do_not_depend_on_the_partitioning(spark, written, tmp_path):
-    write(documents_of(spark, ROWS[::-1]).coalesce(1), tmp_path, waves=1)
+@pytest.mark.parametrize("work", [{"waves": 1}, {"waves": 1, "max_tasks": 2}])
+def test_the_files_do_not_depend_on_the_partitioning(spark, written, tmp_path, work):
+    write(documents_of(spark, ROWS[::-1]).coalesce(1), tmp_path, **work)
     first, second = (
         {file.name: file.read_bytes() for file in folder.glob("*.bin")}
         for folder in (written[0], tmp_path)
