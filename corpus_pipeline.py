@@ -3,8 +3,13 @@
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns that they were given. What a stage does with nulls, repeated
 rows and ties is stated by the operator that it calls; an empty table stays empty.
+
+As a job, ``spark-submit corpus_pipeline.py CORPUS OUTPUT`` keeps every stage's table under
+``OUTPUT``, and after an interruption goes on from the last one that was finished.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +19,10 @@ from lessontrail.llm.decontamination import without_contamination
 from lessontrail.llm.line_dedup import without_repeated_lines
 from lessontrail.llm.quality import keep_good_documents
 from lessontrail.llm.simhash import without_near_duplicates
+from lessontrail.llm.stages import finished_stages, run_stages
 from lessontrail.llm.vocabulary import WORD_VOCABULARY, tokenizer_file
-from lessontrail.sources.scratch import materialize
+from lessontrail.session import build_session
+from lessontrail.sources.scratch import new_workspace
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +60,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, each written as Parquet and read by the next.
+
+    Without ``output``, the tables last until the application ends. See ``run_stages`` for how a
+    run with it is resumed.
+    """
+    return run_stages(spark, STAGES, sf_dir, output or new_workspace(spark))
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print what each stage kept and where that is."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages' tables; name it again to resume")
+    chosen = parser.parse_args(arguments)
+    spark = build_session("corpus_pipeline")
+    run(spark, chosen.corpus, chosen.output)
+    for stage in finished_stages(spark, chosen.output):
+        print(f"{stage.name}\t{stage.rows} rows\t{chosen.output}/{stage.table}")
+
+
+if __name__ == "__main__":
+    main()
