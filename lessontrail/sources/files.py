@@ -1,20 +1,21 @@
 """Folders and small control files, on whatever file system Spark is configured for."""
 
 import uuid
+from functools import cached_property
+from posixpath import basename
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _HIDDEN = (".", "_")
 
 
 class Location:
-    """A file or folder, addressed by a path or URI."""
+    """A file or folder, addressed by a path or URI. Naming one costs no call to the JVM."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
@@ -36,8 +37,12 @@ class Location:
         """Sorted names of the folder's entries, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(_HIDDEN))
+        entries = self._system.listStatus(self._path)
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # The listing leaves the JVM as one text, not in several calls per entry.
+        listing = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = map(basename, listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(_HIDDEN))
 
     def file_names(self) -> list[str]:
         """Names of the visible files at or anywhere below this path, which may be a glob."""
@@ -86,6 +91,17 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(target.path)
 
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._class("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, name)
+
 
 class OwnLocation(Location):
     """A place that was free when this run claimed it. Only such a place can be removed."""

@@ -127,3 +127,12 @@ def test_a_cluster_has_to_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///work"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_folder_lists_odd_names_and_leaves_out_hidden_ones(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    assert folder.names() == (folder / "missing").names() == []
+    visible = [" padded ", "a, b", "dt=100%25", "line\nbreak", "未知"]
+    for name in [*visible, "_SUCCESS", ".draft"]:
+        (tmp_path / name).mkdir()
+    assert folder.names() == visible
