@@ -4,7 +4,8 @@ Three patterns give the *base* spans. Beyond them, every long token of a usual e
 for being uniformly random, as a generated key is and an identifier, a path or a word is not. Short
 tokens give the tests little to go on and long ones much, so the cut-off is set apart for each
 encoding and length class, over the whole corpus, by the Benjamini-Hochberg procedure. Tokens that
-it does not dismiss become spans of kind ``random``.
+it does not dismiss become spans of kind ``random``. A run of symbols that no one encoding holds,
+such as a path with a hyphen, is cut at its separators, and each long piece is a token.
 
 One pass reads the texts. Only spans and a bounded histogram of p-values leave it, never a secret.
 """
@@ -36,6 +37,8 @@ _SHORTEST_TOKEN = 20
 _TOKEN_SYMBOL = "[A-Za-z0-9+/_-]"
 _TOKEN = re.compile(f"{_TOKEN_SYMBOL}{{{_SHORTEST_TOKEN},}}")
 _IN_TOKEN = bytes(bool(re.match(_TOKEN_SYMBOL, chr(byte))) for byte in range(256))
+# Either pair of separators may belong to a key, so a run is cut at each pair and at both.
+_PIECES = [re.compile(f"[A-Za-z0-9{kept}]{{{_SHORTEST_TOKEN},}}") for kept in ("_-", "+/", "")]
 # Vendors put a label such as "sk_live_" before the random part of a key.
 _LABEL = re.compile(f"(?:[A-Za-z]{{1,10}}[_-]){{1,3}}(?=[A-Za-z0-9]{{{_SHORTEST_TOKEN},}}$)")
 
@@ -51,8 +54,9 @@ def scan_secrets(documents: DataFrame, false_discovery_rate: float = 0.02) -> Da
 
     A span has a ``kind`` out of ``KINDS``, and ``start`` and exclusive ``end`` in code points;
     spans are ordered by start, then kind. Spans of different kinds may overlap, but a ``random``
-    one never lies inside a base span. Among the tokens dismissed as not random, real keys are
-    expected to make up at most ``false_discovery_rate``.
+    one never lies inside a base span. Two ``random`` ones overlap only as pieces of one run that
+    was cut in several ways. Among the tokens dismissed as not random, real keys are expected to
+    make up at most ``false_discovery_rate``.
 
     A null text is empty and has no spans. Repeated rows and null ids are passed on. A token counts
     once towards the cut-offs, however often it occurs.
@@ -117,10 +121,19 @@ def _scan(rows: Iterator[tuple]) -> Iterator[tuple]:
         yield identifier, base, tokens
 
 
+def _candidates(text: str) -> Iterator[re.Match]:
+    for run in _TOKEN.finditer(text):
+        if infer_encoding(run[0]):
+            yield run
+        else:
+            pieces = (piece for cut in _PIECES for piece in cut.finditer(text, *run.span()))
+            yield from {piece.span(): piece for piece in pieces}.values()
+
+
 def _tested_tokens(text: str, base: list[tuple]) -> Iterator[tuple]:
     starts = [start for start, _, _ in base]
     reach = list(accumulate((end for _, _, end in base), max, initial=0))
-    for match in _TOKEN.finditer(text):
+    for match in _candidates(text):
         if reach[bisect_right(starts, match.start())] >= match.end():
             continue
         label = _LABEL.match(match[0])

@@ -74,6 +74,24 @@ def test_keys_are_told_from_other_long_tokens(spark):
     assert flagged[1] >= 0.95 * len(keys) and flagged[0] <= 0.02 * len(others)
 
 
+def test_keys_are_found_in_runs_that_no_encoding_holds(spark):
+    # The keys and addresses are made up for the test.
+    key = "q7Zp0XvR3kLm9TbW2yHs8NcD5gJu1FaE"
+    cases = [
+        ("😀 https://example.com/v1/access-keys/", key, ""),
+        ("https://example.com/v1/", f"{key[:12]}-{key[12:22]}_{key[22:]}", "/show"),
+        ("backup-", f"{key[:12]}+{key[12:22]}/{key[22:]}", "_old"),
+        ("files/configuration-of-the-service-", key, "/settings/of/the/service"),
+    ]
+    texts = [*map("".join, cases), "docs/getting-started-with-the-service/index"]
+    texts.append(f"a-b/{hashlib.sha256(b'made up').hexdigest()}")
+    found = dict(tuples(scan_secrets(documents_of(spark, enumerate(texts)))))
+    for number, (before, secret, _) in enumerate(cases):
+        assert found[number].count(("random", len(before), len(before + secret))) == 1
+    assert found[4] == []
+    assert [tuple(span) for span in found[5] if span.start >= 4] == [("hex", 4, 68)]
+
+
 def test_cut_offs_follow_benjamini_hochberg_per_stratum(spark):
     p_values = {"mixed": [0.00095, 0.0095, 0.3, 0.9], "clean": [0.0095, *[0.5] * 20]}
     rows = [(name, p, n) for name, values in p_values.items() for n, p in enumerate(values)]
