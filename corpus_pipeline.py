@@ -31,7 +31,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within two edits of an earlier one, and documents that this leaves blank."""
+    """Remove lines within two edits or 5% of an earlier one, and documents left blank by it."""
     return without_repeated_lines(docs)
 
 
