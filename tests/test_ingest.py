@@ -114,6 +114,20 @@ def test_one_input_file_is_exported_by_seven_tasks(spark, tmp_path):
     assert len(data_files(tmp_path)) == 7
 
 
+def test_an_export_writer_does_not_sort_its_share(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def explain_write(lines, folder, form):
+        columns = f"(line string, dt string) USING {form} PARTITIONED BY (dt)"
+        spark.sql(f"CREATE TABLE exported {columns} LOCATION '{folder}'")
+        lines.createOrReplaceTempView("shares")
+        plans.append(spark.sql("EXPLAIN INSERT INTO exported BY NAME TABLE shares").first().plan)
+
+    monkeypatch.setattr(day_files, "replace_days", explain_write)
+    day_files.export_day_files(events_frame(spark, [event(), event(dt="20190414")]), str(tmp_path))
+    assert "WriteFiles" in plans[0] and "Sort [" not in plans[0]
+
+
 def test_a_day_file_that_loads_nothing_still_replaces_its_day(spark, tmp_path, table, quarantine):
     for day in ("20190211", "20190212", "20190213"):
         write_lines(tmp_path / "week" / day, [line(","), f"junk of {day}"])
