@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from lessontrail.functions.days import SITE_ZONE, is_epoch_second
 from lessontrail.functions.events import present
+from lessontrail.functions.text import mask_phone
 from lessontrail.operators.dedup import TIME_FIRST_IDENTITY
 from lessontrail.operators.parsing import (
     BAD_TIME,
     parse_day_file_lines,
     parse_log_lines,
-    ready_to_store,
+    with_event_day,
 )
 from lessontrail.schema import BEHAVIOR_TOPIC, EVENT_COLUMNS, EVENT_DETAILS, EVENT_FIELDS
-from lessontrail.sources.tables import in_time_order
 from lessontrail.sources.text_files import write_quarantine
 
 NO_IDENTITY = "no_identity"
 
+_RECORDS_PER_TASK = 1_000_000
+
 
 def consolidate_event_history(
     events: DataFrame,
@@ -62,15 +64,23 @@ def consolidate_event_history(
     rejects = records.where(present("reason")).select(source, "line", "reason")
     write_quarantine(rejects, quarantine, origin=table_name)
 
+    # One shuffle by ranges of time brings an event's records together, and also leaves the days
+    # gathered and in order for the writers.
+    key = ("dt", *TIME_FIRST_IDENTITY)
+    n_records = sum(rows.count() for rows in (events, day_file_lines, log_lines, messages))
+    tasks = max(spark.sparkContext.defaultParallelism, n_records // _RECORDS_PER_TASK)
     best = (
-        records.where("reason IS NULL")
-        .groupBy(*TIME_FIRST_IDENTITY)
+        with_event_day(records.where("reason IS NULL"), zone)
+        .repartitionByRange(tasks, *key)
+        .groupBy(*key)
         .agg(
             F.min(F.struct("rank", *EVENT_DETAILS)).alias("kept"),
             F.bit_count(F.expr("bit_or(shiftleft(1, rank))")).alias("source_count"),
         )
-        .select(*TIME_FIRST_IDENTITY, "kept.*", "source_count")
+        .select(*key, "kept.*", "source_count")
+        .withColumn("phone", mask_phone(F.col("phone")))
     )
-    complete = ready_to_store(best, zone).select(*EVENT_COLUMNS, source, "source_count")
-    in_time_order(complete).write.saveAsTable(table_name, "parquet", "overwrite", partitionBy="dt")
+    complete = best.select(*EVENT_COLUMNS, source, "source_count")
+    in_order = complete.sortWithinPartitions("dt", "event_time")
+    in_order.write.saveAsTable(table_name, "parquet", "overwrite", partitionBy="dt")
     return spark.table(table_name).select(complete.columns)

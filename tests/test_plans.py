@@ -11,6 +11,7 @@ from lessontrail.operators.ranking import top_per_group
 from lessontrail.operators.regions import with_province
 from lessontrail.plans.audience.acquisition import new_users_by_channel
 from lessontrail.plans.audience.activity import active_users_by_os_version
+from lessontrail.plans.ingest.queries import consolidate_event_history
 from lessontrail.plans.learning.feedback import study_feedback
 from lessontrail.sources.snapshot import Snapshot
 from lessontrail.sources.tables import create_days, read_events
@@ -49,6 +50,11 @@ def test_the_address_database_is_broadcast_only_below_its_limit(spark, awkward):
     assert "Broadcast" not in plan_of(too_many)
 
 
+def test_consolidation_shuffles_the_records_once(spark, awkward, written_plans):
+    consolidate_event_history(spark, awkward)
+    assert written_plans[-1].count("Exchange") == 1
+
+
 def test_a_ranking_drops_its_losers_before_the_shuffle(spark):
     rows = frame(spark, "key string, score int", [("a", 1), ("a", 2)])
     _, before_shuffle = plan_of(top_per_group(rows, ["key"], ["score"], 1)).split("Exchange")
