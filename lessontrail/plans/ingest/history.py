@@ -2,10 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lessontrail.functions.days import SITE_ZONE, is_epoch_second
+from lessontrail.functions.days import HOUR, SITE_ZONE, is_epoch_second
 from lessontrail.functions.events import present
 from lessontrail.functions.text import mask_phone
 from lessontrail.operators.dedup import TIME_FIRST_IDENTITY
@@ -14,8 +16,10 @@ from lessontrail.operators.parsing import (
     parse_day_file_lines,
     parse_log_lines,
     with_event_day,
+    without_valid_lines,
 )
 from lessontrail.schema import BEHAVIOR_TOPIC, EVENT_COLUMNS, EVENT_DETAILS, EVENT_FIELDS
+from lessontrail.sources.scratch import materialize, short_lived_workspaces
 from lessontrail.sources.text_files import write_quarantine
 
 NO_IDENTITY = "no_identity"
@@ -61,18 +65,18 @@ def consolidate_event_history(
         ),
     )
     source = F.lit(list(sources))[F.col("rank")].alias("source")
-    rejects = records.where(present("reason")).select(source, "line", "reason")
-    write_quarantine(rejects, quarantine, origin=table_name)
+    with short_lived_workspaces():
+        tally = materialize(_rejects_and_hours(records))
+        rejects = tally.where(present("reason")).select(source, "line", "reason")
+        write_quarantine(rejects, quarantine, origin=table_name)
+        cuts = _even_cuts(tally.where("reason IS NULL"))
 
     # One shuffle by ranges of time brings an event's records together, and also leaves the days
     # gathered and in order for the writers.
     key = ("dt", *TIME_FIRST_IDENTITY)
-    n_records = sum(rows.count() for rows in (events, day_file_lines, log_lines, messages))
-    tasks = max(spark.sparkContext.defaultParallelism, n_records // _RECORDS_PER_TASK)
     best = (
-        with_event_day(records.where("reason IS NULL"), zone)
-        .repartitionByRange(tasks, *key)
-        .groupBy(*key)
+        with_event_day(_deal_by_time(records.where("reason IS NULL"), cuts), zone)
+        .groupBy(*key, "share")
         .agg(
             F.min(F.struct("rank", *EVENT_DETAILS)).alias("kept"),
             F.bit_count(F.expr("bit_or(shiftleft(1, rank))")).alias("source_count"),
@@ -84,3 +88,52 @@ def consolidate_event_history(
     in_order = complete.sortWithinPartitions("dt", "event_time")
     in_order.write.saveAsTable(table_name, "parquet", "overwrite", partitionBy="dt")
     return spark.table(table_name).select(complete.columns)
+
+
+def _hour() -> Column:
+    return F.floor(F.col("event_time") / HOUR)
+
+
+def _rejects_and_hours(records: DataFrame) -> DataFrame:
+    """From one pass: a row for each rejected record, and the ``count`` of the rest per ``hour``."""
+    rejected = present("reason")
+    # The number keeps equal rejects apart, since the quarantine holds each of them.
+    groups = without_valid_lines(records).select(
+        "line",
+        "reason",
+        F.when(rejected, F.col("rank")).alias("rank"),
+        F.when(rejected, F.monotonically_increasing_id()).alias("number"),
+        F.when(~rejected, _hour()).alias("hour"),
+    )
+    return groups.groupBy(groups.columns).count().drop("number")
+
+
+def _even_cuts(hourly: DataFrame) -> list[float]:
+    """Where each task's equal share of the records ends, in hours since the epoch.
+
+    Valid times span fewer than three million hours, which bounds what is fetched.
+    """
+    fetched = hourly.select("hour", "count").toArrow().sort_by("hour")
+    if not fetched.num_rows:
+        return [0.0]
+    hours, counts = (column.to_numpy() for column in fetched.columns)
+    reached = counts.cumsum()
+    cores = hourly.sparkSession.sparkContext.defaultParallelism
+    ends = np.linspace(0, reached[-1], max(cores, reached[-1] // _RECORDS_PER_TASK) + 1)[1:]
+    at = reached.searchsorted(ends)
+    return (hours[at] + 1 - (reached[at] - ends) / counts[at]).tolist()
+
+
+def _deal_by_time(records: DataFrame, cuts: list[float]) -> DataFrame:
+    """Shuffle the records into the ranges of time that end at the cuts, numbered by ``share``.
+
+    ``repartitionByRange`` would read and parse every source once more to find its own cuts. An
+    event's place within its hour is a hash of its identity, so even one busy second is shared.
+    """
+    within_hour = F.hash(*TIME_FIRST_IDENTITY) / 2**32 + 0.5
+    ranges = Bucketizer(splits=[-np.inf, *cuts, np.inf], inputCol="place", outputCol="share")
+    return (
+        ranges.transform(records.withColumn("place", _hour() + within_hour))
+        .withColumn("share", F.col("share").cast("int"))
+        .repartitionById(len(cuts), "share")
+    )

@@ -85,3 +85,24 @@ def written_plans(spark, monkeypatch):
 
     monkeypatch.setattr(frame_type, "write", property(record))
     return plans
+
+
+@pytest.fixture
+def rows_read(spark):
+    """A function that runs a job and tells how many rows its tasks read from storage."""
+    context = spark.sparkContext
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+
+    def measure(job, *arguments):
+        tag = uuid.uuid4().hex
+        context.addJobTag(tag)
+        try:
+            job(*arguments)
+        finally:
+            context.removeJobTag(tag)
+        engine.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+        stages = filter(tracker.getStageInfo, {stage for one in jobs for stage in one.stageIds})
+        return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return measure

@@ -3,6 +3,7 @@
 The damaged lines are made up for the tests.
 """
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -20,9 +21,11 @@ from tests.support import (
     events_frame,
     frame,
     line,
+    message,
     rows_of,
     stored_lines,
     write_lines,
+    write_snapshot,
 )
 
 NEXT_NOON = NOON + 86400
@@ -212,6 +215,59 @@ def test_a_second_consolidation_leaves_no_stale_day_or_reject(spark, quarantine)
     assert spark.read.parquet(quarantine).isEmpty()
 
 
+def consolidate(spark, folder, quarantine):
+    snapshot = Snapshot(spark, folder)
+    sources = (snapshot.events, snapshot.day_file_lines, snapshot.log_lines, snapshot.messages)
+    return history.consolidate_event_history(*sources, "default.whole", quarantine)
+
+
+def test_consolidation_reads_its_sources_only_twice(spark, tmp_path, quarantine, rows_read):
+    folder = write_snapshot(
+        tmp_path,
+        user_behavior=[event(uid=str(n)) for n in range(100)],
+        day_files=[("20190413", line(",", uid=n)) for n in range(100)],
+        behavior_log=[("a.log", "20190413", line(uid=n)) for n in range(100)],
+        behavior_messages=[message(n, line(uid=n)) for n in range(100)],
+    )
+    assert 400 <= rows_read(consolidate, spark, folder, quarantine) < 900
+
+
+def test_consolidation_shares_a_busy_second_evenly(spark, tmp_path, quarantine):
+    tasks = spark.sparkContext.defaultParallelism
+    busy = [event(uid=str(n)) for n in range(1000 * tasks)]
+    quiet = [event(event_time=NOON + days * 86400) for days in (-30, 1, 400)]
+    folder = write_snapshot(tmp_path, user_behavior=[*busy, *quiet, *busy])
+    whole = consolidate(spark, folder, quarantine)
+    sizes = [pq.read_metadata(file).num_rows for file in whole.inputFiles()]
+    assert sum(sizes) == len(busy) + len(quiet)
+    assert len(sizes) == tasks + len(quiet) and max(sizes) < 1200
+
+
+def test_consolidation_keeps_every_copy_of_a_reject_and_the_extreme_times(
+    spark, tmp_path, quarantine
+):
+    times = [0, 9_999_999_999, -1, 2**63 - 1, None]
+    texts = [None, "", "junk", line(level="x"), line(event_time=0)]
+    folder = write_snapshot(
+        tmp_path,
+        user_behavior=[event(uid=None), *(event(event_time=time) for time in times)] * 2,
+        day_files=[("20190413", "junk")] * 2,
+        behavior_messages=[message(n, text) for n, text in enumerate(texts * 2)],
+    )
+    whole = consolidate(spark, folder, quarantine)
+    assert rows_of(whole, "dt", "source_count") == [("19700101", 2), ("22861121", 1)]
+    rejects = spark.read.parquet(quarantine)
+    assert rejects.columns == ["source", "line", "load", "reason"]
+    assert rows_of(rejects.groupBy("source", "reason").agg(F.count("*"), F.count("line"))) == [
+        ("behavior_messages", "bad_number", 2, 2),
+        ("behavior_messages", "field_count", 4, 4),
+        ("behavior_messages", "no_line", 2, 0),
+        ("day_files", "field_count", 2, 2),
+        ("user_behavior", "bad_time", 4, 4),
+        ("user_behavior", "no_identity", 4, 4),
+    ]
+
+
 def test_quarantine_is_kept_apart_by_reason(spark, tmp_path, quarantine):
     write_lines(tmp_path / "logs" / "a b+%.log", [line(), "", line(level="x"), line(event_time=-1)])
     lines = read_named_lines(spark, str(tmp_path / "logs"), "log_file")
