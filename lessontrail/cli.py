@@ -79,7 +79,7 @@ def _add_commands(add: Callable[..., argparse.ArgumentParser], jobs: Iterable[Ca
             _add_option(command, parameter)
         command.add_argument("--jdbc-settings", help="TOML file with the database's login")
         command.add_argument("--catalog", choices=["hive", "in-memory"], help="for table names")
-        if signature.return_annotation is DataFrame:
+        if signature.return_annotation in (DataFrame, DataFrame | None):
             command.add_argument("--save", help="write the result to this new Parquet folder")
             command.add_argument("--show", type=int, default=50, help="rows to print otherwise")
 

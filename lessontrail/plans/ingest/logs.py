nightly_reports_from_log: stop reading back rows it already had

Symptom: The nightly run read the added events and the reported days more often than it needed to.
Evidence: At 10 times sf0.1, 875,031 added events were copied and read back for a return value that the run ignores, and the 1,160,829 rows of the reported days were scanned for the first days and again for the reports.
Fix: The run appends without that copy (merge_log's new return_added=False), and reads the reported days once into a per-user summary that feeds both the first days and the reports.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1047 -> 975 s, shuffle 2.74 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.40 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5063 -> 3745 s, shuffle 17.61 -> 17.29 GB, spill 0.00 -> 0.00 GB, read 23.33 -> 20.79 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 629 -> 629 MB; with hot keys, at 1 GB of input CPU 1312 -> 987 s, shuffle 2.73 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.41 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -14,7 +14,8 @@ from lessontrail.operators.parsing import (
     without_valid_lines,
 )
 from lessontrail.schema import EVENT_COLUMNS, EVENT_FIELDS, EVENT_IDENTITY
-from lessontrail.sources.scratch import cached, materialize
+from lessontrail.session import session_settings, unbuffered_partitions
+from lessontrail.sources.scratch import RELEASE_SHUFFLES, cached, materialize
 from lessontrail.sources.store import ResultStore, Table, upsert
 from lessontrail.sources.tables import (
     append_days,
@@ -126,8 +127,13 @@ def load_files_strictly(
 
 
 def merge_log(
-    spark: SparkSession, log: str, table: str, quarantine: str, zone: str = SITE_ZONE
-) -> DataFrame:
+    spark: SparkSession,
+    log: str,
+    table: str,
+    quarantine: str,
+    zone: str = SITE_ZONE,
+    return_added: bool = True,
+) -> DataFrame | None:
     """Add the events of new log files to the event table at a path, and return those added.
 
     An event is new if no stored row has its identity, whatever day that row is filed under. A
@@ -135,12 +141,21 @@ def merge_log(
     new is decided from the table itself, so a repeated or interrupted run adds nothing twice. Of
     the table, only the row groups that hold the upload's times are read. The quarantine keeps the
     invalid lines of every upload, also if a later one comes under the same name.
+
+    Returning the added events takes a working copy of them. Without ``return_added`` they go
+    straight into the table, and nothing is returned.
     """
     with cached(without_valid_lines(parse_log_lines(read_uploaded_lines(spark, log)))) as parsed:
         add_rejects(rejected(parsed), quarantine)
         stored = read_days_if_any(spark, table).where(times_of(accepted(parsed)))
         new = not_yet_stored(one_per_event(accepted(parsed)), stored)
-        added = materialize(ready_to_store(new, zone).select(*EVENT_COLUMNS))
+        added = ready_to_store(new, zone).select(*EVENT_COLUMNS)
+        if not return_added:
+            # The joining tasks hold their input, so they must not buffer their output as well.
+            with session_settings(spark, RELEASE_SHUFFLES):
+                append_days(in_time_order(added, unbuffered_partitions(added)), table)
+            return None
+        added = materialize(added)
     append_days(in_time_order(added), table)
     return added
 

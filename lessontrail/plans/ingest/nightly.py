@@ -8,6 +8,7 @@ from lessontrail.functions.days import SITE_ZONE, parse_day, to_date
 from lessontrail.functions.events import finishes_video, present, starts_video
 from lessontrail.plans.audience.acquisition import FIRST_SEEN, first_seen_change
 from lessontrail.plans.ingest.logs import merge_log
+from lessontrail.sources.scratch import materialize, short_lived_workspaces
 from lessontrail.sources.store import FolderStore, Table, replace
 from lessontrail.sources.tables import (
     gather_days,
@@ -43,28 +44,41 @@ def run_nightly(
     """
     if to_date(first_day) > to_date(last_day):
         raise ValueError(f"the range of days is reversed: {first_day} to {last_day}")
-    merge_log(spark, log, table, quarantine, zone)
+    merge_log(spark, log, table, quarantine, zone, return_added=False)
     store = FolderStore(spark, first_seen or f"{reports.rstrip('/')}_first_seen")
-    first_days = _current_first_days(spark, table, store)
     stored_days = [*partition_folders(spark, table), *partition_folders(spark, reports)]
     days = {day for day in stored_days if first_day <= day <= last_day}
-    figures = daily_reports(read_some_days(spark, table, days), first_days)
-    replace_partitions(gather_days(figures), reports, ["dt"], days)
+    with short_lived_workspaces():
+        activity = materialize(daily_activity(read_some_days(spark, table, days)))
+        figures = daily_reports(activity, _current_first_days(spark, table, store, activity, days))
+        replace_partitions(gather_days(figures), reports, ["dt"], days)
     published = read_days(spark, reports, REPORT_SCHEMA)
     return published.where(F.col("dt").between(first_day, last_day)).select(figures.columns)
 
 
-def daily_reports(events: DataFrame, first_days: DataFrame) -> DataFrame:
-    """The version, channel and study reports of each day of the events, as one long table.
+def daily_activity(events: DataFrame) -> DataFrame:
+    """Reduce the events to what the reports and the table of first days need of them.
 
-    ``report`` is ``active`` (by os and version), ``new`` (by channel), ``started`` or
-    ``finished``. All four come from one aggregation; ``first_days`` has each user's ``first_dt``.
+    There is a row per day, user, channel, os and version. It has the earliest ``event_time``, and
+    tells whether the user ``started`` and ``finished`` a video.
     """
-    activity = (
-        events.where(present("uid") & parse_day(F.col("dt")).isNotNull())
+    return (
+        events.where(present("uid"))
         .groupBy("dt", "uid", "channel", "os", "version")
-        .agg(ever(starts_video()).alias("started"), ever(finishes_video()).alias("finished"))
+        .agg(
+            F.min("event_time").alias("event_time"),
+            ever(starts_video()).alias("started"),
+            ever(finishes_video()).alias("finished"),
+        )
     )
+
+
+def daily_reports(activity: DataFrame, first_days: DataFrame) -> DataFrame:
+    """The version, channel and study reports of each day of ``daily_activity``, as one long table.
+
+    ``report`` is ``active`` (by os and version), ``new`` (by channel), ``started`` or
+    ``finished``. All four come from one aggregation; ``first_days`` has each user's ``first_dt``.
+    """
     report_groups = """stack(4,
         true,          'active',   NULL,    os,   version,
         dt = first_dt, 'new',      channel, NULL, NULL,
@@ -72,7 +86,8 @@ def daily_reports(events: DataFrame, first_days: DataFrame) -> DataFrame:
         finished,      'finished', NULL,    NULL, NULL
     ) AS (belongs, report, channel, os, version)"""
     return (
-        activity.join(first_days, "uid")
+        activity.where(parse_day(F.col("dt")).isNotNull())
+        .join(first_days, "uid")
         .selectExpr("dt", "uid", report_groups)
         .where("belongs")
         .groupBy("dt", "report", "channel", "os", "version")
@@ -80,12 +95,19 @@ def daily_reports(events: DataFrame, first_days: DataFrame) -> DataFrame:
     )
 
 
-def _current_first_days(spark: SparkSession, table: str, store: FolderStore) -> DataFrame:
-    """Merge the days that any job has loaded into since the last run, and give all first days."""
+def _current_first_days(
+    spark: SparkSession, table: str, store: FolderStore, activity: DataFrame, days: set[str]
+) -> DataFrame:
+    """Merge the days that any job has loaded into since the last run, and give all first days.
+
+    ``activity`` stands in for the events of ``days``, so that these are not read again.
+    """
     sizes = {day: place.size() for day, place in partition_folders(spark, table).items()}
     merged = dict(store.read(MERGED_DAYS).collect())
     if changed := {day for day, size in sizes.items() if merged.get(day) != size}:
         noted = small_table(spark, MERGED_DAYS.schema, sizes.items())
-        events = read_some_days(spark, table, changed)
+        sighting = ["uid", "dt", "channel", "event_time"]
+        reported = activity.where(F.col("dt").isin(changed & days)).select(sighting)
+        events = read_some_days(spark, table, changed - days).select(sighting).union(reported)
         store.commit([first_seen_change(events, store), replace(MERGED_DAYS, noted)])
     return store.read(FIRST_SEEN).select("uid", "first_dt")

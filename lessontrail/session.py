@@ -25,6 +25,12 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unbuffered_partitions(rows: DataFrame) -> int:
+    """Like ``shuffle_tasks``, but few enough that a task streams its rows out and holds none."""
+    most = rows.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")
+    return min(shuffle_tasks(rows), int(most))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings to what is started in this block, then restore the session's own."""

@@ -119,12 +119,13 @@ def replace_partitions(
             rows.drop(*by).limit(0).write.save(place.path, form, "overwrite")
 
 
-def gather_days(rows: DataFrame) -> DataFrame:
+def gather_days(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Prepare rows of mixed days for writing: a quiet day in one task, a busy one in many.
 
     Rows that were read day by day are already like that, and can be written without a shuffle.
+    ``partitions`` is only the number to start from: Spark splits and merges them by their size.
     """
-    return rows.hint("rebalance", "dt")
+    return rows.hint("rebalance", partitions, "dt") if partitions else rows.hint("rebalance", "dt")
 
 
 def replace_days(rows: DataFrame, folder: str, form: str = "parquet") -> None:
@@ -143,9 +144,9 @@ def append_days(rows: DataFrame, folder: str) -> None:
     rows.write.mode("append").partitionBy("dt").parquet(folder)
 
 
-def in_time_order(events: DataFrame) -> DataFrame:
+def in_time_order(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """Like ``gather_days``, and sorted, so that a later search by time can skip row groups."""
-    return gather_days(events).sortWithinPartitions("dt", "event_time")
+    return gather_days(events, partitions).sortWithinPartitions("dt", "event_time")
 
 
 def days_of(rows: DataFrame) -> list[str]:

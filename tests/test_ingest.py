@@ -8,10 +8,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from lessontrail.plans.audience.acquisition import FIRST_SEEN
 from lessontrail.plans.ingest import day_files, history, logs, nightly, recovery
 from lessontrail.plans.upkeep import repairs
 from lessontrail.schema import MESSAGE_SCHEMA
+from lessontrail.session import session_settings
 from lessontrail.sources.snapshot import Snapshot
+from lessontrail.sources.store import FolderStore
 from lessontrail.sources.tables import append_days, create_days, read_days, read_some_days
 from lessontrail.sources.text_files import read_named_lines
 from tests.support import (
@@ -175,6 +178,17 @@ def test_a_merge_parses_once_and_pushes_its_times_into_the_scan(
     assert "PushedFilters: [Or(And(GreaterThanOrEqual(event_time,7)" in plans[-1]
 
 
+def test_a_merge_without_a_working_copy_streams_into_the_shuffle_by_day(
+    spark, tmp_path, table, quarantine, written_plans
+):
+    log = write_lines(tmp_path / "1.log", [line(), line()])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        assert logs.merge_log(spark, log, table, quarantine, return_added=False) is None
+    _, append = written_plans
+    assert "300), ENSURE_REQUIREMENTS" in append and "200), REBALANCE" in append
+    assert rows_of(read_days(spark, table), "phone") == [(MASKED,)]
+
+
 def test_a_later_nightly_run_reads_first_days_instead_of_the_history(
     spark, tmp_path, table, quarantine, monkeypatch
 ):
@@ -195,6 +209,50 @@ def test_a_later_nightly_run_reads_first_days_instead_of_the_history(
     assert days_read == {"20190102", "20190413"}
 
 
+def test_a_nightly_run_reads_the_log_and_a_reported_day_once(
+    spark, tmp_path, table, quarantine, rows_read
+):
+    for day, noon in (("20190413", NOON), ("20190414", NEXT_NOON)):
+        log = write_lines(tmp_path / f"{day}.log", [line(event_time=noon + n) for n in range(500)])
+        arguments = (spark, log, table, str(tmp_path / "reports"), quarantine, day, day)
+        assert 500 <= rows_read(nightly.run_nightly, *arguments) < 1100
+    assert read_days(spark, table).count() == 1000
+
+
+def test_first_days_and_reports_take_in_null_repeated_and_oddly_filed_rows(
+    spark, tmp_path, table, quarantine
+):
+    rows = [
+        event(uid=None),
+        event(uid="", channel=None, os=None, event_time=None),
+        event(uid="two devices", channel="a", event_time=None),
+        event(uid="two devices", channel="a", event_time=6),
+        event(uid="two devices", channel="b", event_time=7),
+        event(uid="two devices", channel="b", event_time=5, os="ios"),
+        event(uid="odd day", dt="20190413x"),
+        event(uid="old", dt="20190101", event_time=1),
+    ]
+    create_days(events_frame(spark, rows * 2), table)
+    lines = [line(uid=uid, event_time=NEXT_NOON) for uid in ("odd day", "old", "old")]
+    log, reports = write_lines(tmp_path / "1.log", [*lines, ""]), str(tmp_path / "reports")
+    published = nightly.run_nightly(spark, log, table, reports, quarantine, "20190413", "20190414")
+    assert rows_of(published) == [
+        ("20190413", "active", None, None, "1.0", 1),
+        ("20190413", "active", None, "android", "1.0", 1),
+        ("20190413", "active", None, "ios", "1.0", 1),
+        ("20190413", "new", None, None, None, 1),
+        ("20190413", "new", "a", None, None, 1),
+        ("20190413", "new", "b", None, None, 1),
+        ("20190414", "active", None, "android", "1.0", 2),
+    ]
+    assert rows_of(FolderStore(spark, f"{reports}_first_seen").read(FIRST_SEEN)) == [
+        ("", "20190413", None, None, "20190413"),
+        ("odd day", "20190413x", NOON, "direct", "20190414"),
+        ("old", "20190101", 1, "direct", "20190414"),
+        ("two devices", "20190413", 5, "b", "20190413"),
+    ]
+
+
 def test_milliseconds_before_a_joined_line_invent_no_account(spark, tmp_path):
     first = line(event_time=NOON * 1000 + 789)
     texts = [line(uid="222"), first + line(uid="222", event_time=5), first + line(uid="333")]
