@@ -1,5 +1,8 @@
 """Carrying out users' requests to be forgotten."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +38,8 @@ def erase_users(
         "behavior_log": (DayTable.of_lines(spark, log, "upload_dt"), in_log),
         "day_files": (DayTable.of_lines(spark, archive), in_archive),
     }
-    report = [
-        (name, *figures)
-        for name, (stored, owner) in day_tables.items()
-        for figures in _purge_days(stored, owner, users)
-    ]
-    for result in (MEMBERS, FLAGGED_USERS):
-        report += [(result.name, *figures) for figures in _purge_result(store, result, users)]
+    report = _purge_day_tables(day_tables, users)
+    report += _purge_results(store, [MEMBERS, FLAGGED_USERS], users)
     return small_table(spark, _REPORT, report).withColumn("rewritten", F.col("erased_rows") > 0)
 
 
@@ -49,16 +47,42 @@ def _line_start(separator: str) -> Column:
     return F.substring_index("line", separator, 1)
 
 
-def _survey(rows: DataFrame, day: Column, owner: Column, users: DataFrame) -> list[tuple]:
-    """For each day: its name, the rows and the users to erase, and all its rows."""
-    marked = rows.join(users, owner == F.col("erased_uid"), "left")
+def _survey(
+    tables: Mapping[str, tuple[DataFrame, Column, Column]], users: DataFrame
+) -> dict[str, list[tuple]]:
+    """Look through several tables in one query, each given as its rows, their day and their owner.
+
+    Gives for each day of a table: its name, the rows and the users to erase, and all its rows.
+    """
+    marked = (
+        rows.join(users, owner == F.col("erased_uid"), "left").select(
+            F.lit(name).alias("store"), day.alias("dt"), "erased_uid"
+        )
+        for name, (rows, day, owner) in tables.items()
+    )
     figures = [F.count("erased_uid"), F.count_distinct("erased_uid"), F.count("*")]
-    return marked.groupBy(day).agg(*figures).collect()
+    days = reduce(DataFrame.union, marked).groupBy("store", "dt").agg(*figures).collect()
+    return {name: [day[1:] for day in days if day.store == name] for name in tables}
+
+
+def _purge_day_tables(
+    tables: Mapping[str, tuple[DayTable, Column]], users: DataFrame
+) -> list[tuple]:
+    contents = {}
+    for name, (stored, owner) in tables.items():
+        stored.recover()
+        contents[name] = (stored.read(), F.col(stored.column), owner)
+    found = _survey(contents, users)
+    return [
+        (name, *figures)
+        for name, (stored, owner) in tables.items()
+        for figures in _purge_days(stored, owner, users, found[name])
+    ]
 
 
-def _purge_days(stored: DayTable, owner: Column, users: DataFrame) -> list[tuple]:
-    stored.recover()
-    days = _survey(stored.read(), F.col(stored.column), owner, users)
+def _purge_days(
+    stored: DayTable, owner: Column, users: DataFrame, days: list[tuple]
+) -> list[tuple]:
     remaining = {day: total - erased for day, erased, _, total in days if erased}
     stored.rewrite(remaining, lambda rows: rows.join(users, owner == users.erased_uid, "left_anti"))
     for day, place in partition_folders(stored.spark, stored.folder, stored.column).items():
@@ -68,8 +92,19 @@ def _purge_days(stored: DayTable, owner: Column, users: DataFrame) -> list[tuple
     return [(day, erased, people, kept[day]) for day, erased, people, _ in days]
 
 
-def _purge_result(store: ResultStore, table: Table, users: DataFrame) -> list[tuple]:
-    whole = _survey(store.read(table), F.lit("all"), F.col("uid"), users)
+def _purge_results(store: ResultStore, tables: list[Table], users: DataFrame) -> list[tuple]:
+    contents = {table.name: (store.read(table), F.lit("all"), F.col("uid")) for table in tables}
+    found = _survey(contents, users)
+    return [
+        (table.name, *figures)
+        for table in tables
+        for figures in _purge_result(store, table, users, found[table.name])
+    ]
+
+
+def _purge_result(
+    store: ResultStore, table: Table, users: DataFrame, whole: list[tuple]
+) -> list[tuple]:
     if any(erased for _, erased, _, _ in whole):
         store.commit([delete(table, users.toDF("uid"))])
     return [(*figures, store.read(table).count()) for *figures, _ in whole]

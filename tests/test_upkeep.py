@@ -8,8 +8,9 @@ from lessontrail.plans.upkeep import queries, repairs
 from lessontrail.plans.upkeep.erasure import erase_users
 from lessontrail.plans.upkeep.retention import roll_up_expired_days
 from lessontrail.schema import EVENT_COLUMNS, MESSAGE_SCHEMA
+from lessontrail.session import session_settings
 from lessontrail.sources import rewriting
-from lessontrail.sources.results import LEDGER, MEMBERS
+from lessontrail.sources.results import FLAGGED_USERS, LEDGER, MEMBERS
 from lessontrail.sources.scratch import new_workspace
 from lessontrail.sources.store import FolderStore, replace
 from lessontrail.sources.tables import append_days, create_days, partition_folders, read_days
@@ -57,6 +58,45 @@ def test_erasure_rewrites_only_the_days_that_hold_the_user(spark, tmp_path):
     assert untouched < files == data_files(tmp_path)
 
 
+def test_erasure_scans_no_events_just_to_count_them(spark, tmp_path, store, rows_read):
+    table, *absent = (str(tmp_path / name) for name in ("table", "loaded", "log", "archive"))
+    rows = [event(uid="7"), *[event()] * 100, *[event(dt="20190414")] * 100]
+    create_days(events_frame(spark, rows).coalesce(1), table)
+    requests = frame(spark, "uid string", [("7",)])
+    # Both days are searched; one is read for its draft, and the draft is read to publish it.
+    assert 200 <= rows_read(erase_users, requests, table, *absent, store) < 450
+
+
+def test_erasure_keeps_the_tables_apart_with_null_repeated_and_undated_rows(spark, tmp_path, store):
+    table, loaded, log, archive = (tmp_path / name for name in ("t", "loaded", "log", "archive"))
+    for folder, uids in ((table, ["7", "7", "8", None, None, ""]), (loaded, ["7", None])):
+        create_days(events_frame(spark, [event(uid=uid, dt="") for uid in uids]), str(folder))
+    write_lines(log / "upload_dt=007" / "part-0", ["", "", "8"])
+    flagged = frame(spark, "uid string", [("7",), ("7",), (None,)])
+    store.commit([replace(FLAGGED_USERS, flagged), replace(MEMBERS, flagged.where("uid IS NULL"))])
+    requests = frame(spark, "uid string", [("7",), ("8",), ("8",), ("",), (None,)])
+    assert rows_of(erase_users(requests, *map(str, (table, loaded, log, archive)), store)) == [
+        ("behavior_log", "007", 1, 1, 2, True),
+        ("event_files", "", 1, 1, 1, True),
+        ("unpayment_record", "all", 2, 1, 1, True),
+        ("user_behavior", "", 3, 2, 3, True),
+        ("vip_users", "all", 0, 0, 1, False),
+    ]
+
+
+def test_days_are_counted_over_all_their_files_and_row_groups(spark, tmp_path):
+    table = str(tmp_path / "table")
+    for _ in range(2):
+        append_days(events_frame(spark, [event(dt=day) for day in ("", "007", "7", "a/b")]), table)
+    for day, rows in (("groups", [(None,)] * 500), ("emptied", [])):
+        folder = tmp_path / "table" / f"dt={day}"
+        folder.mkdir()
+        pq.write_table(arrow_table("uid string", rows), folder / "part-0", row_group_size=7)
+    expected = {"": 2, "007": 2, "7": 2, "a/b": 2, "groups": 500, "emptied": 0, "absent": 0}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        assert rewriting.DayTable(spark, table).row_counts(list(expected)) == expected
+
+
 def test_a_roll_up_counts_each_file_once_and_removes_nothing_it_did_not_make(spark, tmp_path):
     table, summary = str(tmp_path / "table"), str(tmp_path / "summary")
     for key, expected in (("startVideo", (1, True, False)), ("endVideo", (2, True, True))):
